@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,10 @@ def fit_vocabulary(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, size: in
 def count_vectors(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``features``, the sparse counts of each document's vocabulary terms. Nothing is shuffled."""
     entries = collect_bounded(vocabulary.select("term_index", "term"), MAX_VOCABULARY_SIZE, "vocabulary terms")
+    if not entries:
+        return docs.withColumn("features", array_to_vector(F.array().cast("array<double>")))
     terms = " ".join(term for _, term in sorted(entries))
-    # ``CountVectorizerModel.from_vocabulary`` makes one JVM call per term, and refuses an empty list.
+    # ``CountVectorizerModel.from_vocabulary`` makes one JVM call per term, which takes seconds.
     jvm = docs.sparkSession._jvm
     counter = jvm.org.apache.spark.ml.feature.CountVectorizerModel(jvm.org.apache.commons.lang3.StringUtils.split(terms))
     return CountVectorizerModel(counter).setInputCol("tokens").setOutputCol("features").transform(docs)
@@ -70,6 +73,9 @@ def hashed_vectors(docs: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
 
 def with_tf_idf(vectors: DataFrame) -> DataFrame:
     """Add ``weights``: each count in ``features`` times ``ln((N + 1) / (df + 1))``, not normalised."""
+    first = vectors.select(vector_size("features")).first()
+    if not first or not first[0]:
+        return vectors.withColumn("weights", F.col("features"))
     return IDF(inputCol="features", outputCol="weights").fit(vectors).transform(vectors)
 
 
@@ -94,13 +100,13 @@ def with_terms(rows: DataFrame, vocabulary: DataFrame, on: str = "term_index") -
 
 
 def vector_size(vector: str) -> Column:
-    """The width of a sparse vector."""
-    return F.unwrap_udt(F.col(vector))["size"]
+    """The width of a vector."""
+    return F.coalesce(F.unwrap_udt(F.col(vector))["size"], F.size(vector_values(vector)))
 
 
 def vector_indices(vector: str) -> Column:
-    """The ascending positions at which a sparse vector has values."""
-    return F.unwrap_udt(F.col(vector))["indices"]
+    """The ascending positions of a vector's stored values."""
+    return F.coalesce(F.unwrap_udt(F.col(vector))["indices"], F.transform(vector_values(vector), lambda _, at: at))
 
 
 def vector_values(vector: str) -> Column:

@@ -34,12 +34,6 @@ def corpus_sql(fitted_on: str = "true") -> str:
     )"""
 
 
-def english_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The English curated pages with their ``tokens``."""
-    tables = Tables(spark, sf_dir)
-    return jobs.read_documents(spark, tables.path("curated_pages"), tables.paths())
-
-
 def stored_features(spark: SparkSession, sf_dir: str, **options) -> str:
     """Run the features job on the curated pages, and return its folder."""
     tables, out = Tables(spark, sf_dir), new_folder(spark, "features")
@@ -65,7 +59,7 @@ TOKENIZE_SQL = f"SELECT url, crawl, {_ALL_TOKENS} AS tokens FROM {_DOCUMENTS}"
 
 def remove_stopwords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each English page's tokens that are not stop words, in order."""
-    return english_documents(spark, sf_dir).select("url", "crawl", "tokens")
+    return Tables(spark, sf_dir).english_documents.select("url", "crawl", "tokens")
 
 
 REMOVE_STOPWORDS_SQL = f"""
@@ -75,7 +69,7 @@ FROM (SELECT *, (SELECT coalesce(list(lower(word)), []) FROM stop_words WHERE la
 
 def fit_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The English vocabulary, with each term's index, occurrences and documents."""
-    return features.fit_vocabulary(english_documents(spark, sf_dir))
+    return features.fit_vocabulary(Tables(spark, sf_dir).english_documents)
 
 
 FIT_VOCABULARY_SQL = f"{corpus_sql()} SELECT * EXCLUDE (idf) FROM vocabulary"
@@ -83,7 +77,7 @@ FIT_VOCABULARY_SQL = f"{corpus_sql()} SELECT * EXCLUDE (idf) FROM vocabulary"
 
 def text_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each English page's count vector over the fitted vocabulary, computed without being written."""
-    counted, _ = features.text_features(english_documents(spark, sf_dir))
+    counted, _ = features.text_features(Tables(spark, sf_dir).english_documents)
     return _readable_vectors(counted)
 
 
@@ -113,7 +107,7 @@ BUILD_FEATURES_JOB_SQL = TEXT_FEATURES_SQL
 
 def hashing_tf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each English page's token counts in 262,144 hash buckets, which need no vocabulary."""
-    return features.hashed_vectors(english_documents(spark, sf_dir)).select(
+    return features.hashed_vectors(Tables(spark, sf_dir).english_documents).select(
         "url",
         "crawl",
         F.size("tokens").cast("bigint").alias("tokens"),
@@ -140,7 +134,7 @@ FROM docs JOIN counts USING (doc) JOIN vocabulary USING (term)"""
 
 def domain_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each site's ten most characteristic terms."""
-    docs = english_documents(spark, sf_dir)
+    docs = Tables(spark, sf_dir).english_documents
     return features.domain_keywords(docs, features.with_idf(checkpoint(features.fit_vocabulary(docs)), docs.count()))
 
 

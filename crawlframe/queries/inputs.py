@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from crawlframe import schemas
 from crawlframe.config import Paths
 from crawlframe.functions.text import WordLists
+from crawlframe.plans.topics import read_documents
 from crawlframe.runtime import new_folder, use_all_cores
 from crawlframe.sources.archives import StagedArchive, stage_archives
 from crawlframe.sources.cdx import write_cdx_lines
@@ -67,6 +68,11 @@ class Tables:
         """The suffixes under which sites are registered."""
         return read_host_suffixes(self._spark, self.path("host_suffixes"))
 
+    @cached_property
+    def english_documents(self) -> DataFrame:
+        """The English curated pages with their ``tokens``."""
+        return read_documents(self._spark, self.path("curated_pages"), self.paths())
+
     @cached_property
     def archive(self) -> StagedArchive:
         """The table ``archive_files``, unpacked into the shared folder."""

@@ -11,7 +11,7 @@ from crawlframe.operators.ranking import crawl_names
 from crawlframe.operators.topic_lineage import fit_topics_per_crawl, trace_lineage
 from crawlframe.plans import end_to_end
 from crawlframe.plans import topics as jobs
-from crawlframe.queries.features import english_documents, stored_features
+from crawlframe.queries.features import stored_features
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
 from crawlframe.runtime import materialize, new_folder
 from crawlframe.sources.datasets import write_dataset
@@ -119,7 +119,7 @@ def topic_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, sf_dir: str, *keep: str) -> tuple[DataFrame, DataFrame]:
-    counted, vocabulary = features.text_features(english_documents(spark, sf_dir))
+    counted, vocabulary = features.text_features(Tables(spark, sf_dir).english_documents)
     return materialize(counted.select(*schemas.FEATURES.names, *keep)), vocabulary
 
 

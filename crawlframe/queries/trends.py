@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlframe.operators import features, graph_metrics, links, trends
 from crawlframe.operators.pagerank import pagerank
 from crawlframe.operators.ranking import crawl_names
-from crawlframe.queries.features import corpus_sql, english_documents
+from crawlframe.queries.features import corpus_sql
 from crawlframe.queries.graph import SITE_GRAPH_SQL, pagerank_sql
 from crawlframe.queries.inputs import LATEST_CRAWL, PREVIOUS_CRAWL, Tables
 from crawlframe.queries.sql_terms import IS_OK
@@ -58,7 +58,7 @@ FROM (FROM good WHERE {_BEFORE}) earlier JOIN (FROM good WHERE {_AFTER}) later U
 
 def term_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which terms rise and fall between the last two crawls."""
-    docs = english_documents(spark, sf_dir)
+    docs = Tables(spark, sf_dir).english_documents
     return trends.term_trends(docs, features.fit_vocabulary(docs), PREVIOUS_CRAWL, LATEST_CRAWL)
 
 

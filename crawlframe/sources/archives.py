@@ -26,6 +26,7 @@ from crawlframe.sources import files
 # A longer range is a faulty pointer, and reading it would exhaust the task's memory.
 MAX_RECORD_BYTES = 1 << 30
 
+_MAX_NAME_BYTES = 255
 _PASSING_STATUSES = frozenset({408, 425, 429, 500, 502, 503, 504})
 _OUTCOME_OF_STATUS = {404: "missing_file", 410: "missing_file", 416: "bad_range"}
 _LONGEST_WAIT_SECONDS = 60
@@ -56,7 +57,8 @@ def _failure(outcome: str, detail: object) -> Fetched:
 
 def _is_plain_name(name: str | None) -> bool:
     """Names come from crawl data, so they must not be able to point outside the base."""
-    return bool(name) and "\0" not in name and all(part not in ("", ".", "..") for part in name.split("/"))
+    parts = (name or "").encode().split(b"/")
+    return all(part not in (b"", b".", b"..") and b"\0" not in part and len(part) <= _MAX_NAME_BYTES for part in parts)
 
 
 def _refusal(pointer: Pointer, file_size: float | None) -> Fetched | None:

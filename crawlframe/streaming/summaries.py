@@ -81,10 +81,20 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
 
 
 DOMAIN_EDGES = Summary(schemas.CURATED, domain_links, sum_edges)
-"""The weighted link graph of arriving curated pages."""
-
 PARSE_HEALTH = Summary(schemas.CURATED, _hourly_counts, _combine_hours)
-"""The parse success rate of arriving curated pages, per hour of capture time."""
-
 DOMAIN_LIFETIMES = Summary(schemas.INDEX, _sightings, _combine_sightings)
-"""Each site's first and last sighting in arriving index files."""
+
+
+def stream_domain_edges(spark: SparkSession, inbox: Inbox, out: str) -> StreamingQuery:
+    """Keep the weighted link graph up to date as curated pages arrive."""
+    return DOMAIN_EDGES.stream(spark, inbox, out)
+
+
+def stream_parse_health(spark: SparkSession, inbox: Inbox, out: str) -> StreamingQuery:
+    """Keep the parse success rate per hour of capture time up to date as curated pages arrive."""
+    return PARSE_HEALTH.stream(spark, inbox, out)
+
+
+def stream_domain_lifetimes(spark: SparkSession, inbox: Inbox, out: str) -> StreamingQuery:
+    """Keep each site's first and last sighting up to date as index files arrive."""
+    return DOMAIN_LIFETIMES.stream(spark, inbox, out)
