@@ -1,3 +1,10 @@
 """Web-crawl analytics on Spark: from a URL index and archive files to pages, topics and link graphs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python helpers that they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ absolute links, language) is decided by Spark expressions.
 
 import codecs
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
@@ -76,11 +77,13 @@ class PageOutline:
         self.blocks: list[tuple[str, int, int, bool]] = []
         self._text: list[str] = []
         self._link_text: list[str] = []
-        self._chars = self._link_chars = self._depth = 0
+        self._chars = self._link_chars = 0
         self._after_break = self._had_title = False
         self._head_is_closed = bool(_HEAD_END.search(page))
-        # What the scan is inside of, with the block depth it began at: an element that is never
-        # closed ends with the block element around it.
+        self._open_blocks: list[str] = []
+        self._open_count: dict[str, int] = defaultdict(int)
+        # The open link, title and hidden elements, with the number of blocks around them. One that is
+        # never closed ends with its block.
         self._inside: dict[str, int] = {}
 
         pieces = _MARKUP.split(page)
@@ -126,16 +129,23 @@ class PageOutline:
             self._inside.pop("head", None)
         if self._text and HIDDEN_ELEMENTS.isdisjoint(self._inside):
             self._end_block()
-        if name in HEADINGS:
-            self._track("heading", opens)
-        self._depth += 1 if opens else -1
+        # An end tag also closes all that is still open inside it, and any heading tag closes an open heading.
+        kind = "heading" if name in HEADINGS else name
+        if self._open_count[kind] and (not opens or kind == "heading"):
+            closed = None
+            while closed != kind:
+                closed = self._open_blocks.pop()
+                self._open_count[closed] -= 1
+        if opens:
+            self._open_blocks.append(kind)
+            self._open_count[kind] += 1
         if self._inside:
-            self._inside = {element: at for element, at in self._inside.items() if at <= self._depth}
-            self._inside.pop("title", None)
+            depth = len(self._open_blocks)
+            self._inside = {element: at for element, at in self._inside.items() if at <= depth and element != "title"}
 
     def _track(self, element: str, opens: bool) -> None:
         if opens:
-            self._inside[element] = self._depth
+            self._inside[element] = len(self._open_blocks)
         else:
             self._inside.pop(element, None)
 
@@ -147,7 +157,7 @@ class PageOutline:
     def _end_block(self) -> None:
         self._end_link()
         if text := _collapsed(self._text):
-            self.blocks.append((text, self._chars, self._link_chars, "heading" in self._inside))
+            self.blocks.append((text, self._chars, self._link_chars, self._open_count["heading"] > 0))
             self._chars += len(text)
         self._text.clear()
         self._link_chars = 0

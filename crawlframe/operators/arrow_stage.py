@@ -1,17 +1,12 @@
 """The one way in which rows pass through Python: as Arrow batches, with bounded output."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Tasks carry the few helpers they call, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-
 BATCH_BYTES = 8 << 20
 
 Sized = tuple[int, tuple]

@@ -86,7 +86,8 @@ def with_idf(vocabulary: DataFrame, document_count: int) -> DataFrame:
 
 def domain_keywords(docs: DataFrame, weighted_vocabulary: DataFrame, k: int = 10) -> DataFrame:
     """Each domain's ``k`` terms with the highest ``score``, its occurrences there times the term's ``idf``."""
-    terms = docs.where(F.col("domain").isNotNull()).select("domain", F.explode("tokens").alias("term"))
+    # An outer explode keeps Spark from tokenising once more, only to skip the documents without tokens.
+    terms = docs.where(F.col("domain").isNotNull()).select("domain", F.explode_outer("tokens").alias("term"))
     known = with_terms(terms, weighted_vocabulary.select("term", "idf"), "term")
     scored = known.groupBy("domain", "term").agg(F.count("*").alias("occurrences"), (F.count("*") * F.max("idf")).alias("score"))
     best = top(scored, k, F.round("score", KEYWORD_DECIMALS).desc(), "term", per=["domain"])

@@ -14,6 +14,7 @@ from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
 from crawlframe.operators.sampling import DEFAULT_SEED
+from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
 from crawlframe.sources.datasets import read_dataset, write_dataset
@@ -77,7 +78,7 @@ class Corpus:
     """
 
     def __init__(self, vectors: DataFrame, partitions: int | None = None):
-        self._spark = vectors.sparkSession
+        self._spark, self._stored = vectors.sparkSession, vectors
         has_terms = F.array_max(vector_values("features")) > 0
         self.documents, self._usable, self.vocabulary_size, self.tokens = vectors.agg(
             F.count("*"),
@@ -103,7 +104,7 @@ class Corpus:
 
         def measure(setting: tuple[int, int]) -> tuple:
             lda = self.fit(*setting, seed).lda
-            likelihood = lda.logLikelihood(self._vectors) if lda else None
+            likelihood = log_likelihood(lda, self._stored) if lda else None
             perplexity = -likelihood / self.tokens if lda else None
             return *setting, self.documents, self.vocabulary_size, self.tokens, likelihood, perplexity
 

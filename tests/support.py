@@ -7,11 +7,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crawlframe.queries.inputs import TABLE_SCHEMAS
 from crawlframe.runtime import local_table
+from crawlframe.sources.journal import Journal
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str | StructType) -> DataFrame:
@@ -89,4 +91,17 @@ class Stopped(Exception):
 
 def stop(*_, **__) -> None:
     """Takes the place of the step at which a job is to be killed."""
-    raise Stopped
+    raise Stopped("stopped on purpose")
+
+
+@contextmanager
+def killed_before_note(**marks) -> Iterator[None]:
+    """Kill a job when its output is written but not yet noted, at the first note that holds ``marks``."""
+    record = Journal.record
+
+    def record_or_stop(journal: Journal, **changes) -> None:
+        (stop if all(changes.get(key, ...) == value for key, value in marks.items()) else record)(journal, **changes)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Journal, "record", record_or_stop)
+        yield
