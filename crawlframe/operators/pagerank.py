@@ -8,16 +8,24 @@ import math
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crawlframe.operators.ranking import MAX_CRAWLS
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import checkpoint, collect_bounded, materialize
+from crawlframe.runtime import checkpoint, collect_bounded, local_table, materialize, shuffle_partitions
 from crawlframe.sources.datasets import read_dataset, write_dataset
 from crawlframe.sources.journal import Journal
 
 DAMPING = 0.85
+STEPS = 15
+TOLERANCE = 5e-4
+
+# A graph of up to this many edges and vertices takes a few megabytes and is broadcast.
+BROADCAST_ROWS = 100_000
+
+# A larger graph is cut into parts of this size, whose scores fit in a hash table.
+_ROWS_PER_PARTITION = 1_000_000
 
 _STEPS_PER_CHECKPOINT = 5
 _STEPS_PER_SAVE = 10
@@ -27,7 +35,7 @@ _ALL = "/"
 
 
 def pagerank(
-    edges: DataFrame, vertex: str = "domain", steps: int = 15, damping: float = DAMPING, per: str | None = None
+    edges: DataFrame, vertex: str = "domain", steps: int = STEPS, damping: float = DAMPING, per: str | None = None
 ) -> DataFrame:
     """Each vertex's ``pagerank`` after exactly ``steps`` steps from equal scores.
 
@@ -41,7 +49,7 @@ def converged_pagerank(
     edges: DataFrame,
     progress_folder: str,
     vertex: str = "host",
-    tolerance: float = 5e-4,
+    tolerance: float = TOLERANCE,
     damping: float = DAMPING,
     max_saves: int | None = None,
 ) -> DataFrame | None:
@@ -55,18 +63,20 @@ def converged_pagerank(
     last_save = math.inf if max_saves is None else journal.notes + max_saves
 
     with _Walk(edges, vertex, damping) as walk:
-        journal.require(damping=damping, graph=walk.fingerprint)
-
-        def saved(number: int) -> DataFrame:
-            return read_dataset(spark, f"{progress_folder}/scores-{number}", walk.start.schema) if number else walk.start
+        journal.require(damping=damping, graph=walk.totals)
+        schema = walk.start.schema
+        state = read_dataset(spark, f"{progress_folder}/scores-{journal.notes}", schema) if journal.notes else walk.start
+        scores = walk.scores(state)
 
         while journal.latest.get("error", math.inf) > tolerance:
             if journal.notes >= last_save:
                 return None
-            before = saved(journal.notes)
-            write_dataset(walk.advance(before, _STEPS_PER_SAVE), f"{progress_folder}/scores-{journal.notes + 1}")
-            journal.record(error=walk.error_bound(before, saved(journal.notes + 1), _STEPS_PER_SAVE))
-        return walk.scores(saved(journal.notes))
+            save = f"{progress_folder}/scores-{journal.notes + 1}"
+            write_dataset(walk.advance(state, _STEPS_PER_SAVE), save)
+            state = read_dataset(spark, save, schema)
+            earlier, scores = scores, walk.scores(state)
+            journal.record(error=walk.error_bound(earlier, scores, _STEPS_PER_SAVE))
+        return scores
 
 
 class _Walk:
@@ -78,53 +88,46 @@ class _Walk:
     its value on along the sum of everyone's edges. No total has to travel back to the caller in between.
 
     The edges are partitioned by source once, with hubs split, so a step shuffles only summed scores.
+    They are cached on top of stored tables, from which a lost partition is rebuilt.
     """
 
     def __init__(self, edges: DataFrame, vertex: str, damping: float, graph: Sequence[str] = ()):
         self._vertex, self._damping, self._graph = vertex, damping, list(graph)
         renamed = edges.withColumnsRenamed({vertex: "src", f"dst_{vertex}": "dst"})
         edges = materialize(renamed.select(*graph, "src", "dst", "weight")).dropna()
-        is_link = (F.col("src") != F.col("dst")) & (F.col("weight") > 0)
-
-        ends = edges.select(*graph, F.posexplode(F.array("src", "dst")), F.when(is_link, F.col("weight")).alias("weight"))
-        outgoing = F.when(F.col("pos") == 0, F.col("weight"))
-        self._vertices = materialize(
-            ends.groupBy(*graph, F.col("col").alias("src")).agg(
-                F.sum(outgoing).alias("out_weight"), F.count(outgoing).alias("out_degree")
-            )
-        )
+        edges = edges.withColumn("weight", F.expr("CASE WHEN src != dst AND weight > 0 THEN weight END"))
+        self._vertices = materialize(self._with_out_totals(edges))
+
         totals = self._vertices.groupBy(*graph).agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("src", "out_weight", "out_degree")).alias("digest")
+            F.count("*").alias("vertices"),
+            F.sum("out_degree").alias("links"),
+            F.bit_xor(F.xxhash64("src", "out_weight", "out_degree")).alias("fingerprint"),
         )
-        self.fingerprint = collect_bounded(totals, MAX_CRAWLS, "graphs")
-        self._largest = max([1, *(row.size for row in self.fingerprint)])
-        sizes = [F.lit(value) for row in self.fingerprint for value in (row[0], row.size)]
-        self._size = F.create_map(sizes)[F.col(graph[0])] if graph and sizes else F.lit(self._largest)
-
-        self._hubs = HotKeys.among(self._vertices.select("src", "out_degree")).including({_ALL: self._largest})
-        self.start = totals.select(*graph, F.lit(_ALL).alias("src"), (1 / self._size).alias("value"))
-        moves = self._hubs.spread(self._all_moves(edges.where(is_link)), "src", "dst")
-        keys = self._hubs.join_columns(*graph, "src")
-        self._moves = moves.repartition(*keys).sortWithinPartitions(keys)
+        self.totals = collect_bounded(totals, MAX_CRAWLS, "graphs")
+        self._size = self._by_graph(self.totals, "vertices")
+        graphs = local_table(edges.sparkSession, self.totals, totals.schema).withColumn("src", F.lit(_ALL))
+        self.start = graphs.select(*graph, "src", (1 / F.col("vertices")).alias("value"))
+
+        rows = sum(total.vertices + total.links for total in self.totals)
+        self._is_small = rows <= BROADCAST_ROWS
+        degrees = self._vertices.select("src", "out_degree").union(graphs.select("src", "vertices"))
+        self._hubs = HotKeys() if self._is_small else HotKeys.among(degrees)
+        self._keys = self._hubs.join_columns(*graph, "src")
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(min(cores, shuffle_partitions(edges.sparkSession)), rows // _ROWS_PER_PARTITION)
+        self._moves = self._hubs.spread(self._all_moves(edges.dropna()), "src", "dst")
 
     def __enter__(self) -> Self:
-        self._moves.persist().count()
+        if self._is_small:
+            self._moves = F.broadcast(checkpoint(self._moves.coalesce(1)))
+        else:
+            self._moves = self._co_located(materialize(self._moves)).persist()
+            self._moves.count()
         return self
 
     def __exit__(self, *_) -> None:
         self._moves.unpersist()
 
-    def _all_moves(self, links: DataFrame) -> DataFrame:
-        """The ``share`` of its value that each ``src`` hands to each ``dst`` in a step."""
-        graph, everyone = self._graph, F.lit(_ALL)
-        weighed = self._hubs.join(self._hubs.spread(links, "src", "dst"), self._vertices, [*graph, "src"])
-        linked = weighed.select(*graph, "src", "dst", (self._damping * F.col("weight") / F.col("out_weight")).alias("share"))
-        dangling = self._vertices.where("out_degree = 0").select(*graph, "src", everyone, self._damping / self._size)
-        own = linked.union(dangling)
-        shared = own.groupBy(*graph, "dst").agg(F.sum("share").alias("share")).select(*graph, everyone, "dst", "share")
-        keep_base = self.start.select(*graph, everyone, everyone, F.lit(0.0))
-        return own.union(shared).union(keep_base)
-
     def advance(self, state: DataFrame, steps: int) -> DataFrame:
         """The state after more steps."""
         jump = F.when(F.col("dst") == _ALL, (1 - self._damping) / self._size).otherwise(0.0)
@@ -132,33 +135,59 @@ class _Walk:
         for step in range(steps):
             if step and step % _STEPS_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
-            moved = self._hubs.join(self._moves, state, [*self._graph, "src"])
+            sent = state if self._is_small else self._co_located(self._hubs.copy(state, "src")).hint("shuffle_hash")
+            moved = sent.join(self._moves, self._keys)
             state = moved.groupBy(*self._graph, "dst").agg(received).withColumnRenamed("dst", "src")
         return state
 
     def scores(self, state: DataFrame) -> DataFrame:
         """The scores that a state stands for."""
-        graph = self._graph
-        bases = collect_bounded(state.where(F.col("src") == _ALL), MAX_CRAWLS, "graphs")
-        by_graph = [F.lit(value) for row in bases for value in (row[0], row.value)]
-        base = F.create_map(by_graph)[F.col(graph[0])] if graph and bases else F.lit(bases[0].value if bases else 0.0)
-        return self._vertices.join(state, [*graph, "src"], "left").select(
-            *graph, F.col("src").alias(self._vertex), (F.coalesce("value", F.lit(0.0)) + base).alias("pagerank")
-        )
+        base = self._by_graph(collect_bounded(state.where(F.col("src") == _ALL), MAX_CRAWLS, "graphs"), "value")
+        score = F.coalesce("value", F.lit(0.0)) + base
+        joined = self._vertices.join(state, [*self._graph, "src"], "left")
+        return joined.select(*self._graph, F.col("src").alias(self._vertex), score.alias("pagerank"))
 
-    def error_bound(self, before: DataFrame, after: DataFrame, steps: int) -> float:
-        """At most how far any score of ``after`` is from its limit, as a share of that limit.
+    def error_bound(self, earlier: DataFrame, scores: DataFrame, steps: int) -> float:
+        """At most how far any of ``scores`` is from its limit, as a share of that limit.
 
-        What is left to come is the change over the last ``steps`` steps, carried on through the graph again
-        and again. That sum is bounded both through the largest change and through the largest relative
-        change, and the smaller bound counts.
+        What is left to come is the change since the ``earlier`` scores, ``steps`` steps ago, carried on
+        through the graph again and again. That sum is bounded both by way of the largest change and by
+        way of the largest relative change, and the smaller bound counts.
         """
-        old = self.scores(before).withColumnRenamed("pagerank", "old")
-        change = F.abs(F.col("pagerank") - F.col("old"))
-        absolute, relative = self.scores(after).join(old, self._vertex).agg(F.max(change), F.max(change / F.col("pagerank"))).first()
-        if absolute is None:
+        if not self.totals:
             return 0.0
-        least_score = (1 - self._damping) / self._largest
+        both = scores.join(earlier.withColumnRenamed("pagerank", "earlier"), self._vertex)
+        change = F.abs(F.col("pagerank") - F.col("earlier"))
+        absolute, relative = both.agg(F.max(change), F.max(change / F.col("pagerank"))).first()
+        least_score = (1 - self._damping) / self.totals[0].vertices
         repeats = math.log(least_score, self._damping) / steps + 1 / (1 - self._damping**steps)
-        bound = min(absolute / least_score, relative * repeats, 0.5)
-        return bound / (1 - bound)
+        bound = min(absolute / least_score, relative * repeats)
+        return bound / (1 - bound) if bound < 1 else absolute / least_score
+
+    def _with_out_totals(self, edges: DataFrame) -> DataFrame:
+        """Every vertex as ``src``, with the weight and the number of its edges to others."""
+        ends = edges.select(*self._graph, F.posexplode(F.array("src", "dst")).alias("end", "src"), "weight")
+        outgoing = F.when(F.col("end") == 0, F.col("weight"))
+        per_vertex = ends.groupBy(*self._graph, "src")
+        return per_vertex.agg(F.sum(outgoing).alias("out_weight"), F.count(outgoing).alias("out_degree"))
+
+    def _all_moves(self, links: DataFrame) -> DataFrame:
+        """The ``share`` of its value that each ``src`` hands to each ``dst`` in a step."""
+        graph, everyone, damping = self._graph, F.lit(_ALL), self._damping
+        weighed = self._hubs.join(links, self._vertices, [*graph, "src"], spread_by="dst")
+        linked = weighed.select(*graph, "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+        dangling = self._vertices.where("out_degree = 0").select(*graph, "src", everyone, damping / self._size)
+        own = linked.union(dangling)
+        shared = own.groupBy(*graph, "dst").agg(F.sum("share").alias("share")).select(*graph, everyone, "dst", "share")
+        keep_base = self.start.select(*graph, everyone, everyone, F.lit(0.0))
+        return own.union(shared).union(keep_base)
+
+    def _co_located(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._keys)
+
+    def _by_graph(self, rows: Sequence[Row], field: str) -> Column:
+        """One field of a list with a row per graph, as a column for any table of those graphs."""
+        if self._graph and rows:
+            entries = [F.lit(part) for row in rows for part in (row[self._graph[0]], row[field])]
+            return F.create_map(entries)[F.col(self._graph[0])]
+        return F.lit(rows[0][field] if rows else 1)

@@ -4,7 +4,6 @@ Every operator here gives one row per pointer. A bad pointer is a row that says
 """
 
 import hashlib
-import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, repeat
 
@@ -19,6 +18,7 @@ from crawlframe.schemas import BINARY, INT, LONG, STRING
 from crawlframe.sources.archives import Archive, Fetched, Pointer
 
 POINTERS_PER_TASK = 20_000
+LONG_LIST_POINTERS = 1_000_000
 MAX_ERROR_CHARS = 500
 
 _RECORD = schemas.struct(outcome=STRING, record=BINARY, error=STRING)
@@ -71,7 +71,7 @@ def audit_pointers(offsets: DataFrame, archive: Archive) -> DataFrame:
         .when(F.col("status").isNull(), "no_response")
         .when(~(F.col("url") == F.col("target_uri")).eqNullSafe(True), "wrong_url")
     )
-    responses = decode_responses(distinct, archive, _task_count(offsets))
+    responses = decode_responses(distinct, archive)
     return responses.select(*identity, problem.alias("problem"), "copies").where(F.col("problem").isNotNull())
 
 
@@ -89,18 +89,23 @@ def _read_each(
 
 
 def _in_reading_order(offsets: DataFrame, partitions: int | None) -> DataFrame:
-    """Give each task an equal stretch of pointers, by file and offset.
+    """Give each task an equal number of pointers, in order of file and offset.
 
-    Pointers are tiny and the work behind them is not, so tasks are sized by count and not by bytes. The
+    Pointers are tiny and the work behind them is not, so tasks are sized by count and not by bytes. A
+    short list is dealt out in turn. A long one is cut into ranges, so that few tasks open each file. The
     ranges cut through an archive that holds a large share of the pointers, and the input partition
     breaks ties, which also cuts through masses of one and the same pointer.
     """
     numbers = {name: F.col(name).try_cast("bigint") for name in ("warc_record_offset", "warc_record_length")}
-    pointers = offsets.withColumns(numbers | {"_origin": F.spark_partition_id()})
-    ranges = pointers.repartitionByRange(partitions or _task_count(offsets), *schemas.POINTER.names, "_origin")
-    return (ranges if offsets.isStreaming else ranges.sortWithinPartitions(schemas.POINTER.names)).drop("_origin")
-
-
-def _task_count(offsets: DataFrame) -> int:
+    pointers = offsets.withColumns(numbers)
     cores = offsets.sparkSession.sparkContext.defaultParallelism
-    return cores if offsets.isStreaming else cores * max(1, math.ceil(offsets.count() / POINTERS_PER_TASK / cores))
+    if offsets.isStreaming:
+        return pointers.repartition(partitions or cores)
+
+    count = offsets.count()
+    tasks = partitions or cores * (count // (cores * POINTERS_PER_TASK) + 1)
+    if count < LONG_LIST_POINTERS:
+        dealt = pointers.repartition(tasks)
+    else:
+        dealt = pointers.repartitionByRange(tasks, *schemas.POINTER.names, F.spark_partition_id())
+    return dealt.sortWithinPartitions(schemas.POINTER.names)

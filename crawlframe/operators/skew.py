@@ -1,4 +1,4 @@
-"""Splitting the few keys that hold too many rows for one task."""
+"""Splitting the few keys that hold more than one task's share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -8,18 +8,24 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 500_000
+from crawlframe.runtime import shuffle_partitions
+
+# A key with fewer rows is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 20_000
 
 # A key outside the heaviest thousand holds under a thousandth of all rows, so it needs no help.
 MAX_HOT_KEYS = 1_000
-MAX_SHARDS = 1_000
+
+# Shards are placed by hash, so they must be smaller than a task's share to fall evenly.
+_SHARDS_PER_SHARE = 8
+_MAX_SHARDS = 4_096
 
 _SHARD = "_shard"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key that are to be spread over ``shards`` tasks. With none, plans stay as they are."""
+    """The values of a key that are to be spread over ``shards`` groups. With none, plans stay as they are."""
 
     values: tuple = ()
     shards: int = 1
@@ -27,21 +33,18 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> Self:
         """Count the values of ``columns``, taken together, and keep the oversized ones."""
-        counts = rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
-        return cls.among(counts)
+        return cls.among(rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count())
 
     @classmethod
     def among(cls, counts: DataFrame) -> Self:
         """Keep the oversized keys of a two-column table of key and row count."""
-        heavy = counts.toDF("key", "rows").where(F.col("rows") > ROWS_PER_SHARD)
-        found = heavy.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()
-        return cls().including(dict(reversed(found)))
-
-    def including(self, rows_by_key: dict) -> Self:
-        """Add those of the given keys that are oversized."""
-        heavy = {key: rows for key, rows in rows_by_key.items() if rows > ROWS_PER_SHARD}
-        needed = math.ceil(max(heavy.values(), default=0) / ROWS_PER_SHARD)
-        return type(self)((*self.values, *heavy), min(max(self.shards, needed), MAX_SHARDS))
+        counts = counts.toDF("key", "rows")
+        heavy = counts.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()
+        if not heavy:
+            return cls()
+        share = counts.agg(F.sum("rows")).first()[0] / shuffle_partitions(counts.sparkSession)
+        shards = min(math.ceil(_SHARDS_PER_SHARE * heavy[0].rows / share), _MAX_SHARDS)
+        return cls(tuple(key for key, rows in heavy if rows > share), shards)
 
     def shard(self, key: str, spread_by: Column | str) -> Column:
         """0 for an ordinary key, and for a hot one a shard number that ``spread_by`` decides."""
@@ -51,19 +54,22 @@ class HotKeys:
         """Prepare the side of a join that has many rows per key."""
         return many.withColumn(_SHARD, self.shard(key, spread_by)) if self.values else many
 
+    def copy(self, one: DataFrame, key: str) -> DataFrame:
+        """Prepare the side of a join that has one row per key, which each shard of a hot key needs."""
+        if not self.values:
+            return one
+        return one.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shards_of(key) - 1)))
+
     def join_columns(self, *keys: str) -> list[str]:
-        """The columns on which a spread table is joined."""
+        """The columns on which the two prepared sides are joined."""
         return [*keys, _SHARD] if self.values else list(keys)
 
-    def join(self, spread: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join a spread table to one with a row per key, which is copied to each shard of a hot last key."""
-        if self.values:
-            one = one.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shards_of(keys[-1]) - 1)))
-        return spread.join(one, self.join_columns(*keys), how).drop(_SHARD)
-
-    def lookup(self, many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """Spread and join in one step."""
-        return self.join(self.spread(many, key, spread_by), one, [key], how)
+    def join(
+        self, many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """A many-to-one join on ``keys``, the last of which may be hot."""
+        spread, copied = self.spread(many, keys[-1], spread_by), self.copy(one, keys[-1])
+        return spread.join(copied, self.join_columns(*keys), how).drop(_SHARD)
 
     def _shards_of(self, key: str) -> Column:
         is_hot = F.col(key).isin(list(self.values)) | (F.col(key).isNull() & F.lit(None in self.values))

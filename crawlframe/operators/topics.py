@@ -14,6 +14,7 @@ from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
 from crawlframe.operators.sampling import DEFAULT_SEED
+from crawlframe.operators.skew import HotKeys
 from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
@@ -23,11 +24,11 @@ TOP_TERMS = 10
 
 # An iteration sees a twentieth of the corpus, or more where that would be too few documents to learn from.
 BATCH_SHARE = 0.05
-MIN_BATCH_DOCUMENTS = 1_000
+MIN_BATCH_DOCUMENTS = 256
 
 # MLlib's default of 1024 is meant for thousands of iterations. After twenty, over half of each topic
 # would still be its random start.
-LEARNING_OFFSET = 1.0
+LEARNING_OFFSET = 8.0
 
 # Every task returns a dense topics-by-terms matrix in every iteration, which limits how many are useful.
 _DOCUMENTS_PER_TASK = 10_000
@@ -74,7 +75,8 @@ class Corpus:
     """Stored sparse ``features``, measured once and laid out for fitting.
 
     Documents are placed and ordered by their content, so a seed repeats a fit whatever the order or
-    split of the input, and also after a lost executor. Equal documents are dealt out over all tasks.
+    split of the input, and also after a lost executor. Only the copies of a document that would overfill
+    a task are placed by their input partition.
     """
 
     def __init__(self, vectors: DataFrame, partitions: int | None = None):
@@ -88,8 +90,10 @@ class Corpus:
         ).first()
         tasks = partitions or min(max(math.ceil(self._usable / _DOCUMENTS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
         labels = [name for name in schemas.PAGE_LABELS.names if name in vectors.columns]
-        placed = vectors.where(has_terms).select("features", F.xxhash64(F.unwrap_udt("features"), *labels).alias("place"))
-        self._vectors = placed.repartition(tasks, "place").sortWithinPartitions("place").select("features")
+        place = F.xxhash64(F.unwrap_udt("features"), *labels).alias("place")
+        placed = vectors.where(has_terms).select("features", place)
+        shard = HotKeys.find(placed, "place").shard("place", F.spark_partition_id())
+        self._vectors = placed.repartition(tasks, "place", shard).sortWithinPartitions("place").select("features")
 
     def fit(self, k: int, max_iter: int, seed: int = DEFAULT_SEED) -> TopicModel:
         """Fit ``k`` topics in ``max_iter`` iterations."""

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
 
     components = materialize(members.groupBy("leader").agg(F.min("member").alias("component"), F.count("*").alias("component_size")))
     giants = HotKeys.among(components.select("leader", "component_size"))
-    named = giants.lookup(members, components, "leader", "member")
+    named = giants.join(members, components, ["leader"], spread_by="member")
     return named.select(F.col("member").alias(vertex), "component", "component_size")
 
 
@@ -67,7 +67,7 @@ def link_distances(edges: DataFrame, is_seed: Column, vertex: str = "domain") ->
     while True:
         reached = frontier
         for _ in range(_HOPS_PER_PASS):
-            followed = hubs.lookup(remaining, reached, "src", "dst")
+            followed = hubs.join(remaining, reached, ["src"], spread_by="dst")
             reached = followed.groupBy(F.col("dst").alias("src")).agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
         reached, depth = materialize(reached), depth + _HOPS_PER_PASS
         found.append(reached)
@@ -76,7 +76,8 @@ def link_distances(edges: DataFrame, is_seed: Column, vertex: str = "domain") ->
         frontier = reached.where(F.col("hops") == depth)
         if frontier.isEmpty():
             return vertices.join(reduce(DataFrame.union, found), "src", "left").toDF(vertex, "hops")
-        remaining = materialize(hubs.lookup(remaining, reached.select(F.col("src").alias("dst")), "dst", "src", "left_anti"))
+        settled = reached.select(F.col("src").alias("dst"))
+        remaining = materialize(hubs.join(remaining, settled, ["dst"], spread_by="src", how="left_anti"))
 
 
 def _stored_pairs(edges: DataFrame, vertex: str) -> DataFrame:
@@ -99,5 +100,5 @@ def _choose_leaders(edges: DataFrame, draw: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, spread_by: str, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace the vertices in ``column`` by their leaders, where they have one."""
-    joined = hubs.lookup(rows, leaders.select("member", "leader").toDF(column, "_leader"), column, spread_by, "left")
+    joined = hubs.join(rows, leaders.select("member", "leader").toDF(column, "_leader"), [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)

@@ -11,9 +11,15 @@ from crawlframe.operators.sampling import DEFAULT_SEED, fraction_tiers, sized_ti
 from crawlframe.operators.selection import Selection, as_offsets, filter_captures, select_captures
 from crawlframe.runtime import checkpoint, map_concurrently
 from crawlframe.sources.cdx import cdx_offsets, read_cdx_lines, rejected_lines
-from crawlframe.sources.datasets import read_dataset, read_index, write_dataset, write_offsets, write_tier
+from crawlframe.sources.datasets import (
+    TIER_PARTITIONS,
+    read_dataset,
+    read_index,
+    write_dataset,
+    write_offsets,
+    write_tier,
+)
 
-TIER_PARTITIONS = 64
 TIER_LABEL = "edu_gov"
 
 

@@ -73,6 +73,11 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input held in a few files over all cores, ahead of costly work per row.
 

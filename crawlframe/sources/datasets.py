@@ -12,6 +12,9 @@ from crawlframe.operators.skew import HotKeys
 
 CURATED_FOLDERS = ("crawl", "tld", "lang")
 
+TIER_PARTITIONS = 64
+MIN_TIER_FILE_ROWS = 3_000
+
 # How Spark spells partition values in folder names: the stand-in for null or '', and what it escapes.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = frozenset("\"#%'*/:=?\\\x7f{[]^").union(map(chr, range(1, 32)))
@@ -60,16 +63,18 @@ def write_curated(pages: DataFrame, path: str) -> None:
     write_dataset(pages.select(schemas.CURATED.names), path, CURATED_FOLDERS)
 
 
-def write_tier(offsets: DataFrame, path: str, partitions: int = 64) -> None:
+def write_tier(offsets: DataFrame, path: str, partitions: int = TIER_PARTITIONS) -> None:
     """Overwrite a work list by TLD, with the rows of one archive file together and in offset order.
 
-    Ranges give about ``partitions`` files in all, where hashing would give that many for each TLD.
-    Only an archive name with too many rows for one task continues over several files.
+    The list is cut into ``partitions`` ranges, or fewer if it is short. That gives about as many files in
+    all, where hashing would give that many for each TLD. Only an archive name with too many rows for one
+    task continues over several files.
     """
-    shard = HotKeys.find(offsets, "warc_filename").shard("warc_filename", F.spark_partition_id())
-    ordered = offsets.repartitionByRange(partitions, "tld", "warc_filename", shard).sortWithinPartitions(
-        "tld", "warc_filename", "warc_record_offset"
-    )
+    partitions = min(partitions, offsets.count() // MIN_TIER_FILE_ROWS + 1)
+    hot = HotKeys.find(offsets, "warc_filename") if partitions > 1 else HotKeys()
+    shard = hot.shard("warc_filename", F.spark_partition_id())
+    ranges = offsets.repartitionByRange(partitions, "tld", "warc_filename", shard)
+    ordered = ranges.sortWithinPartitions("tld", "warc_filename", "warc_record_offset")
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tld").parquet(path)
 
 

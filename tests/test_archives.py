@@ -99,7 +99,9 @@ def test_the_base_decides_the_kind_of_archive(spark, tmp_path):
     assert open_archive(spark, str(tmp_path)) == StagedArchive(f"file:{tmp_path}")
 
 
-def test_one_hot_file_is_read_by_many_tasks_in_small_batches(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("long_list", [0, 10_000], ids=["in ranges", "in turn"])
+def test_one_hot_file_is_read_by_many_tasks_in_small_batches(spark, tmp_path, monkeypatch, long_list):
+    monkeypatch.setattr("crawlframe.operators.records.LONG_LIST_POINTERS", long_list)
     monkeypatch.setattr(arrow_stage, "BATCH_BYTES", 10)
     content = bytes(range(256)) * 4
     archive = stage_archives(frame(spark, [("hot.warc.gz", content)], schemas.ARCHIVE_FILES), str(tmp_path))

@@ -48,7 +48,8 @@ def edges(request, spark, monkeypatch):
     if request.param == "as a small graph":
         yield rows
         return
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr("crawlframe.operators.pagerank.BROADCAST_ROWS", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield rows
 
@@ -100,7 +101,7 @@ def test_converged_host_ranks(spark, sample_dir):
 
 
 def test_only_hot_keys_are_split(spark, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     rows = spark.range(3_000).selectExpr("id", "CASE WHEN id < 1000 THEN 'hot' WHEN id >= 1500 THEN string(id DIV 50) END AS key")
     groups = rows.groupBy("key", HotKeys.find(rows, "key").shard("key", "id")).count().collect()
     assert max(count for _, _, count in groups) < 150

@@ -81,7 +81,8 @@ def test_a_tier_larger_than_the_download_holds_all_of_it(spark, odd_dir):
     assert_same_rows(cdx.generate_tiers_job(spark, odd_dir), expected)
 
 
-def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_path):
+def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("crawlframe.sources.datasets.MIN_TIER_FILE_ROWS", 10)
     folders = generate_tiers(spark, "C", Tables(spark, sample_dir).cdx_download, str(tmp_path), {"s": 700}, partitions=8)
     assert folders == {"s": f"{tmp_path}/C_edu_gov_s"}
     written = dicts(spark.read.parquet(folders["s"]).select("tld", "warc_filename", "_metadata.file_path"))
