@@ -5,6 +5,7 @@ A job that stops early or misses its target exits with status 3. A streaming job
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -112,6 +113,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (OSError, ValueError) as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"crawlframe {given['command']}").config(map=settings)
     outcome = job(SparkSession.getActiveSession() or builder.getOrCreate(), **arguments)
     if isinstance(outcome, StreamingQuery):

@@ -29,7 +29,8 @@ class BoilerplateRules:
 
     def stop_share(self, text: Column) -> Column:
         """The share of a block's space-separated words that are stop words."""
-        return bind(F.split(F.lower(text), " "), lambda words: F.size(only_words(words, self.stop_words)) / F.size(words))
+        split = F.split(F.lower(text), " ")
+        return bind(split, lambda words: F.size(only_words(words, self.stop_words)) / F.size(words))
 
     def block_class(self, block: Column, stop_share: Column) -> Column:
         """A block judged alone: ``good``, ``bad``, ``near`` good, or too ``short`` to tell."""
@@ -46,22 +47,26 @@ class BoilerplateRules:
         )
 
     def main_blocks(self, blocks: Column) -> Column:
-        """The texts of the blocks that are good once their neighbours are taken into account."""
+        """The texts of the blocks that are good once their neighbours are taken into account.
 
-        def revise(classes: Column) -> Column:
-            def with_heading_promoted(mark: Column, at: Column) -> Column:
-                return F.when((mark == "s") & self._leads_good_block(blocks, classes, at), "n").otherwise(mark)
+        From here on, a class is written as its initial.
+        """
+        alone = F.transform(blocks, lambda block: self.block_class(block, self.stop_share(block["text"])).substr(1, 1))
+        return bind(alone, lambda classes: self._kept_texts(blocks, classes))
 
-            def keep(settled: Column) -> Column:
-                def is_kept(_: Column, at: Column) -> Column:
-                    return (settled[at] == "g") | ((classes[at] != "b") & self._leads_good_block(blocks, settled, at))
+    def _kept_texts(self, blocks: Column, classes: Column) -> Column:
+        """A heading that leads a good block counts as near before the others are settled, and as good after."""
 
-                return F.filter(blocks["text"], is_kept)
+        def promoted(initial: Column, at: Column) -> Column:
+            return F.when((initial == "s") & self._leads_good_block(blocks, classes, at), "n").otherwise(initial)
 
-            return bind(_settle(F.transform(classes, with_heading_promoted)), keep)
+        def is_kept(settled: Column, at: Column) -> Column:
+            return (settled[at] == "g") | ((classes[at] != "b") & self._leads_good_block(blocks, settled, at))
 
-        initials = F.transform(blocks, lambda block: self.block_class(block, self.stop_share(block["text"])).substr(1, 1))
-        return bind(initials, revise)
+        return bind(
+            _settle(F.transform(classes, promoted)),
+            lambda settled: F.filter(blocks["text"], lambda _, at: is_kept(settled, at)),
+        )
 
     def _leads_good_block(self, blocks: Column, classes: Column, at: Column) -> Column:
         # No block is empty, so one within reach is at most that many blocks away.

@@ -13,7 +13,9 @@ from html.entities import html5
 
 # Elements that bound a text block, and those whose text is no part of the page's prose.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCK_ELEMENTS = HEADINGS | frozenset("body div p ul li dl dt dd table caption tr td th blockquote pre center form".split())
+BLOCK_ELEMENTS = HEADINGS | frozenset(
+    "body div p ul li dl dt dd table caption tr td th blockquote pre center form".split()
+)
 HIDDEN_ELEMENTS = frozenset("head select textarea button".split())
 
 # Every branch also ends at the end of the text, so unclosed markup is scanned once only.

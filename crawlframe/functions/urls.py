@@ -18,7 +18,7 @@ _PORT = r"(?::[^\[\]/?#]*+)?+"
 _AUTHORITY_END = r"(?![^/?#])"
 
 _URL_HOST = rf"^(?:{_SCHEME})?//{_USER}({_HOST}){_PORT}{_AUTHORITY_END}"
-_URL_PARTS = rf"^({_SCHEME}//)({_USER})({_HOST})({_PORT}){_AUTHORITY_END}/?([^#]*)"
+_URL_PARTS = rf"(?s)^(?:({_SCHEME}//)({_USER})({_HOST})({_PORT}){_AUTHORITY_END}/?([^#]*))?.*"
 _UNMATCHED_BRACKET = rf"^(?:{_SCHEME})?//{_USER}(?:[^\[\]/?#]++|\[[^\[\]/?#]*+\])*+[\[\]]"
 _BASE_PARTS = rf"^({_SCHEME})(//[^/?#]*)?([^?#]*)([^#]*)"
 _REFERENCE_PARTS = r"(?s)^(//[^/?#]*)?([^?#]*)(.*)"
@@ -67,10 +67,15 @@ def canonical_url(url: Column) -> Column:
 
     It is null unless the URL has a scheme and a host.
     """
-    scheme, user, host, port, rest = (F.regexp_extract(url, _URL_PARTS, group) for group in range(1, 6))
-    is_default = F.concat(F.lower(scheme), port).isin("http://:80", "https://:443")
-    kept_port = F.when(is_default, "").otherwise(port)
-    return F.concat(F.lower(scheme), user, F.lower(F.nullif(host, F.lit(""))), kept_port, F.lit("/"), rest)
+
+    def assemble(parts: Column) -> Column:
+        scheme, user, host, port, rest = (parts[position] for position in range(5))
+        is_default = F.concat(F.lower(scheme), port).isin("http://:80", "https://:443")
+        kept_port = F.when(is_default, "").otherwise(port)
+        return F.when(host != "", F.concat(F.lower(scheme), user, F.lower(host), kept_port, F.lit("/"), rest))
+
+    # No part can hold a "#", so one match yields all of them.
+    return bind(F.split(F.regexp_replace(url, _URL_PARTS, "$1#$2#$3#$4#$5"), "#"), assemble)
 
 
 def resolve_links(page_url: Column, hrefs: Column) -> Column:

@@ -49,7 +49,9 @@ def top_link_hosts(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every host that draws ``min_share`` of all links, and none that draws under half of that."""
     listed_share = 0.75 * min_share
     reported = math.ceil(2 / min_share)
-    frequent = F.call_function("approx_top_k", F.col("dst_host"), F.lit(reported), F.lit(reported * _TRACKED_PER_REPORTED))
+    frequent = F.call_function(
+        "approx_top_k", F.col("dst_host"), F.lit(reported), F.lit(reported * _TRACKED_PER_REPORTED)
+    )
     summary = explode_links(pages).agg(frequent.alias("hosts"), F.count("*").alias("total_links"))
     hosts = summary.select(F.inline("hosts").alias("host", "links"), "total_links")
     return hosts.where(F.col("links") >= listed_share * F.col("total_links"))
@@ -59,12 +61,19 @@ def crawl_overlap(index: DataFrame) -> DataFrame:
     """For each two crawls, the estimated URLs in either and in both. The pairs are of one sketch per crawl."""
     sketches = checkpoint(index.where(F.col("url").isNotNull()).groupBy("crawl").agg(_sketch("url").alias("urls")))
     later = F.filter(crawl_array(crawl_names(sketches)), lambda other: other > F.col("crawl_a"))
-    pairs = sketches.toDF("crawl_a", "a").withColumn("crawl_b", F.explode(later)).join(sketches.toDF("crawl_b", "b"), "crawl_b")
+    named_pairs = sketches.toDF("crawl_a", "a").withColumn("crawl_b", F.explode(later))
+    pairs = named_pairs.join(sketches.toDF("crawl_b", "b"), "crawl_b")
 
     either = F.greatest(F.hll_sketch_estimate(F.hll_union("a", "b")), F.lit(1))
     counted_twice = F.hll_sketch_estimate("a") + F.hll_sketch_estimate("b") - either
     shared = F.greatest(F.least(counted_twice, either), F.lit(0))
-    return pairs.select("crawl_a", "crawl_b", either.alias("union_urls"), shared.alias("shared_urls"), (shared / either).alias("jaccard"))
+    return pairs.select(
+        "crawl_a",
+        "crawl_b",
+        either.alias("union_urls"),
+        shared.alias("shared_urls"),
+        (shared / either).alias("jaccard"),
+    )
 
 
 def _sketch(column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe import schemas
 from crawlframe.functions.text import tokenize, without_words
 from crawlframe.operators.ranking import top
-from crawlframe.runtime import checkpoint, collect_bounded, use_all_cores
+from crawlframe.runtime import checkpoint, collect_bounded, materialize, shuffle_partitions, use_all_cores
 
 MIN_DOCUMENTS = 5
 VOCABULARY_SIZE = 50_000
@@ -19,6 +19,9 @@ HASH_BUCKETS = 1 << 18
 # Every task holds the vocabulary in memory. For more terms than this there is ``hashed_vectors``.
 MAX_VOCABULARY_SIZE = 2_000_000
 
+# The leading terms of all partitions meet in one task. Beyond this many, they are thinned out first.
+MAX_RANKED_TERMS = 10_000_000
+
 # Products of logarithms that are equal on paper differ in their last bits.
 KEYWORD_DECIMALS = 9
 
@@ -41,11 +44,26 @@ def fit_vocabulary(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, size: in
     """
     lists = docs.select(F.posexplode(F.array("tokens", F.array_distinct("tokens"))).alias("distinct", "terms"))
     terms = lists.select("distinct", F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(F.sum(1 - F.col("distinct")).alias("occurrences"), F.sum("distinct").alias("documents"))
-    ranked = top(counts.where(F.col("documents") >= min_documents), size, F.desc("occurrences"), "term")
+    counts = terms.groupBy("term").agg(
+        F.sum(1 - F.col("distinct")).alias("occurrences"), F.sum("distinct").alias("documents")
+    )
+    candidates = counts.where(F.col("documents") >= min_documents)
+    if size * shuffle_partitions(docs.sparkSession) > MAX_RANKED_TERMS:
+        candidates = _frequent_enough(materialize(candidates), size)
+    ranked = top(candidates, size, F.desc("occurrences"), "term")
     return ranked.withColumn("term_index", F.col("rank") - 1).select(schemas.VOCABULARY.names)
 
 
+def _frequent_enough(counts: DataFrame, size: int) -> DataFrame:
+    """Drop the terms that a histogram by powers of two shows to be outside the ``size`` most frequent."""
+    magnitude, terms = F.floor(F.log2("occurrences")), 0
+    for least, count in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        terms += count
+        if terms >= size:
+            return counts.where(magnitude >= least)
+    return counts
+
+
 def count_vectors(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``features``, the sparse counts of each document's vocabulary terms. Nothing is shuffled."""
     entries = collect_bounded(vocabulary.select("term_index", "term"), MAX_VOCABULARY_SIZE, "vocabulary terms")
@@ -54,7 +72,9 @@ def count_vectors(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     terms = " ".join(term for _, term in sorted(entries))
     # ``CountVectorizerModel.from_vocabulary`` makes one JVM call per term, which takes seconds.
     jvm = docs.sparkSession._jvm
-    counter = jvm.org.apache.spark.ml.feature.CountVectorizerModel(jvm.org.apache.commons.lang3.StringUtils.split(terms))
+    counter = jvm.org.apache.spark.ml.feature.CountVectorizerModel(
+        jvm.org.apache.commons.lang3.StringUtils.split(terms)
+    )
     return CountVectorizerModel(counter).setInputCol("tokens").setOutputCol("features").transform(docs)
 
 
@@ -89,7 +109,9 @@ def domain_keywords(docs: DataFrame, weighted_vocabulary: DataFrame, k: int = 10
     # An outer explode keeps Spark from tokenising once more, only to skip the documents without tokens.
     terms = docs.where(F.col("domain").isNotNull()).select("domain", F.explode_outer("tokens").alias("term"))
     known = with_terms(terms, weighted_vocabulary.select("term", "idf"), "term")
-    scored = known.groupBy("domain", "term").agg(F.count("*").alias("occurrences"), (F.count("*") * F.max("idf")).alias("score"))
+    scored = known.groupBy("domain", "term").agg(
+        F.count("*").alias("occurrences"), (F.count("*") * F.max("idf")).alias("score")
+    )
     best = top(scored, k, F.round("score", KEYWORD_DECIMALS).desc(), "term", per=["domain"])
     return best.select("domain", "rank", "term", "occurrences", "score")
 

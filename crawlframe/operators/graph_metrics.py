@@ -67,7 +67,8 @@ def link_locality(edges: DataFrame) -> DataFrame:
     The two directions of a pair of sites meet by grouping on the unordered pair, without a self-join.
     """
     forward, weight = F.col("domain") <= F.col("dst_domain"), F.col("weight")
-    pairs = edges.groupBy(F.least("domain", "dst_domain").alias("low"), F.greatest("domain", "dst_domain").alias("high")).agg(
+    low, high = F.least("domain", "dst_domain"), F.greatest("domain", "dst_domain")
+    pairs = edges.groupBy(low.alias("low"), high.alias("high")).agg(
         F.sum(F.when(forward, weight)).alias("from_low"), F.sum(F.when(~forward, weight)).alias("from_high")
     )
 

@@ -23,7 +23,9 @@ def tier_stats(tiers: DataFrame) -> DataFrame:
 def hot_archives(offsets: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` archive files with most wanted records, and the share of the work list that staging them covers."""
     pointers = offsets.dropna(subset=schemas.POINTER.names)
-    per_file = pointers.groupBy("warc_filename").agg(F.count("*").alias("records"), F.sum("warc_record_length").alias("record_bytes"))
+    per_file = pointers.groupBy("warc_filename").agg(
+        F.count("*").alias("records"), F.sum("warc_record_length").alias("record_bytes")
+    )
     leaders = top(per_file, k, F.desc("records"), F.desc("record_bytes"), "warc_filename")
     covered = F.sum("records").over(Window.orderBy("rank")) / max(pointers.count(), 1)
     return leaders.select("rank", "warc_filename", "records", "record_bytes", covered.alias("cumulative_share"))
@@ -53,9 +55,13 @@ def reconcile(index: DataFrame, cdx_offsets: DataFrame) -> DataFrame:
     """
     capture = ["warc_filename", "warc_record_offset"]
     version = [*capture, "url", "warc_record_length", "status"]
-    from_index = index.withColumn("status", F.col("fetch_status").cast("string")).select(*version, F.lit(True).alias("indexed"))
+    from_index = index.withColumn("status", F.col("fetch_status").cast("string")).select(
+        *version, F.lit(True).alias("indexed")
+    )
     both = from_index.union(cdx_offsets.select(*version, F.lit(False))).dropna(subset=capture)
-    versions = both.groupBy(version).agg(F.count_if("indexed").alias("in_index"), F.count_if(~F.col("indexed")).alias("in_cdx"))
+    versions = both.groupBy(version).agg(
+        F.count_if("indexed").alias("in_index"), F.count_if(~F.col("indexed")).alias("in_cdx")
+    )
 
     index_rows, cdx_rows = F.sum("in_index"), F.sum("in_cdx")
     finding = (
@@ -63,5 +69,7 @@ def reconcile(index: DataFrame, cdx_offsets: DataFrame) -> DataFrame:
         .when(index_rows == 0, "cdx_only")
         .when(F.min(F.least("in_index", "in_cdx")) == 0, "differs")
     )
-    captures = versions.groupBy(capture).agg(finding.alias("finding"), index_rows.alias("index_rows"), cdx_rows.alias("cdx_rows"))
+    captures = versions.groupBy(capture).agg(
+        finding.alias("finding"), index_rows.alias("index_rows"), cdx_rows.alias("cdx_rows")
+    )
     return captures.where(F.col("finding").isNotNull())

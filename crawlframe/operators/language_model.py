@@ -46,7 +46,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     Every page weighs the same, so one long page with a wrong label can't take over a small language.
     """
-    languages = sorted(row.lang for row in collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    languages = sorted(
+        row.lang for row in collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    )
     if len(languages) < 2:
         return LanguageModel(languages, None)
     shares = Normalizer(p=1.0, inputCol="_counts", outputCol="_shares").transform(_with_piece_counts(labelled))

@@ -60,12 +60,13 @@ def registered_links(pages: DataFrame, suffixes: Sequence[str], per: Sequence[st
 
 def registered_edges(pages: DataFrame, suffixes: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Edges between registered domains, as one graph or as one for each value of the page columns ``per``."""
-    return registered_links(pages, suffixes, per).groupBy(*per, "domain", "dst_domain").agg(F.count("*").alias("weight"))
+    links = registered_links(pages, suffixes, per)
+    return links.groupBy(*per, "domain", "dst_domain").agg(F.count("*").alias("weight"))
 
 
 def _pages_with_host(pages: DataFrame, *columns: str) -> DataFrame:
-    host = computed_once(url_host(F.col("url"))).alias("host")
-    return use_all_cores(pages.select(*columns, "url", "outlinks")).select(*columns, host, "outlinks").where("host != ''")
+    spread = use_all_cores(pages.select(*columns, "url", "outlinks"))
+    return spread.withColumn("host", computed_once(url_host(F.col("url")))).where(F.col("host") != "")
 
 
 def _link_hosts(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Vertices are taken before self-loops are dropped, and the score of a vertex with
 spread over all vertices, so the scores of a graph sum to 1.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from typing import Self
@@ -17,6 +18,8 @@ from crawlframe.runtime import checkpoint, collect_bounded, local_table, materia
 from crawlframe.sources.datasets import read_dataset, write_dataset
 from crawlframe.sources.journal import Journal
 
+log = logging.getLogger(__name__)
+
 DAMPING = 0.85
 STEPS = 15
 TOLERANCE = 5e-4
@@ -64,8 +67,9 @@ def converged_pagerank(
 
     with _Walk(edges, vertex, damping) as walk:
         journal.require(damping=damping, graph=walk.totals)
-        schema = walk.start.schema
-        state = read_dataset(spark, f"{progress_folder}/scores-{journal.notes}", schema) if journal.notes else walk.start
+        state, schema = walk.start, walk.start.schema
+        if journal.notes:
+            state = read_dataset(spark, f"{progress_folder}/scores-{journal.notes}", schema)
         scores = walk.scores(state)
 
         while journal.latest.get("error", math.inf) > tolerance:
@@ -76,6 +80,7 @@ def converged_pagerank(
             state = read_dataset(spark, save, schema)
             earlier, scores = scores, walk.scores(state)
             journal.record(error=walk.error_bound(earlier, scores, _STEPS_PER_SAVE))
+            log.info("After %d steps the error is under %.2g", journal.notes * _STEPS_PER_SAVE, journal.latest["error"])
         return scores
 
 
@@ -103,7 +108,7 @@ class _Walk:
             F.sum("out_degree").alias("links"),
             F.bit_xor(F.xxhash64("src", "out_weight", "out_degree")).alias("fingerprint"),
         )
-        self.totals = collect_bounded(totals, MAX_CRAWLS, "graphs")
+        self.totals = collect_bounded(totals.where(F.col("vertices") > 0), MAX_CRAWLS, "graphs")
         self._size = self._by_graph(self.totals, "vertices")
         graphs = local_table(edges.sparkSession, self.totals, totals.schema).withColumn("src", F.lit(_ALL))
         self.start = graphs.select(*graph, "src", (1 / F.col("vertices")).alias("value"))

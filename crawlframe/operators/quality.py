@@ -62,7 +62,9 @@ def validation_report(pages: DataFrame, k: int = 10) -> DataFrame:
     entries = counts.select(F.explode(sections).alias("section", "value"), "pages")
     zero_total = pages.sparkSession.range(0, 1, 1, 1).select(F.lit("total"), nothing, "id")
     totals = entries.union(zero_total).groupBy("section", "value").agg(F.sum("pages").alias("pages"))
-    return top(totals, k, F.desc("pages"), F.asc_nulls_last("value"), per=["section"]).select("section", "rank", "value", "pages")
+    return top(totals, k, F.desc("pages"), F.asc_nulls_last("value"), per=["section"]).select(
+        "section", "rank", "value", "pages"
+    )
 
 
 def preview(pages: DataFrame, rows: int = 5) -> DataFrame:
@@ -73,7 +75,8 @@ def preview(pages: DataFrame, rows: int = 5) -> DataFrame:
 
 def language_mix(pages: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each language's ``pages`` and ``share`` within a group."""
-    return _with_share(page_counts(pages, [*by, "lang"], "pages"), by)
+    counts = page_counts(pages, [*by, "lang"], "pages")
+    return counts.withColumn("share", F.col("pages") / F.sum("pages").over(Window.partitionBy(*by)))
 
 
 def error_summary(pages: DataFrame) -> DataFrame:
@@ -85,9 +88,9 @@ def error_summary(pages: DataFrame) -> DataFrame:
         F.count_distinct("warc_filename").alias("files"),
         F.count_distinct("domain").alias("domains"),
     )
-    # Messages are free text, so a crawl may have as many kinds as failures. It has only one total.
+    # Messages are free text, so a crawl may have as many kinds as failures, which is too many for a window.
     totals = failed.groupBy("crawl").agg(F.count("*").alias("failures"))
-    return kinds.join(F.broadcast(totals), "crawl").withColumn("share", F.col("pages") / F.col("failures")).drop("failures")
+    return kinds.join(totals, "crawl").select(*kinds.columns, (F.col("pages") / F.col("failures")).alias("share"))
 
 
 def column_completeness(rows: DataFrame) -> DataFrame:
@@ -95,7 +98,8 @@ def column_completeness(rows: DataFrame) -> DataFrame:
 
     def profile(field: StructField) -> Column:
         column = F.col(field.name)
-        is_empty = {StringType: column == "", ArrayType: F.array_size(column) == 0}.get(type(field.dataType), F.lit(False))
+        size_of = {StringType: F.octet_length, ArrayType: F.array_size}.get(type(field.dataType))
+        is_empty = size_of(column) == 0 if size_of else F.lit(False)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
@@ -110,7 +114,9 @@ def column_completeness(rows: DataFrame) -> DataFrame:
 def parse_coverage(index: DataFrame, pages: DataFrame) -> DataFrame:
     """Per crawl and TLD of the index, how many captures are ``parsed``, ``tried`` in vain, or ``pending``."""
     capture = ["warc_filename", "offset"]
-    listed = index.select("crawl", F.col("url_host_tld").alias("tld"), "warc_filename", F.col("warc_record_offset").alias("offset"))
+    listed = index.select(
+        "crawl", F.col("url_host_tld").alias("tld"), "warc_filename", F.col("warc_record_offset").alias("offset")
+    )
     attempts = pages.groupBy(capture).agg(F.bool_or(is_ok()).alias("ok"))
     ok = F.col("ok")
     return (
@@ -126,7 +132,3 @@ def parse_coverage(index: DataFrame, pages: DataFrame) -> DataFrame:
             (F.count_if(ok) / F.count("*")).alias("coverage"),
         )
     )
-
-
-def _with_share(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.withColumn("share", F.col("pages") / F.sum("pages").over(Window.partitionBy(*by)))

@@ -3,7 +3,7 @@
 A task that is run again after an executor is lost therefore draws the same rows again.
 """
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -50,13 +50,19 @@ def sized_tiers(rows: DataFrame, sizes: Mapping[str, int], seed: int = DEFAULT_S
     histogram = sorted(drawn.groupBy(band).count().collect())
     rows_below = [0, *accumulate(count for _, count in histogram)]
 
+    def boundary(size: int) -> tuple[int, int]:
+        """The band in which a tier ends, and how many rows it takes from that band."""
+        at = bisect_right(rows_below, size) - 1
+        return histogram[at][0], size - rows_below[at]
+
+    largest = max(sizes.values())
+    leading = drawn if largest >= rows_below[-1] else checkpoint(drawn.where(band <= boundary(largest)[0]))
+
     def first(size: int) -> DataFrame:
         if size >= rows_below[-1]:
-            return drawn
-        last = bisect_left(rows_below, size + 1) - 1
-        last_band = histogram[last][0]
-        remainder = drawn.where(band == last_band).orderBy(order).limit(size - rows_below[last])
-        return drawn.where(band < last_band).unionByName(remainder)
+            return leading
+        last_band, remainder = boundary(size)
+        return leading.where(band < last_band).union(leading.where(band == last_band).orderBy(order).limit(remainder))
 
     return {name: first(size).select(rows.columns) for name, size in sizes.items()}
 
@@ -70,7 +76,9 @@ def fraction_tiers(offsets: DataFrame, fractions: Mapping[str, float], seed: int
     identity = F.concat(F.lit(f"{seed}:"), "warc_filename", F.lit(":"), F.col("warc_record_offset").cast("string"))
     drawn = offsets.withColumn("_draw", F.conv(F.md5(identity).substr(1, 8), 16, 10).cast("bigint") / 2**32)
     tiers = F.array_compact(F.array(*(F.when(F.col("_draw") < share, name) for name, share in fractions.items())))
-    return drawn.where(F.col("_draw") < max(fractions.values())).select(F.explode(tiers).alias("tier"), *offsets.columns)
+    return drawn.where(F.col("_draw") < max(fractions.values())).select(
+        F.explode(tiers).alias("tier"), *offsets.columns
+    )
 
 
 def _draw(seed: int, *columns: str) -> Column:

@@ -24,7 +24,9 @@ MIN_RELATIVE_PREVALENCE = 0.1
 _CRAWL_TOPICS = schemas.struct(schemas.MODEL_TOPICS, crawl=STRING, prevalence=DOUBLE)
 
 
-def fit_topics_per_crawl(vectors: DataFrame, crawls: Sequence[str], k: int, max_iter: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_topics_per_crawl(
+    vectors: DataFrame, crawls: Sequence[str], k: int, max_iter: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The topics in use in each ``crawl``, with their ``prevalence`` and leading terms.
 
     The vectors share one vocabulary, which is what makes topics of different fits comparable.
@@ -42,7 +44,9 @@ def fit_topics_per_crawl(vectors: DataFrame, crawls: Sequence[str], k: int, max_
     return topics.where(F.col("prevalence") >= MIN_RELATIVE_PREVALENCE / k)
 
 
-def trace_lineage(topics: DataFrame, vocabulary: DataFrame, crawls: Sequence[str], min_similarity: float = 0.5) -> DataFrame:
+def trace_lineage(
+    topics: DataFrame, vocabulary: DataFrame, crawls: Sequence[str], min_similarity: float = 0.5
+) -> DataFrame:
     """One row per ``event`` between the topics of a ``previous_crawl`` and those of the next ``crawl``.
 
     Two topics are linked if the cosine ``similarity`` of their term weights reaches ``min_similarity``. A
@@ -52,11 +56,12 @@ def trace_lineage(topics: DataFrame, vocabulary: DataFrame, crawls: Sequence[str
     """
     topics = topics.withColumn("at", crawl_position(crawls))
     norm = F.sqrt(F.aggregate("termWeights", F.lit(0.0), lambda total, weight: total + weight * weight))
-    entries = topics.withColumn("norm", norm).select("*", F.posexplode("termIndices").alias("position", "term_index"))
+    unit_weight = F.col("termWeights")[F.col("position")] / F.col("norm")
     entries = materialize(
-        entries.join(vocabulary, "term_index").select(
-            "at", "topic", "prevalence", "position", "term", (F.col("termWeights")[F.col("position")] / F.col("norm")).alias("unit")
-        )
+        topics.withColumn("norm", norm)
+        .select("*", F.posexplode("termIndices").alias("position", "term_index"))
+        .join(vocabulary, "term_index")
+        .select("at", "topic", "prevalence", "position", "term", unit_weight.alias("unit"))
     )
 
     def as_previous(rows: DataFrame, *shared: str) -> DataFrame:
@@ -76,7 +81,9 @@ def trace_lineage(topics: DataFrame, vocabulary: DataFrame, crawls: Sequence[str
     )
     events = links.join(named, ["at", "topic"], "full").join(as_previous(named), ["at", "previous_topic"], "full")
 
-    splits, merges = (F.count("similarity").over(Window.partitionBy("at", end)) > 1 for end in ("previous_topic", "topic"))
+    splits, merges = (
+        F.count("similarity").over(Window.partitionBy("at", end)) > 1 for end in ("previous_topic", "topic")
+    )
     event = (
         F.when(F.col("previous_topic").isNull(), "appear")
         .when(F.col("topic").isNull(), "fade")

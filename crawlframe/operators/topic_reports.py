@@ -20,7 +20,9 @@ def topic_terms(model_topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per ``topic`` and ``rank`` with the term's ``weight`` and its vocabulary entry."""
     entries = model_topics.select("topic", "termWeights", F.posexplode("termIndices").alias("position", "term_index"))
     position = F.col("position")
-    ranked = entries.select("topic", (position + 1).alias("rank"), "term_index", F.col("termWeights")[position].alias("weight"))
+    ranked = entries.select(
+        "topic", (position + 1).alias("rank"), "term_index", F.col("termWeights")[position].alias("weight")
+    )
     return ranked.join(vocabulary, "term_index")
 
 
@@ -61,7 +63,9 @@ def topic_coherence(model_topics: DataFrame, vectors: DataFrame, vocabulary: Dat
 def topic_drift(doc_topics: DataFrame) -> DataFrame:
     """Each topic's ``mean_weight`` per crawl and its ``change``, over all documents and per TLD."""
     weights = _with_mixture(doc_topics).select("tld", "crawl", F.posexplode("mixture").alias("topic", "weight"))
-    sums = weights.groupBy("tld", "crawl", "topic").agg(F.count("*").alias("documents"), F.sum("weight").alias("weight"))
+    sums = weights.groupBy("tld", "crawl", "topic").agg(
+        F.count("*").alias("documents"), F.sum("weight").alias("weight")
+    )
     per_tld = F.col("scope") == "tld"
     means = (
         sums.withColumn("scope", F.explode(F.lit(["all", "tld"])))
@@ -103,7 +107,9 @@ def topic_top_pages(doc_topics: DataFrame, n: int = 5) -> DataFrame:
 
     bucket_bests = weights.groupBy("topic", "bucket").agg(F.max("weight").alias("floor"))
     floors = top(bucket_bests, n, F.desc("floor"), per=["topic"]).where(F.col("rank") == n).select("topic", "floor")
-    contenders = weights.join(F.broadcast(floors), "topic", "left").where(F.col("weight") >= F.coalesce("floor", F.lit(0.0)))
+    contenders = weights.join(F.broadcast(floors), "topic", "left").where(
+        F.col("weight") >= F.coalesce("floor", F.lit(0.0))
+    )
 
     per_url = contenders.groupBy("topic", "url").agg(F.max(F.struct("weight", "title")).alias("best"))
     best = top(per_url.select("topic", "url", "best.*"), n, F.desc("weight"), "url", per=["topic"])

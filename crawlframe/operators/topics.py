@@ -81,7 +81,7 @@ class Corpus:
 
     def __init__(self, vectors: DataFrame, partitions: int | None = None):
         self._spark, self._stored = vectors.sparkSession, vectors
-        has_terms = F.array_max(vector_values("features")) > 0
+        has_terms = F.size(vector_values("features")) > 0
         self.documents, self._usable, self.vocabulary_size, self.tokens = vectors.agg(
             F.count("*"),
             F.count_if(has_terms),

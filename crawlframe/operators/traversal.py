@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
     if roots is not None:
         members = materialize(_relabel(members, "leader", "member", roots, HotKeys()))
 
-    components = materialize(members.groupBy("leader").agg(F.min("member").alias("component"), F.count("*").alias("component_size")))
+    components = materialize(
+        members.groupBy("leader").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
+    )
     giants = HotKeys.among(components.select("leader", "component_size"))
     named = giants.join(members, components, ["leader"], spread_by="member")
     return named.select(F.col("member").alias(vertex), "component", "component_size")
@@ -68,7 +70,9 @@ def link_distances(edges: DataFrame, is_seed: Column, vertex: str = "domain") ->
         reached = frontier
         for _ in range(_HOPS_PER_PASS):
             followed = hubs.join(remaining, reached, ["src"], spread_by="dst")
-            reached = followed.groupBy(F.col("dst").alias("src")).agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
+            reached = followed.groupBy(F.col("dst").alias("src")).agg(
+                F.min(F.col("hops") + F.col("cost")).alias("hops")
+            )
         reached, depth = materialize(reached), depth + _HOPS_PER_PASS
         found.append(reached)
         if len(found) == _PARTS_PER_MERGE:
@@ -94,7 +98,9 @@ def _choose_leaders(edges: DataFrame, draw: int) -> DataFrame:
     def priority(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(draw), end).alias("priority"), F.col(end).alias("name"))
 
-    ends = edges.select(F.least(priority("src"), priority("dst")).alias("first"), F.explode(F.array("src", "dst")).alias("member"))
+    ends = edges.select(
+        F.least(priority("src"), priority("dst")).alias("first"), F.explode(F.array("src", "dst")).alias("member")
+    )
     return ends.groupBy("member").agg(F.min("first")["name"].alias("leader"), F.count("*").alias("degree"))
 
 

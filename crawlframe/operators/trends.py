@@ -51,7 +51,9 @@ def url_churn(index: DataFrame) -> DataFrame:
         return sum_or_zero(F.when(condition, F.col("urls")))
 
     seen = F.array(*map(word, range(len(crawls) // _WORD_BITS + 1)))
-    per_url = index.withColumn("at", crawl_position(crawls)).groupBy("url").agg(seen.alias("seen"), F.min(at).alias("first"))
+    per_url = index.withColumn("at", crawl_position(crawls)).groupBy("url").agg(
+        seen.alias("seen"), F.min(at).alias("first")
+    )
     histories = per_url.groupBy("seen", "first").agg(F.count("url").alias("urls"))
     now, previously = seen_at(at), seen_at(at - 1)
     return (
@@ -96,7 +98,8 @@ def term_trends(docs: DataFrame, vocabulary: DataFrame, before: str, after: str)
     counts = [F.count_if(crawl == before).alias("docs_before"), F.count_if(crawl == after).alias("docs_after")]
     compared = docs.where(crawl.isin(before, after))
     all_before, all_after = compared.agg(*counts).first()
-    per_term = compared.select("crawl", F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(*counts)
+    terms = compared.select("crawl", F.explode(F.array_distinct("tokens")).alias("term"))
+    per_term = terms.groupBy("term").agg(*counts)
     lift = ((F.col("docs_after") + 1) / (all_after + 1)) / ((F.col("docs_before") + 1) / (all_before + 1))
     return vocabulary.select("term").join(per_term, "term", "left").fillna(0).withColumn("lift", lift)
 
@@ -116,4 +119,5 @@ def good_captures(pages: DataFrame) -> DataFrame:
 def latest_captures(captures: DataFrame) -> DataFrame:
     """Each URL's newest capture. All other columns break ties, so the order of the rows never matters."""
     precedence = F.struct("timestamp", "warc_filename", "offset", "crawl", "digest", "lang", "title")
-    return captures.groupBy("url").agg(F.max(precedence).alias("latest")).select("url", "latest.*").select(captures.columns)
+    latest = captures.groupBy("url").agg(F.max(precedence).alias("latest"))
+    return latest.select("url", "latest.*").select(captures.columns)

@@ -1,5 +1,8 @@
 """Jobs that turn work lists into curated pages, and that renew or repair a curated dataset."""
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from crawlframe.config import Paths
 from crawlframe.functions.boilerplate import BoilerplateRules
 from crawlframe.functions.text import all_words
 from crawlframe.operators.pages import curate_pages
-from crawlframe.operators.quality import is_failed
+from crawlframe.operators.quality import is_failed, parse_success
 from crawlframe.runtime import collect_bounded, map_concurrently, materialize
 from crawlframe.sources import files
 from crawlframe.sources.archives import open_archive
@@ -24,6 +27,8 @@ from crawlframe.sources.datasets import (
 from crawlframe.sources.journal import Journal
 from crawlframe.sources.word_lists import read_stop_words
 
+log = logging.getLogger(__name__)
+
 # Spark itself lists every folder of a dataset in the calling process before it reads one.
 MAX_FOLDERS = 1_000_000
 
@@ -43,7 +48,11 @@ def parse_archives(
     spark: SparkSession, paths: Paths, offsets: str, out: str, multilingual: bool = False, partitions: int | None = None
 ) -> None:
     """Fetch and parse every capture of a work list, and overwrite ``out`` with the curated pages."""
+    started = time.monotonic()
     write_curated(curate(read_offsets(spark, offsets), paths, multilingual, partitions=partitions), out)
+    if log.isEnabledFor(logging.INFO):
+        seconds, found = time.monotonic() - started, parse_success(read_curated(spark, out)).first()
+        log.info("Parsed %d pages, %d of them ok, at %.1f a second", found.pages, found.ok_pages, found.pages / seconds)
 
 
 def parse_in_batches(
@@ -69,6 +78,7 @@ def parse_in_batches(
         work = read_dataset(spark, work_list, schemas.struct(schemas.OFFSETS, batch=schemas.INT))
         write_dataset(curate(work.where(F.col("batch") == number), paths), partition_path(parsed, batch=str(number)))
         journal.record(finished=number + 1)
+        log.info("Finished batch %d of %d", number + 1, batches)
 
     if journal.latest["finished"] == batches and not journal.latest["published"]:
         write_curated(read_curated(spark, parsed), f"{out}/curated")
@@ -82,6 +92,7 @@ def replace_crawl(spark: SparkSession, paths: Paths, offsets: str, crawl: str, c
     The old pages stay until all new ones are parsed and stored. The whole folder is then overwritten,
     because a dynamic overwrite would leave the old TLDs and languages that the new pages lack.
     """
+    _refuse_stream_output(spark, curated)
     pages = materialize(curate(read_offsets(spark, offsets).where(F.col("crawl") == crawl), paths))
     write_dataset(pages.drop("crawl"), partition_path(curated, crawl=crawl), CURATED_FOLDERS[1:])
 
@@ -93,9 +104,9 @@ def retry_failed_pages(spark: SparkSession, paths: Paths, curated: str) -> None:
     small, and the large ones just gain a file. All changes are stored before the first is applied, and a
     run that finds stored changes finishes applying them.
     """
+    _refuse_stream_output(spark, curated)
     journal = Journal(spark, f"{curated}/_retries/journal")
-    is_new_retry = not journal.latest.get("pending")
-    if is_new_retry:
+    if not journal.latest.get("pending"):
         pending = f"_retries/changes-{journal.notes}"
         journal.record(emptied=_store_repairs(spark, paths, curated, f"{curated}/{pending}"), pending=pending)
 
@@ -104,6 +115,11 @@ def retry_failed_pages(spark: SparkSession, paths: Paths, curated: str) -> None:
     journal.record(pending=None, emptied=[])
 
 
+def _refuse_stream_output(spark: SparkSession, curated: str) -> None:
+    if files.list_names(spark, f"{curated}/_spark_metadata"):
+        raise ValueError(f"{curated} is written by a stream, whose file log would not show changes made in place")
+
+
 def _store_repairs(spark: SparkSession, paths: Paths, curated: str, changes: str) -> list[tuple]:
     """Store the new content of the folders that lose rows, and the rows that others gain.
 

@@ -42,17 +42,20 @@ def cdx_to_curated(spark: SparkSession, paths: Paths, crawl: str, cdx: str, out:
     def convert() -> None:
         write_offsets(_in_staged_files(cdx_offsets(read_cdx_lines(spark, cdx), crawl), paths), offsets)
 
-    run_stages(spark, out, [Stage("offsets", [cdx, crawl, paths.staged_files], convert), _parse_stage(spark, paths, offsets, curated)])
+    stages = [Stage("offsets", [cdx, crawl, paths.staged_files], convert), _parse_stage(spark, paths, offsets, curated)]
+    run_stages(spark, out, stages)
 
     expected, found = read_offsets(spark, offsets).count(), parse_success(read_curated(spark, curated)).first()
     if found.pages != expected:
         raise RuntimeError(f"{curated} has {found.pages:,} rows for {expected:,} offsets")
-    verdict = "meets" if found.meets_target else "misses"
-    print(f"{found.ok_pages:,} of {found.pages:,} pages are ok ({found.success_rate or 0:.1%}), which {verdict} the {SUCCESS_TARGET:.0%} target")
+    verdict = f"{'meets' if found.meets_target else 'misses'} the {SUCCESS_TARGET:.0%} target"
+    print(f"{found.ok_pages:,} of {found.pages:,} pages are ok ({found.success_rate or 0:.1%}), which {verdict}")
     return bool(found.meets_target)
 
 
-def archives_to_topics(spark: SparkSession, paths: Paths, offsets: str, out: str, k: int = 20, max_iter: int = 20) -> None:
+def archives_to_topics(
+    spark: SparkSession, paths: Paths, offsets: str, out: str, k: int = 20, max_iter: int = 20
+) -> None:
     """Go from a work list to a topic model, through ``curated``, ``features`` and ``topics``."""
     curated, features = f"{out}/curated", f"{out}/features"
     stages = [
@@ -64,7 +67,11 @@ def archives_to_topics(spark: SparkSession, paths: Paths, offsets: str, out: str
 
 
 def _parse_stage(spark: SparkSession, paths: Paths, offsets: str, curated: str) -> Stage:
-    return Stage("curated", [offsets, paths.archive_base, paths.stop_words], lambda: parse_archives(spark, paths, offsets, curated))
+    return Stage(
+        "curated",
+        [offsets, paths.archive_base, paths.stop_words],
+        lambda: parse_archives(spark, paths, offsets, curated),
+    )
 
 
 def _in_staged_files(captures: DataFrame, paths: Paths) -> DataFrame:

@@ -27,13 +27,17 @@ def build_links(spark: SparkSession, curated: str, out: str, level: str = LEVELS
     write_dataset(graphs[level](read_curated(spark, curated)), out)
 
 
-def rank_domains(spark: SparkSession, curated: str, out: str, paths: Paths = Paths(), steps: int = STEPS, damping: float = DAMPING) -> None:
+def rank_domains(
+    spark: SparkSession, curated: str, out: str, paths: Paths = Paths(), steps: int = STEPS, damping: float = DAMPING
+) -> None:
     """Overwrite ``out`` with the PageRank of every registered domain after a fixed number of steps."""
     edges = links.registered_edges(read_curated(spark, curated), read_host_suffixes(spark, paths.host_suffixes))
     write_dataset(pagerank(edges, steps=steps, damping=damping), out)
 
 
-def rank_hosts(spark: SparkSession, curated: str, out: str, tolerance: float = TOLERANCE, max_saves: int | None = None) -> bool:
+def rank_hosts(
+    spark: SparkSession, curated: str, out: str, tolerance: float = TOLERANCE, max_saves: int | None = None
+) -> bool:
     """Rank hosts to convergence into ``<out>/ranks``, in a run that can be stopped and started again.
 
     The graph and the scores so far are kept in ``out``. A run ends early after ``max_saves`` saves of

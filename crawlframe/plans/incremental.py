@@ -26,7 +26,8 @@ def merge_edges(spark: SparkSession, curated: str, crawls: Sequence[str], graph:
     new = sorted(set(crawls) - set(merged))
     if journal.notes and not new:
         return
-    edges = domain_links(read_curated(spark, curated).where(F.col("crawl").isin(new))).withColumn("added_weight", F.col("weight"))
+    pages = read_curated(spark, curated).where(F.col("crawl").isin(new))
+    edges = domain_links(pages).withColumn("added_weight", F.col("weight"))
     if journal.notes:
         edges = edges.unionByName(read_merged_edges(spark, graph).withColumn("added_weight", F.lit(0)))
     version = f"version-{journal.notes + 1:06d}"

@@ -1,5 +1,6 @@
 """Running several jobs in a row so that a stopped run goes on from its first unfinished one."""
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from crawlframe.sources.journal import Journal
 
+log = logging.getLogger(__name__)
+
 
 class Stage(NamedTuple):
     """A job that overwrites its output, and the settings which that output depends on."""
@@ -23,8 +26,10 @@ def run_stages(spark: SparkSession, out: str, stages: Sequence[Stage]) -> None:
     for done, stage in enumerate(stages):
         finished = journal.latest.get("finished", [])
         if finished[: done + 1] == labels[: done + 1]:
+            log.info("Skipping the finished stage %s", stage.name)
             continue
         if len(finished) > done:
             journal.record(finished=labels[:done])
+        log.info("Running the stage %s", stage.name)
         stage.run()
         journal.record(finished=labels[: done + 1])

@@ -59,21 +59,33 @@ def build_features(
     write_vocabulary(vocabulary, out)
 
 
-def vectorize_crawl(spark: SparkSession, curated: str, crawl: str, features: str, paths: Paths = Paths(), lang: str = "en") -> DataFrame:
+def vectorize_crawl(
+    spark: SparkSession, curated: str, crawl: str, features: str, paths: Paths = Paths(), lang: str = "en"
+) -> DataFrame:
     """One crawl's count vectors over the saved vocabulary of ``features``, with their ``unknown_tokens``."""
-    counted = vectors.count_vectors(read_documents(spark, curated, paths, lang, [crawl]), read_vocabulary(spark, features))
-    return counted.select(*schemas.FEATURES.names, (F.size("tokens") - vectors.token_count("features")).alias("unknown_tokens"))
+    counted = vectors.count_vectors(
+        read_documents(spark, curated, paths, lang, [crawl]), read_vocabulary(spark, features)
+    )
+    return counted.select(
+        *schemas.FEATURES.names, (F.size("tokens") - vectors.token_count("features")).alias("unknown_tokens")
+    )
 
 
 def weigh_features(spark: SparkSession, features: str, out: str, keep: Sequence[str] = ()) -> None:
     """Overwrite ``out`` with a features folder of TF-IDF vectors, which keeps the raw ones as ``counts``."""
     weighted = vectors.with_tf_idf(read_features(spark, features, keep))
-    write_dataset(weighted.withColumnsRenamed({"features": "counts"}).withColumnRenamed("weights", "features"), out)
+    write_dataset(weighted.withColumnRenamed("features", "counts").withColumnRenamed("weights", "features"), out)
     write_vocabulary(read_vocabulary(spark, features), out)
 
 
 def run_topics(
-    spark: SparkSession, features: str, out: str, k: int = 50, max_iter: int = 20, seed: int = DEFAULT_SEED, keep: Sequence[str] = ()
+    spark: SparkSession,
+    features: str,
+    out: str,
+    k: int = 50,
+    max_iter: int = 20,
+    seed: int = DEFAULT_SEED,
+    keep: Sequence[str] = (),
 ) -> None:
     """Fit topics to stored vectors, and overwrite each page's mixture, each topic's top terms and the model."""
     stored = read_features(spark, features, keep)
@@ -87,7 +99,14 @@ def run_topics(
 
 
 def score_crawl(
-    spark: SparkSession, curated: str, crawl: str, features: str, topics: str, out: str, paths: Paths = Paths(), lang: str = "en"
+    spark: SparkSession,
+    curated: str,
+    crawl: str,
+    features: str,
+    topics: str,
+    out: str,
+    paths: Paths = Paths(),
+    lang: str = "en",
 ) -> None:
     """Overwrite ``<out>/doc_topics`` with one crawl's mixtures under a saved vocabulary and model."""
     counted = vectorize_crawl(spark, curated, crawl, features, paths, lang).select(schemas.FEATURES.names)

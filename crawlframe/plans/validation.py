@@ -5,10 +5,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.operators.quality import column_completeness, preview, validation_report
-from crawlframe.runtime import checkpoint, local_table
+from crawlframe.runtime import local_table
 from crawlframe.sources import files
 from crawlframe.sources.datasets import read_curated
 
+_HEADINGS = {"total": "Rows", "status": "Most frequent statuses", "lang": "Most frequent languages"}
+
 
 def validate_curated(spark: SparkSession, curated: str, sample: int = 5) -> DataFrame:
     """Print the row total, the ten most frequent statuses and languages, and ``sample`` example rows.
@@ -18,7 +20,7 @@ def validate_curated(spark: SparkSession, curated: str, sample: int = 5) -> Data
     pages = read_curated(spark, curated)
     report = validation_report(pages)
     lines = sorted(report.collect(), key=lambda line: line.rank)
-    for section, heading in {"total": "Rows", "status": "Most frequent statuses", "lang": "Most frequent languages"}.items():
+    for section, heading in _HEADINGS.items():
         print(heading)
         for line in lines:
             if line.section == section:
@@ -29,9 +31,10 @@ def validate_curated(spark: SparkSession, curated: str, sample: int = 5) -> Data
 
 def snapshot_schema(spark: SparkSession, curated: str, snapshot: str) -> DataFrame:
     """Save each curated column's type and completeness in a new JSON file, and return them."""
-    columns = checkpoint(column_completeness(read_curated(spark, curated)))
-    files.write_new_text(spark, snapshot, json.dumps({"columns": [row.asDict() for row in columns.collect()]}, indent=2))
-    return columns
+    completeness = column_completeness(read_curated(spark, curated))
+    columns = completeness.collect()
+    files.write_new_text(spark, snapshot, json.dumps({"columns": [row.asDict() for row in columns]}, indent=2))
+    return local_table(spark, columns, completeness.schema)
 
 
 def check_schema(spark: SparkSession, curated: str, snapshot: str) -> None:

@@ -19,7 +19,8 @@ TIERS = ("10k=10000", "50k=50000", "200k=200000")
 
 _PARSED_LINES = """(
     WITH objects AS (
-        SELECT line_id, line, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS object
+        SELECT line_id, line,
+            CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS object
         FROM cdx_lines
     ), fields AS (
         SELECT *, object ->> 'url' AS url, object ->> 'filename' AS filename, object ->> 'timestamp' AS "timestamp",
@@ -51,8 +52,9 @@ def cdx_to_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CDX_TO_OFFSETS_SQL = f"""
-SELECT url, {host_of("url")} AS domain, regexp_extract(domain, '[.]([a-z0-9-]{{2,}})$', 1) AS tld, '{CDX_CRAWL}' AS crawl,
-    "timestamp", filename AS warc_filename, "offset" AS warc_record_offset, "length" AS warc_record_length, status
+SELECT url, {host_of("url")} AS domain, regexp_extract(domain, '[.]([a-z0-9-]{{2,}})$', 1) AS tld,
+    '{CDX_CRAWL}' AS crawl, "timestamp", filename AS warc_filename,
+    "offset" AS warc_record_offset, "length" AS warc_record_length, status
 FROM {_PARSED_LINES} WHERE reason IS NULL"""
 
 
@@ -81,7 +83,9 @@ def generate_tiers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def index_cdx_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the download and the index disagree about their crawl, before one stands in for the other."""
     tables = Tables(spark, sf_dir)
-    return reconcile(tables["crawl_index"].where(F.col("crawl") == CDX_CRAWL), cdx_offsets(tables["cdx_lines"], CDX_CRAWL))
+    return reconcile(
+        tables["crawl_index"].where(F.col("crawl") == CDX_CRAWL), cdx_offsets(tables["cdx_lines"], CDX_CRAWL)
+    )
 
 
 INDEX_CDX_RECONCILE_SQL = f"""

@@ -50,7 +50,9 @@ def replace_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the curated pages, replace the latest crawl by a new parse, and count the pages per folder."""
     tables = Tables(spark, sf_dir)
     stored = _store_curated(spark, tables)
-    curation.replace_crawl(spark, tables.paths(with_archives=True), tables.path("capture_offsets"), LATEST_CRAWL, stored)
+    curation.replace_crawl(
+        spark, tables.paths(with_archives=True), tables.path("capture_offsets"), LATEST_CRAWL, stored
+    )
     return page_counts(read_curated(spark, stored), ["crawl", "tld", "lang"], "pages", "failed_pages", "digests")
 
 

@@ -64,7 +64,9 @@ def remove_stopwords(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 REMOVE_STOPWORDS_SQL = f"""
 SELECT url, crawl, list_filter(tokens, lambda token: NOT list_contains(words, token)) AS tokens
-FROM (SELECT *, (SELECT coalesce(list(lower(word)), []) FROM stop_words WHERE lang = 'en') AS words FROM ({TOKENIZE_SQL}))"""
+FROM (
+    SELECT *, (SELECT coalesce(list(lower(word)), []) FROM stop_words WHERE lang = 'en') AS words FROM ({TOKENIZE_SQL})
+)"""
 
 
 def fit_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,10 +123,14 @@ def tf_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write TF-IDF vectors, and read them back as one row per page and vocabulary term."""
     pointer, out = ["warc_filename", "offset"], new_folder(spark, "tf-idf")
     jobs.weigh_features(spark, stored_features(spark, sf_dir, keep=pointer), out, keep=pointer)
-    weighted = read_dataset(spark, out, schemas.struct(schemas.WEIGHTED_FEATURES, warc_filename=schemas.STRING, offset=schemas.LONG))
+    weighted = read_dataset(
+        spark, out, schemas.struct(schemas.WEIGHTED_FEATURES, warc_filename=schemas.STRING, offset=schemas.LONG)
+    )
     entries = F.arrays_zip(vector_indices("counts"), vector_counts("counts"), vector_values("features"))
     terms = weighted.select("url", "crawl", *pointer, F.inline(entries).alias("term_index", "tf", "tf_idf"))
-    return features.with_terms(terms, jobs.read_vocabulary(spark, out)).select("url", "crawl", *pointer, "term", "tf", "tf_idf")
+    return features.with_terms(terms, jobs.read_vocabulary(spark, out)).select(
+        "url", "crawl", *pointer, "term", "tf", "tf_idf"
+    )
 
 
 TF_IDF_SQL = f"""{corpus_sql()}
@@ -139,7 +145,8 @@ def domain_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DOMAIN_KEYWORDS_SQL = f"""{corpus_sql()}
-SELECT domain, (row_number() OVER (PARTITION BY domain ORDER BY round(score, 9) DESC, term))::INT AS rank, term, occurrences, score
+SELECT domain, (row_number() OVER (PARTITION BY domain ORDER BY round(score, 9) DESC, term))::INT AS rank,
+    term, occurrences, score
 FROM (
     SELECT domain, term, sum(tf)::BIGINT AS occurrences, sum(tf) * any_value(idf) AS score
     FROM counts JOIN vocabulary USING (term) WHERE domain IS NOT NULL GROUP BY domain, term

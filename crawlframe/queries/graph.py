@@ -26,7 +26,8 @@ _LINKS = f"""(
 
 SITE_GRAPH_SQL = f"""
 WITH RECURSIVE links AS MATERIALIZED {_LINKS}, sites AS MATERIALIZED (
-    SELECT host, CASE WHEN {is_ip_address("name")} THEN name ELSE array_to_string(labels[greatest(len(labels) - coalesce((
+    SELECT host, CASE WHEN {is_ip_address("name")} THEN name
+    ELSE array_to_string(labels[greatest(len(labels) - coalesce((
         SELECT max(len(string_split(suffix, '.'))) FROM host_suffixes WHERE ends_with('.' || name, '.' || suffix)
     ), 1), 1):], '.') END AS site
     FROM (
@@ -41,7 +42,7 @@ vertices AS (SELECT DISTINCT unnest([domain, dst_domain]) AS domain FROM edges)"
 
 
 def pagerank_sql(graph: str) -> str:
-    """SQL for the ``graph``, ``domain`` and ``pagerank`` after 15 steps, where ``graph`` says which graph a link is in."""
+    """SQL for the scores after 15 steps, where the expression ``graph`` says which graph a link is in."""
     steps = "".join(
         f""", step{step + 1} AS MATERIALIZED (
             SELECT graph, domain, n, dangles, 0.15 / n + 0.85 * (
@@ -54,7 +55,8 @@ def pagerank_sql(graph: str) -> str:
         )"""
         for step in range(15)
     )
-    return f"""{SITE_GRAPH_SQL}, graphs AS (SELECT {graph} AS graph, domain, dst_domain FROM site_links), shares AS MATERIALIZED (
+    return f"""{SITE_GRAPH_SQL},
+    graphs AS (SELECT {graph} AS graph, domain, dst_domain FROM site_links), shares AS MATERIALIZED (
         SELECT graph, domain, dst_domain, count(*) / sum(count(*)) OVER (PARTITION BY graph, domain) AS share
         FROM graphs WHERE domain <> dst_domain GROUP BY graph, domain, dst_domain
     ), step0 AS MATERIALIZED (
@@ -140,7 +142,8 @@ def host_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return links.host_edges(Tables(spark, sf_dir)["curated_pages"])
 
 
-HOST_EDGES_SQL = f"SELECT host, dst_host, count(*) AS weight FROM {_LINKS} WHERE host <> '' AND dst_host <> '' GROUP BY ALL"
+HOST_EDGES_SQL = f"""
+SELECT host, dst_host, count(*) AS weight FROM {_LINKS} WHERE host <> '' AND dst_host <> '' GROUP BY ALL"""
 
 
 def registered_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -207,7 +210,8 @@ def link_locality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LINK_LOCALITY_SQL = f"""{SITE_GRAPH_SQL}
 SELECT domain, coalesce(sum(weight) FILTER (internal), 0)::BIGINT AS internal_links,
-    coalesce(sum(weight) FILTER (NOT internal), 0)::BIGINT AS external_links, internal_links / sum(weight) AS internal_share,
+    coalesce(sum(weight) FILTER (NOT internal), 0)::BIGINT AS external_links,
+    internal_links / sum(weight) AS internal_share,
     count(*) FILTER (NOT internal) AS targets, count(*) FILTER (NOT internal AND returned) AS mutual_targets
 FROM (
     SELECT *, domain = dst_domain AS internal,
@@ -245,9 +249,11 @@ def top_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TOP_DOMAINS_SQL = f"""
-SELECT metric, (row_number() OVER (PARTITION BY metric ORDER BY round(score, 12) DESC, domain))::INT AS rank, domain, score
+SELECT metric, (row_number() OVER (PARTITION BY metric ORDER BY round(score, 12) DESC, domain))::INT AS rank,
+    domain, score
 FROM (
-    SELECT unnest(['pagerank', 'in_degree', 'out_degree']) AS metric, domain, unnest([pagerank, in_degree, out_degree]) AS score
+    SELECT unnest(['pagerank', 'in_degree', 'out_degree']) AS metric, domain,
+        unnest([pagerank, in_degree, out_degree]) AS score
     FROM ({DOMAIN_PAGERANK_SQL}) JOIN ({DOMAIN_DEGREES_SQL}) USING (domain)
 ) QUALIFY rank <= 20"""
 
@@ -266,7 +272,7 @@ def domain_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DOMAIN_COMPONENTS_SQL = f"""{SITE_GRAPH_SQL},
-neighbours AS (SELECT DISTINCT unnest([domain, dst_domain]) AS domain, unnest([dst_domain, domain]) AS other FROM edges),
+neighbours AS (SELECT unnest([domain, dst_domain]) AS domain, unnest([dst_domain, domain]) AS other FROM edges),
 labels(domain, component) USING KEY (domain) AS (
     SELECT domain, domain FROM vertices
     UNION ALL

@@ -51,8 +51,8 @@ def capture_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CAPTURE_TIMELINE_SQL = f"""
-SELECT crawl, url_host_tld AS tld, strptime({VALID_TIMESTAMP}, '%Y%m%d%H%M%S')::DATE AS capture_day, count(*) AS captures,
-    count(DISTINCT url) AS urls, coalesce(sum(warc_record_length), 0)::BIGINT AS record_bytes
+SELECT crawl, url_host_tld AS tld, strptime({VALID_TIMESTAMP}, '%Y%m%d%H%M%S')::DATE AS capture_day,
+    count(*) AS captures, count(DISTINCT url) AS urls, coalesce(sum(warc_record_length), 0)::BIGINT AS record_bytes
 FROM crawl_index GROUP BY ALL"""
 
 

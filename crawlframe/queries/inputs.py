@@ -88,5 +88,7 @@ class Tables:
 
 def read_tiers(spark: SparkSession, folders: Mapping[str, str], schema: StructType) -> DataFrame:
     """The rows of several tier folders, each with the name of its ``tier``."""
-    tiers = (read_dataset(spark, folder, schema).select(F.lit(name).alias("tier"), "*") for name, folder in folders.items())
+    tiers = (
+        read_dataset(spark, folder, schema).select(F.lit(name).alias("tier"), "*") for name, folder in folders.items()
+    )
     return reduce(DataFrame.union, tiers)

@@ -26,14 +26,17 @@ SELECT url, warc_filename, warc_record_offset, warc_record_length,
         WHEN warc_record_offset < 0 OR warc_record_length < 1
             OR warc_record_offset::HUGEINT + warc_record_length > octet_length(content) THEN 'bad_range'
         ELSE 'ok' END AS outcome,
-    CASE WHEN outcome = 'ok' THEN content[warc_record_offset + 1 : warc_record_offset + warc_record_length] END AS record
+    CASE WHEN outcome = 'ok'
+        THEN content[warc_record_offset + 1 : warc_record_offset + warc_record_length] END AS record
 FROM capture_offsets LEFT JOIN archive_files USING (warc_filename)"""
 
 
 def decode_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The status, target, content type, body size and digest of the response behind each pointer."""
     failed = F.col("error").isNotNull().alias("failed")
-    return _responses(spark, sf_dir).select(*CAPTURE, "status", "target_uri", "content_type", "body_bytes", "digest", failed)
+    return _responses(spark, sf_dir).select(
+        *CAPTURE, "status", "target_uri", "content_type", "body_bytes", "digest", failed
+    )
 
 
 def payload_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +114,8 @@ WITH best AS (
         JOIN (SELECT DISTINCT lang, lower(word) AS word FROM stop_words) USING (word)
     GROUP BY doc_id, lang QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY hits DESC, lang) = 1
 )
-SELECT doc_id, coalesce(best.lang, 'und') AS lang, coalesce(hits, 0) AS hits FROM documents LEFT JOIN best USING (doc_id)"""
+SELECT doc_id, coalesce(best.lang, 'und') AS lang, coalesce(hits, 0) AS hits
+FROM documents LEFT JOIN best USING (doc_id)"""
 
 
 def _captures(tables: Tables) -> DataFrame:

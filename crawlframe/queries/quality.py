@@ -49,7 +49,8 @@ def validate_curated_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 VALIDATE_CURATED_JOB_SQL = """
-SELECT section, (row_number() OVER (PARTITION BY section ORDER BY pages DESC, value NULLS LAST))::INT AS rank, value, pages
+SELECT section, (row_number() OVER (PARTITION BY section ORDER BY pages DESC, value NULLS LAST))::INT AS rank,
+    value, pages
 FROM (
     SELECT 'total' AS section, NULL::VARCHAR AS value, count(*) AS pages FROM curated_pages
     UNION ALL SELECT 'status', status::VARCHAR, count(*) FROM curated_pages GROUP BY status

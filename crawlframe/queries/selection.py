@@ -14,7 +14,9 @@ from crawlframe.queries.inputs import LATEST_CRAWL, PREVIOUS_CRAWL, Tables, read
 from crawlframe.runtime import new_folder
 from crawlframe.sources.datasets import read_dataset, read_index, read_offsets, write_offsets, write_tier
 
-EDU_GOV_HTML = Selection(crawls=(PREVIOUS_CRAWL, LATEST_CRAWL), tlds=("edu", "gov"), content_types=("text/html",), statuses=(200,))
+EDU_GOV_HTML = Selection(
+    crawls=(PREVIOUS_CRAWL, LATEST_CRAWL), tlds=("edu", "gov"), content_types=("text/html",), statuses=(200,)
+)
 LATEST_EDU_GOV_HTTPS = replace(EDU_GOV_HTML, crawls=(LATEST_CRAWL,), https_only=True)
 EVERY_FILTER = replace(EDU_GOV_HTML, https_only=True, min_length=1000, exclude_query_strings=True)
 
@@ -128,17 +130,17 @@ def selection_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return selection.selection_funnel(index_scan(spark, sf_dir), replace(EVERY_FILTER, crawls=[LATEST_CRAWL]))
 
 
+_FUNNEL_STAGES = " UNION ALL ".join(
+    f"""SELECT {stage} AS stage, '{name}' AS name, count(*) AS captures,
+        count(DISTINCT url_host_registered_domain) AS domains,
+        coalesce(sum(warc_record_length), 0)::BIGINT AS record_bytes
+    FROM crawl_index WHERE {" AND ".join(list(_TESTS.values())[: stage + 1])}"""
+    for stage, name in enumerate(_TESTS)
+)
 SELECTION_FUNNEL_SQL = f"""
-SELECT stage, name, captures, coalesce(lag(captures) OVER (ORDER BY stage) - captures, 0) AS removed, domains, record_bytes
-FROM ({
-    " UNION ALL ".join(
-        f'''SELECT {stage} AS stage, '{name}' AS name, count(*) AS captures,
-                count(DISTINCT url_host_registered_domain) AS domains,
-                coalesce(sum(warc_record_length), 0)::BIGINT AS record_bytes
-            FROM crawl_index WHERE {" AND ".join(list(_TESTS.values())[: stage + 1])}'''
-        for stage, name in enumerate(_TESTS)
-    )
-})"""
+SELECT stage, name, captures, coalesce(lag(captures) OVER (ORDER BY stage) - captures, 0) AS removed,
+    domains, record_bytes
+FROM ({_FUNNEL_STAGES})"""
 
 
 def top_tld_captures(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ VALID_TIMESTAMP = """CASE WHEN regexp_full_match("timestamp", '[0-9]{14}')
 
 def host_of(url: str) -> str:
     """SQL for the host of a URL, ``''`` if it has none."""
-    host_and_port = f"regexp_replace(regexp_extract({url}, '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 2), '(?s).*@', '')"
-    return rf"coalesce(lower(trim(regexp_extract({host_and_port}, '^(\[[^\[\]]*\]|[^\[\]:]*)(:[^\[\]]*)?$', 1), '[]')), '')"
+    authority = f"regexp_extract({url}, '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 2)"
+    host = rf"regexp_extract(regexp_replace({authority}, '(?s).*@', ''), '^(\[[^\[\]]*\]|[^\[\]:]*)(:[^\[\]]*)?$', 1)"
+    return f"coalesce(lower(trim({host}, '[]')), '')"
 
 
 def is_ip_address(host: str) -> str:

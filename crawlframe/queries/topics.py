@@ -55,7 +55,9 @@ def topic_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archives_to_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the work list and the archives to readable topics in one run."""
     tables, out = Tables(spark, sf_dir), new_folder(spark, "archives-to-topics")
-    end_to_end.archives_to_topics(spark, tables.paths(with_archives=True), tables.path("capture_offsets"), out, TOPICS, ITERATIONS)
+    end_to_end.archives_to_topics(
+        spark, tables.paths(with_archives=True), tables.path("capture_offsets"), out, TOPICS, ITERATIONS
+    )
     stored = f"{out}/features"
     sizes = {
         "documents": F.lit(jobs.read_features(spark, stored).count()).cast("bigint"),

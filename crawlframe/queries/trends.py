@@ -20,7 +20,8 @@ def domain_dynamics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DOMAIN_DYNAMICS_SQL = f"""
-SELECT url_host_registered_domain AS domain, count(*) FILTER {_BEFORE} AS pages_before, count(*) FILTER {_AFTER} AS pages_after,
+SELECT url_host_registered_domain AS domain,
+    count(*) FILTER {_BEFORE} AS pages_before, count(*) FILTER {_AFTER} AS pages_after,
     pages_after - pages_before AS change,
     CASE WHEN pages_before = 0 THEN 'new' WHEN pages_after = 0 THEN 'gone' ELSE 'retained' END AS state
 FROM crawl_index WHERE ({_BEFORE} OR {_AFTER}) AND url_host_registered_domain IS NOT NULL GROUP BY 1"""
@@ -52,7 +53,8 @@ def content_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CONTENT_CHANGES_SQL = f"""
 WITH good AS (SELECT url, crawl, digest, coalesce(text, '') AS text FROM curated_pages WHERE {IS_OK})
-SELECT url, bool_and(earlier.digest <> later.digest) AS body_changed, bool_and(earlier.text <> later.text) AS text_changed
+SELECT url, bool_and(earlier.digest <> later.digest) AS body_changed,
+    bool_and(earlier.text <> later.text) AS text_changed
 FROM (FROM good WHERE {_BEFORE}) earlier JOIN (FROM good WHERE {_AFTER}) later USING (url) GROUP BY url"""
 
 

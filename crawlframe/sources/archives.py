@@ -131,9 +131,7 @@ class RemoteArchive:
 
     def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
         """One result per pointer, in order, fetched a bounded number of pointers ahead."""
-        adapter = self.transport() if self.transport else requests.adapters.HTTPAdapter(pool_maxsize=self.connections)
-        with requests.Session() as session, ThreadPoolExecutor(self.connections) as pool:
-            session.mount(self.base, adapter)
+        with self._session() as session, ThreadPoolExecutor(self.connections) as pool:
             in_flight = deque()
             for pointer in pointers:
                 in_flight.append(pool.submit(self._fetch, session, pointer))
@@ -142,6 +140,15 @@ class RemoteArchive:
             while in_flight:
                 yield in_flight.popleft().result()
 
+    def _session(self) -> requests.Session:
+        session = requests.Session()
+        pooled = requests.adapters.HTTPAdapter(pool_maxsize=self.connections)
+        session.mount(self.base, self.transport() if self.transport else pooled)
+        # Proxies and certificates are looked up in the environment once, and not for every request.
+        environment = session.merge_environment_settings(self.base, {}, None, None, None)
+        session.proxies, session.verify, session.trust_env = environment["proxies"], environment["verify"], False
+        return session
+
     def _fetch(self, session: requests.Session, pointer: Pointer) -> Fetched:
         if refusal := _refusal(pointer, float("inf") if _is_plain_name(pointer.filename) else None):
             return refusal

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crawlframe import schemas
-from crawlframe.functions.expressions import computed_once
+from crawlframe.functions.expressions import bind, computed_once
 from crawlframe.functions.urls import host_tld, url_host
 from crawlframe.runtime import use_all_cores
 
@@ -31,10 +31,11 @@ def parse_cdx(lines: DataFrame) -> DataFrame:
     of two array elements, a line passes only if it is exactly one object.
     """
     wrapped = F.from_json(F.concat(F.lit("["), "line", F.lit(",null]")), ArrayType(schemas.CDX), _STRICT_JSON)
-    parsed = use_all_cores(lines).withColumn("elements", computed_once(wrapped))
+    is_closed = F.col("line").endswith("}") | F.col("line").rlike(r"\}\s*\z")
+    sole_object = bind(wrapped, lambda elements: F.when(F.size(elements) == 2, elements[0]))
+    parsed = use_all_cores(lines).withColumn("_fields", computed_once(F.when(is_closed, sole_object)))
 
-    ends_as_object = F.rtrim("line", F.lit(" \t\r\n")).endswith("}")
-    fields = F.when((F.size("elements") == 2) & ends_as_object, F.get("elements", 0))
+    fields = F.col("_fields")
     offset, length = _integer(fields["offset"]), _integer(fields["length"])
     reason = (
         F.when(fields.isNull(), F.when(F.ltrim("line", F.lit(" \t")) == "", "blank").otherwise("malformed"))
@@ -42,7 +43,7 @@ def parse_cdx(lines: DataFrame) -> DataFrame:
         .when(offset.isNull() | length.isNull(), "bad_pointer")
     )
     columns = {name: fields[name] for name in schemas.CDX.names} | {"offset": offset, "length": length}
-    return parsed.withColumns(columns | {"reason": reason}).drop("elements")
+    return parsed.withColumns(columns | {"reason": reason}).drop("_fields")
 
 
 def cdx_offsets(lines: DataFrame, crawl: str) -> DataFrame:
@@ -68,4 +69,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def _integer(text: Column) -> Column:
     # The cast alone would also accept white space and a plus sign.
-    return F.when(F.ltrim(text, F.lit("-0123456789")) == "", text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))

@@ -20,7 +20,9 @@ class MergedTable:
     does not grow with the table. No part is ever altered, and a stopped merge leaves no trace in reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 64):
+    def __init__(
+        self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 64
+    ):
         self._spark = spark
         self._folder = folder
         self._combine = combine

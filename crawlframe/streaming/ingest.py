@@ -25,7 +25,10 @@ def stream_cdx_offsets(spark: SparkSession, crawl: str, inbox: Inbox, out: str)
     return inbox.start(offsets.writeStream.format("parquet").partitionBy("tld").option("path", out), out)
 
 
-def stream_parse_archives(spark: SparkSession, paths: Paths, inbox: Inbox, out: str, partitions: int | None = None) -> StreamingQuery:
+def stream_parse_archives(
+    spark: SparkSession, paths: Paths, inbox: Inbox, out: str, partitions: int | None = None
+) -> StreamingQuery:
     """Curate the captures of arriving work-list files, into folders by crawl, TLD and language."""
-    pages = curate(inbox.read_parquet(spark, schemas.OFFSETS), paths, partitions=partitions).hint("rebalance", *CURATED_FOLDERS)
-    return inbox.start(pages.writeStream.format("parquet").partitionBy(*CURATED_FOLDERS).option("path", out), out)
+    pages = curate(inbox.read_parquet(spark, schemas.OFFSETS), paths, partitions=partitions)
+    writer = pages.hint("rebalance", *CURATED_FOLDERS).writeStream.partitionBy(*CURATED_FOLDERS)
+    return inbox.start(writer.format("parquet").option("path", out), out)

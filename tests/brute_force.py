@@ -122,7 +122,15 @@ class Page(HTMLParser):
                 kind = "bad" if link_chars else "short"
             else:
                 kind = "good" if len(text) > 200 and share >= 0.32 else "near" if share >= 0.30 else "bad"
-            blocks.append({"position": len(blocks), "text": text, "heading": chars[0][2], "stop_share": share, "block_class": kind})
+            blocks.append(
+                {
+                    "position": len(blocks),
+                    "text": text,
+                    "heading": chars[0][2],
+                    "stop_share": share,
+                    "block_class": kind,
+                }
+            )
         return blocks
 
 
@@ -131,10 +139,14 @@ def main_text(blocks: list[dict]) -> list[str]:
 
     def leads(at: int, classes: list[str]) -> bool:
         goods = [later for later in places[at + 1 :] if classes[later] == "good"]
-        return blocks[at]["heading"] and any(sum(len(b["text"]) for b in blocks[at + 1 : later]) <= 200 for later in goods)
+        return blocks[at]["heading"] and any(
+            sum(len(b["text"]) for b in blocks[at + 1 : later]) <= 200 for later in goods
+        )
 
     def nearest(at: int, classes: list[str], among: set[str]) -> list[str]:
-        return [next((kind for kind in side if kind in among), "bad") for side in (classes[:at][::-1], classes[at + 1 :])]
+        return [
+            next((kind for kind in side if kind in among), "bad") for side in (classes[:at][::-1], classes[at + 1 :])
+        ]
 
     def short_block(at: int, classes: list[str]) -> str:
         sides = nearest(at, classes, {"good", "bad"})
@@ -185,7 +197,9 @@ def language(text: str, stop_words: dict[str, set[str]]) -> str:
 @cache
 def stop_words_of(folder: str) -> dict[str, set[str]]:
     rows = table(folder, "stop_words")
-    return {lang: {row["word"].lower() for row in rows if row["lang"] == lang} for lang in {row["lang"] for row in rows}}
+    return {
+        lang: {row["word"].lower() for row in rows if row["lang"] == lang} for lang in {row["lang"] for row in rows}
+    }
 
 
 def parse(folder: str, captures: list[dict], multilingual: bool = False) -> list[dict]:
@@ -202,7 +216,9 @@ def parse(folder: str, captures: list[dict], multilingual: bool = False) -> list
         except (ValueError, OSError, EOFError, zlib.error, http.client.HTTPException):
             outcome, response = "undecodable", None
         row = capture | dict.fromkeys(["status", "target_uri", "content_type", "body", "body_bytes", "digest", "lang"])
-        row |= {"tld": capture["tld"] or None, "offset": offset, "length": length, "title": "", "text": "", "outlinks": []}
+        row |= {
+            "tld": capture["tld"] or None, "offset": offset, "length": length, "title": "", "text": "", "outlinks": []
+        }
         row |= {"outcome": outcome, "failed": outcome != "ok"}
         if response:
             row |= response | {"body_bytes": len(response["body"])}

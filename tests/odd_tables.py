@@ -15,13 +15,20 @@ from crawlframe.queries.inputs import LATEST_CRAWL, PREVIOUS_CRAWL, TABLE_SCHEMA
 
 CRAWLS = ["WEB-2023-47", PREVIOUS_CRAWL, LATEST_CRAWL]
 
-STOP_WORDS = {"en": ["the", "of", "AND", "a", "in", "is", "don't"], "de": ["der", "und", "in", "Über"], "fr": ["le", "et", "à"]}
+STOP_WORDS = {
+    "en": ["the", "of", "AND", "a", "in", "is", "don't"], "de": ["der", "und", "in", "Über"], "fr": ["le", "et", "à"]
+}
 SUFFIXES = ["edu", "gov", "example.edu", "example.gov", "school.example.edu", "co.test"]
 
 PROSE = "The study of the river and the delta is a part of the work in the valley. " * 4
 
 URLS = [
-    *(f"https://{host}.example.{tld}/page/{n}" for host in ("a", "www.b", "c.school") for tld in ("edu", "gov") for n in (1, 2)),
+    *(
+        f"https://{host}.example.{tld}/page/{n}"
+        for host in ("a", "www.b", "c.school")
+        for tld in ("edu", "gov")
+        for n in (1, 2)
+    ),
     "HTTPS://WWW.A.Example.EDU:443",
     "http://name:made-up@x@b.example.gov:80?q=1#f?",
     "https://a.example.edu./x/../y z|%#a?b",
@@ -50,13 +57,17 @@ TIMESTAMPS = [
 ]
 
 PAGES = [
-    f"<html><head><title> One &amp; two\n</title></head><body><h1>Head</h1><p>{PROSE}</p><p>&copy; us</p></body></html>",
-    f"<HTML><HEAD><TITLE>Upper</TITLE><title>second</title></HEAD><BODY><P>{PROSE}<BR> <br/>short<br>one<P>{PROSE[:100]}",
-    f"<!-- <title>no</title><a href='/no'> --><script>w('</p><a href=\"/js\">')</script><style>a{{}}</style><div>{PROSE}</div>",
+    "<html><head><title> One &amp; two\n</title></head>"
+    f"<body><h1>Head</h1><p>{PROSE}</p><p>&copy; us</p></body></html>",
+    "<HTML><HEAD><TITLE>Upper</TITLE><title>second</title></HEAD>"
+    f"<BODY><P>{PROSE}<BR> <br/>short<br>one<P>{PROSE[:100]}",
+    "<!-- <title>no</title><a href='/no'> --><script>w('</p><a href=\"/js\">')</script>"
+    f"<style>a{{}}</style><div>{PROSE}</div>",
     "<base href='https://other.example.edu/'><a href=x>1</a><A HREF=' ../y '>2</A><a href=''>3</a><a name=n>4</a>"
     "<a class=c href='?a=1&amp;b=2'>5</a><a href='#top'>6</a><a href='//B.example.gov/a/./b/..'>7</a>"
     "<a href='http://[broken/'>8</a><a href='mailto:a@b.c'>9</a><a href=x>1</a><a title='a>b' href=\"/z\">10</a>",
-    f"<body><form><select><option>All</select><textarea>Write</textarea><button>Go</button></form><p>{PROSE}<a href=/in>in</a>",
+    "<body><form><select><option>All</select><textarea>Write</textarea><button>Go</button></form>"
+    f"<p>{PROSE}<a href=/in>in</a>",
     "<title></title><p>" + "Der Fluss und der Wald in der Stadt und über der Brücke. " * 6,
     f"<ul><li><a href=/1>{PROSE}</a></li></ul><h2>Title</h2><p>{'x' * 150}</p><p>{PROSE}</p><p>1 < 2&nbsp;&#169;</p>",
     "no markup at all",
@@ -66,7 +77,9 @@ PAGES = [
 def warc_record(kind: str, uri: str | None, block: bytes) -> bytes:
     """One plain WARC record."""
     target = f"WARC-Target-URI: {uri}\r\n" if uri else ""
-    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{target}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{target}Content-Length: {len(block)}\r\n\r\n".encode(
+        
+    ) + block + b"\r\n\r\n"
 
 
 def response_record(uri: str | None, body: bytes, *headers: str, status: str = "200 OK") -> bytes:
@@ -120,7 +133,9 @@ def _records(url: str) -> list[bytes]:
         response_record(url, raw_deflate, "Content-Encoding: deflate"),
         response_record(url, accented.encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
         response_record(url, accented.encode("cp1252"), 'Content-Type: text/html; charset="Windows-1252"'),
-        response_record(url, b"<meta charset=ISO-8859-1><title>Caf\xe9</title>", "Content-Type: text/html; charset=x-none"),
+        response_record(
+            url, b"<meta charset=ISO-8859-1><title>Caf\xe9</title>", "Content-Type: text/html; charset=x-none"
+        ),
         response_record(url, accented.encode("cp1252"), "Content-Type:  "),
         response_record(None, b"", "Content-Encoding: gzip", status="204"),
         response_record(url, b"not gzip", "Content-Encoding: gzip"),
@@ -140,10 +155,22 @@ def _archives_and_offsets(chance: random.Random) -> tuple[list[dict], list[dict]
             content += record
         _, _, offset, length = pointers[-len(_records(URLS[0])) + 3]
         pointers += [(url, name, offset, length) for url in URLS]
-        damaged = [(offset + 1, length), (offset, length - 9), (offset, 0), (-1, length), (offset, -5), (len(content) - 3, 4)]
+        damaged = [
+            (offset + 1, length), (offset, length - 9), (offset, 0), (-1, length), (offset, -5), (len(content) - 3, 4)
+        ]
         pointers += [(URLS[1], name, *span) for span in [*damaged, (None, length), (offset, None), (2**62, 2**40)]]
         archives.append({"warc_filename": name, "content": content})
-    absent = [None, "", "absent.warc", "empty.warc", "packed", "./packed/0.warc.gz", "../packed/0.warc.gz", "/etc/hostname", "x" * 300]
+    absent = [
+        None,
+        "",
+        "absent.warc",
+        "empty.warc",
+        "packed",
+        "./packed/0.warc.gz",
+        "../packed/0.warc.gz",
+        "/etc/hostname",
+        "x" * 300,
+    ]
     pointers += [(URLS[2], name, 0, 10) for name in absent]
 
     columns = ("url", "warc_filename", "warc_record_offset", "warc_record_length")
@@ -163,7 +190,9 @@ def _labels(chance: random.Random) -> dict:
 
 def _index(chance: random.Random, offsets: list[dict]) -> list[dict]:
     unstaged = [
-        _labels(chance) | {"warc_filename": f"far/{n % 7}.warc.gz", "warc_record_offset": n << 24, "warc_record_length": 995 + n % 9}
+        _labels(chance) | {
+            "warc_filename": f"far/{n % 7}.warc.gz", "warc_record_offset": n << 24, "warc_record_length": 995 + n % 9
+        }
         for n in range(1_500)
     ]
     rows = [
@@ -172,7 +201,9 @@ def _index(chance: random.Random, offsets: list[dict]) -> list[dict]:
             "url_host_registered_domain": capture["domain"],
             "url_host_tld": capture["tld"],
             "fetch_status": chance.choice([200] * 8 + [404, None]),
-            "content_mime_detected": chance.choice(["text/html"] * 6 + ["TEXT/HTML; charset=x", " text/html ;", "", None]),
+            "content_mime_detected": chance.choice(
+                ["text/html"] * 6 + ["TEXT/HTML; charset=x", " text/html ;", "", None]
+            ),
         }
         for capture in offsets * 2 + unstaged
     ]
@@ -194,12 +225,44 @@ def _cdx_lines(chance: random.Random, index: list[dict]) -> list[str]:
         for row in index
         if "url" in row and chance.random() < (0.9 if row["crawl"] == PREVIOUS_CRAWL else 0.05)
     ]
-    numbers = ['"007"', '"-5"', "-5", '"+5"', '" 5"', '"5\\n"', '"5kb"', '""', '"-"', '"1-2"', "1.5", "true", "[1]", "null", '"٥"']
+    numbers = [
+        '"007"',
+        '"-5"',
+        "-5",
+        '"+5"',
+        '" 5"',
+        '"5\\n"',
+        '"5kb"',
+        '""',
+        '"-"',
+        '"1-2"',
+        "1.5",
+        "true",
+        "[1]",
+        "null",
+        '"٥"',
+    ]
     limits = [str(2**63 - 1), str(2**63), f'"{-(2**63)}"', f'"{10**30}"']
     whole = '{"offset": 1, "length": 2}'
-    others = ["", " \t", "null", "7", "{}", "<html>Busy</html>", whole[:-1], whole + " x", whole * 2, f"{whole},{whole}", f"[{whole}]"]
-    spellings = [f" \t{whole} \r", whole.upper(), whole.replace('"', "'"), '{"offset": 1, "length": 2, "more": {"url": "x"}}']
-    return lines + lines[:5] + others + spellings + [f'{{"offset": {number}, "length": 1}}' for number in numbers + limits]
+    others = [
+        "",
+        " \t",
+        "null",
+        "7",
+        "{}",
+        "<html>Busy</html>",
+        whole[:-1],
+        whole + " x",
+        whole * 2,
+        f"{whole},{whole}",
+        f"[{whole}]",
+    ]
+    spellings = [
+        f" \t{whole} \r", whole.upper(), whole.replace('"', "'"), '{"offset": 1, "length": 2, "more": {"url": "x"}}'
+    ]
+    return lines + lines[:5] + others + spellings + [
+        f'{{"offset": {number}, "length": 1}}' for number in numbers + limits
+    ]
 
 
 def _curated(chance: random.Random, offsets: list[dict]) -> list[dict]:
@@ -217,8 +280,19 @@ def _curated(chance: random.Random, offsets: list[dict]) -> list[dict]:
             "digest": chance.choice(["a" * 40, "b" * 40, f"{chance.getrandbits(160):040x}", None]),
             "parse_errors": chance.choice([None] * 12 + errors),
         }
-        pointer = {"warc_filename": capture["warc_filename"], "offset": capture["warc_record_offset"], "length": capture["warc_record_length"]}
+        pointer = {
+            "warc_filename": capture["warc_filename"],
+            "offset": capture["warc_record_offset"],
+            "length": capture["warc_record_length"],
+        }
         rows.append(_labels(chance) | content | pointer)
     chain = [f"https://step{n}.invalid/" for n in range(11)]
-    paths = [(URLS[2], chain[0]), *zip(chain, chain[1:]), ("http://alone.test/", "http://www.alone.test/"), ("//i.test", "//j.test")]
-    return rows + rows[:9] + [{"crawl": CRAWLS[0], "url": source, "outlinks": [target]} for source, target in paths] + [{"crawl": "WEB-2024-12"}]
+    paths = [
+        (URLS[2], chain[0]),
+        *zip(chain, chain[1:]),
+        ("http://alone.test/", "http://www.alone.test/"),
+        ("//i.test", "//j.test"),
+    ]
+    return rows + rows[:9] + [{"crawl": CRAWLS[0], "url": source, "outlinks": [target]} for source, target in paths] + [
+        {"crawl": "WEB-2024-12"}
+    ]

@@ -19,7 +19,9 @@ from crawlframe.sources.journal import Journal
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str | StructType) -> DataFrame:
     """A DataFrame of tuples, or of dicts whose missing keys are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return local_table(spark, [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows], schema)
+    return local_table(
+        spark, [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows], schema
+    )
 
 
 def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable) -> list:
@@ -58,7 +60,9 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
     wanted = sorted((tuple(row[name] for name in names) for row in expected), key=order)
     for found_row, wanted_row in zip(found, wanted):
         for name, got, want in zip(names, found_row, wanted_row):
-            is_close = isinstance(got, float) and want is not None and math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
+            is_close = isinstance(got, float) and want is not None and math.isclose(
+                got, want, rel_tol=1e-9, abs_tol=1e-12
+            )
             assert is_close or got == want, f"{name} is {got!r}, not {want!r}, in {found_row!r}"
     assert len(found) == len(wanted)
 

@@ -39,7 +39,9 @@ class ScriptedTransport(requests.adapters.BaseAdapter):
 def fetch(*replies, pointer=POINTER):
     steps = iter(replies)
     transport = ScriptedTransport(lambda _: next(steps))
-    [fetched] = RemoteArchive("https://archive.invalid/", first_wait_seconds=0, transport=lambda: transport).read([pointer])
+    [fetched] = RemoteArchive(
+        "https://archive.invalid/", first_wait_seconds=0, transport=lambda: transport
+    ).read([pointer])
     return fetched, transport.requests
 
 
@@ -49,7 +51,9 @@ def test_a_range_is_asked_for_inclusively():
     assert (request.url, request.headers["Range"]) == ("https://archive.invalid/dir/a%20b.warc", "bytes=10-13")
 
 
-@pytest.mark.parametrize("failure", [(503, b"", {}), (429, b"", {}), requests.Timeout(), (206, b"da", {}), (206, b"data+", {})])
+@pytest.mark.parametrize(
+    "failure", [(503, b"", {}), (429, b"", {}), requests.Timeout(), (206, b"da", {}), (206, b"data+", {})]
+)
 def test_passing_failures_are_tried_again_but_not_for_ever(failure):
     assert fetch(failure, failure, GOOD)[0].record == b"data"
     fetched, sent = fetch(*[failure] * 9)
@@ -79,7 +83,9 @@ def test_a_busy_server_sets_the_wait(monkeypatch):
     assert [wait for wait in waits if wait] == [7, 60]
 
 
-@pytest.mark.parametrize("pointer", [("a", None, 1), ("a", -1, 1), ("a", 0, 0), (None, 0, 1), ("../a", 0, 1), ("/a", 0, 1)])
+@pytest.mark.parametrize(
+    "pointer", [("a", None, 1), ("a", -1, 1), ("a", 0, 0), (None, 0, 1), ("../a", 0, 1), ("/a", 0, 1)]
+)
 def test_hopeless_pointers_send_no_request(pointer):
     fetched, sent = fetch(pointer=Pointer(*pointer))
     assert fetched.error and not sent
@@ -91,7 +97,9 @@ def test_concurrent_replies_reach_their_own_rows(spark):
 
     archive = RemoteArchive("https://archive.invalid", transport=lambda: ScriptedTransport(echo))
     offsets = range(1_000, 1_200)
-    assert [int(fetched.record) for fetched in archive.read(Pointer("a", offset, 4) for offset in offsets)] == list(offsets)
+    assert [
+        int(fetched.record) for fetched in archive.read(Pointer("a", offset, 4) for offset in offsets)
+    ] == list(offsets)
 
 
 def test_the_base_decides_the_kind_of_archive(spark, tmp_path):
@@ -108,7 +116,9 @@ def test_one_hot_file_is_read_by_many_tasks_in_small_batches(spark, tmp_path, mo
     pointers = [("hot.warc.gz", str(offset), "3") for offset in range(1_000)] + [("hot.warc.gz", "n/a", "3")]
     as_text = frame(spark, pointers, "warc_filename string, warc_record_offset string, warc_record_length string")
     rows = fetch_records(as_text, archive, partitions=4).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert {row.warc_record_offset: row.record for row in rows} == {None: None} | {n: content[n : n + 3] for n in range(1_000)}
+    assert {row.warc_record_offset: row.record for row in rows} == {None: None} | {
+        n: content[n : n + 3] for n in range(1_000)
+    }
     assert all(150 < sum(row.task == task for row in rows) < 350 for task in range(4))
 
 

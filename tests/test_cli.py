@@ -23,7 +23,9 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
     tables = Tables(spark, odd_dir)
     for name, value in {"OUT": tmp_path, "DATA": odd_dir, "CDX": tables.cdx_download}.items():
         monkeypatch.setenv(name, str(value))
-    (tmp_path / "paths.yaml").write_text(f"index: $DATA/crawl_index.parquet\ncc_warc_base_https: {tables.archive.base}\nother: 1")
+    (tmp_path / "paths.yaml").write_text(
+        f"index: $DATA/crawl_index.parquet\ncc_warc_base_https: {tables.archive.base}\nother: 1"
+    )
     (tmp_path / "crawl.yaml").write_text(f"crawl_id: {LATEST_CRAWL}\ntlds: [EDU, gov]\nmax_records: 300")
 
     assert run("filter-index --paths $OUT/paths.yaml --crawl $OUT/crawl.yaml --out $OUT/offsets") == 0
@@ -35,7 +37,9 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
     assert run("build-links --curated $OUT/curated --out $OUT/edges") == 0
     assert run("convert-cdx --crawl C --input $CDX --out $OUT/all --quarantine $OUT/rejects") == 0
     assert run("stream-cdx --crawl C --inbox $CDX --out $OUT/streamed") == 0
-    assert run("parse-in-batches --paths $OUT/paths.yaml --offsets $OUT/C_edu_gov_few --out $OUT/long --max_batches 0") == UNFINISHED
+    assert run(
+        "parse-in-batches --paths $OUT/paths.yaml --offsets $OUT/C_edu_gov_few --out $OUT/long --max_batches 0"
+    ) == UNFINISHED
     assert run("query --name language_mix --tables $DATA") == 0
 
     assert [count(name) for name in ("offsets", "curated", "C_edu_gov_few", "topics/model_topics")] == [300, 300, 7, 3]
@@ -60,7 +64,9 @@ def test_faulty_tiers_are_refused(tiers):
         main(["generate-tiers", "--crawl", "C", "--input", "in", "--out_root", "out", "--tiers", *tiers])
 
 
-@pytest.mark.parametrize("config", ["", "- a list", "tlds: [edu]", "crawl_id: []", "crawl_id: C\nfilters: {https: true}"])
+@pytest.mark.parametrize(
+    "config", ["", "- a list", "tlds: [edu]", "crawl_id: []", "crawl_id: C\nfilters: {https: true}"]
+)
 def test_faulty_crawl_configs_are_refused(config, tmp_path):
     (tmp_path / "crawl.yaml").write_text(config)
     with pytest.raises(ValueError):
@@ -68,7 +74,9 @@ def test_faulty_crawl_configs_are_refused(config, tmp_path):
 
 
 def test_empty_settings_restrict_nothing(tmp_path):
-    (tmp_path / "crawl.yaml").write_text("crawl_id: [A, B]\ntlds: []\ncontent_types: []\nmax_records: 0\nfilters: {fetch_status: []}")
+    (tmp_path / "crawl.yaml").write_text(
+        "crawl_id: [A, B]\ntlds: []\ncontent_types: []\nmax_records: 0\nfilters: {fetch_status: []}"
+    )
     assert load_selection(tmp_path / "crawl.yaml") == Selection(crawls=("A", "B"))
 
 

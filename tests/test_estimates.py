@@ -22,14 +22,18 @@ def test_distinct_counts(spark, data_dir):
     for truth in exact:
         row = found[truth["crawl"], truth["tld"]]
         assert row.captures == truth["captures"]
-        assert all(abs(row[name] - truth[name]) <= max(0.05 * truth[name], 2 * bool(truth[name])) for name in ("urls", "domains"))
+        assert all(
+            abs(row[name] - truth[name]) <= max(0.05 * truth[name], 2 * bool(truth[name]))
+            for name in ("urls", "domains")
+        )
 
 
 def test_record_sizes(spark, data_dir):
     exact = run_sql(
         data_dir,
         """SELECT crawl, trim(lower(regexp_extract(content_mime_detected, '^[^;]*'))) AS mime,
-            list_sort(list(warc_record_length)) AS sizes FROM crawl_index WHERE warc_record_length IS NOT NULL GROUP BY ALL""",
+            list_sort(list(warc_record_length)) AS sizes
+        FROM crawl_index WHERE warc_record_length IS NOT NULL GROUP BY ALL""",
     )
     found = {(row.crawl, row.mime): row for row in index_reports.approx_record_sizes(spark, data_dir).collect()}
     assert len(found) == len(exact)
@@ -38,11 +42,15 @@ def test_record_sizes(spark, data_dir):
         assert (row.records, row.record_bytes) == (len(sizes), sum(sizes))
         for name, quantile in estimates.SIZE_QUANTILES.items():
             assert row[name] in sizes
-            assert bisect_left(sizes, row[name]) + 1 - slack <= quantile * len(sizes) <= bisect_right(sizes, row[name]) + slack
+            assert bisect_left(
+                sizes, row[name]
+            ) + 1 - slack <= quantile * len(sizes) <= bisect_right(sizes, row[name]) + slack
 
 
 def test_top_link_hosts(spark, data_dir):
-    exact = dict(map(dict.values, run_sql(data_dir, f"SELECT dst_host, count(*) FROM ({graph.EXPLODE_LINKS_SQL}) GROUP BY ALL")))
+    exact = dict(
+        map(dict.values, run_sql(data_dir, f"SELECT dst_host, count(*) FROM ({graph.EXPLODE_LINKS_SQL}) GROUP BY ALL"))
+    )
     total, found = sum(exact.values()), graph.approx_top_link_hosts(spark, data_dir).collect()
     assert {row.host for row in found} >= {host for host, links in exact.items() if links >= 0.01 * total}
     for row in found:
@@ -69,7 +77,9 @@ def test_crawl_overlap(spark, data_dir):
 
 
 def test_crawl_overlap_of_large_crawls(spark):
-    index = spark.range(1_200_000).selectExpr("string(id DIV 400000) AS crawl", "string(id - id DIV 400000 * 100000) AS url")
+    index = spark.range(1_200_000).selectExpr(
+        "string(id DIV 400000) AS crawl", "string(id - id DIV 400000 * 100000) AS url"
+    )
     found = [count for row in sorted(estimates.crawl_overlap(index).collect()) for count in row[2:4]]
     assert found == pytest.approx([700_000, 100_000, 800_000, 0, 700_000, 100_000], abs=20_000)
 

@@ -63,7 +63,9 @@ def test_components(edges):
     for source, target, _ in EDGES:
         joined = members[source] | members[target]
         members.update(dict.fromkeys(joined, joined))
-    assert sorted(connected_components(edges).collect()) == sorted((name, min(group), len(group)) for name, group in members.items())
+    assert sorted(connected_components(edges).collect()) == sorted(
+        (name, min(group), len(group)) for name, group in members.items()
+    )
 
 
 def test_distances(edges):
@@ -77,8 +79,12 @@ def test_distances(edges):
 
 
 def test_a_long_path_is_one_component(spark):
-    path = spark.range(2_000).select(F.format_string("%04d", "id").alias("domain"), F.format_string("%04d", F.col("id") + 1).alias("dst_domain"))
-    assert connected_components(path).groupBy("component", "component_size").count().collect() == [("0000", 2_001, 2_001)]
+    path = spark.range(2_000).select(
+        F.format_string("%04d", "id").alias("domain"), F.format_string("%04d", F.col("id") + 1).alias("dst_domain")
+    )
+    assert connected_components(path).groupBy(
+        "component", "component_size"
+    ).count().collect() == [("0000", 2_001, 2_001)]
 
 
 def test_convergence_goes_on_from_saved_scores(spark, tmp_path):
@@ -102,7 +108,9 @@ def test_converged_host_ranks(spark, sample_dir):
 
 def test_only_hot_keys_are_split(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    rows = spark.range(3_000).selectExpr("id", "CASE WHEN id < 1000 THEN 'hot' WHEN id >= 1500 THEN string(id DIV 50) END AS key")
+    rows = spark.range(3_000).selectExpr(
+        "id", "CASE WHEN id < 1000 THEN 'hot' WHEN id >= 1500 THEN string(id DIV 50) END AS key"
+    )
     groups = rows.groupBy("key", HotKeys.find(rows, "key").shard("key", "id")).count().collect()
     assert max(count for _, _, count in groups) < 150
     assert {key for key, shard, _ in groups if shard} == {"hot", None}

@@ -46,7 +46,9 @@ def check_term_lists(rows: list[dict]) -> list[list[str]]:
     lists = [sorted((row for row in rows if row["topic"] == topic), key=lambda row: row["rank"]) for topic in range(20)]
     for entries in lists:
         weights = [entry["weight"] for entry in entries]
-        assert [entry["rank"] for entry in entries] == list(range(1, 11)) and len({entry["term"] for entry in entries}) == 10
+        assert [entry["rank"] for entry in entries] == list(range(1, 11)) and len(
+            {entry["term"] for entry in entries}
+        ) == 10
         assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
     terms = [[entry["term"] for entry in entries] for entries in lists]
     assert len(rows) == 200 and len(set(map(tuple, terms))) > 10
@@ -62,12 +64,16 @@ def test_mixtures_reflect_the_text(spark, sample_dir, docs, query):
     assert_same_rows(result.drop("topic_distribution", "top_topic"), docs)
     check_mixtures(rows := dicts(result))
     vector_of, with_terms = {identity(doc): doc["vector"] for doc in docs}, [row for row in rows if row["tokens"]]
-    check_that_alike_vectors_share_topics([vector_of[identity(row)] for row in with_terms], [row["top_topic"] for row in with_terms])
+    check_that_alike_vectors_share_topics(
+        [vector_of[identity(row)] for row in with_terms], [row["top_topic"] for row in with_terms]
+    )
 
 
 def test_site_profiles_reflect_the_text(spark, sample_dir, docs):
     check_mixtures(rows := dicts(topics.domain_topic_profiles(spark, sample_dir)), "profile")
-    assert {row["domain"]: row["documents"] for row in rows} == Counter(d["domain"] for d in docs if d["tokens"] and d["domain"] is not None)
+    assert {row["domain"]: row["documents"] for row in rows} == Counter(
+        d["domain"] for d in docs if d["tokens"] and d["domain"] is not None
+    )
     summed = [sum(doc["vector"] for doc in docs if doc["domain"] == row["domain"]) for row in rows]
     check_that_alike_vectors_share_topics(summed, [row["top_topic"] for row in rows])
 
@@ -75,7 +81,9 @@ def test_site_profiles_reflect_the_text(spark, sample_dir, docs):
 def test_a_new_crawl_is_scored_over_the_earlier_vocabulary(spark, sample_dir):
     result = topics.score_new_crawl(spark, sample_dir)
     vectors = run_sql(sample_dir, features.VECTORIZE_NEW_CRAWL_SQL)
-    assert_same_rows(result.select("url", "domain", "tokens"), [row | {"tokens": sum(row["term_counts"])} for row in vectors])
+    assert_same_rows(
+        result.select("url", "domain", "tokens"), [row | {"tokens": sum(row["term_counts"])} for row in vectors]
+    )
     check_mixtures(dicts(result))
 
 
@@ -85,7 +93,11 @@ def test_top_terms_occur_together(spark, sample_dir, docs, vocabulary, query, en
     assert all(row[entry] == pytest.approx(vocabulary[row["term"]][entry]) for row in rows)
     holds = np.sign([doc["vector"] for doc in docs])
     together = holds.T @ holds
-    pairs = [[vocabulary[term]["term_index"] for term in pair] for terms in check_term_lists(rows) for pair in combinations(terms, 2)]
+    pairs = [
+        [vocabulary[term]["term_index"] for term in pair]
+        for terms in check_term_lists(rows)
+        for pair in combinations(terms, 2)
+    ]
     assert np.mean([together[a, b] for a, b in pairs]) > 5 * together[np.triu_indices_from(together, 1)].mean()
 
 
@@ -97,11 +109,15 @@ def test_topics_from_archives(spark, sample_dir):
 
 
 def test_coherence_is_exact_for_the_terms_found(spark, sample_dir, docs, vocabulary):
-    holds = {term: np.array([doc["vector"][entry["term_index"]] > 0 for doc in docs]) for term, entry in vocabulary.items()}
+    holds = {
+        term: np.array([doc["vector"][entry["term_index"]] > 0 for doc in docs]) for term, entry in vocabulary.items()
+    }
     rows = topics.topic_coherence(spark, sample_dir).collect()
     assert sorted(row.topic for row in rows) == list(range(20))
     for _, terms, coherence in rows:
-        assert coherence == pytest.approx(sum(math.log(((holds[a] & holds[b]).sum() + 1) / holds[a].sum()) for a, b in combinations(terms, 2)))
+        assert coherence == pytest.approx(
+            sum(math.log(((holds[a] & holds[b]).sum() + 1) / holds[a].sum()) for a, b in combinations(terms, 2))
+        )
 
 
 def test_diagnostics_are_bounded_by_the_entropy_and_improve_with_iterations(spark, sample_dir, docs, vocabulary):
@@ -115,14 +131,20 @@ def test_diagnostics_are_bounded_by_the_entropy_and_improve_with_iterations(spar
 
 def test_mean_weights_sum_to_one(spark, odd_dir):
     with_terms = Counter(row["crawl"] for row in run_sql(odd_dir, features.TEXT_FEATURES_SQL) if row["term_counts"])
-    groups = topics.topic_drift(spark, odd_dir).groupBy("scope", "tld", "crawl", "documents").sum("mean_weight").collect()
+    groups = topics.topic_drift(spark, odd_dir).groupBy(
+        "scope", "tld", "crawl", "documents"
+    ).sum("mean_weight").collect()
     assert all(group[-1] == pytest.approx(1) for group in groups)
     assert {group.crawl: group.documents for group in groups if group.scope == "all"} == with_terms
-    assert topics.fit_topics(spark, odd_dir).groupBy("documents").sum("prevalence").collect() == [(with_terms.total(), pytest.approx(1))]
+    assert topics.fit_topics(spark, odd_dir).groupBy("documents").sum("prevalence").collect() == [
+        (with_terms.total(), pytest.approx(1))
+    ]
 
 
 def test_example_pages_are_distinct_and_in_order(spark, odd_dir):
-    rows, titled = sorted(topics.topic_top_pages(spark, odd_dir).collect()), {(row["url"], row["title"]) for row in table(odd_dir, "curated_pages")}
+    rows, titled = sorted(topics.topic_top_pages(spark, odd_dir).collect()), {
+        (row["url"], row["title"]) for row in table(odd_dir, "curated_pages")
+    }
     assert [(row.topic, row.rank) for row in rows] == [(topic, rank) for topic in range(20) for rank in range(1, 6)]
     assert rows == sorted(rows, key=lambda row: (row.topic, -row.weight, row.url))
     assert len({(row.topic, row.url) for row in rows}) == 100 and {(row.url, row.title) for row in rows} <= titled
@@ -147,10 +169,17 @@ def test_hashed_counts_lose_nothing_but_collisions(spark, data_dir):
 
 
 def test_the_language_detector_is_right_on_a_held_out_crawl(spark, sample_dir):
-    usable = [row for row in table(sample_dir, "curated_pages") if row["lang"] not in (None, "und") and any(map(str.isalpha, row["text"] or ""))]
+    usable = [
+        row
+        for row in table(sample_dir, "curated_pages")
+        if row["lang"] not in (None, "und") and any(map(str.isalpha, row["text"] or ""))
+    ]
     trained = Counter(row["lang"] for row in usable if row["crawl"] != LATEST_CRAWL)
     result = features.language_classifier(spark, sample_dir)
-    assert_same_rows(result.drop("predicted_lang"), [row | {"text_chars": len(row["text"])} for row in usable if row["crawl"] == LATEST_CRAWL])
+    assert_same_rows(
+        result.drop("predicted_lang"),
+        [row | {"text_chars": len(row["text"])} for row in usable if row["crawl"] == LATEST_CRAWL],
+    )
     judged = [row for row in result.collect() if row.text_chars >= 200 and trained[row.lang] >= 5]
     assert np.mean([row.lang == row.predicted_lang for row in judged]) >= 0.95
     assert np.mean([row.lang == row.predicted_lang for row in judged if row.lang != "en"]) >= 0.9

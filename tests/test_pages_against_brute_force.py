@@ -26,7 +26,9 @@ def test_parse_job(spark, data_dir):
 
 
 def test_unwritten_pages_keep_an_empty_tld(spark, data_dir):
-    expected = [page | {"tld": row["tld"]} for page, row in zip(parsed_work_list(data_dir), table(data_dir, "capture_offsets"))]
+    expected = [
+        page | {"tld": row["tld"]} for page, row in zip(parsed_work_list(data_dir), table(data_dir, "capture_offsets"))
+    ]
     assert_same_rows(pages.curate_pages(spark, data_dir).drop("parse_errors"), expected)
 
 
@@ -47,7 +49,11 @@ def test_outlinks(spark, data_dir):
 
 
 def test_multilingual_parse_keeps_other_languages(spark, data_dir):
-    parsed = [page for page in brute_force.parse(data_dir, table(data_dir, "capture_offsets"), multilingual=True) if page["body"]]
+    parsed = [
+        page
+        for page in brute_force.parse(data_dir, table(data_dir, "capture_offsets"), multilingual=True)
+        if page["body"]
+    ]
     assert "de" in {page["lang"] for page in parsed}
     assert_same_rows(pages.parse_multilingual(spark, data_dir), parsed)
 
@@ -79,7 +85,9 @@ def test_raw_pages(spark, data_dir):
 
 
 def test_resumed_parse(spark, data_dir):
-    assert_same_rows(curation.parse_resume(spark, data_dir), brute_force.page_counts(parsed_work_list(data_dir), "warc_filename"))
+    assert_same_rows(
+        curation.parse_resume(spark, data_dir), brute_force.page_counts(parsed_work_list(data_dir), "warc_filename")
+    )
 
 
 def test_cdx_to_curated_report(spark, data_dir):
@@ -91,12 +99,19 @@ def test_cdx_to_curated_report(spark, data_dir):
 def test_index_to_edges(spark, data_dir):
     staged = run_sql(
         data_dir,
-        f"""FROM ({selection.PROJECT_OFFSETS_SQL} WHERE fetch_status = 200) SEMI JOIN archive_files USING (warc_filename)
+        f"""FROM ({selection.PROJECT_OFFSETS_SQL} WHERE fetch_status = 200)
+            SEMI JOIN archive_files USING (warc_filename)
         WHERE crawl = '{LATEST_CRAWL}' AND tld IN ('edu', 'gov') AND content_mime_detected ILIKE 'text/html%'
             AND url ILIKE 'https://%'""",
     )
-    links = Counter((page["domain"], urlsplit(link).hostname) for page in brute_force.parse(data_dir, staged) for link in page["outlinks"])
-    expected = [{"domain": source, "dst_domain": host, "weight": weight} for (source, host), weight in links.items() if host]
+    links = Counter(
+        (page["domain"], urlsplit(link).hostname)
+        for page in brute_force.parse(data_dir, staged)
+        for link in page["outlinks"]
+    )
+    expected = [
+        {"domain": source, "dst_domain": host, "weight": weight} for (source, host), weight in links.items() if host
+    ]
     assert expected
     assert_same_rows(graph.index_to_domain_edges(spark, data_dir), expected)
 
@@ -108,7 +123,9 @@ def test_retry(spark, data_dir):
     attempts = brute_force.parse(data_dir, work)
     assert {attempt["failed"] for attempt in attempts} == {True, False}
     retried = [old if new["failed"] else new | {"parse_errors": None} for old, new in zip(failed, attempts)]
-    assert_same_rows(curation.retry_failed_pages(spark, data_dir), retried + [row for row in stored if row["parse_errors"] is None])
+    assert_same_rows(
+        curation.retry_failed_pages(spark, data_dir), retried + [row for row in stored if row["parse_errors"] is None]
+    )
 
 
 def test_replace_crawl(spark, data_dir):

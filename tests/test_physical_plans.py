@@ -14,17 +14,24 @@ from tests.support import physical_plan, setting
 
 @pytest.fixture
 def plan_of(spark, odd_dir):
-    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), setting(
+        spark, "spark.sql.autoBroadcastJoinThreshold", "-1"
+    ):
         yield lambda name: physical_plan(QUERIES[name](spark, odd_dir))
 
 
 def test_index_filters_reach_the_scan(plan_of):
     pushed = plan_of("eligible_captures").partition("PushedFilters")[2]
-    assert all(test in pushed for test in ("In(crawl", "In(url_host_tld", "EqualTo(fetch_status,200)", "(warc_record_length,1000)"))
+    assert all(
+        test in pushed
+        for test in ("In(crawl", "In(url_host_tld", "EqualTo(fetch_status,200)", "(warc_record_length,1000)")
+    )
     assert "url_surtkey" not in pushed
 
 
-@pytest.mark.parametrize("name", ["domain_edges", "host_edges", "registered_edges", "edge_churn", "fit_vocabulary", "domain_dynamics"])
+@pytest.mark.parametrize(
+    "name", ["domain_edges", "host_edges", "registered_edges", "edge_churn", "fit_vocabulary", "domain_dynamics"]
+)
 def test_counting_takes_one_pre_aggregated_shuffle_and_no_python(plan_of, name):
     plan = plan_of(name)
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_" in plan
@@ -52,7 +59,9 @@ def test_curation_has_one_python_stage_and_shuffles_only_pointers(plan_of):
     assert "EvalPython" not in above + below
 
 
-@pytest.mark.parametrize("name", ["link_locality", "content_changes", "index_cdx_reconcile", "url_churn", "selection_funnel"])
+@pytest.mark.parametrize(
+    "name", ["link_locality", "content_changes", "index_cdx_reconcile", "url_churn", "selection_funnel"]
+)
 def test_comparisons_need_no_join_that_a_hot_key_could_blow_up(plan_of, name):
     assert not re.search("Join|Cartesian|Window|collect_", plan_of(name))
 

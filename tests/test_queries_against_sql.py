@@ -7,7 +7,9 @@ import pytest
 from crawlframe.queries.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()
+}
 
 # Reports that have their rows whatever the input, and that no SQL states.
 FIXED_ROWS = {"topic_diagnostics": 6, "fit_topics": 20}

@@ -75,14 +75,18 @@ def test_unclosed_elements_end_with_their_parent():
 
 
 def test_a_link_may_span_blocks():
-    assert [block[2] for block in PageOutline("<a href=x><p>one <b>two</b></p><p>three</p></a>four").blocks] == [7, 5, 0]
+    assert [
+        block[2] for block in PageOutline("<a href=x><p>one <b>two</b></p><p>three</p></a>four").blocks
+    ] == [7, 5, 0]
 
 
 def test_query_parameters_are_not_taken_for_entities():
     assert PageOutline("<a href='?a&region=1&copy=2&amp;b=&#233;&eacute;'>").hrefs == ["?a&region=1&copy=2&b=éé"]
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", '<a b="x', "<!--", "<script>", "</script ", "<p>", "&", "<a href=", "&#1"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", '<a b="x', "<!--", "<script>", "</script ", "<p>", "&", "<a href=", "&#1"]
+)
 def test_unclosed_markup_takes_linear_time(unit):
     started = time.process_time()
     PageOutline(decode_page(b"charset" + unit.encode() * 200_000, None))
@@ -90,7 +94,11 @@ def test_unclosed_markup_takes_linear_time(unit):
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <a href= ' \" <p> </p> <br> <title> <head> <!-- --> &#0; &#xD800; x \n".split(" "))))
+@given(
+    st.lists(
+        st.sampled_from("< > </ <a href= ' \" <p> </p> <br> <title> <head> <!-- --> &#0; &#xD800; x \n".split(" "))
+    )
+)
 def test_any_markup_gives_sound_blocks(pieces):
     position = 0
     for text, start, link_chars, _ in PageOutline(" ".join(pieces)).blocks:

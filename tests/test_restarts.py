@@ -31,7 +31,9 @@ def paths(tables):
 
 def test_a_batch_that_was_written_but_not_noted_is_replaced(spark, odd_dir, tables, paths, tmp_path):
     def run(archive_paths=paths, **options) -> bool:
-        return curation.parse_in_batches(spark, archive_paths, tables.path("capture_offsets"), str(tmp_path), **{"batches": 3} | options)
+        return curation.parse_in_batches(
+            spark, archive_paths, tables.path("capture_offsets"), str(tmp_path), **{"batches": 3} | options
+        )
 
     assert not run(max_batches=1)
     first_batch = data_files(tmp_path / "batches")
@@ -52,7 +54,9 @@ def test_a_batch_that_was_written_but_not_noted_is_replaced(spark, odd_dir, tabl
 def test_a_retry_finishes_after_a_kill_and_spares_other_folders(spark, odd_dir, paths, tmp_path):
     def failed_like(wanted, **labels) -> dict:
         page = next(filter(wanted, parsed_work_list(odd_dir)))
-        return {name: page[name] for name in ("warc_filename", "offset", "length")} | {"crawl": "C", "parse_errors": "old"} | labels
+        return {name: page[name] for name in ("warc_filename", "offset", "length")} | {
+            "crawl": "C", "parse_errors": "old"
+        } | labels
 
     stored = [
         {"url": "good", "crawl": "C", "tld": "edu", "lang": "en"},
@@ -68,7 +72,9 @@ def test_a_retry_finishes_after_a_kill_and_spares_other_folders(spark, odd_dir,
     for _ in range(2):
         curation.retry_failed_pages(spark, paths, str(tmp_path))
         rows = sorted(read_curated(spark, str(tmp_path)).select("url", "lang", "parse_errors").collect())
-        assert rows == [("empty", None, None), ("good", "en", None), ("lost", None, "old"), *[("repaired", "en", None)] * 2]
+        assert rows == [
+            ("empty", None, None), ("good", "en", None), ("lost", None, "old"), *[("repaired", "en", None)] * 2
+        ]
     assert english.items() < data_files(tmp_path / "crawl=C/tld=edu/lang=en").items()
 
 
@@ -114,7 +120,10 @@ def test_small_changes_leave_a_large_table_alone_until_they_pile_up(spark, tmp_p
 def test_stages_go_on_from_the_first_unfinished_or_changed_one(spark, tmp_path):
     def run(*settings: int, killed_in: str = "") -> str:
         ran = []
-        stages = [Stage(name, [value], stop if name == killed_in else lambda name=name: ran.append(name)) for name, value in zip("abc", settings)]
+        stages = [
+            Stage(name, [value], stop if name == killed_in else lambda name=name: ran.append(name))
+            for name, value in zip("abc", settings)
+        ]
         run_stages(spark, str(tmp_path), stages)
         return "".join(ran)
 

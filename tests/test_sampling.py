@@ -72,7 +72,9 @@ def test_sample_queries_draw_from_their_tables(spark, sample_dir):
     assert capped <= index and capped.total() == 5_000
     assert sampled <= index and 0.01 < sampled.total() / index.total() < 0.03
     usable = len(run_sql(sample_dir, cdx.CDX_TO_OFFSETS_SQL))
-    assert Counter(row.tier for row in cdx.sample_tiers(spark, sample_dir).collect()) == {"100": 100, "1k": 1_000, "10k": usable}
+    assert Counter(row.tier for row in cdx.sample_tiers(spark, sample_dir).collect()) == {
+        "100": 100, "1k": 1_000, "10k": usable
+    }
 
 
 def test_a_tier_larger_than_the_download_holds_all_of_it(spark, odd_dir):
@@ -83,7 +85,9 @@ def test_a_tier_larger_than_the_download_holds_all_of_it(spark, odd_dir):
 
 def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("crawlframe.sources.datasets.MIN_TIER_FILE_ROWS", 10)
-    folders = generate_tiers(spark, "C", Tables(spark, sample_dir).cdx_download, str(tmp_path), {"s": 700}, partitions=8)
+    folders = generate_tiers(
+        spark, "C", Tables(spark, sample_dir).cdx_download, str(tmp_path), {"s": 700}, partitions=8
+    )
     assert folders == {"s": f"{tmp_path}/C_edu_gov_s"}
     written = dicts(spark.read.parquet(folders["s"]).select("tld", "warc_filename", "_metadata.file_path"))
     assert len(written) == 700

@@ -3,10 +3,14 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from crawlframe import schemas
+from crawlframe.config import Paths
+from crawlframe.plans.curation import replace_crawl, retry_failed_pages
 from crawlframe.sources.datasets import read_dataset
 from crawlframe.streaming import summaries
-from crawlframe.streaming.ingest import stream_cdx_offsets
+from crawlframe.streaming.ingest import stream_cdx_offsets, stream_parse_archives
 from crawlframe.streaming.runs import Inbox
 from tests.support import frame, killed_before_note
 
@@ -42,7 +46,9 @@ def test_a_batch_is_merged_once_wherever_the_stream_dies(spark, tmp_path):
 def test_a_late_row_corrects_its_own_hour(spark, tmp_path):
     inbox, out = Inbox(str(tmp_path / "inbox")), str(tmp_path / "health")
     early, recent = {"timestamp": "20200101050000"}, {"timestamp": "20250101000000", "digest": "d"}
-    for pages, below_target in [([early | {"digest": "d"}] * 4 + [early, recent], False), ([early | {"parse_errors": "x"}], True)]:
+    for pages, below_target in [
+        ([early | {"digest": "d"}] * 4 + [early, recent], False), ([early | {"parse_errors": "x"}], True)
+    ]:
         frame(spark, pages, schemas.CURATED).write.mode("append").parquet(inbox.folder)
         summaries.stream_parse_health(spark, inbox, out).awaitTermination()
         flags = summaries.PARSE_HEALTH.read(spark, out).select("capture_hour", "below_target")
@@ -58,7 +64,9 @@ def test_a_watching_stream_moves_a_first_sighting_back(spark, tmp_path):
         frame(spark, [sighting], schemas.INDEX).write.mode("append").parquet(inbox.folder)
         query.processAllAvailable()
     query.stop()
-    assert summaries.DOMAIN_LIFETIMES.read(spark, out).collect() == [("a.edu", 3, 2, "09990101000000", "20250101000000", ["A", "B"])]
+    assert summaries.DOMAIN_LIFETIMES.read(spark, out).collect() == [
+        ("a.edu", 3, 2, "09990101000000", "20250101000000", ["A", "B"])
+    ]
 
 
 def test_lines_that_are_sent_again_after_a_crash_are_dropped(spark, tmp_path):
@@ -66,10 +74,22 @@ def test_lines_that_are_sent_again_after_a_crash_are_dropped(spark, tmp_path):
     Path(inbox.folder).mkdir()
 
     def deliver_and_run(name: str, *offsets: int | str) -> list[int]:
-        Path(inbox.folder, name).write_text("\n".join(json.dumps({"offset": offset, "length": 1}) for offset in offsets))
+        Path(inbox.folder, name).write_text(
+            "\n".join(json.dumps({"offset": offset, "length": 1}) for offset in offsets)
+        )
         stream_cdx_offsets(spark, "C", inbox, str(out)).awaitTermination()
         return sorted(row.warc_record_offset for row in read_dataset(spark, str(out), schemas.CDX_OFFSETS).collect())
 
     assert deliver_and_run("first.jsonl", 1, 2, 2) == [1, 2]
     forget_commit(out, 0)
     assert deliver_and_run("second.jsonl", "1", 3, "n/a") == [1, 2, 3]
+
+
+def test_the_output_of_a_stream_is_not_changed_in_place(spark, tmp_path):
+    inbox, out, paths = Inbox(str(tmp_path / "inbox")), str(tmp_path / "curated"), Paths(archive_base=str(tmp_path))
+    frame(spark, [{"crawl": "C"}], schemas.OFFSETS).write.parquet(inbox.folder)
+    stream_parse_archives(spark, paths, inbox, out).awaitTermination()
+    with pytest.raises(ValueError, match="written by a stream"):
+        retry_failed_pages(spark, paths, out)
+    with pytest.raises(ValueError, match="written by a stream"):
+        replace_crawl(spark, paths, inbox.folder, "C", out)

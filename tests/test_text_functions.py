@@ -41,12 +41,20 @@ def test_language_ties_go_to_the_smallest_code(spark):
 
 
 def test_main_text_matches_the_literal_rules_for_all_short_pages_and_many_long_ones(spark):
-    texts = {"good": ["the " * 60], "near": ["the " * 20, "the " * 33], "short": ["x", "x" * 65], "bad": ["©", "x" * 198, "x" * 199]}
+    texts = {
+        "good": ["the " * 60],
+        "near": ["the " * 20, "the " * 33],
+        "short": ["x", "x" * 65],
+        "bad": ["©", "x" * 198, "x" * 199],
+    }
     kinds = [(kind, text, heading) for kind in texts for text in texts[kind] for heading in (False, True)]
     chance = random.Random(1)
     layouts = [(), *product(kinds, repeat=3), *(chance.choices(kinds, k=chance.randrange(4, 30)) for _ in range(3_000))]
     pages = [
-        [{"block_class": kind, "text": f"{text}{at:02d}", "heading": heading} for at, (kind, text, heading) in enumerate(layout)]
+        [
+            {"block_class": kind, "text": f"{text}{at:02d}", "heading": heading}
+            for at, (kind, text, heading) in enumerate(layout)
+        ]
         for layout in layouts
     ]
 
@@ -55,5 +63,7 @@ def test_main_text_matches_the_literal_rules_for_all_short_pages_and_many_long_o
         return [block | {"start": start, "link_chars": 0} for block, start in zip(blocks, starts)]
 
     schema = "blocks array<struct<text: string, start: int, link_chars: int, heading: boolean>>"
-    kept = frame(spark, [(with_starts(page),) for page in pages], schema).select(BoilerplateRules(["the"]).main_blocks(F.col("blocks")))
+    kept = frame(spark, [(with_starts(page),) for page in pages], schema).select(
+        BoilerplateRules(["the"]).main_blocks(F.col("blocks"))
+    )
     assert [row[0] for row in kept.collect()] == [brute_force.main_text(page) for page in pages]

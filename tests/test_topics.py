@@ -40,7 +40,11 @@ def folder(spark, tmp_path_factory) -> Path:
         for crawl in "ABCD"
         for theme in THEMES * 40
     ]
-    blank = [{"url": "blank", "crawl": crawl, "lang": "en", "text": text} for crawl in "AC" for text in ("", f"the only{crawl}")]
+    blank = [
+        {"url": "blank", "crawl": crawl, "lang": "en", "text": text}
+        for crawl in "AC"
+        for text in ("", f"the only{crawl}")
+    ]
     write_dataset(frame(spark, pages + pages[:5] + blank, schemas.CURATED), f"{root}/curated")
     jobs.build_features(spark, f"{root}/curated", f"{root}/features", skip_crawls=["C"], keep=["title"])
     jobs.run_topics(spark, f"{root}/features", f"{root}/topics", k=K, keep=["title"])
@@ -54,7 +58,11 @@ def doc_topics(spark, folder):
 
 @pytest.fixture(scope="module")
 def docs(doc_topics) -> list[dict]:
-    return [doc | {"mixture": doc["topicDistribution"].toArray()} for doc in dicts(doc_topics) if doc["features"].numNonzeros()]
+    return [
+        doc | {"mixture": doc["topicDistribution"].toArray()}
+        for doc in dicts(doc_topics)
+        if doc["features"].numNonzeros()
+    ]
 
 
 def test_a_saved_model_sorts_a_held_out_crawl_by_theme(spark, folder, docs):
@@ -102,8 +110,13 @@ def test_coherence(spark, folder, docs):
         }
         for topic, terms in enumerate(lists)
     ]
-    model_topics = frame(spark, [(topic, terms, [0.1] * len(terms)) for topic, terms in enumerate(lists)], schemas.MODEL_TOPICS)
-    assert_same_rows(topic_reports.topic_coherence(model_topics, jobs.read_features(spark, f"{folder}/features"), vocabulary), expected)
+    model_topics = frame(
+        spark, [(topic, terms, [0.1] * len(terms)) for topic, terms in enumerate(lists)], schemas.MODEL_TOPICS
+    )
+    assert_same_rows(
+        topic_reports.topic_coherence(model_topics, jobs.read_features(spark, f"{folder}/features"), vocabulary),
+        expected,
+    )
 
 
 def test_drift(doc_topics, docs):
@@ -113,9 +126,13 @@ def test_drift(doc_topics, docs):
         for crawl in "ABD":
             if mixtures := [doc["mixture"] for doc in docs if doc["crawl"] == crawl and tld in (None, doc["tld"])]:
                 means = np.mean(mixtures, axis=0)
-                group = {"scope": scope, "tld": tld, "crawl": crawl, "documents": len(mixtures), "previous_crawl": previous}
+                group = {
+                    "scope": scope, "tld": tld, "crawl": crawl, "documents": len(mixtures), "previous_crawl": previous
+                }
                 for topic, mean in enumerate(means):
-                    expected.append(group | {"topic": topic, "mean_weight": mean, "change": previous and mean - earlier[topic]})
+                    expected.append(
+                        group | {"topic": topic, "mean_weight": mean, "change": previous and mean - earlier[topic]}
+                    )
                 previous, earlier = crawl, means
     assert_same_rows(topic_reports.topic_drift(doc_topics), expected)
 
@@ -133,9 +150,13 @@ def test_profiles(doc_topics, docs):
 def test_top_pages(doc_topics, docs, n):
     expected = []
     for topic in range(K):
-        best = {doc["url"]: doc for doc in sorted(docs, key=lambda doc: (doc["mixture"][topic], doc["title"])) if doc["url"]}
+        best = {
+            doc["url"]: doc for doc in sorted(docs, key=lambda doc: (doc["mixture"][topic], doc["title"])) if doc["url"]
+        }
         leaders = sorted(best.values(), key=lambda doc: (-doc["mixture"][topic], doc["url"]))[:n]
-        expected += [doc | {"topic": topic, "rank": rank, "weight": doc["mixture"][topic]} for rank, doc in enumerate(leaders, 1)]
+        expected += [
+            doc | {"topic": topic, "rank": rank, "weight": doc["mixture"][topic]} for rank, doc in enumerate(leaders, 1)
+        ]
     assert_same_rows(topic_reports.topic_top_pages(doc_topics, n), expected)
 
 
@@ -146,7 +167,8 @@ def test_lineage_names_every_kind_of_event(spark):
     vocabulary = frame(spark, [(n, f"w{n}", 1, 1) for n in range(9)], schemas.VOCABULARY)
     events = trace_lineage(topics, vocabulary, ["A", "B"])
     assert events.where("crawl = 'A'").select("previous_crawl", "event").collect() == [(None, "appear")] * 7
-    assert set(events.where("crawl = 'B'").select("previous_topic", "topic", "event", F.round("similarity", 2)).collect()) == {
+    later = events.where("crawl = 'B'").select("previous_topic", "topic", "event", F.round("similarity", 2))
+    assert set(later.collect()) == {
         (0, 0, "continue", 1.0),
         *[(1, 1, "split", 0.71), (1, 2, "split", 0.71)],
         *[(2, 3, "merge", 0.71), (3, 3, "merge", 0.71)],

@@ -23,12 +23,16 @@ def test_host(spark):
         "//cdn.example.org/x": "cdn.example.org",
         "http://[::1]:80/": "::1",
     }
-    without_host = ["mailto:a@b.c", "http://[bad/", "http://bad]/", "http://:80/", "/x//y", " http://a.b/", "1x://a.b/", "", None]
+    without_host = [
+        "mailto:a@b.c", "http://[bad/", "http://bad]/", "http://:80/", "/x//y", " http://a.b/", "1x://a.b/", "", None
+    ]
     check(spark, url_host, cases | dict.fromkeys(without_host, ""))
 
 
 def test_tld(spark):
-    cases = {"a.example.edu": "edu", "192.0.2.10": "10", "192.0.2.1": "", "a.edu.": "", "edu": "", "a.edu\n": "", "": ""}
+    cases = {
+        "a.example.edu": "edu", "192.0.2.10": "10", "192.0.2.1": "", "a.edu.": "", "edu": "", "a.edu\n": "", "": ""
+    }
     check(spark, host_tld, cases)
 
 
