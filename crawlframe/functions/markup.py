@@ -28,7 +28,7 @@ _MARKUP = re.compile(
 )
 _HEAD_END = re.compile(r"</head[\s>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
+_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.ASCII | re.IGNORECASE)
 
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
@@ -61,11 +61,11 @@ def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             value = "".join(spellings)
-            return (_REFERENCE.sub(_whole_reference, value) if "&" in value else value).strip()
+            return (_ENTITY.sub(_whole_entity, value) if "&" in value else value).strip()
     return ""
 
 
-def _whole_reference(match: re.Match) -> str:
+def _whole_entity(match: re.Match) -> str:
     """In attributes only whole names are entities, so ``?a=1&region=2`` keeps its ``&reg``."""
     return unescape(match[0]) if match[1].startswith("#") else html5.get(match[1], match[0])
 

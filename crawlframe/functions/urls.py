@@ -21,7 +21,7 @@ _URL_HOST = rf"^(?:{_SCHEME})?//{_USER}({_HOST}){_PORT}{_AUTHORITY_END}"
 _URL_PARTS = rf"(?s)^(?:({_SCHEME}//)({_USER})({_HOST})({_PORT}){_AUTHORITY_END}/?([^#]*))?.*"
 _UNMATCHED_BRACKET = rf"^(?:{_SCHEME})?//{_USER}(?:[^\[\]/?#]++|\[[^\[\]/?#]*+\])*+[\[\]]"
 _BASE_PARTS = rf"^({_SCHEME})(//[^/?#]*)?([^?#]*)([^#]*)"
-_REFERENCE_PARTS = r"(?s)^(//[^/?#]*)?([^?#]*)(.*)"
+_HREF_PARTS = r"(?s)^(//[^/?#]*)?([^?#]*)(.*)"
 
 
 def url_host(url: Column) -> Column:
@@ -98,7 +98,7 @@ def resolve_links(page_url: Column, hrefs: Column) -> Column:
 
 def _resolve(base: Column, href: Column) -> Column:
     scheme, authority = base["scheme"], base["authority"]
-    own_authority, own_path, ending = (F.regexp_extract(href, _REFERENCE_PARTS, group) for group in (1, 2, 3))
+    own_authority, own_path, ending = (F.regexp_extract(href, _HREF_PARTS, group) for group in (1, 2, 3))
     origin = F.when(href.startswith("//"), scheme).otherwise(F.concat(scheme, authority))
     folder = F.when(href.startswith("/"), "").otherwise(base["folder"])
     return (

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators.links import explode_links
 from crawlframe.operators.ranking import crawl_array, crawl_names
-from crawlframe.runtime import checkpoint
+from crawlframe.runtime import checkpoint, limit_partials
 
 # 2^15 HyperLogLog registers have a standard error of about 0.6%, and are near exact for small counts.
 LOG_REGISTERS = 15
 
 # A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of all rows.
-_TRACKED_PER_REPORTED = 50
+_TRACKED_PER_REPORTED = 10
 
 
 def distinct_counts(index: DataFrame) -> DataFrame:
     """The exact ``captures`` and the estimated distinct ``urls`` and ``domains`` of each crawl and TLD."""
-    return index.groupBy("crawl", F.col("url_host_tld").alias("tld")).agg(
+    return limit_partials(index).groupBy("crawl", F.col("url_host_tld").alias("tld")).agg(
         F.count("*").alias("captures"),
         F.hll_sketch_estimate(_sketch("url")).alias("urls"),
         F.hll_sketch_estimate(_sketch("url_host_registered_domain")).alias("domains"),
@@ -35,7 +35,7 @@ def record_sizes(index: DataFrame) -> DataFrame:
     mime = F.trim(F.lower(F.substring_index("content_mime_detected", ";", 1))).alias("mime")
     quantiles = F.percentile_approx(length, list(SIZE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        index.where(length.isNotNull())
+        limit_partials(index.where(length.isNotNull()))
         .groupBy("crawl", mime)
         .agg(
             F.count("*").alias("records"),
@@ -52,14 +52,15 @@ def top_link_hosts(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", F.col("dst_host"), F.lit(reported), F.lit(reported * _TRACKED_PER_REPORTED)
     )
-    summary = explode_links(pages).agg(frequent.alias("hosts"), F.count("*").alias("total_links"))
+    summary = limit_partials(explode_links(pages)).agg(frequent.alias("hosts"), F.count("*").alias("total_links"))
     hosts = summary.select(F.inline("hosts").alias("host", "links"), "total_links")
     return hosts.where(F.col("links") >= listed_share * F.col("total_links"))
 
 
 def crawl_overlap(index: DataFrame) -> DataFrame:
     """For each two crawls, the estimated URLs in either and in both. The pairs are of one sketch per crawl."""
-    sketches = checkpoint(index.where(F.col("url").isNotNull()).groupBy("crawl").agg(_sketch("url").alias("urls")))
+    with_url = limit_partials(index.where(F.col("url").isNotNull()))
+    sketches = checkpoint(with_url.groupBy("crawl").agg(_sketch("url").alias("urls")))
     later = F.filter(crawl_array(crawl_names(sketches)), lambda other: other > F.col("crawl_a"))
     named_pairs = sketches.toDF("crawl_a", "a").withColumn("crawl_b", F.explode(later))
     pairs = named_pairs.join(sketches.toDF("crawl_b", "b"), "crawl_b")

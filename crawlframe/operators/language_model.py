@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import UNDETERMINED
-from crawlframe.runtime import collect_bounded, use_all_cores
+from crawlframe.runtime import collect_bounded, limit_partials, use_all_cores
 
 # The model is a dense matrix of languages by buckets that every task holds.
 MAX_LANGUAGES = 500
 BUCKETS = 1 << 15
 
-# Words in pieces of up to three letters, and single characters in scripts that don't space their words.
+# Words in pieces of up to three letters, and single characters of Thai, kana, Han and Hangul.
 _PIECE = r"[฀-๿぀-鿿가-힯]|\p{L}{1,3}"
 
 # Smoothing adds as much weight as a tenth of a page, so a language with few pages is not drowned in it.
@@ -54,7 +54,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     shares = Normalizer(p=1.0, inputCol="_counts", outputCol="_shares").transform(_with_piece_counts(labelled))
     examples = shares.withColumn("_label", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("double"))
     bayes = NaiveBayes(featuresCol="_shares", labelCol="_label", predictionCol="_prediction", smoothing=_SMOOTHING)
-    return LanguageModel(languages, bayes.fit(examples).setFeaturesCol("_counts"))
+    return LanguageModel(languages, bayes.fit(limit_partials(examples)).setFeaturesCol("_counts"))
 
 
 def _with_piece_counts(pages: DataFrame) -> DataFrame:

@@ -5,15 +5,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.operators.skew import HotKeys
 from crawlframe.runtime import materialize
 
 # Keeping the priorities for a few passes lets a hub take in all its leaves, not a random part of them.
 _PASSES_PER_DRAW = 3
 
-_HOPS_PER_PASS = 4
+_JOINS_PER_PASS = 4
 _PARTS_PER_MERGE = 32
 
+# Shortcuts are made only this far from the seeds, and only if even one task could hold them all.
+_TAIL_DEPTH = 12
+MAX_SHORTCUTS = 2_000_000
+
 
 def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
     """Each vertex's ``component``, named by its smallest member, and ``component_size``. Direction is ignored.
@@ -53,35 +58,55 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
 def link_distances(edges: DataFrame, is_seed: Column, vertex: str = "domain") -> DataFrame:
     """Each vertex's ``hops``: the fewest edges on a directed path from any seed, null if there is none.
 
-    The search is breadth first, a few hops per pass. Edges into vertices that have been reached are
-    dropped after each pass, so the long thin tail of a web graph is searched in what is left of it.
+    The search is breadth first, a few joins per pass. Edges into vertices that have been reached are
+    dropped after each pass, so the long thin tail of a web graph is searched in what is left of it. There
+    shortcuts double the hops per join, for as long as they stay few.
     """
     edges = _stored_pairs(edges, vertex)
     hubs = HotKeys.find(edges, "src", "dst")
     vertices = materialize(_vertices(edges))
     seeds = vertices.toDF(vertex).where(is_seed).select(F.col(vertex).alias("src"), F.lit(0).alias("hops"))
 
-    # A free edge from each vertex to itself keeps it in the result from one hop to the next.
+    # A free edge from each vertex to itself keeps it in the result from one join to the next.
     stays = vertices.select("src", F.col("src").alias("dst"), F.lit(0).alias("cost"))
     remaining = stays.union(edges.where("src != dst").withColumn("cost", F.lit(1)))
 
-    found, frontier, depth = [], seeds, 0
+    found, frontier, depth, stride = [], seeds, 0, 1
     while True:
-        reached = frontier
-        for _ in range(_HOPS_PER_PASS):
-            followed = hubs.join(remaining, reached, ["src"], spread_by="dst")
-            reached = followed.groupBy(F.col("dst").alias("src")).agg(
-                F.min(F.col("hops") + F.col("cost")).alias("hops")
-            )
-        reached, depth = materialize(reached), depth + _HOPS_PER_PASS
+        reached, depth = materialize(_expand(frontier, remaining, hubs)), depth + _JOINS_PER_PASS * stride
         found.append(reached)
         if len(found) == _PARTS_PER_MERGE:
             found = [materialize(reduce(DataFrame.union, found))]
         frontier = reached.where(F.col("hops") == depth)
         if frontier.isEmpty():
             return vertices.join(reduce(DataFrame.union, found), "src", "left").toDF(vertex, "hops")
+
         settled = reached.select(F.col("src").alias("dst"))
         remaining = materialize(hubs.join(remaining, settled, ["dst"], spread_by="src", how="left_anti"))
+        if depth >= _TAIL_DEPTH and _doubled_size(remaining, stride) <= MAX_SHORTCUTS:
+            remaining, stride = materialize(_doubled(remaining, stride)), 2 * stride
+
+
+def _expand(reached: DataFrame, paths: DataFrame, hubs: HotKeys) -> DataFrame:
+    for _ in range(_JOINS_PER_PASS):
+        followed = hubs.join(paths, reached, ["src"], spread_by="dst")
+        reached = followed.groupBy(F.col("dst").alias("src")).agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
+    return reached
+
+
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """From the shortest paths of up to ``stride`` hops, those of up to twice as many."""
+    full_strides = paths.where(F.col("cost") == stride).select("src", F.col("dst").alias("via"))
+    onward = paths.select(F.col("src").alias("via"), "dst", (F.col("cost") + stride).alias("cost"))
+    longer = full_strides.join(onward, "via").select(paths.columns)
+    return paths.union(longer).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+
+
+def _doubled_size(paths: DataFrame, stride: int) -> int:
+    """How many rows ``_doubled`` would handle, from degrees alone."""
+    ends = paths.select(F.posexplode(F.array("src", "dst")).alias("end", "via"), "cost")
+    leaving, arriving = F.count_if(F.col("end") == 0), F.count_if((F.col("end") == 1) & (F.col("cost") == stride))
+    return ends.groupBy("via").agg((leaving * (arriving + 1)).alias("rows")).agg(sum_or_zero("rows")).first()[0]
 
 
 def _stored_pairs(edges: DataFrame, vertex: str) -> DataFrame:

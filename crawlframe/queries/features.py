@@ -10,7 +10,7 @@ from crawlframe.operators.features import vector_counts, vector_indices, vector_
 from crawlframe.operators.language_model import labelled_pages, train_language_model
 from crawlframe.plans import topics as jobs
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
-from crawlframe.runtime import checkpoint, new_folder
+from crawlframe.runtime import checkpoint, new_folder, use_all_cores
 from crawlframe.sources.datasets import read_dataset
 
 _DOCUMENTS = "(SELECT row_number() OVER () AS doc, * FROM curated_pages WHERE lang = 'en' AND text IS NOT NULL)"
@@ -51,7 +51,8 @@ FILTER_LANGUAGE_SQL = f"SELECT url, domain, tld, crawl, text FROM {_DOCUMENTS}"
 
 def tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each English page's tokens, in order."""
-    return filter_language(spark, sf_dir).select("url", "crawl", text.tokenize(F.col("text")).alias("tokens"))
+    docs = use_all_cores(filter_language(spark, sf_dir))
+    return docs.select("url", "crawl", text.tokenize(F.col("text")).alias("tokens"))
 
 
 TOKENIZE_SQL = f"SELECT url, crawl, {_ALL_TOKENS} AS tokens FROM {_DOCUMENTS}"

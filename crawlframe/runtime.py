@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,10 @@ from crawlframe.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SPLIT_BYTES = 128 << 20
+MAX_PARTIAL_RESULTS = 4_096
+
+_CHEAP_SHUFFLE_BYTES = 32 << 20
+_LARGE_ROW_GROUP_BYTES = 512 << 20
 _CONCURRENT_JOBS = 4
 
 
@@ -79,17 +83,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input held in a few files over all cores, ahead of costly work per row.
+    """Spread a table's rows over all cores, ahead of costly work per row, if its scan would leave most idle.
 
-    An input that is large or comes in many files already yields enough tasks and is not shuffled.
+    That happens when a few files hold a few large row groups. Any other input is not shuffled.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes < cores * _SPLIT_BYTES and 0 < len(rows.inputFiles()) <= cores // 2:
-        return rows.repartition(cores)
-    return rows
+    source = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    source_bytes = int(str(source.stats().sizeInBytes()))
+    if source_bytes > cores * _LARGE_ROW_GROUP_BYTES or not 0 < len(rows.inputFiles()) <= cores // 2:
+        return rows
+    if source_bytes > _CHEAP_SHUFFLE_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores // 2:
+        return rows
+    return rows.repartition(cores)
+
+
+def limit_partials(rows: DataFrame) -> DataFrame:
+    """Have each task read several splits of a huge input, ahead of an aggregate with a large partial result.
+
+    One task merges all partial results of a group, so their number must not grow with the data.
+    """
+    return rows.coalesce(MAX_PARTIAL_RESULTS)
 
 
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:

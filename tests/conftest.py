@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             .config("spark.sql.shuffle.partitions", "8")
             .config("spark.sql.session.timeZone", "America/New_York")
             .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+            .config("spark.sql.artifact.isolation.enabled", "false")
+            .config("spark.sql.ui.explainMode", "simple")
+            .config("spark.sql.codegen.cache.maxEntries", "2000")
             .config("spark.checkpoint.dir", str(scratch / "shared"))
             .getOrCreate()
         )

@@ -87,6 +87,15 @@ def test_a_long_path_is_one_component(spark):
     ).count().collect() == [("0000", 2_001, 2_001)]
 
 
+@pytest.mark.parametrize(("length", "max_shortcuts"), [(1_000, 2_000_000), (60, 0)], ids=["shortcuts", "none"])
+def test_distances_along_a_two_way_path_with_skips(spark, monkeypatch, length, max_shortcuts):
+    monkeypatch.setattr("crawlframe.operators.traversal.MAX_SHORTCUTS", max_shortcuts)
+    monkeypatch.setattr("crawlframe.operators.traversal._PARTS_PER_MERGE", 3)
+    links = [(str(at), str(at + step), 1) for at in range(length) for step in (-1, 1, 2) if 0 <= at + step < length]
+    found = link_distances(frame(spark, links, schemas.EDGES), F.col("domain") == "0")
+    assert sorted(found.collect()) == sorted((str(at), (at + 1) // 2) for at in range(length))
+
+
 def test_convergence_goes_on_from_saved_scores(spark, tmp_path):
     def run(rows=EDGES, **options):
         return converged_pagerank(frame(spark, rows, schemas.HOST_EDGES), str(tmp_path), **options)

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from crawlframe.operators.features import documents
@@ -66,6 +68,15 @@ def test_comparisons_need_no_join_that_a_hot_key_could_blow_up(plan_of, name):
     assert not re.search("Join|Cartesian|Window|collect_", plan_of(name))
 
 
+@pytest.mark.parametrize(("row_group_rows", "is_spread"), [(200_000, True), (1_000, False)])
+def test_one_file_is_spread_only_if_its_row_groups_are_few(spark, tmp_path, monkeypatch, row_group_rows, is_spread):
+    monkeypatch.setattr("crawlframe.runtime._CHEAP_SHUFFLE_BYTES", 0)
+    pq.write_table(pa.table({"n": range(200_000)}), tmp_path / "table.parquet", row_group_size=row_group_rows)
+    with setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        plan = physical_plan(use_all_cores(spark.read.parquet(str(tmp_path))))
+    assert ("Exchange" in plan) == (is_spread and spark.sparkContext.defaultParallelism > 1)
+
+
 def test_a_stored_dataset_is_pruned_by_language_and_not_shuffled(spark, odd_dir, tmp_path):
     write_curated(Tables(spark, odd_dir)["curated_pages"], str(tmp_path))
     plan = physical_plan(use_all_cores(documents(read_curated(spark, str(tmp_path)))))
