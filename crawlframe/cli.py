@@ -22,14 +22,8 @@ from crawlframe.streaming.runs import Inbox
 
 UNFINISHED = 3
 
-# Settings that the jobs are tuned for. ``--conf`` overrides them.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+# ``--conf`` overrides these.
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 class Command(NamedTuple):

@@ -21,6 +21,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def falling(score: str, decimals: int) -> Column:
+    """An order by falling score in which scores tie if they are equal to so many decimals."""
+    return F.rint(F.col(score) * 10.0**decimals).desc()
+
+
 def position_of_max(values: Column) -> Column:
     """The position, from 0, of an array's largest element; the first one on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

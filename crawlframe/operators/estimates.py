@@ -9,8 +9,9 @@ from crawlframe.operators.links import explode_links
 from crawlframe.operators.ranking import crawl_array, crawl_names
 from crawlframe.runtime import checkpoint, limit_partials
 
-# 2^15 HyperLogLog registers have a standard error of about 0.6%, and are near exact for small counts.
-LOG_REGISTERS = 15
+# A theta sketch keeps the 2^14 smallest hashes. It is exact up to that count and has a standard error of
+# 0.8% beyond it. Unlike HyperLogLog's, its estimate doesn't depend on the order or split of the rows.
+LOG_SKETCH_ENTRIES = 14
 
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 4_000
@@ -24,8 +25,8 @@ def distinct_counts(index: DataFrame) -> DataFrame:
     """The exact ``captures`` and the estimated distinct ``urls`` and ``domains`` of each crawl and TLD."""
     return limit_partials(index).groupBy("crawl", F.col("url_host_tld").alias("tld")).agg(
         F.count("*").alias("captures"),
-        F.hll_sketch_estimate(_sketch("url")).alias("urls"),
-        F.hll_sketch_estimate(_sketch("url_host_registered_domain")).alias("domains"),
+        F.theta_sketch_estimate(_sketch("url")).alias("urls"),
+        F.theta_sketch_estimate(_sketch("url_host_registered_domain")).alias("domains"),
     )
 
 
@@ -65,9 +66,8 @@ def crawl_overlap(index: DataFrame) -> DataFrame:
     named_pairs = sketches.toDF("crawl_a", "a").withColumn("crawl_b", F.explode(later))
     pairs = named_pairs.join(sketches.toDF("crawl_b", "b"), "crawl_b")
 
-    either = F.greatest(F.hll_sketch_estimate(F.hll_union("a", "b")), F.lit(1))
-    counted_twice = F.hll_sketch_estimate("a") + F.hll_sketch_estimate("b") - either
-    shared = F.greatest(F.least(counted_twice, either), F.lit(0))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", LOG_SKETCH_ENTRIES))
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select(
         "crawl_a",
         "crawl_b",
@@ -79,4 +79,4 @@ def crawl_overlap(index: DataFrame) -> DataFrame:
 
 def _sketch(column: str) -> Column:
     # The sketch skips empty strings but not their hashes, and numbers are cheaper for it to take in.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), LOG_REGISTERS)
+    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), LOG_SKETCH_ENTRIES)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
+from crawlframe.functions.expressions import falling
 from crawlframe.functions.text import tokenize, without_words
 from crawlframe.operators.ranking import top
 from crawlframe.runtime import checkpoint, collect_bounded, materialize, shuffle_partitions, use_all_cores
@@ -36,22 +37,34 @@ def with_tokens(docs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return use_all_cores(docs).withColumn("tokens", without_words(tokenize(F.col("text")), stop_words))
 
 
-def fit_vocabulary(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, size: int = VOCABULARY_SIZE) -> DataFrame:
+def fit_vocabulary(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, size: int = VOCABULARY_SIZE, **subsets: Column
+) -> DataFrame:
     """The ``size`` most frequent terms among those in ``min_documents`` or more, indexed from 0.
 
-    Ties go by term, so the same corpus gives the same indices however it is partitioned. Both counts
-    come from one pass and one shuffle: a document emits its tokens, then each distinct token once more.
+    Each of ``subsets`` is a condition on documents, and adds a column that counts those with the term.
+    Ties go by term, so the same corpus gives the same indices however it is partitioned. All counts come
+    from one pass and one shuffle: a document emits its tokens, then each distinct token once more.
     """
-    lists = docs.select(F.posexplode(F.array("tokens", F.array_distinct("tokens"))).alias("distinct", "terms"))
-    terms = lists.select("distinct", F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(
-        F.sum(1 - F.col("distinct")).alias("occurrences"), F.sum("distinct").alias("documents")
+    lists = docs.select(
+        *(condition.alias(name) for name, condition in subsets.items()),
+        F.posexplode(F.array("tokens", F.array_distinct("tokens"))).alias("list", "terms"),
+    )
+    is_distinct = F.col("list") == 1
+    counts = (
+        lists.withColumn("term", F.explode("terms"))
+        .groupBy("term")
+        .agg(
+            F.count_if(~is_distinct).alias("occurrences"),
+            F.count_if(is_distinct).alias("documents"),
+            *(F.count_if(is_distinct & F.col(name)).alias(name) for name in subsets),
+        )
     )
     candidates = counts.where(F.col("documents") >= min_documents)
     if size * shuffle_partitions(docs.sparkSession) > MAX_RANKED_TERMS:
         candidates = _frequent_enough(materialize(candidates), size)
     ranked = top(candidates, size, F.desc("occurrences"), "term")
-    return ranked.withColumn("term_index", F.col("rank") - 1).select(schemas.VOCABULARY.names)
+    return ranked.withColumn("term_index", F.col("rank") - 1).select(*schemas.VOCABULARY.names, *subsets)
 
 
 def _frequent_enough(counts: DataFrame, size: int) -> DataFrame:
@@ -112,7 +125,7 @@ def domain_keywords(docs: DataFrame, weighted_vocabulary: DataFrame, k: int = 10
     scored = known.groupBy("domain", "term").agg(
         F.count("*").alias("occurrences"), (F.count("*") * F.max("idf")).alias("score")
     )
-    best = top(scored, k, F.round("score", KEYWORD_DECIMALS).desc(), "term", per=["domain"])
+    best = top(scored, k, falling("score", KEYWORD_DECIMALS), "term", per=["domain"])
     return best.select("domain", "rank", "term", "occurrences", "score")
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions.expressions import change_state, sum_or_zero
+from crawlframe.functions.expressions import change_state, falling, sum_or_zero
 from crawlframe.functions.urls import is_ip_address
 from crawlframe.operators.ranking import top
 
@@ -41,7 +41,7 @@ def top_domains(metrics: Mapping[str, DataFrame], k: int) -> DataFrame:
 
     def leaders(metric: str, table: DataFrame) -> DataFrame:
         scores = table.select("domain", F.col(metric).cast("double").alias("score"))
-        best = top(scores, k, F.round("score", SCORE_DECIMALS).desc(), "domain")
+        best = top(scores, k, falling("score", SCORE_DECIMALS), "domain")
         return best.select(F.lit(metric).alias("metric"), "rank", "domain", "score")
 
     return reduce(DataFrame.unionByName, (leaders(metric, table) for metric, table in metrics.items()))

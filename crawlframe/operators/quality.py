@@ -14,6 +14,7 @@ from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.operators.ranking import top
 
 SUCCESS_TARGET = 0.8
+PREVIEW_COLUMNS = ("url", "status", "lang", "title", "parse_errors")
 
 
 def is_failed() -> Column:
@@ -69,8 +70,7 @@ def validation_report(pages: DataFrame, k: int = 10) -> DataFrame:
 
 def preview(pages: DataFrame, rows: int = 5) -> DataFrame:
     """Example rows from all over the dataset, and the same ones every time."""
-    shown = ["url", "status", "lang", "title", "parse_errors"]
-    return pages.select(shown).orderBy(F.xxhash64(*shown), *shown).limit(rows)
+    return pages.select(*PREVIEW_COLUMNS).orderBy(F.xxhash64(*PREVIEW_COLUMNS), *PREVIEW_COLUMNS).limit(rows)
 
 
 def language_mix(pages: DataFrame, by: Sequence[str]) -> DataFrame:

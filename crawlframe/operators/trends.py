@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.expressions import change_state, sum_or_zero
 from crawlframe.functions.timestamps import valid_timestamp
+from crawlframe.operators.features import fit_vocabulary
 from crawlframe.operators.quality import is_ok
 from crawlframe.operators.ranking import crawl_array, crawl_names, crawl_position
 from crawlframe.runtime import use_all_cores
@@ -92,16 +93,15 @@ def content_changes(pages: DataFrame, before: str, after: str) -> DataFrame:
     return per_url.where("in_both").drop("in_both")
 
 
-def term_trends(docs: DataFrame, vocabulary: DataFrame, before: str, after: str) -> DataFrame:
-    """Each vocabulary term's documents in two crawls, and the smoothed ratio of its shares as ``lift``."""
-    crawl = F.col("crawl")
-    counts = [F.count_if(crawl == before).alias("docs_before"), F.count_if(crawl == after).alias("docs_after")]
-    compared = docs.where(crawl.isin(before, after))
-    all_before, all_after = compared.agg(*counts).first()
-    terms = compared.select("crawl", F.explode(F.array_distinct("tokens")).alias("term"))
-    per_term = terms.groupBy("term").agg(*counts)
+def term_trends(docs: DataFrame, before: str, after: str) -> DataFrame:
+    """Each vocabulary term's documents in two crawls, and the smoothed ratio of its shares as ``lift``.
+
+    The vocabulary is that of all crawls, and is fitted in the same pass.
+    """
+    in_crawl = {"docs_before": F.col("crawl") == before, "docs_after": F.col("crawl") == after}
+    all_before, all_after = docs.agg(*map(F.count_if, in_crawl.values())).first()
     lift = ((F.col("docs_after") + 1) / (all_after + 1)) / ((F.col("docs_before") + 1) / (all_before + 1))
-    return vocabulary.select("term").join(per_term, "term", "left").fillna(0).withColumn("lift", lift)
+    return fit_vocabulary(docs, **in_crawl).select("term", *in_crawl, lift.alias("lift"))
 
 
 def with_previous_score(scores: DataFrame, crawls: Sequence[str], key: str, score: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.operators.quality import column_completeness, preview, validation_report
+from crawlframe.operators.quality import PREVIEW_COLUMNS, column_completeness, validation_report
 from crawlframe.runtime import local_table
 from crawlframe.sources import files
 from crawlframe.sources.datasets import read_curated
@@ -25,7 +25,7 @@ def validate_curated(spark: SparkSession, curated: str, sample: int = 5) -> Data
         for line in lines:
             if line.section == section:
                 print(f"{line.pages:>16,}  {'' if section == 'total' else line.value}".rstrip())
-    preview(pages, sample).show(sample, truncate=80)
+    pages.select(*PREVIEW_COLUMNS).limit(sample).show(sample, truncate=80)
     return local_table(spark, lines, report.schema)
 
 

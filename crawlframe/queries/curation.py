@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.operators.quality import is_failed, page_counts
+from crawlframe.operators.quality import is_failed, page_counts, parse_success
 from crawlframe.operators.ranking import crawl_names
+from crawlframe.operators.sampling import fraction_tiers
 from crawlframe.plans import curation, incremental
 from crawlframe.plans.end_to_end import cdx_to_curated
 from crawlframe.queries.inputs import CDX_CRAWL, LATEST_CRAWL, Tables
@@ -11,6 +12,8 @@ from crawlframe.queries.sql_terms import IS_OK, VALID_TIMESTAMP
 from crawlframe.runtime import new_folder
 from crawlframe.sources.datasets import read_curated, write_curated
 
+TRIAL_TIERS = {"fifth": 0.2, "half": 0.5, "whole": 1.0}
+
 
 def parse_archives_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the parse job on the work list, and read its curated pages back with a ``failed`` flag."""
@@ -29,6 +32,17 @@ def parse_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_counts(read_curated(spark, f"{out}/curated"), ["warc_filename"], *measures)
 
 
+def tier_parse_success(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The success rate in nested 20% and 50% tiers and in the whole work list, to see what a trial run foretells.
+
+    Each capture is parsed once, however many tiers hold it. Those without a file or offset are in no tier.
+    """
+    tables = Tables(spark, sf_dir)
+    pages = curation.curate(tables["capture_offsets"], tables.paths(with_archives=True))
+    tiers = fraction_tiers(pages.withColumnRenamed("offset", "warc_record_offset"), TRIAL_TIERS)
+    return parse_success(tiers, ["tier"])
+
+
 def cdx_to_curated_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the CDX download to checked curated pages, and sum them up by TLD, status and language."""
     tables, out = Tables(spark, sf_dir), new_folder(spark, "cdx-to-curated")

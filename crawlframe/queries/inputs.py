@@ -15,6 +15,7 @@ from crawlframe.runtime import new_folder, use_all_cores
 from crawlframe.sources.archives import StagedArchive, stage_archives
 from crawlframe.sources.cdx import write_cdx_lines
 from crawlframe.sources.datasets import read_dataset
+from crawlframe.sources.files import remove_on_exit
 from crawlframe.sources.word_lists import read_host_suffixes, read_stop_words
 
 PREVIOUS_CRAWL = "WEB-2024-33"
@@ -76,13 +77,17 @@ class Tables:
     @cached_property
     def archive(self) -> StagedArchive:
         """The table ``archive_files``, unpacked into the shared folder."""
-        return stage_archives(self["archive_files"], new_folder(self._spark, "archives"))
+        folder = new_folder(self._spark, "archives")
+        archive = stage_archives(self["archive_files"], folder)
+        remove_on_exit(self._spark, folder)
+        return archive
 
     @cached_property
     def cdx_download(self) -> str:
         """The table ``cdx_lines`` as JSON-lines files in the shared folder."""
         folder = new_folder(self._spark, "cdx")
         write_cdx_lines(use_all_cores(self["cdx_lines"]), folder)
+        remove_on_exit(self._spark, folder)
         return folder
 
 

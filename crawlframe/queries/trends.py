@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.operators import features, graph_metrics, links, trends
+from crawlframe.operators import graph_metrics, links, trends
 from crawlframe.operators.pagerank import pagerank
 from crawlframe.operators.ranking import crawl_names
 from crawlframe.queries.features import corpus_sql
@@ -60,8 +60,7 @@ FROM (FROM good WHERE {_BEFORE}) earlier JOIN (FROM good WHERE {_AFTER}) later U
 
 def term_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which terms rise and fall between the last two crawls."""
-    docs = Tables(spark, sf_dir).english_documents
-    return trends.term_trends(docs, features.fit_vocabulary(docs), PREVIOUS_CRAWL, LATEST_CRAWL)
+    return trends.term_trends(Tables(spark, sf_dir).english_documents, PREVIOUS_CRAWL, LATEST_CRAWL)
 
 
 TERM_TRENDS_SQL = f"""{corpus_sql()}

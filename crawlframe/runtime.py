@@ -85,13 +85,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table's rows over all cores, ahead of costly work per row, if its scan would leave most idle.
 
-    That happens when a few files hold a few large row groups. Any other input is not shuffled.
+    That happens when a few files hold a few large row groups. Anything but such a scan is not shuffled.
     """
     if rows.isStreaming:
         return rows
+    source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    if source.nodeName() != "LogicalRelation":
+        return rows
+
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    source = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
-    source_bytes = int(str(source.stats().sizeInBytes()))
+    source_bytes = source.relation().sizeInBytes()
     if source_bytes > cores * _LARGE_ROW_GROUP_BYTES or not 0 < len(rows.inputFiles()) <= cores // 2:
         return rows
     if source_bytes > _CHEAP_SHUFFLE_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores // 2:

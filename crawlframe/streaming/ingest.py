@@ -11,18 +11,21 @@ from crawlframe.config import Paths
 from crawlframe.plans.curation import curate
 from crawlframe.sources.cdx import LINE_END, cdx_offsets
 from crawlframe.sources.datasets import CURATED_FOLDERS
-from crawlframe.streaming.runs import Inbox
+from crawlframe.streaming.runs import Inbox, large_state
 
 
-def stream_cdx_offsets(spark: SparkSession, crawl: str, inbox: Inbox, out: str) -> StreamingQuery:
+def stream_cdx_offsets(
+    spark: SparkSession, crawl: str, inbox: Inbox, out: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Turn arriving CDX files into offsets, one folder per TLD, leaving out rows that were sent before.
 
     A line may be sent again at any later time, so there is no watermark and the state holds every
-    distinct row of the crawl. For a large crawl, use the RocksDB state store, as the command line does.
+    distinct row of the crawl. It is kept on disk in ``state_partitions``, by default one per core.
     """
     lines = inbox.reader(spark).text(inbox.folder, lineSep=LINE_END).toDF("line")
-    offsets = cdx_offsets(lines, crawl).dropDuplicates()
-    return inbox.start(offsets.writeStream.format("parquet").partitionBy("tld").option("path", out), out)
+    writer = cdx_offsets(lines, crawl).dropDuplicates().writeStream.partitionBy("tld")
+    with large_state(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        return inbox.start(writer.format("parquet").option("path", out), out)
 
 
 def stream_parse_archives(

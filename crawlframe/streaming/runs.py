@@ -1,7 +1,8 @@
 """How the streaming jobs are started, and how a stored table is fed through one."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from crawlframe.sources.datasets import write_dataset
 
 _BACKFILL_BATCHES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -41,6 +45,27 @@ class Inbox:
         return writer.option("checkpointLocation", f"{out}/_checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def large_state(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Have a stream that starts within keep its state on disk, in so many partitions.
+
+    A stream takes both settings from the session at its first start, and keeps them for good. A state
+    store that the session names itself is left as it is.
+    """
+    wanted = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB, "spark.sql.shuffle.partitions": partitions}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def backfill(
     table: DataFrame, job: Callable[[Inbox], StreamingQuery], write: Callable[[DataFrame, str], None] = write_dataset
 ) -> None:

@@ -77,9 +77,8 @@ PAGES = [
 def warc_record(kind: str, uri: str | None, block: bytes) -> bytes:
     """One plain WARC record."""
     target = f"WARC-Target-URI: {uri}\r\n" if uri else ""
-    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{target}Content-Length: {len(block)}\r\n\r\n".encode(
-        
-    ) + block + b"\r\n\r\n"
+    headers = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{target}Content-Length: {len(block)}\r\n\r\n"
+    return headers.encode() + block + b"\r\n\r\n"
 
 
 def response_record(uri: str | None, body: bytes, *headers: str, status: str = "200 OK") -> bytes:

@@ -39,9 +39,8 @@ class ScriptedTransport(requests.adapters.BaseAdapter):
 def fetch(*replies, pointer=POINTER):
     steps = iter(replies)
     transport = ScriptedTransport(lambda _: next(steps))
-    [fetched] = RemoteArchive(
-        "https://archive.invalid/", first_wait_seconds=0, transport=lambda: transport
-    ).read([pointer])
+    archive = RemoteArchive("https://archive.invalid/", first_wait_seconds=0, transport=lambda: transport)
+    [fetched] = archive.read([pointer])
     return fetched, transport.requests
 
 
@@ -97,9 +96,8 @@ def test_concurrent_replies_reach_their_own_rows(spark):
 
     archive = RemoteArchive("https://archive.invalid", transport=lambda: ScriptedTransport(echo))
     offsets = range(1_000, 1_200)
-    assert [
-        int(fetched.record) for fetched in archive.read(Pointer("a", offset, 4) for offset in offsets)
-    ] == list(offsets)
+    results = archive.read(Pointer("a", offset, 4) for offset in offsets)
+    assert [int(fetched.record) for fetched in results] == list(offsets)
 
 
 def test_the_base_decides_the_kind_of_archive(spark, tmp_path):

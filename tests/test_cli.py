@@ -37,9 +37,8 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
     assert run("build-links --curated $OUT/curated --out $OUT/edges") == 0
     assert run("convert-cdx --crawl C --input $CDX --out $OUT/all --quarantine $OUT/rejects") == 0
     assert run("stream-cdx --crawl C --inbox $CDX --out $OUT/streamed") == 0
-    assert run(
-        "parse-in-batches --paths $OUT/paths.yaml --offsets $OUT/C_edu_gov_few --out $OUT/long --max_batches 0"
-    ) == UNFINISHED
+    no_time = "parse-in-batches --paths $OUT/paths.yaml --offsets $OUT/C_edu_gov_few --out $OUT/long --max_batches 0"
+    assert run(no_time) == UNFINISHED
     assert run("query --name language_mix --tables $DATA") == 0
 
     assert [count(name) for name in ("offsets", "curated", "C_edu_gov_few", "topics/model_topics")] == [300, 300, 7, 3]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import estimates, trends
 from crawlframe.queries import graph, index_reports
-from tests.support import run_sql, table
+from tests.support import assert_same_rows, dicts, run_sql, table
 
 
 def test_distinct_counts(spark, data_dir):
@@ -42,9 +42,8 @@ def test_record_sizes(spark, data_dir):
         assert (row.records, row.record_bytes) == (len(sizes), sum(sizes))
         for name, quantile in estimates.SIZE_QUANTILES.items():
             assert row[name] in sizes
-            assert bisect_left(
-                sizes, row[name]
-            ) + 1 - slack <= quantile * len(sizes) <= bisect_right(sizes, row[name]) + slack
+            first, last = bisect_left(sizes, row[name]) + 1, bisect_right(sizes, row[name])
+            assert first - slack <= quantile * len(sizes) <= last + slack
 
 
 def test_top_link_hosts(spark, data_dir):
@@ -84,6 +83,18 @@ def test_crawl_overlap_of_large_crawls(spark):
     assert found == pytest.approx([700_000, 100_000, 800_000, 0, 700_000, 100_000], abs=20_000)
 
 
+@pytest.mark.parametrize("estimate", [estimates.distinct_counts, estimates.crawl_overlap])
+def test_repeats_order_and_split_change_no_estimate(spark, estimate):
+    index = spark.range(0, 150_000, 1, 1).selectExpr(
+        "string(id % 2) AS crawl",
+        "string(id % 99999) AS url",
+        "string(id % 17001) AS url_host_registered_domain",
+        "'edu' AS url_host_tld",
+    )
+    shuffled = index.union(index.where("url LIKE '%1'")).repartition(5)
+    assert_same_rows(estimate(shuffled).drop("captures"), dicts(estimate(index)))
+
+
 def test_url_churn_over_more_crawls_than_one_word_has_bits(spark):
     urls = F.array(F.lit("always"), F.concat(F.lit("own "), "id"), F.concat(F.lit("alternating "), F.col("id") % 2))
     index = spark.range(130).select(F.format_string("%03d", "id").alias("crawl"), F.explode(urls).alias("url"))

@@ -82,9 +82,8 @@ def test_a_long_path_is_one_component(spark):
     path = spark.range(2_000).select(
         F.format_string("%04d", "id").alias("domain"), F.format_string("%04d", F.col("id") + 1).alias("dst_domain")
     )
-    assert connected_components(path).groupBy(
-        "component", "component_size"
-    ).count().collect() == [("0000", 2_001, 2_001)]
+    components = connected_components(path).groupBy("component", "component_size").count()
+    assert components.collect() == [("0000", 2_001, 2_001)]
 
 
 @pytest.mark.parametrize(("length", "max_shortcuts"), [(1_000, 2_000_000), (60, 0)], ids=["shortcuts", "none"])

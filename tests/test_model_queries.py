@@ -46,9 +46,8 @@ def check_term_lists(rows: list[dict]) -> list[list[str]]:
     lists = [sorted((row for row in rows if row["topic"] == topic), key=lambda row: row["rank"]) for topic in range(20)]
     for entries in lists:
         weights = [entry["weight"] for entry in entries]
-        assert [entry["rank"] for entry in entries] == list(range(1, 11)) and len(
-            {entry["term"] for entry in entries}
-        ) == 10
+        assert [entry["rank"] for entry in entries] == list(range(1, 11))
+        assert len({entry["term"] for entry in entries}) == 10
         assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
     terms = [[entry["term"] for entry in entries] for entries in lists]
     assert len(rows) == 200 and len(set(map(tuple, terms))) > 10
@@ -131,9 +130,8 @@ def test_diagnostics_are_bounded_by_the_entropy_and_improve_with_iterations(spar
 
 def test_mean_weights_sum_to_one(spark, odd_dir):
     with_terms = Counter(row["crawl"] for row in run_sql(odd_dir, features.TEXT_FEATURES_SQL) if row["term_counts"])
-    groups = topics.topic_drift(spark, odd_dir).groupBy(
-        "scope", "tld", "crawl", "documents"
-    ).sum("mean_weight").collect()
+    drift = topics.topic_drift(spark, odd_dir)
+    groups = drift.groupBy("scope", "tld", "crawl", "documents").sum("mean_weight").collect()
     assert all(group[-1] == pytest.approx(1) for group in groups)
     assert {group.crawl: group.documents for group in groups if group.scope == "all"} == with_terms
     assert topics.fit_topics(spark, odd_dir).groupBy("documents").sum("prevalence").collect() == [
@@ -142,9 +140,8 @@ def test_mean_weights_sum_to_one(spark, odd_dir):
 
 
 def test_example_pages_are_distinct_and_in_order(spark, odd_dir):
-    rows, titled = sorted(topics.topic_top_pages(spark, odd_dir).collect()), {
-        (row["url"], row["title"]) for row in table(odd_dir, "curated_pages")
-    }
+    rows = sorted(topics.topic_top_pages(spark, odd_dir).collect())
+    titled = {(row["url"], row["title"]) for row in table(odd_dir, "curated_pages")}
     assert [(row.topic, row.rank) for row in rows] == [(topic, rank) for topic in range(20) for rank in range(1, 6)]
     assert rows == sorted(rows, key=lambda row: (row.topic, -row.weight, row.url))
     assert len({(row.topic, row.url) for row in rows}) == 100 and {(row.url, row.title) for row in rows} <= titled

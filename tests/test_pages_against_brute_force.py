@@ -1,6 +1,7 @@
 """Fetching, decoding and parsing give what a literal single-process version gives."""
 
 from collections import Counter
+from hashlib import md5
 from urllib.parse import urlsplit
 
 import pytest
@@ -90,6 +91,18 @@ def test_resumed_parse(spark, data_dir):
     )
 
 
+def test_success_per_tier(spark, data_dir):
+    tiered = [
+        page | {"tier": tier}
+        for page in parsed_work_list(data_dir)
+        if page["warc_filename"] is not None and page["offset"] is not None
+        for tier, share in curation.TRIAL_TIERS.items()
+        if int(md5(f"42:{page['warc_filename']}:{page['offset']}".encode()).hexdigest()[:8], 16) < share * 2**32
+    ]
+    counts = curation.tier_parse_success(spark, data_dir).drop("success_rate", "meets_target")
+    assert_same_rows(counts, brute_force.page_counts(tiered, "tier"))
+
+
 def test_cdx_to_curated_report(spark, data_dir):
     staged = run_sql(data_dir, f"FROM ({cdx.CDX_TO_OFFSETS_SQL}) SEMI JOIN archive_files USING (warc_filename)")
     expected = brute_force.page_counts(brute_force.parse(data_dir, staged), "tld", "status", "lang")

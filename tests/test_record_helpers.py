@@ -75,9 +75,8 @@ def test_unclosed_elements_end_with_their_parent():
 
 
 def test_a_link_may_span_blocks():
-    assert [
-        block[2] for block in PageOutline("<a href=x><p>one <b>two</b></p><p>three</p></a>four").blocks
-    ] == [7, 5, 0]
+    page = PageOutline("<a href=x><p>one <b>two</b></p><p>three</p></a>four")
+    assert [link_chars for _, _, link_chars, _ in page.blocks] == [7, 5, 0]
 
 
 def test_query_parameters_are_not_taken_for_entities():

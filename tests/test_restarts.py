@@ -54,9 +54,8 @@ def test_a_batch_that_was_written_but_not_noted_is_replaced(spark, odd_dir, tabl
 def test_a_retry_finishes_after_a_kill_and_spares_other_folders(spark, odd_dir, paths, tmp_path):
     def failed_like(wanted, **labels) -> dict:
         page = next(filter(wanted, parsed_work_list(odd_dir)))
-        return {name: page[name] for name in ("warc_filename", "offset", "length")} | {
-            "crawl": "C", "parse_errors": "old"
-        } | labels
+        pointer = {name: page[name] for name in ("warc_filename", "offset", "length")}
+        return pointer | {"crawl": "C", "parse_errors": "old"} | labels
 
     stored = [
         {"url": "good", "crawl": "C", "tld": "edu", "lang": "en"},

@@ -80,7 +80,9 @@ def test_lines_that_are_sent_again_after_a_crash_are_dropped(spark, tmp_path):
         stream_cdx_offsets(spark, "C", inbox, str(out)).awaitTermination()
         return sorted(row.warc_record_offset for row in read_dataset(spark, str(out), schemas.CDX_OFFSETS).collect())
 
+    settings = spark.conf.getAll
     assert deliver_and_run("first.jsonl", 1, 2, 2) == [1, 2]
+    assert spark.conf.getAll == settings and any(out.rglob("*.sst"))
     forget_commit(out, 0)
     assert deliver_and_run("second.jsonl", "1", 3, "n/a") == [1, 2, 3]
 
