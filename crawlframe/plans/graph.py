@@ -10,10 +10,10 @@ from crawlframe.plans.stages import Stage, run_stages
 from crawlframe.sources.datasets import read_curated, read_dataset, write_dataset
 from crawlframe.sources.word_lists import read_host_suffixes
 
-LEVELS = ("page-domain", "host", "registered")
 
-
-def build_links(spark: SparkSession, curated: str, out: str, level: str = LEVELS[0], paths: Paths = Paths()) -> None:
+def build_links(
+    spark: SparkSession, curated: str, out: str, level: str = "page-domain", paths: Paths = Paths()
+) -> None:
     """Overwrite ``out`` with the weighted link graph of a curated dataset.
 
     By default an edge runs from a page's ``domain`` value to a linked host. The levels ``host`` and
@@ -24,6 +24,8 @@ def build_links(spark: SparkSession, curated: str, out: str, level: str = LEVELS
         "host": links.host_edges,
         "registered": lambda pages: links.registered_edges(pages, read_host_suffixes(spark, paths.host_suffixes)),
     }
+    if level not in graphs:
+        raise ValueError(f"the level is one of {', '.join(graphs)}, not {level!r}")
     write_dataset(graphs[level](read_curated(spark, curated)), out)
 
 

@@ -11,6 +11,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -73,29 +74,47 @@ def _refusal(pointer: Pointer, file_size: float | None) -> Fetched | None:
     return None
 
 
+def _read_ahead(
+    pool: ThreadPoolExecutor, ahead: int, read: Callable[[Pointer], Fetched], pointers: Iterable[Pointer]
+) -> Iterator[Fetched]:
+    """Read concurrently and yield in order, holding no more than ``ahead`` records."""
+    in_flight = deque()
+    for pointer in pointers:
+        in_flight.append(pool.submit(read, pointer))
+        if len(in_flight) >= ahead:
+            yield in_flight.popleft().result()
+    while in_flight:
+        yield in_flight.popleft().result()
+
+
 @dataclass(frozen=True)
 class StagedArchive:
-    """Archive files under a folder on a mounted disk, HDFS or an object store, given as a full URI."""
+    """Archive files under a folder on a mounted disk, HDFS or an object store, given as a full URI.
+
+    Where a read is a round trip over the network, each task keeps ``connections`` of them in flight.
+    """
 
     base: str
+    connections: int = 8
 
     def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
         """One result per pointer, in order. A run of pointers into one file opens it once."""
         file_system, root = self.connect()
-        for name, run in groupby(pointers, key=lambda pointer: pointer.filename):
-            path = f"{root}/{name}"
-            try:
-                is_file = _is_plain_name(name) and file_system.get_file_info(path).is_file
-                file = file_system.open_input_file(path) if is_file else None
-            except OSError as error:
-                yield from [_failure("unreachable", error) for _ in run]
-                continue
-            if file is None:
-                yield from (_refusal(pointer, None) for pointer in run)
-                continue
-            with file:
-                size = file.size()
-                yield from (_refusal(pointer, size) or self._read_range(file, pointer) for pointer in run)
+        with ThreadPoolExecutor(self.connections) as pool:
+            is_mounted = isinstance(file_system, fs.LocalFileSystem)
+            read_all = map if is_mounted else partial(_read_ahead, pool, 2 * self.connections)
+            for name, run in groupby(pointers, key=lambda pointer: pointer.filename):
+                try:
+                    is_file = _is_plain_name(name) and file_system.get_file_info(f"{root}/{name}").is_file
+                    file = file_system.open_input_file(f"{root}/{name}") if is_file else None
+                except OSError as error:
+                    yield from [_failure("unreachable", error) for _ in run]
+                    continue
+                if file is None:
+                    yield from (_refusal(pointer, None) for pointer in run)
+                    continue
+                with file:
+                    yield from read_all(partial(self._read_range, file, file.size()), run)
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """The Arrow file system that holds the base, and the base's path on it."""
@@ -105,7 +124,9 @@ class StagedArchive:
         return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{location}")
 
     @staticmethod
-    def _read_range(file: pa.NativeFile, pointer: Pointer) -> Fetched:
+    def _read_range(file: pa.NativeFile, file_size: int, pointer: Pointer) -> Fetched:
+        if refusal := _refusal(pointer, file_size):
+            return refusal
         try:
             record = file.read_at(pointer.length, pointer.offset)
         except OSError as error:
@@ -132,13 +153,7 @@ class RemoteArchive:
     def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
         """One result per pointer, in order, fetched a bounded number of pointers ahead."""
         with self._session() as session, ThreadPoolExecutor(self.connections) as pool:
-            in_flight = deque()
-            for pointer in pointers:
-                in_flight.append(pool.submit(self._fetch, session, pointer))
-                if len(in_flight) > 2 * self.connections:
-                    yield in_flight.popleft().result()
-            while in_flight:
-                yield in_flight.popleft().result()
+            yield from _read_ahead(pool, 2 * self.connections, partial(self._fetch, session), pointers)
 
     def _session(self) -> requests.Session:
         session = requests.Session()

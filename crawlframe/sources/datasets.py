@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -33,8 +34,20 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Read the eight columns of a work list, whichever job wrote it."""
-    return read_dataset(spark, path, schemas.OFFSETS)
+    """Read the eight columns of a work list, whichever job wrote it.
+
+    Other tools may store the pointers as the text that they are in CDX lines. One that is no number is null.
+    """
+    try:
+        stored_types = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored_types = {}
+    as_text = [name for name in ("warc_record_offset", "warc_record_length") if stored_types.get(name) == "string"]
+    stored = {field.name: schemas.STRING if field.name in as_text else field.dataType for field in schemas.OFFSETS}
+    offsets = read_dataset(spark, path, schemas.struct(**stored))
+    return offsets.withColumns({name: F.col(name).try_cast("bigint") for name in as_text})
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ import io
 
 import pytest
 import requests
+from pyarrow import fs
 
 from crawlframe import schemas
 from crawlframe.operators import arrow_stage
@@ -100,6 +101,14 @@ def test_concurrent_replies_reach_their_own_rows(spark):
     assert [int(fetched.record) for fetched in results] == list(offsets)
 
 
+def test_concurrent_reads_of_a_staged_file_keep_their_order(tmp_path, monkeypatch):
+    (tmp_path / "a").write_bytes(bytes(range(200)))
+    not_mounted = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    monkeypatch.setattr(StagedArchive, "connect", lambda _: (not_mounted, tmp_path.name))
+    results = StagedArchive("s3a://made-up").read(Pointer("a", offset, 1) for offset in range(201))
+    assert [fetched.record for fetched in results] == [bytes([offset]) for offset in range(200)] + [None]
+
+
 def test_the_base_decides_the_kind_of_archive(spark, tmp_path):
     assert open_archive(spark, "https://archive.invalid/") == RemoteArchive("https://archive.invalid/")
     assert open_archive(spark, str(tmp_path)) == StagedArchive(f"file:{tmp_path}")

@@ -8,7 +8,11 @@ import pytest
 from crawlframe.cli import COMMANDS, UNFINISHED, main
 from crawlframe.config import Paths, load_selection, parse_tiers
 from crawlframe.operators.selection import Selection
+from crawlframe.plans.incremental import read_merged_edges
+from crawlframe.queries.graph import DOMAIN_EDGES_SQL
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
+from tests.odd_tables import CRAWLS
+from tests.support import assert_same_rows, run_sql
 
 ROOT = Path(__file__).parents[1]
 
@@ -47,6 +51,17 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
     assert re.search(r"(?s)Rows\s+300\n.*\bshare\|", capsys.readouterr().out)
 
 
+def test_list_and_fraction_options(spark, odd_dir, tmp_path):
+    curated, graph = Tables(spark, odd_dir).path("curated_pages"), str(tmp_path / "graph")
+    assert main(["merge-edges", "--curated", curated, "--crawls", *CRAWLS, "--graph", graph]) == 0
+    assert_same_rows(read_merged_edges(spark, graph).drop("added_weight"), run_sql(odd_dir, DOMAIN_EDGES_SQL))
+
+    (tmp_path / "paths.yaml").write_text(f"cc_index_parquet: {odd_dir}/crawl_index.parquet")
+    configs = ["--paths", str(tmp_path / "paths.yaml"), "--crawl", str(ROOT / "conf/crawl.yaml")]
+    assert main(["fraction-tiers", *configs, "--out_root", str(tmp_path), "--tiers", "half=0.5", "all=1"]) == 0
+    assert 0 < spark.read.parquet(f"{tmp_path}/half").count() < spark.read.parquet(f"{tmp_path}/all").count()
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_has_help_and_is_documented(name, capsys):
     with pytest.raises(SystemExit, match="0"):

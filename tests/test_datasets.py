@@ -11,7 +11,14 @@ from crawlframe.plans.validation import check_schema, snapshot_schema, validate_
 from crawlframe.queries.inputs import Tables
 from crawlframe.queries.quality import preview_pages
 from crawlframe.runtime import collect_bounded, materialize, shared_folder
-from crawlframe.sources.datasets import partition_path, read_index, write_curated, write_dataset
+from crawlframe.sources.datasets import (
+    partition_path,
+    read_index,
+    read_offsets,
+    write_curated,
+    write_dataset,
+    write_offsets,
+)
 from tests.support import dicts, frame, setting, table
 
 
@@ -23,6 +30,13 @@ def test_an_index_with_fetch_time_and_narrow_integers_is_read(spark, tmp_path):
     assert dicts(read_index(spark, str(tmp_path))) == [dict.fromkeys(schemas.INDEX.names) | expected]
 
 
+def test_offsets_with_text_pointers_and_extra_columns_are_read(spark, tmp_path):
+    columns = "tld string, warc_record_offset string, warc_record_length string, note string"
+    write_offsets(frame(spark, [("01", "5000000000", "n/a", "extra")], columns), str(tmp_path))
+    expected = dict.fromkeys(schemas.OFFSETS.names) | {"tld": "01", "warc_record_offset": 5_000_000_000}
+    assert dicts(read_offsets(spark, str(tmp_path))) == [expected]
+
+
 def test_partition_paths_are_those_that_spark_writes(spark, tmp_path):
     values = ["WEB-2025-14", "../a/b", "50% = {x}: [y]?#*'\"\\^\n", "a b+c", None]
     write_dataset(frame(spark, [(value, 1) for value in values], "crawl string, n int"), str(tmp_path), ["crawl"])
