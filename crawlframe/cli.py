@@ -27,10 +27,11 @@ SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTrackin
 
 
 class Command(NamedTuple):
-    """A job, and the options that are not named after their parameter."""
+    """A job, the options that are not named after their parameter, and further help."""
 
     job: Callable
     renamed: Mapping[str, str] = {}
+    epilog: str | None = None
 
 
 def run_query(spark: SparkSession, name: str, tables: str, out: str | None = None, rows: int = 20) -> None:
@@ -44,6 +45,8 @@ def run_query(spark: SparkSession, name: str, tables: str, out: str | None = Non
         result.show(rows, truncate=80)
 
 
+_QUERY_LIST = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+
 COMMANDS = {
     "filter-index": Command(offsets.filter_index, {"selection": "crawl"}),
     "generate-tiers": Command(offsets.generate_tiers, {"cdx": "input"}),
@@ -73,7 +76,7 @@ COMMANDS = {
     "stream-edges": Command(summaries.stream_domain_edges),
     "stream-health": Command(summaries.stream_parse_health),
     "stream-lifetimes": Command(summaries.stream_domain_lifetimes),
-    "query": Command(run_query),
+    "query": Command(run_query, epilog=f"queries:\n{_QUERY_LIST}"),
 }
 
 # How an option is read, by the annotation of its parameter. Any other option is a name or a path.
@@ -119,9 +122,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, renamed) in COMMANDS.items():
+    for name, (job, renamed, epilog) in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in _parameters(job):
             shows_default = isinstance(parameter.default, int | float | str) and parameter.default is not False
             command.add_argument(

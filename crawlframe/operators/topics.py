@@ -14,7 +14,7 @@ from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
 from crawlframe.operators.sampling import DEFAULT_SEED
-from crawlframe.operators.skew import HotKeys
+from crawlframe.operators.skew import MIN_HOT_ROWS, HotKeys
 from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
@@ -92,7 +92,8 @@ class Corpus:
         labels = [name for name in schemas.PAGE_LABELS.names if name in vectors.columns]
         place = F.xxhash64(F.unwrap_udt("features"), *labels).alias("place")
         placed = vectors.where(has_terms).select("features", place)
-        shard = HotKeys.find(placed, "place").shard("place", F.spark_partition_id())
+        copies = HotKeys.find(placed, "place") if self._usable >= MIN_HOT_ROWS else HotKeys()
+        shard = copies.shard("place", F.spark_partition_id())
         self._vectors = placed.repartition(tasks, "place", shard).sortWithinPartitions("place").select("features")
 
     def fit(self, k: int, max_iter: int, seed: int = DEFAULT_SEED) -> TopicModel:

@@ -92,7 +92,9 @@ def replace_crawl(spark: SparkSession, paths: Paths, offsets: str, crawl: str, c
     The old pages stay until all new ones are parsed and stored. The whole folder is then overwritten,
     because a dynamic overwrite would leave the old TLDs and languages that the new pages lack.
     """
-    _refuse_stream_output(spark, curated)
+    _check_changeable(spark, curated)
+    if _retry_journal(spark, curated).latest.get("pending"):
+        raise ValueError(f"{curated} has an unfinished retry, which would later undo the replacement; finish it first")
     pages = materialize(curate(read_offsets(spark, offsets).where(F.col("crawl") == crawl), paths))
     write_dataset(pages.drop("crawl"), partition_path(curated, crawl=crawl), CURATED_FOLDERS[1:])
 
@@ -104,8 +106,8 @@ def retry_failed_pages(spark: SparkSession, paths: Paths, curated: str) -> None:
     small, and the large ones just gain a file. All changes are stored before the first is applied, and a
     run that finds stored changes finishes applying them.
     """
-    _refuse_stream_output(spark, curated)
-    journal = Journal(spark, f"{curated}/_retries/journal")
+    _check_changeable(spark, curated)
+    journal = _retry_journal(spark, curated)
     if not journal.latest.get("pending"):
         pending = f"_retries/changes-{journal.notes}"
         journal.record(emptied=_store_repairs(spark, paths, curated, f"{curated}/{pending}"), pending=pending)
@@ -115,9 +117,16 @@ def retry_failed_pages(spark: SparkSession, paths: Paths, curated: str) -> None:
     journal.record(pending=None, emptied=[])
 
 
-def _refuse_stream_output(spark: SparkSession, curated: str) -> None:
+def _check_changeable(spark: SparkSession, curated: str) -> None:
+    """Refuse a dataset in which changing single folders would hide or double rows."""
     if files.list_names(spark, f"{curated}/_spark_metadata"):
         raise ValueError(f"{curated} is written by a stream, whose file log would not show changes made in place")
+    if not all(name.startswith("crawl=") for name in files.list_names(spark, curated)):
+        raise ValueError(f"{curated} is not laid out in folders by {', '.join(CURATED_FOLDERS)}")
+
+
+def _retry_journal(spark: SparkSession, curated: str) -> Journal:
+    return Journal(spark, f"{curated}/_retries/journal")
 
 
 def _store_repairs(spark: SparkSession, paths: Paths, curated: str, changes: str) -> list[tuple]:

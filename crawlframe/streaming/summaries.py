@@ -5,7 +5,7 @@ therefore the only state: each batch is reduced by key and merged into it togeth
 and a batch that comes again after a restart is recognised by that number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,13 @@ _PAGE_COUNTS = ("pages", "ok_pages", "failed_pages")
 
 @dataclass(frozen=True)
 class Summary:
-    """A table over files of one ``schema``: what a batch contributes, and how contributions are combined."""
+    """A table over files of one ``schema``: what a batch contributes, and how contributions are combined.
+
+    Spark prunes no columns across the start of a batch function, so the ``columns`` to read are named.
+    """
 
     schema: StructType
+    columns: Sequence[str]
     contribution: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
@@ -39,7 +43,8 @@ class Summary:
             if number > table.progress.get("batch", -1):
                 table.merge(self.contribution(batch), batch=number)
 
-        return inbox.start(inbox.read_parquet(spark, self.schema).writeStream.foreachBatch(merge), out)
+        arrivals = inbox.read_parquet(spark, self.schema).select(*self.columns)
+        return inbox.start(arrivals.writeStream.foreachBatch(merge), out)
 
     def read(self, spark: SparkSession, out: str) -> DataFrame:
         """The table in ``out`` as of its last finished batch."""
@@ -80,9 +85,11 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-DOMAIN_EDGES = Summary(schemas.CURATED, domain_links, sum_edges)
-PARSE_HEALTH = Summary(schemas.CURATED, _hourly_counts, _combine_hours)
-DOMAIN_LIFETIMES = Summary(schemas.INDEX, _sightings, _combine_sightings)
+DOMAIN_EDGES = Summary(schemas.CURATED, ["domain", "outlinks"], domain_links, sum_edges)
+PARSE_HEALTH = Summary(schemas.CURATED, ["timestamp", "digest", "parse_errors"], _hourly_counts, _combine_hours)
+DOMAIN_LIFETIMES = Summary(
+    schemas.INDEX, ["url_host_registered_domain", "crawl", "timestamp"], _sightings, _combine_sightings
+)
 
 
 def stream_domain_edges(spark: SparkSession, inbox: Inbox, out: str) -> StreamingQuery:

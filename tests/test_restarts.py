@@ -12,7 +12,7 @@ from crawlframe.queries.curation import UPSERT_LATEST_PAGES_SQL
 from crawlframe.queries.graph import MERGE_DOMAIN_EDGES_SQL
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
 from crawlframe.queries.selection import LATEST_EDU_GOV_HTTPS
-from crawlframe.sources.datasets import read_curated, write_curated
+from crawlframe.sources.datasets import read_curated, write_curated, write_dataset
 from crawlframe.sources.merged_table import MergedTable
 from tests.brute_force import parsed_work_list
 from tests.odd_tables import CRAWLS
@@ -68,6 +68,8 @@ def test_a_retry_finishes_after_a_kill_and_spares_other_folders(spark, odd_dir,
 
     with killed_before_note(pending=None):
         curation.retry_failed_pages(spark, paths, str(tmp_path))
+    with pytest.raises(ValueError, match="unfinished retry"):
+        curation.replace_crawl(spark, paths, f"{odd_dir}/capture_offsets.parquet", "C", str(tmp_path))
     for _ in range(2):
         curation.retry_failed_pages(spark, paths, str(tmp_path))
         rows = sorted(read_curated(spark, str(tmp_path)).select("url", "lang", "parse_errors").collect())
@@ -77,6 +79,12 @@ def test_a_retry_finishes_after_a_kill_and_spares_other_folders(spark, odd_dir,
     assert english.items() < data_files(tmp_path / "crawl=C/tld=edu/lang=en").items()
 
 
+def test_a_dataset_without_crawl_folders_is_not_changed_in_place(spark, tables, paths, tmp_path):
+    write_dataset(tables["curated_pages"], str(tmp_path))
+    with pytest.raises(ValueError, match="not laid out in folders"):
+        curation.retry_failed_pages(spark, paths, str(tmp_path))
+
+
 def test_replacing_a_crawl_twice_leaves_other_crawls_untouched(spark, odd_dir, tables, paths, tmp_path):
     write_curated(tables["curated_pages"], str(tmp_path))
     others = {name: changed for name, changed in data_files(tmp_path).items() if LATEST_CRAWL not in name}
