@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from crawlframe import schemas
 from crawlframe.functions.warc import Response, first_response
 from crawlframe.operators.arrow_stage import Sized, add_columns
+from crawlframe.runtime import task_count
 from crawlframe.schemas import BINARY, INT, LONG, STRING
 from crawlframe.sources.archives import Archive, Fetched, Pointer
 
@@ -92,20 +93,19 @@ def _in_reading_order(offsets: DataFrame, partitions: int | None) -> DataFrame:
     """Give each task an equal number of pointers, in order of file and offset.
 
     Pointers are tiny and the work behind them is not, so tasks are sized by count and not by bytes. A
-    short list is dealt out in turn. A long one is cut into ranges, so that few tasks open each file. The
-    ranges cut through an archive that holds a large share of the pointers, and the input partition
-    breaks ties, which also cuts through masses of one and the same pointer.
+    list is first dealt out in turn, which is even however skewed it is. A long one is then cut into ranges,
+    so that few tasks open each file. The ranges cut through an archive that holds a large share of the
+    pointers, and the first deal breaks ties, which also cuts through masses of one and the same pointer.
     """
     numbers = {name: F.col(name).try_cast("bigint") for name in ("warc_record_offset", "warc_record_length")}
     pointers = offsets.withColumns(numbers)
-    cores = offsets.sparkSession.sparkContext.defaultParallelism
+    spark = offsets.sparkSession
     if offsets.isStreaming:
-        return pointers.repartition(partitions or cores)
+        return pointers.repartition(partitions or spark.sparkContext.defaultParallelism)
 
     count = offsets.count()
-    tasks = partitions or cores * (count // (cores * POINTERS_PER_TASK) + 1)
-    if count < LONG_LIST_POINTERS:
-        dealt = pointers.repartition(tasks)
-    else:
-        dealt = pointers.repartitionByRange(tasks, *schemas.POINTER.names, F.spark_partition_id())
+    tasks = partitions or task_count(spark, count, POINTERS_PER_TASK)
+    dealt = pointers.repartition(tasks)
+    if count >= LONG_LIST_POINTERS:
+        dealt = dealt.repartitionByRange(tasks, *schemas.POINTER.names, F.spark_partition_id())
     return dealt.sortWithinPartitions(schemas.POINTER.names)

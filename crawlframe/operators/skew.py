@@ -31,18 +31,18 @@ class HotKeys:
     shards: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> Self:
+    def find(cls, rows: DataFrame, *columns: str, tasks: int | None = None) -> Self:
         """Count the values of ``columns``, taken together, and keep the oversized ones."""
-        return cls.among(rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count())
+        return cls.among(rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count(), tasks)
 
     @classmethod
-    def among(cls, counts: DataFrame) -> Self:
-        """Keep the oversized keys of a two-column table of key and row count."""
+    def among(cls, counts: DataFrame, tasks: int | None = None) -> Self:
+        """From a table of key and row count, keep the keys too large for one of ``tasks``, or of a shuffle's."""
         counts = counts.toDF("key", "rows")
         heavy = counts.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()
         if not heavy:
             return cls()
-        share = counts.agg(F.sum("rows")).first()[0] / shuffle_partitions(counts.sparkSession)
+        share = counts.agg(F.sum("rows")).first()[0] / (tasks or shuffle_partitions(counts.sparkSession))
         shards = min(math.ceil(_SHARDS_PER_SHARE * heavy[0].rows / share), _MAX_SHARDS)
         return cls(tuple(key for key, rows in heavy if rows > share), shards)
 

@@ -16,7 +16,7 @@ from crawlframe.operators.features import token_count, vector_size, vector_value
 from crawlframe.operators.sampling import DEFAULT_SEED
 from crawlframe.operators.skew import MIN_HOT_ROWS, HotKeys
 from crawlframe.operators.topic_likelihood import log_likelihood
-from crawlframe.runtime import local_table, map_concurrently
+from crawlframe.runtime import local_table, map_concurrently, task_count
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
 from crawlframe.sources.datasets import read_dataset, write_dataset
 
@@ -34,6 +34,8 @@ LEARNING_OFFSET = 8.0
 _DOCUMENTS_PER_TASK = 10_000
 _MIN_TASKS, _MAX_TASKS = 4, 1_024
 
+_INFERRED_PER_TASK = 200_000
+
 _HEADER = schemas.struct(k=INT, fitted=BOOLEAN)
 _DIAGNOSTICS = schemas.struct(
     k=INT, max_iter=INT, documents=LONG, vocabulary_size=INT, tokens=LONG, log_likelihood=DOUBLE, log_perplexity=DOUBLE
@@ -49,9 +51,15 @@ class TopicModel:
     lda: LocalLDAModel | None
 
     def mixtures(self, vectors: DataFrame) -> DataFrame:
-        """Add ``topicDistribution``, which sums to 1, or is all zero for a document without terms."""
+        """Add ``topicDistribution``, which sums to 1, or is all zero for a document without terms.
+
+        Inference costs far more than moving a vector, so documents are dealt out by count and not by bytes.
+        """
         if self.lda is None:
             return vectors.withColumn("topicDistribution", array_to_vector(F.array_repeat(F.lit(0.0), self.k)))
+        documents = vectors.count()
+        if documents > _DOCUMENTS_PER_TASK:
+            vectors = vectors.repartition(task_count(self.spark, documents, _INFERRED_PER_TASK))
         return self.lda.transform(vectors)
 
     def describe(self, terms: int = TOP_TERMS) -> DataFrame:
@@ -75,8 +83,8 @@ class Corpus:
     """Stored sparse ``features``, measured once and laid out for fitting.
 
     Documents are placed and ordered by their content, so a seed repeats a fit whatever the order or
-    split of the input, and also after a lost executor. Only the copies of a document that would overfill
-    a task are placed by their input partition.
+    split of the input, and also after a lost executor. Only if the copies of one document would overfill
+    a task are documents dealt out in turn, and then a fit repeats only under the same split.
     """
 
     def __init__(self, vectors: DataFrame, partitions: int | None = None):
@@ -92,9 +100,9 @@ class Corpus:
         labels = [name for name in schemas.PAGE_LABELS.names if name in vectors.columns]
         place = F.xxhash64(F.unwrap_udt("features"), *labels).alias("place")
         placed = vectors.where(has_terms).select("features", place)
-        copies = HotKeys.find(placed, "place") if self._usable >= MIN_HOT_ROWS else HotKeys()
-        shard = copies.shard("place", F.spark_partition_id())
-        self._vectors = placed.repartition(tasks, "place", shard).sortWithinPartitions("place").select("features")
+        has_hot_copies = self._usable >= MIN_HOT_ROWS and HotKeys.find(placed, "place", tasks=tasks).values
+        dealt = placed.repartition(tasks) if has_hot_copies else placed.repartition(tasks, "place")
+        self.training_vectors = dealt.sortWithinPartitions("place").select("features")
 
     def fit(self, k: int, max_iter: int, seed: int = DEFAULT_SEED) -> TopicModel:
         """Fit ``k`` topics in ``max_iter`` iterations."""
@@ -102,7 +110,7 @@ class Corpus:
             return TopicModel(self._spark, k, None)
         batch_share = min(max(BATCH_SHARE, MIN_BATCH_DOCUMENTS / self._usable), 1.0)
         lda = LDA(k=k, maxIter=max_iter, seed=seed, subsamplingRate=batch_share, learningOffset=LEARNING_OFFSET)
-        return TopicModel(self._spark, k, lda.fit(self._vectors))
+        return TopicModel(self._spark, k, lda.fit(self.training_vectors))
 
     def diagnostics(self, settings: Iterable[tuple[int, int]], seed: int = DEFAULT_SEED) -> DataFrame:
         """For each ``(k, max_iter)``, the bounds on how well such a model explains the whole corpus."""

@@ -12,6 +12,7 @@ from crawlframe.plans.curation import parse_archives
 from crawlframe.plans.graph import build_links
 from crawlframe.plans.stages import Stage, run_stages
 from crawlframe.plans.topics import build_features, run_topics
+from crawlframe.runtime import materialize
 from crawlframe.sources.cdx import cdx_offsets, read_cdx_lines
 from crawlframe.sources.datasets import read_curated, read_index, read_offsets, write_offsets
 
@@ -78,4 +79,5 @@ def _in_staged_files(captures: DataFrame, paths: Paths) -> DataFrame:
     if not paths.staged_files:
         return captures
     names = captures.sparkSession.read.schema("warc_filename string").parquet(paths.staged_files)
-    return captures.join(names, "warc_filename", "left_semi").select(captures.columns)
+    # Stored alone, the names have a true size, by which Spark decides whether they can be broadcast.
+    return captures.join(materialize(names), "warc_filename", "left_semi").select(captures.columns)

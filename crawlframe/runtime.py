@@ -85,7 +85,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table's rows over all cores, ahead of costly work per row, if its scan would leave most idle.
 
-    That happens when a few files hold a few large row groups. Anything but such a scan is not shuffled.
+    That happens when a few files hold few or uneven row groups. Anything but such a scan is not shuffled.
     """
     if rows.isStreaming:
         return rows
@@ -99,11 +99,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     source_bytes = source.relation().sizeInBytes()
     if source_bytes > cores * _LARGE_ROW_GROUP_BYTES or not 0 < len(rows.inputFiles()) <= cores // 2:
         return rows
-    if source_bytes > _CHEAP_SHUFFLE_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores // 2:
-        return rows
+    if source_bytes > _CHEAP_SHUFFLE_BYTES:
+        per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        if per_task.agg(F.max("count") * cores < 2 * F.sum("count")).first()[0]:
+            return rows
     return rows.repartition(cores)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for so many rows, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (rows // (cores * rows_per_task) + 1)
+
+
 def limit_partials(rows: DataFrame) -> DataFrame:
     """Have each task read several splits of a huge input, ahead of an aggregate with a large partial result.
 

@@ -85,6 +85,9 @@ def write_tier(offsets: DataFrame, path: str, partitions: int = TIER_PARTITIONS)
     """
     partitions = min(partitions, offsets.count() // MIN_TIER_FILE_ROWS + 1)
     hot = HotKeys.find(offsets, "warc_filename") if partitions > 1 else HotKeys()
+    if hot.values:
+        # The rows of a hot name may all be equal, so only dealing them out in turn tells them apart.
+        offsets = offsets.repartition(partitions)
     shard = hot.shard("warc_filename", F.spark_partition_id())
     ranges = offsets.repartitionByRange(partitions, "tld", "warc_filename", shard)
     ordered = ranges.sortWithinPartitions("tld", "warc_filename", "warc_record_offset")
