@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 from crawlframe.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-MAX_PARTIAL_RESULTS = 4_096
-
+_PARTIAL_RESULTS_PER_CORE = 4
 _CHEAP_SHUFFLE_BYTES = 32 << 20
 _LARGE_ROW_GROUP_BYTES = 512 << 20
 _CONCURRENT_JOBS = 4
@@ -26,7 +27,7 @@ _CONCURRENT_JOBS = 4
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder. A cluster must name one.
+    A single-machine session without the setting gets a temporary folder until it ends. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -34,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="crawlframe-")
+        files.remove_on_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,15 +56,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table that is removed when the application ends.
 
     A checkpoint inherits the size estimate of its plan, which repeated self-joins inflate without bound.
-    A table has a true size for Spark to choose joins by, and can be read by column.
+    A table has a true size for Spark to choose joins by, and can be read by column. Spark frees the shuffles
+    that made it as soon as it is written.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
     files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise shuffle files stay until the next garbage collection. A session's own choice is respected."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a list that is small by nature, and refuse it if it turns out not to be."""
     collected = rows.limit(limit + 1).collect()
@@ -115,9 +132,11 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 def limit_partials(rows: DataFrame) -> DataFrame:
     """Have each task read several splits of a huge input, ahead of an aggregate with a large partial result.
 
-    One task merges all partial results of a group, so their number must not grow with the data.
+    One task merges all partial results of a group, so their number follows the cluster and not the data.
     """
-    return rows.coalesce(MAX_PARTIAL_RESULTS)
+    spark = rows.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.coalesce(_PARTIAL_RESULTS_PER_CORE * cores)
 
 
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
