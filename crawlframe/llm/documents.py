@@ -1,5 +1,7 @@
 """How findings name their document, so that they can be shuffled without its text and brought back to it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,32 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.select("document.*", *(f"finding.{name}" for name in added))
 
 
+def keeping_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``operator`` leaves, in exactly the columns of ``documents``, whatever their names."""
+    names = documents.columns
+    neutral = [name if name in ("doc_id", "text") else f"_passed_{place}" for place, name in enumerate(names)]
+    return operator(documents.toDF(*neutral)).select(neutral).toDF(*names)
+
+
 def or_empty(array: str) -> Column:
     """An array column in which null is empty."""
     return F.coalesce(array, F.array())
 
 
+def merged_spans() -> Column:
+    """An aggregate: the union of a group's spans from ``start`` to ``end``, as sorted maximal runs.
+
+    With starts and ends sorted separately, a run ends wherever the next start lies beyond the current end.
+    """
+
+    def runs(edges: Column) -> Column:
+        starts = F.filter(edges.starts, lambda start, at: (at == 0) | (start > F.get(edges.ends, at - 1)))
+        ends = F.filter(edges.ends, lambda end, at: F.coalesce(F.get(edges.starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return bind(F.struct(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end"))), runs)
+
+
 def covered_length(spans: Column | str) -> Column:
     """The total length of disjoint spans."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

@@ -10,9 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.byte_bpe import Vocabulary, encode_and_decode
+from crawlframe.llm.chat_format import ChatTemplate, format_conversations
+from crawlframe.llm.crf import SpanTagger
+from crawlframe.llm.decontamination import find_leaks
+from crawlframe.llm.line_dedup import dedup_lines
 from crawlframe.llm.quality_rules import apply_quality_rules
+from crawlframe.llm.reply_trees import link_turns
 from crawlframe.llm.secret_scan import BASE_KINDS, scan_secrets
 from crawlframe.llm.simhash import simhash_groups
+from crawlframe.llm.substring_dedup import dedup_passages
+from crawlframe.llm.suffix_dedup import dedup_byte_strings
+from crawlframe.llm.toxicity import fit_tagger, label_tokens, score_toxicity
 from crawlframe.runtime import use_all_cores
 
 TABLE_SCHEMAS = {
@@ -23,6 +31,7 @@ TABLE_SCHEMAS = {
 }
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -40,6 +49,76 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def train_toxicity(spark: SparkSession, sf_dir: str) -> SpanTagger:
+    """A tagger trained on the labelled documents that aren't held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return fit_tagger(label_tokens(read_documents(spark, sf_dir), labels))
+
+
+def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Formatted conversations, with counts and digests of the turns and the trained text as read back from them."""
+    chats = format_conversations(link_turns(turns), template).withColumns(
+        {
+            "turns": template.read_turns(F.col("formatted")),
+            "trained": F.concat_ws("", template.read_masked(F.col("formatted"), F.col("loss_spans"))),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "formatted",
+        "loss_spans",
+    )
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that it repeats from earlier ones, and where those were."""
+    return dedup_passages(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id", "has_repeats", "n_removed", "n_reused", "source_ids", "spans", "text"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that lie within two edits of an earlier one, and how many those were."""
+    return dedup_lines(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_removed", "n_similar", "n_links", "text"
+    )
+
+
+def repeated_byte_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest."""
+    return dedup_byte_strings(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, and whether its label was held out from training."""
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
+    scored = score_toxicity(documents, train_toxicity(spark, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is contaminated, and by which benchmark items."""
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
+    return find_leaks(documents, read_table(spark, sf_dir, "benchmark")).select("doc_id", "contaminated", "leaks")
+
+
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of what they decode to."""
     return encode_and_decode(read_documents(spark, sf_dir).select("doc_id", "text"), read_vocabulary()).select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.batches import Columns, append_columns, as_bytes, map_slices
-from crawlframe.llm.documents import KEY, key_columns, with_findings
+from crawlframe.llm.documents import KEY, keeping_columns, key_columns
 from crawlframe.operators.skew import HotKeys
 from crawlframe.operators.traversal import connected_components
 from crawlframe.runtime import materialize, shuffle_partitions
@@ -43,11 +43,10 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each component of ``simhash_groups``: that with the smallest id."""
     groups = _grouped(documents, shingle_words, radius, tile_size)
     firsts = groups.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
-    others = documents.drop("doc_id", "text").columns
-    packed = documents.select("doc_id", "text", F.struct(*(documents[f"`{name}`"] for name in others)).alias("others"))
-    kept = with_findings(packed, firsts.withColumn("kept_version", F.col("version"))).dropna(subset="kept_version")
-    unique = kept.dropDuplicates(["doc_id", "kept_version"]).select("doc_id", "text", "others.*")
-    return unique.select(*(f"`{name}`" for name in documents.columns))
+    kept = materialize(firsts)
+    return keeping_columns(
+        documents, lambda rows: rows.select("*", *key_columns()).join(kept, KEY, "left_semi").dropDuplicates(KEY)
+    )
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
