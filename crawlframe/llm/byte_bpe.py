@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -17,6 +18,7 @@ from crawlframe.llm.batches import Columns, append_columns, as_strings, bounds_o
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ID = np.dtype("<u4")
 _SLICE_BYTES = 1 << 20
 _MAX_CACHED_WORDS = 500_000
 
@@ -102,7 +104,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each match of the split pattern is encoded separately, and equal ranks go to the leftmost pair. No text is
     read as a special token. Rows are encoded where they are read, each on its own, and keep their other columns.
     """
-    return _with_codec(documents, vocabulary, "text", lambda codec, texts: [codec.encode(texts)], "token_ids array<int>")
+
+    def ids(codec: _Codec, texts: pa.Array) -> Columns:
+        return [_unpacked(codec.encode(texts))]
+
+    return _with_codec(documents, vocabulary, "text", ids, "token_ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -117,13 +123,17 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     """
 
     def both(codec: _Codec, texts: pa.Array) -> Columns:
-        ids = codec.encode(texts)
-        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
-        return [pc.list_value_length(ids).cast(pa.int64()), packed, codec.decode(ids)]
+        packed = codec.encode(texts)
+        return [[len(ids) // _ID.itemsize for ids in packed], packed, codec.decode(_unpacked(packed))]
 
     return _with_codec(documents, vocabulary, "text", both, "n_tokens bigint, packed_ids binary, decoded binary")
 
 
+def _unpacked(packed: list[bytes]) -> pa.ListArray:
+    bounds = bounds_of(list(map(len, packed))) // _ID.itemsize
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(packed), _ID).astype(np.int32))
+
+
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, source: str, compute: Callable, added: str) -> DataFrame:
     tables = rows.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.merges, vocabulary.pattern))
 
@@ -135,55 +145,52 @@ def _with_codec(rows: DataFrame, vocabulary: Vocabulary, source: str, compute: C
 
 
 class _Codec:
-    """One task's in-memory database, with a bounded cache of the words that it has encoded."""
+    """One task's in-memory database, with a bounded cache from the words that it has met to their packed ids."""
 
     def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str):
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         self._database.from_arrow(tokens).select("token, hex(content) AS digits").create("spellings")
-        self._split = regex.compile(pattern).findall
-
-        # A word that is a token is that token, whatever merging would make of it.
-        self._vocabulary_size = len(tokens)
-        self._words, ids = tokens["content"].combine_chunks(), tokens["token"].combine_chunks()
-        self._word_ids = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32), ids)
-        self._byte_ids = ids.take(pc.index_in([bytes([byte]) for byte in range(256)], self._words)).to_numpy()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pa.array(map(self._split, as_strings(texts)), pa.list_(pa.string()))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        self._pattern = regex.compile(pattern)
+        self._ranks = dict(zip(tokens["content"].to_pylist(), tokens["token"].to_pylist()))
+        self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._cache: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's packed ids."""
+        split = [self._pattern.findall(text, concurrent=False) for text in as_strings(texts)]
+        if len(self._cache) > _MAX_CACHED_WORDS:
+            self._cache.clear()
+        to_merge = []
+        for word in set().union(*split).difference(self._cache):
+            # A word that is a token is that token, whatever merging would make of it.
+            if (rank := self._ranks.get(word.encode())) is None:
+                to_merge.append(word)
+            else:
+                self._cache[word] = rank.to_bytes(_ID.itemsize, "little")
+        if to_merge:
+            self._cache.update(zip(to_merge, self._merge([word.encode() for word in to_merge])))
+        return [b"".join(map(self._cache.get, words)) for words in split]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Each list's bytes."""
         tokens = ids.flatten()
         sequences = {"owner": pc.list_parent_indices(ids), "position": np.arange(len(tokens)), "token": tokens}
         found = self._query(_CONCATENATE_TOKENS, sequences=pa.table(sequences))
         contents = found["content"].combine_chunks().take(pc.index_in(np.arange(len(ids)), found["owner"]))
         return pc.if_else(pc.equal(pc.list_value_length(ids), 0), b"", contents.cast(pa.binary()))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._vocabulary_size + _MAX_CACHED_WORDS:
-            self._words, self._word_ids = self._words[: self._vocabulary_size], self._word_ids[: self._vocabulary_size]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        if is_new.any():
-            new_words = words.filter(is_new)
-            places[is_new] = len(self._words) + np.arange(len(new_words))
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, self._merge(new_words)])
-        return self._word_ids.take(places)
-
-    def _merge(self, words: pa.Array) -> pa.ListArray:
-        content = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        content = np.frombuffer(b"".join(words), np.uint8)
         single_bytes = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(words).to_numpy()),
+            "word": np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words))),
             "start": np.arange(len(content), dtype=np.int32),
             "token": self._byte_ids[content],
         }
         merged = self._query(_CONTRACT_PAIRS, single_bytes=pa.table(single_bytes))
-        bounds = bounds_of(np.bincount(merged["word"].to_numpy(), minlength=len(words)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), merged["token"].combine_chunks())
+        packed = merged["token"].to_numpy().astype(_ID).tobytes()
+        bounds = bounds_of(np.bincount(merged["word"].to_numpy(), minlength=len(words))) * _ID.itemsize
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
     def _query(self, statement: str, **inputs: pa.Table) -> pa.Table:
         for name, table in inputs.items():
