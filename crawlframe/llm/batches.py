@@ -49,7 +49,9 @@ def append_columns(
 ) -> DataFrame:
     """Append the columns ``added``. Each task calls ``start_task`` for the function that maps ``source`` to them."""
     added = StructType.fromDDL(added)
-    rows = rows.drop(*added.names)
+    names = rows.drop(*added.names).columns
+    # An Arrow stage can't take columns whose names repeat or need quoting.
+    rows = rows.drop(*added.names).toDF(*(name if name == source else f"_{place}" for place, name in enumerate(names)))
 
     def extend(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         compute = None
@@ -57,7 +59,8 @@ def append_columns(
             compute = compute or start_task()
             yield [*part.columns, *compute(part[source])]
 
-    return map_slices(rows, source, extend, StructType(rows.schema.fields + added.fields), size)
+    schema = StructType(rows.schema.fields + added.fields)
+    return map_slices(rows, source, extend, schema, size).toDF(*names, *added.names)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

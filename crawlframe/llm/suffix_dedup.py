@@ -156,11 +156,11 @@ def _narrowed(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
     last_lead = lead - (F.length("content") - min_bytes)
     banded = pieces.withColumn("band", F.explode(F.sequence(last_lead - last_lead % width, lead, F.lit(width))))
     high, low = F.least(lead, band + width - 1), F.greatest(last_lead, band)
-    return banded.select(
+    return banded.withColumn("skipped", lead - high).select(
         *KEY,
-        F.substring("content", lead - high + 1, high - low + min_bytes).alias("content"),
+        F.substring("content", F.col("skipped") + 1, high - low + min_bytes).alias("content"),
         high.alias("lead"),
-        F.transform("origins", lambda origin: origin + lead - high).alias("origins"),
+        F.transform("origins", lambda origin: origin + F.col("skipped")).alias("origins"),
     )
 
 
