@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.llm.batches import Columns, append_columns, as_strings, grouped, map_slices, opens_run
 from crawlframe.llm.crf import SpanTagger, lexical_features, neighbours
 from crawlframe.llm.documents import SPANS, or_empty, whole_text
@@ -67,6 +68,8 @@ def label_tokens(
 
     A word or stem is a *cue* if at least ``min_precision`` of the documents with it are toxic, at a log-likelihood
     ratio of ``min_evidence`` against chance. The words of toxic documents that have a cue are labelled toxic.
+    Their stretches without any cue may hide other offences, so only clean documents give clean examples.
+
     At most ``max_documents`` labelled ids are used, drawn by hash. Null labels are ignored, and of conflicting
     ones toxic wins.
     """
@@ -82,24 +85,26 @@ def label_tokens(
             texts = as_strings(part["text"])
             words = Words(texts)
             has_cue = np.any([cues.get_indexer(hashes) >= 0 for hashes in lexical_features(words)], axis=0)
-            is_toxic = has_cue & part["toxic"].to_numpy(zero_copy_only=False)[words.owners]
+            is_toxic = part["toxic"].to_numpy(zero_copy_only=False)[words.owners]
 
             example = np.cumsum((np.arange(len(has_cue)) - words.bounds[words.owners]) % _EXAMPLE_WORDS == 0) - 1
             openers, closers = _runs(np.ones_like(has_cue), example)
             extents = zip(words.owners[openers], words.starts[openers], words.ends[closers])
-            firsts, lasts = _runs(is_toxic, example)
+            firsts, lasts = _runs(has_cue & is_toxic, example)
             origins = words.starts[openers[example[firsts]]]
             starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
             yield [
                 [texts[owner][start:end] for owner, start, end in extents],
                 grouped(example[firsts], len(openers), start=starts, end=ends),
+                is_toxic[openers],
             ]
 
-    return materialize(map_slices(sample, "text", cut, f"text string, spans {SPANS}"))
+    examples = map_slices(sample, "text", cut, f"text string, spans {SPANS}, toxic boolean")
+    return materialize(examples.where((F.size("spans") > 0) | ~F.col("toxic")).drop("toxic"))
 
 
 def _cues(sample: DataFrame, min_precision: float, min_evidence: float) -> np.ndarray:
-    """Toxic documents count for a feature once per word that precedes it, so that copies add no evidence."""
+    """A feature's toxic uses count once per word that precedes them, so that copies add no evidence."""
     rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if rate in (None, 0, 1):
         return np.empty(0, np.uint64)
@@ -111,20 +116,22 @@ def _cues(sample: DataFrame, min_precision: float, min_evidence: float) -> np.nd
             contexts = np.where(is_toxic, neighbours(words, -1) | 1, 0).view(np.int64)
             for hashes in lexical_features(words):
                 is_first = ~pd.Index(hashes + words.owners.astype(np.uint64)).duplicated()
-                found = pa.table({"feature": hashes[is_first].view(np.int64), "context": contexts[is_first]})
-                counted = found.group_by(["feature", "context"], use_threads=False).aggregate([([], "count_all")])
-                yield [counted[name].combine_chunks() for name in ("feature", "context", "count_all")]
+                found = pa.table({"feature": hashes.view(np.int64), "context": contexts, "first": is_first})
+                counted = found.group_by(["feature", "context"], use_threads=False).aggregate([("first", "sum")])
+                yield [counted[name].to_numpy() for name in ("feature", "context", "first_sum")]
 
     counts = map_slices(sample, "text", count, "feature bigint, context bigint, documents bigint", _COUNTING_SLICE)
     is_clean = F.col("context") == 0
     by_feature = counts.groupBy("feature").agg(
-        F.count_distinct(F.when(~is_clean, F.col("context"))).alias("toxic"),
-        F.sum(F.when(is_clean, F.col("documents")).otherwise(0)).alias("clean"),
+        F.count_distinct(F.when(~is_clean, F.col("context"))).alias("uses"),
+        sum_or_zero(F.when(~is_clean, F.col("documents"))).alias("toxic"),
+        sum_or_zero(F.when(is_clean, F.col("documents"))).alias("clean"),
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / rate) + F.coalesce(clean * F.log((1 - precision) / (1 - rate)), F.lit(0))
-    cues = by_feature.where((precision >= min_precision) & (precision > rate) & (evidence >= min_evidence))
+    uses, toxic, clean = F.col("uses"), F.least("uses", "toxic"), F.col("clean")
+    share = uses / (uses + clean)
+    evidence = uses * F.log(share / rate) + F.coalesce(clean * F.log((1 - share) / (1 - rate)), F.lit(0))
+    is_precise = (toxic > 1) & (toxic >= min_precision * (toxic + clean)) & (share > rate)
+    cues = by_feature.where(is_precise & (evidence >= min_evidence))
     strongest = cues.orderBy(evidence.desc(), "feature").limit(MAX_CUES).select("feature")
     return np.array([row.feature for row in strongest.collect()], np.int64).view(np.uint64)
 
