@@ -18,17 +18,26 @@ BLOCK_ELEMENTS = HEADINGS | frozenset(
 )
 HIDDEN_ELEMENTS = frozenset("head select textarea button".split())
 
-# Every branch also ends at the end of the text, so unclosed markup is scanned once only.
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-           | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+# Elements whose content is text up to their end tag, even where it looks like markup.
+RAW_TEXT_ELEMENTS = ("title", "textarea")
+
+
+def _markup(raw_text_elements: tuple[str, ...]) -> re.Pattern:
+    """Every branch also ends at the end of the text, so unclosed markup is scanned once only."""
+    return re.compile(
+        rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+                | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+                | ({"|".join(raw_text_elements) or "(?!)"})(?=[\s>])[^>]*+(?<!/)>(.*?)(</\2(?=[\s/>])[^>]*>?|\Z)
+                | (/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+                | [!?/][^>]*>? )""",
+        re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )
+
+
 _HEAD_END = re.compile(r"</head[\s>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.ASCII | re.IGNORECASE)
 
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
@@ -51,10 +60,11 @@ def _charset_labels(body: bytes, content_type: str | None) -> Iterator[str]:
     yield from _CHARSET.findall(content_type or "")
     lowered = body.lower().decode("latin-1")
     if "charset" in lowered:
-        for tag in _MARKUP.finditer(lowered):
-            if tag[3] == "meta" and (_attribute(tag[4], "charset") or _attribute(tag[4], "http-equiv")):
+        for tag in _markup(RAW_TEXT_ELEMENTS).finditer(lowered):
+            name, attributes = tag.group("name", "attributes")
+            if name == "meta" and (_attribute(attributes, "charset") or _attribute(attributes, "http-equiv")):
                 # A tag that could be read one byte per character is not in UTF-16, whatever it says.
-                yield from (label for label in _CHARSET.findall(tag[4]) if not label.startswith("utf-16"))
+                yield from (label for label in _CHARSET.findall(attributes) if not label.startswith("utf-16"))
 
 
 def _attribute(attributes: str, wanted: str) -> str:
@@ -67,7 +77,14 @@ def _attribute(attributes: str, wanted: str) -> str:
 
 def _whole_entity(match: re.Match) -> str:
     """In attributes only whole names are entities, so ``?a=1&region=2`` keeps its ``&reg``."""
-    return unescape(match[0]) if match[1].startswith("#") else html5.get(match[1], match[0])
+    return _unescape(match[0]) if match[1].startswith("#") else html5.get(match[1], match[0])
+
+
+def _unescape(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are already beyond Unicode, and give U+FFFD."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
 
 
 class PageOutline:
@@ -88,15 +105,27 @@ class PageOutline:
         # never closed ends with its block.
         self._inside: dict[str, int] = {}
 
-        pieces = _MARKUP.split(page)
-        self._add_text(unescape(pieces[0]))
-        for slash, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
+        self._add_markup(page, RAW_TEXT_ELEMENTS)
+        self._end_block()
+        self.title = self.title.strip()
+
+    def _add_markup(self, markup: str, raw_text_elements: tuple[str, ...]) -> None:
+        pattern = _markup(raw_text_elements)
+        pieces = iter(pattern.split(markup))
+        self._add_text(_unescape(next(pieces)))
+        for _, raw_name, raw_text, end_tag, slash, name, attributes, text in zip(*[pieces] * (pattern.groups + 1)):
             if name:
                 self._add_tag(name.lower(), not slash, attributes)
+            elif raw_name:
+                self._add_tag(name := raw_name.lower(), True, "")
+                if end_tag:
+                    self._add_text(_unescape(raw_text))
+                    self._add_tag(name, False, "")
+                else:
+                    # Without an end tag it is an ordinary element, so that it doesn't swallow the page.
+                    self._add_markup(raw_text, tuple(other for other in raw_text_elements if other != name))
             if text:
-                self._add_text(unescape(text))
-        self._end_block()
-        self.title = self.title.strip()
+                self._add_text(_unescape(text))
 
     def _add_text(self, text: str) -> None:
         if "title" in self._inside:

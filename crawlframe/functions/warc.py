@@ -5,8 +5,9 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Data that inflates beyond this is a failed row, rather than an executor out of memory.
-MAX_INFLATED_BYTES = 256 << 20
+# Registered HTTP codings that can't be undone here. Any other unknown label, such as "utf-8" or "none", is a
+# server's slip on a plain body.
+_UNSUPPORTED_CODINGS = frozenset("aes128gcm br compress dcb dcz exi pack200-gzip x-compress zstd".split())
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP, _ZLIB, _RAW_DEFLATE = 16 + zlib.MAX_WBITS, zlib.MAX_WBITS, -zlib.MAX_WBITS
@@ -74,14 +75,25 @@ def _decoded_body(body: bytes, headers: dict[str, str]) -> bytes:
         if coding == "chunked":
             body = b"".join(_chunks(body))
         elif coding in ("gzip", "x-gzip"):
-            body, _ = _inflate(body, _GZIP)
+            body = b"".join(_gzip_members(body))
         elif coding == "deflate":
             # Servers send "deflate" both with and without the two-byte zlib header.
             has_header = body[0] & 0x0F == zlib.DEFLATED and int.from_bytes(body[:2]) % 31 == 0
             body, _ = _inflate(body, _ZLIB if has_header else _RAW_DEFLATE)
+        elif coding in _UNSUPPORTED_CODINGS:
+            raise ValueError(f"the coding {coding} can't be undone")
     return body
 
 
+def _gzip_members(body: bytes) -> Iterator[bytes]:
+    """The content of every member. Padding after the last is ignored."""
+    while True:
+        content, body = _inflate(body, _GZIP)
+        yield content
+        if not body.startswith(_GZIP_MAGIC):
+            return
+
+
 def _chunks(body: bytes) -> Iterator[bytes]:
     position = 0
     while size_line := _CHUNK_SIZE.match(body, position):
@@ -97,9 +109,9 @@ def _inflate(data: bytes, container: int) -> tuple[bytes, bytes]:
     """One compressed stream's content, and the bytes that follow the stream."""
     stream = zlib.decompressobj(container)
     try:
-        content = stream.decompress(data, MAX_INFLATED_BYTES)
+        content = stream.decompress(data)
     except zlib.error as error:
         raise ValueError(f"compressed data is damaged ({error})") from error
     if not stream.eof:
-        raise ValueError("content is too large" if len(content) == MAX_INFLATED_BYTES else "compressed data is cut off")
+        raise ValueError("compressed data is cut off")
     return content, stream.unused_data

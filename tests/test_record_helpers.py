@@ -30,10 +30,13 @@ def test_a_whole_block_needs_no_line_ends_after_it():
         warc.first_response(RECORD[:-5])
 
 
-def test_a_body_that_inflates_without_end_is_refused(monkeypatch):
-    monkeypatch.setattr(warc, "MAX_INFLATED_BYTES", 1_000)
-    with pytest.raises(ValueError, match="too large"):
-        warc.first_response(response_record("u", gzip.compress(bytes(5_000)), "Content-Encoding: gzip"))
+def test_a_huge_body_is_inflated_whole():
+    packed = gzip.compress(bytes(257 << 20), compresslevel=1)
+    assert len(warc.first_response(response_record("u", packed, "Content-Encoding: gzip")).body) == 257 << 20
+
+
+def test_a_label_that_names_no_coding_is_ignored():
+    assert warc.first_response(response_record("u", b"plain", "Content-Encoding: utf-8")).body == b"plain"
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -84,7 +87,7 @@ def test_query_parameters_are_not_taken_for_entities():
 
 
 @pytest.mark.parametrize(
-    "unit", ["<", "<a ", "<a b='", '<a b="x', "<!--", "<script>", "</script ", "<p>", "&", "<a href=", "&#1"]
+    "unit", """<|<a |<a b='|<a b="x|<!--|<script>|</script |<p>|&|<a href=|&#1|<title>|<title """.split("|")
 )
 def test_unclosed_markup_takes_linear_time(unit):
     started = time.process_time()
