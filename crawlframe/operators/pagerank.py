@@ -24,10 +24,7 @@ DAMPING = 0.85
 STEPS = 15
 TOLERANCE = 5e-4
 
-# A graph of up to this many edges and vertices takes a few megabytes and is broadcast.
-BROADCAST_ROWS = 100_000
-
-# A larger graph is cut into parts of this size, whose scores fit in a hash table.
+# A graph is cut into parts of at most this size, whose scores fit in a hash table.
 _ROWS_PER_PARTITION = 1_000_000
 
 _STEPS_PER_CHECKPOINT = 5
@@ -114,20 +111,16 @@ class _Walk:
         self.start = graphs.select(*graph, "src", (1 / F.col("vertices")).alias("value"))
 
         rows = sum(total.vertices + total.links for total in self.totals)
-        self._is_small = rows <= BROADCAST_ROWS
         degrees = self._vertices.select("src", "out_degree").union(graphs.select("src", "vertices"))
-        self._hubs = HotKeys() if self._is_small else HotKeys.among(degrees)
+        self._hubs = HotKeys.among(degrees)
         self._keys = self._hubs.join_columns(*graph, "src")
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self._partitions = max(min(cores, shuffle_partitions(edges.sparkSession)), rows // _ROWS_PER_PARTITION)
         self._moves = self._hubs.spread(self._all_moves(edges.dropna()), "src", "dst")
 
     def __enter__(self) -> Self:
-        if self._is_small:
-            self._moves = F.broadcast(checkpoint(self._moves.coalesce(1)))
-        else:
-            self._moves = self._co_located(materialize(self._moves)).persist()
-            self._moves.count()
+        self._moves = self._co_located(materialize(self._moves)).persist()
+        self._moves.count()
         return self
 
     def __exit__(self, *_) -> None:
@@ -140,7 +133,7 @@ class _Walk:
         for step in range(steps):
             if step and step % _STEPS_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
-            sent = state if self._is_small else self._co_located(self._hubs.copy(state, "src")).hint("shuffle_hash")
+            sent = self._co_located(self._hubs.copy(state, "src")).hint("shuffle_hash")
             moved = sent.join(self._moves, self._keys)
             state = moved.groupBy(*self._graph, "dst").agg(received).withColumnRenamed("dst", "src")
         return state

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import materialize
+from crawlframe.runtime import materialize, release, supersede
 
 # Keeping the priorities for a few passes lets a hub take in all its leaves, not a random part of them.
 _PASSES_PER_DRAW = 3
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
         merges.append((leaders, hubs))
         contracted = _relabel(_relabel(remaining, "src", "dst", leaders, hubs), "dst", "src", leaders, hubs)
         undirected = contracted.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        remaining = materialize(undirected.where("src != dst").distinct())
+        remaining = supersede(remaining, undirected.where("src != dst").distinct())
 
     # Going backwards, each pass joins two tables no larger than the graph was at that time.
     roots = None
@@ -46,6 +46,7 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
     members = _vertices(edges).select(F.col("src").alias("member"), F.col("src").alias("leader"))
     if roots is not None:
         members = materialize(_relabel(members, "leader", "member", roots, HotKeys()))
+        release(edges, remaining, *(leaders for leaders, _ in merges))
 
     components = materialize(
         members.groupBy("leader").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
@@ -74,17 +75,18 @@ def link_distances(edges: DataFrame, is_seed: Column, vertex: str = "domain") ->
     found, frontier, depth, stride = [], seeds, 0, 1
     while True:
         reached, depth = materialize(_expand(frontier, remaining, hubs)), depth + _JOINS_PER_PASS * stride
-        found.append(reached)
         if len(found) == _PARTS_PER_MERGE:
-            found = [materialize(reduce(DataFrame.union, found))]
+            parts, found = found, [materialize(reduce(DataFrame.union, found))]
+            release(*parts)
+        found.append(reached)
         frontier = reached.where(F.col("hops") == depth)
         if frontier.isEmpty():
             return vertices.join(reduce(DataFrame.union, found), "src", "left").toDF(vertex, "hops")
 
         settled = reached.select(F.col("src").alias("dst"))
-        remaining = materialize(hubs.join(remaining, settled, ["dst"], spread_by="src", how="left_anti"))
+        remaining = supersede(remaining, hubs.join(remaining, settled, ["dst"], spread_by="src", how="left_anti"))
         if depth >= _TAIL_DEPTH and _doubled_size(remaining, stride) <= MAX_SHORTCUTS:
-            remaining, stride = materialize(_doubled(remaining, stride)), 2 * stride
+            remaining, stride = supersede(remaining, _doubled(remaining, stride)), 2 * stride
 
 
 def _expand(reached: DataFrame, paths: DataFrame, hubs: HotKeys) -> DataFrame:

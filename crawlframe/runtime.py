@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ _CHEAP_SHUFFLE_BYTES = 32 << 20
 _LARGE_ROW_GROUP_BYTES = 512 << 20
 _CONCURRENT_JOBS = 4
 
+_OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -64,7 +67,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     with _freeing_shuffles(spark):
         rows.write.parquet(path)
     files.remove_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _OWN_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again. Any other DataFrame is ignored."""
+    for table in tables:
+        if path := _OWN_TABLES.pop(table, None):
+            files.remove_now(table.sparkSession, path)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the next state of a loop, and ``release`` the one that it was computed from."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager

@@ -76,3 +76,11 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application created removed when the application ends."""
     file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove ahead of time a scratch folder that is waiting for ``remove_on_exit``. Any other path is refused."""
+    file_system, location = _locate(spark, own_folder)
+    if not file_system.cancelDeleteOnExit(location):
+        raise ValueError(f"{own_folder} is no scratch folder of this application")
+    file_system.delete(location, True)

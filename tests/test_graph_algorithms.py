@@ -12,6 +12,8 @@ from crawlframe.operators.pagerank import converged_pagerank, pagerank
 from crawlframe.operators.skew import HotKeys
 from crawlframe.operators.traversal import connected_components, link_distances
 from crawlframe.queries import graph
+from crawlframe.runtime import shared_folder
+from crawlframe.sources.files import list_names
 from tests.support import data_files, frame, killed_before_note, run_sql, setting
 
 
@@ -49,7 +51,6 @@ def edges(request, spark, monkeypatch):
         yield rows
         return
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
-    monkeypatch.setattr("crawlframe.operators.pagerank.BROADCAST_ROWS", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield rows
 
@@ -122,3 +123,10 @@ def test_only_hot_keys_are_split(spark, monkeypatch):
     groups = rows.groupBy("key", HotKeys.find(rows, "key").shard("key", "id")).count().collect()
     assert max(count for _, _, count in groups) < 150
     assert {key for key, shard, _ in groups if shard} == {"hot", None}
+
+
+def test_components_keep_only_the_tables_of_their_result(spark):
+    before = set(list_names(spark, shared_folder(spark)))
+    components = connected_components(frame(spark, EDGES, schemas.EDGES))
+    assert len(set(list_names(spark, shared_folder(spark))) - before) == 2
+    assert components.count() == len(VERTICES)
