@@ -10,12 +10,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.runtime import checkpoint
+from crawlframe.runtime import materialize
 
 DEFAULT_SEED = 42
+COPY = "_copy"
 
 _COPIES_PER_TASK = 100_000
 
+# So many hashes take under 100 MB in a task. A larger sample is picked out by a shuffled join.
+MAX_BROADCAST_HASHES = 1_000_000
+
 # Draws are counted in bands that widen geometrically. There are at most 256 * ln(2^63), about
 # 11,200, and each holds about 0.4% as many rows as all lower bands together.
 _BANDS_PER_E_FOLD = 256
@@ -39,55 +43,64 @@ def cap_rows(rows: DataFrame, limit: int | None, seed: int = DEFAULT_SEED) -> Da
 def sized_tiers(rows: DataFrame, sizes: Mapping[str, int], seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """For each name, exactly that many first rows of one random order, so that smaller tiers nest in larger.
 
+    The draw is made on hashes of the rows, and a second scan picks out the largest tier, so no other row is moved.
     Nothing is sorted globally. A histogram of the draws shows in which band each tier ends; the rows of
     lower bands are taken where they lie, and only that one band is ranked.
     """
     if min(sizes.values(), default=-1) < 0:
         raise ValueError(f"expected one or more tiers with sizes from 0 up, not {dict(sizes)}")
-    band, order = F.col("_band"), ["_draw", *rows.columns]
-    drawn = _numbered_copies(rows).select(*rows.columns, _draw(seed, "_copy", *rows.columns).alias("_draw"))
-    drawn = checkpoint(drawn.withColumn("_band", F.floor(F.log1p("_draw") * _BANDS_PER_E_FOLD)))
+    # Spark's hashes skip nulls, so where these are is hashed too.
+    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    hashes, band = ["_hash", "_check"], F.col("_band")
+    hashed = rows.withColumns({"_hash": F.xxhash64(*content), "_check": F.hash(*content)})
+    drawn = numbered_copies(hashed.select(hashes)).select(*hashes, _draw(seed, COPY, *hashes).alias("_draw"))
+    drawn = materialize(drawn.withColumn("_band", F.floor(F.log1p("_draw") * _BANDS_PER_E_FOLD)))
     histogram = sorted(drawn.groupBy(band).count().collect())
     rows_below = [0, *accumulate(count for _, count in histogram)]
+    if min(sizes.values()) >= rows_below[-1]:
+        return dict.fromkeys(sizes, rows)
 
     def boundary(size: int) -> tuple[int, int]:
         """The band in which a tier ends, and how many rows it takes from that band."""
         at = bisect_right(rows_below, size) - 1
         return histogram[at][0], size - rows_below[at]
 
-    largest = max(sizes.values())
-    leading = drawn if largest >= rows_below[-1] else checkpoint(drawn.where(band <= boundary(largest)[0]))
+    largest = min(max(sizes.values()), rows_below[-1])
+    drawn = drawn if largest == rows_below[-1] else drawn.where(band <= boundary(largest)[0])
+    wanted = F.broadcast(drawn.select(hashes)) if largest <= MAX_BROADCAST_HASHES else drawn.select(hashes)
+    leading = materialize(hashed.join(wanted, hashes, "left_semi").dropDuplicates(hashes).join(drawn, hashes))
 
     def first(size: int) -> DataFrame:
         if size >= rows_below[-1]:
             return leading
         last_band, remainder = boundary(size)
-        return leading.where(band < last_band).union(leading.where(band == last_band).orderBy(order).limit(remainder))
+        last_rows = leading.where(band == last_band).orderBy("_draw", *hashes).limit(remainder)
+        return leading.where(band < last_band).union(last_rows)
 
     return {name: first(size).select(rows.columns) for name, size in sizes.items()}
 
 
 def fraction_tiers(offsets: DataFrame, fractions: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per ``tier`` and capture in it, for nested samples that any tool can reproduce.
+    """One row per ``tier`` and capture that is ``in_tier``."""
+    tiers = F.array_compact(F.array(*(F.when(in_tier(share, seed), name) for name, share in fractions.items())))
+    drawn = offsets.where(in_tier(max(fractions.values()), seed))
+    return drawn.select(F.explode(tiers).alias("tier"), *offsets.columns)
 
-    A capture's draw is the first 32 bits of ``md5("<seed>:<warc_filename>:<offset>")`` as a fraction
-    of 2^32. A row that lacks the file or the offset is in no tier.
-    """
-    identity = F.concat(F.lit(f"{seed}:"), "warc_filename", F.lit(":"), F.col("warc_record_offset").cast("string"))
-    drawn = offsets.withColumn("_draw", F.conv(F.md5(identity).substr(1, 8), 16, 10).cast("bigint") / 2**32)
-    tiers = F.array_compact(F.array(*(F.when(F.col("_draw") < share, name) for name, share in fractions.items())))
-    return drawn.where(F.col("_draw") < max(fractions.values())).select(
-        F.explode(tiers).alias("tier"), *offsets.columns
-    )
 
+def in_tier(fraction: float, seed: int = DEFAULT_SEED, offset: str = "warc_record_offset") -> Column:
+    """Whether a capture is in a nested sample that any tool can reproduce.
 
-def _draw(seed: int, *columns: str) -> Column:
-    """A number that is uniform over 0 to 2^63 and fixed by the seed and the values."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
+    Its draw is the first 32 bits of ``md5("<seed>:<warc_filename>:<offset>")`` as a fraction of 2^32. A row
+    that lacks the file or the offset has no draw, and is only in a tier of fraction 1.
+    """
+    if fraction >= 1:
+        return F.lit(True)
+    identity = F.concat(F.lit(f"{seed}:"), "warc_filename", F.lit(":"), F.col(offset).cast("string"))
+    return F.conv(F.md5(identity).substr(1, 8), 16, 10).cast("bigint") / 2**32 < fraction
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, with equal ones numbered in ``_copy`` so that each gets a draw of its own.
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with equal ones numbered in ``COPY`` so that each can get a hash of its own.
 
     Copies are counted and dealt out again in runs, so a row that is repeated without end fills no task.
     """
@@ -95,4 +108,9 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
     runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_TASK))))
     dealt = runs.where("_first = 1").unionByName(runs.where("_first > 1").repartition("_first"))
     last = F.least(F.col("_first") + (_COPIES_PER_TASK - 1), "_copies")
-    return dealt.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
+    return dealt.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(COPY))
+
+
+def _draw(seed: int, *columns: str) -> Column:
+    """A number that is uniform over 0 to 2^63 and fixed by the seed and the values."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)

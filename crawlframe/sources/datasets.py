@@ -14,7 +14,6 @@ from crawlframe.operators.skew import HotKeys
 CURATED_FOLDERS = ("crawl", "tld", "lang")
 
 TIER_PARTITIONS = 64
-MIN_TIER_FILE_ROWS = 3_000
 
 # How Spark spells partition values in folder names: the stand-in for null or '', and what it escapes.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -66,6 +65,12 @@ def write_dataset(rows: DataFrame, path: str, folders: Sequence[str] = (), keep_
     rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*folders).parquet(path)
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a dataset, and return it as stored."""
+    write_dataset(rows, path)
+    return read_dataset(rows.sparkSession, path, rows.schema)
+
+
 def write_offsets(offsets: DataFrame, path: str) -> None:
     """Overwrite a work list, one folder per TLD."""
     write_dataset(offsets, path, ["tld"])
@@ -79,11 +84,9 @@ def write_curated(pages: DataFrame, path: str) -> None:
 def write_tier(offsets: DataFrame, path: str, partitions: int = TIER_PARTITIONS) -> None:
     """Overwrite a work list by TLD, with the rows of one archive file together and in offset order.
 
-    The list is cut into ``partitions`` ranges, or fewer if it is short. That gives about as many files in
-    all, where hashing would give that many for each TLD. Only an archive name with too many rows for one
-    task continues over several files.
+    The list is cut into ``partitions`` ranges. That gives about as many files in all, where hashing would
+    give that many for each TLD. Only an archive name with too many rows for one task continues over several files.
     """
-    partitions = min(partitions, offsets.count() // MIN_TIER_FILE_ROWS + 1)
     hot = HotKeys.find(offsets, "warc_filename") if partitions > 1 else HotKeys()
     if hot.values:
         # The rows of a hot name may all be equal, so only dealing them out in turn tells them apart.

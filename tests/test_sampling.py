@@ -11,6 +11,7 @@ from crawlframe.operators.sampling import cap_rows, sample_fraction, sized_tiers
 from crawlframe.plans.offsets import generate_tiers
 from crawlframe.queries import cdx, selection
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
+from crawlframe.runtime import materialize
 from tests.support import assert_same_rows, dicts, run_sql
 
 
@@ -83,8 +84,7 @@ def test_a_tier_larger_than_the_download_holds_all_of_it(spark, odd_dir):
     assert_same_rows(cdx.generate_tiers_job(spark, odd_dir), expected)
 
 
-def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("crawlframe.sources.datasets.MIN_TIER_FILE_ROWS", 10)
+def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_path):
     folders = generate_tiers(
         spark, "C", Tables(spark, sample_dir).cdx_download, str(tmp_path), {"s": 700}, partitions=8
     )
@@ -92,3 +92,26 @@ def test_a_tier_keeps_each_archive_in_one_file_per_tld(spark, sample_dir, tmp_pa
     written = dicts(spark.read.parquet(folders["s"]).select("tld", "warc_filename", "_metadata.file_path"))
     assert len(written) == 700
     assert len({tuple(row.values()) for row in written}) == len({(row["tld"], row["warc_filename"]) for row in written})
+    assert len({row["file_path"].rpartition("/")[2].split("-")[1] for row in written}) == 8
+
+
+def test_only_the_largest_tier_is_stored_in_full(rows, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sampling, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    sized_tiers(rows, {"few": 10, "more": 100})
+    assert [100 <= table.count() < 110 for table in stored if "id" in table.columns] == [True]
+
+
+def test_the_tiers_of_a_long_download_are_exact_nested_and_uniform(spark, large_dir):
+    candidates = [row | {"tld": row["tld"] or None} for row in run_sql(large_dir, cdx.CDX_TO_OFFSETS_SQL)]
+    written = dicts(cdx.generate_tiers_job(spark, large_dir))
+    tiers = {name: [row for row in written if row["tier"] == name] for name in ("10k", "50k", "200k")}
+    small, medium, large, everything = (
+        Counter(tuple(row[name] for name in candidates[0]) for row in rows) for rows in (*tiers.values(), candidates)
+    )
+    assert small.total() == 10_000 and small < medium == large == everything
+    for group in (lambda row: row["tld"], lambda row: (row["timestamp"] or "")[:8]):
+        drawn = Counter(map(group, tiers["10k"]))
+        for value, count in Counter(map(group, candidates)).items():
+            expected = count * 10_000 / len(candidates)
+            assert abs(drawn[value] - expected) <= 5 * math.sqrt(expected) + 5
