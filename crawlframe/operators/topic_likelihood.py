@@ -15,7 +15,7 @@ from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.operators.features import vector_indices, vector_values
 
 _TERMS_PER_BLOCK = 16_384
-_MAX_UPDATES = 1_000
+_MAX_UPDATES = 1_000_000
 _SETTLED_CHANGE = 1e-3
 _TINY = 1e-100
 
@@ -68,6 +68,8 @@ def _documents_bound(weights: np.ndarray, counts: np.ndarray, prior: np.ndarray)
             break
         if moving.mean() < 0.5:
             active, active_weights, active_counts = active[moving], active_weights[moving], active_counts[moving]
+    else:
+        raise ArithmeticError(f"a document's mixture has not settled after {_MAX_UPDATES:,} updates")
     words = counts * np.log(_term_likelihoods(weights, np.exp(_expected_log(posterior))))
     return float(words.sum()) - _divergence(posterior, prior)
 

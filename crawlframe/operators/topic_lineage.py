@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
+from crawlframe.functions.expressions import computed_once
 from crawlframe.operators.ranking import crawl_array, crawl_position
 from crawlframe.operators.sampling import DEFAULT_SEED
 from crawlframe.operators.topic_reports import topic_profiles
-from crawlframe.operators.topics import fit_topics
+from crawlframe.operators.topics import Corpus
 from crawlframe.runtime import local_table, map_concurrently, materialize
 from crawlframe.schemas import DOUBLE, STRING
 
-COMPARED_TERMS = 100
 NAMING_TERMS = 5
 
-# A fit leaves the topics it has no use for nearly empty. One below this fraction of an even share of
-# the documents is not a theme of its crawl.
+# A fit leaves the topics it has no use for nearly empty, and these resemble each other. One below this fraction of
+# an even share of the documents is flagged.
 MIN_RELATIVE_PREVALENCE = 0.1
 
 _CRAWL_TOPICS = schemas.struct(schemas.MODEL_TOPICS, crawl=STRING, prevalence=DOUBLE)
@@ -27,21 +27,21 @@ _CRAWL_TOPICS = schemas.struct(schemas.MODEL_TOPICS, crawl=STRING, prevalence=DO
 def fit_topics_per_crawl(
     vectors: DataFrame, crawls: Sequence[str], k: int, max_iter: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The topics in use in each ``crawl``, with their ``prevalence`` and leading terms.
+    """All ``k`` topics of each ``crawl``, with their ``prevalence`` and the weights of all terms, by falling weight.
 
     The vectors share one vocabulary, which is what makes topics of different fits comparable.
     """
 
     def fit(crawl: str) -> DataFrame:
         own = vectors.where(F.col("crawl") == crawl)
-        model = fit_topics(own, k, max_iter, seed)
+        corpus = Corpus(own)
+        model = corpus.fit(k, max_iter, seed)
         profile = topic_profiles(model.mixtures(own), k, ["crawl"])
         prevalences = profile.select("crawl", F.posexplode("profile").alias("topic", "prevalence"))
-        return materialize(model.describe(COMPARED_TERMS).join(prevalences, "topic"))
+        return materialize(model.describe(corpus.vocabulary_size).join(prevalences, "topic"))
 
     spark = vectors.sparkSession
-    topics = reduce(DataFrame.unionByName, map_concurrently(spark, fit, crawls), local_table(spark, [], _CRAWL_TOPICS))
-    return topics.where(F.col("prevalence") >= MIN_RELATIVE_PREVALENCE / k)
+    return reduce(DataFrame.unionByName, map_concurrently(spark, fit, crawls), local_table(spark, [], _CRAWL_TOPICS))
 
 
 def trace_lineage(
@@ -52,16 +52,19 @@ def trace_lineage(
     Two topics are linked if the cosine ``similarity`` of their term weights reaches ``min_similarity``. A
     link is a ``split`` if the earlier topic has several, a ``merge`` if the later one has, a ``regroup`` if
     both have, and else ``continue``. A topic without a link to the past is an ``appear``, as are all of the
-    first crawl. One without a link to the next crawl is a ``fade``.
+    first crawl. One without a link to the next crawl is a ``fade``. Every topic is in some row, and ``near_empty``
+    marks those that hardly any document uses, whose links say little.
     """
-    topics = topics.withColumn("at", crawl_position(crawls))
+    sizes = topics.groupBy("crawl").agg(F.count("*").alias("k"))
+    topics = topics.join(sizes, "crawl").withColumn("at", crawl_position(crawls))
     norm = F.sqrt(F.aggregate("termWeights", F.lit(0.0), lambda total, weight: total + weight * weight))
-    unit_weight = F.col("termWeights")[F.col("position")] / F.col("norm")
+    topics = topics.withColumn("near_empty", F.col("prevalence") * F.col("k") < MIN_RELATIVE_PREVALENCE)
+    weights = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
     entries = materialize(
-        topics.withColumn("norm", norm)
-        .select("*", F.posexplode("termIndices").alias("position", "term_index"))
-        .join(vocabulary, "term_index")
-        .select("at", "topic", "prevalence", "position", "term", unit_weight.alias("unit"))
+        topics.withColumn("norm", computed_once(norm))
+        .select("at", "topic", "prevalence", "near_empty", "norm", weights)
+        .withColumns({"term_index": F.col("entry.termIndices"), "unit": F.col("entry.termWeights") / F.col("norm")})
+        .drop("entry", "norm")
     )
 
     def as_previous(rows: DataFrame, *shared: str) -> DataFrame:
@@ -69,14 +72,15 @@ def trace_lineage(
         return rows.withColumnsRenamed(renamed).withColumn("at", F.col("at") + 1).where(F.col("at") < len(crawls))
 
     links = (
-        entries.join(as_previous(entries, "term"), ["at", "term"])
+        entries.join(as_previous(entries, "term_index"), ["at", "term_index"])
         .groupBy("at", "previous_topic", "topic")
         .agg(F.least(F.sum(F.col("unit") * F.col("previous_unit")), F.lit(1.0)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     named = (
         entries.where(F.col("position") < NAMING_TERMS)
-        .groupBy("at", "topic", "prevalence")
+        .join(vocabulary, "term_index")
+        .groupBy("at", "topic", "prevalence", "near_empty")
         .agg(F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("terms"))
     )
     events = links.join(named, ["at", "topic"], "full").join(as_previous(named), ["at", "previous_topic"], "full")
@@ -101,6 +105,8 @@ def trace_lineage(
         "similarity",
         "previous_prevalence",
         "prevalence",
+        "previous_near_empty",
+        "near_empty",
         "previous_terms",
         "terms",
     )

@@ -18,11 +18,9 @@ _URL_BUCKETS_PER_PLACE = 64
 
 def topic_terms(model_topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per ``topic`` and ``rank`` with the term's ``weight`` and its vocabulary entry."""
-    entries = model_topics.select("topic", "termWeights", F.posexplode("termIndices").alias("position", "term_index"))
-    position = F.col("position")
-    ranked = entries.select(
-        "topic", (position + 1).alias("rank"), "term_index", F.col("termWeights")[position].alias("weight")
-    )
+    weighted = F.arrays_zip("termIndices", "termWeights")
+    entries = model_topics.select("topic", F.posexplode(weighted).alias("at", "entry"))
+    ranked = entries.select("topic", F.col("at") + 1, "entry.*").toDF("topic", "rank", "term_index", "weight")
     return ranked.join(vocabulary, "term_index")
 
 
@@ -86,6 +84,25 @@ def topic_drift(doc_topics: DataFrame) -> DataFrame:
     )
 
 
+def topic_summaries(model_topics: DataFrame, vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``topic`` with its top ``terms``, their ``weights`` and their ``coherence`` in ``vectors``."""
+    scored = topic_coherence(model_topics, vectors, vocabulary).join(model_topics, "topic")
+    return scored.select("topic", "terms", F.col("termWeights").alias("weights"), "coherence")
+
+
+def topic_sizes(doc_topics: DataFrame, before: str, after: str) -> DataFrame:
+    """Per ``topic``, the ``pages`` that it leads in any crawl, and its mean weight in two with the ``change``."""
+    documents = _with_mixture(doc_topics).withColumn("top_topic", position_of_max(F.col("mixture")))
+    weights = documents.select("crawl", "top_topic", F.posexplode("mixture").alias("topic", "weight"))
+    sides = {"before": F.col("crawl") == before, "after": F.col("crawl") == after}
+    sizes = weights.groupBy("topic").agg(
+        F.count_if(F.col("topic") == F.col("top_topic")).alias("pages"),
+        *(F.count_if(is_in).alias(f"documents_{side}") for side, is_in in sides.items()),
+        *(F.avg(F.when(is_in, F.col("weight"))).alias(f"mean_{side}") for side, is_in in sides.items()),
+    )
+    return sizes.withColumn("change", F.col("mean_after") - F.col("mean_before"))
+
+
 def topic_profiles(doc_topics: DataFrame, k: int, by: Sequence[str] = ("domain",)) -> DataFrame:
     """Per group, its ``documents``, their mean mixture over the ``k`` topics as ``profile``, and its ``top_topic``."""
     profile = F.array(*(F.avg(F.col("mixture")[topic]) for topic in range(k)))
@@ -117,5 +134,9 @@ def topic_top_pages(doc_topics: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _with_mixture(doc_topics: DataFrame) -> DataFrame:
-    """The documents that have a vocabulary term, with their topic weights as the array ``mixture``."""
-    return doc_topics.withColumn("mixture", vector_values("topicDistribution")).where(F.array_max("mixture") > 0)
+    """The documents that have a vocabulary term, with their topic weights as the array ``mixture``.
+
+    If the mixtures aren't stored yet, filters on them must not be pushed down, where they would infer them again.
+    """
+    with_weights = doc_topics.withColumn("mixture", computed_once(vector_values("topicDistribution")))
+    return with_weights.where(F.array_max("mixture") > 0)

@@ -1,6 +1,5 @@
 """Topic models: online latent Dirichlet allocation (Hoffman et al., 2010) over term vectors."""
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
-from crawlframe.operators.sampling import DEFAULT_SEED
-from crawlframe.operators.skew import MIN_HOT_ROWS, HotKeys
+from crawlframe.operators.sampling import COPY, DEFAULT_SEED, numbered_copies
 from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently, task_count
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
@@ -22,17 +20,16 @@ from crawlframe.sources.datasets import read_dataset, write_dataset
 
 TOP_TERMS = 10
 
-# An iteration sees a twentieth of the corpus, or more where that would be too few documents to learn from.
-BATCH_SHARE = 0.05
-MIN_BATCH_DOCUMENTS = 256
+# Each iteration draws, with replacement, this share of the corpus. After twenty at the full rate, a document has
+# had no part in the fit with a chance of 2 in a billion.
+SUBSAMPLING_RATE = 1.0
 
 # MLlib's default of 1024 is meant for thousands of iterations. After twenty, over half of each topic
 # would still be its random start.
 LEARNING_OFFSET = 8.0
 
-# Every task returns a dense topics-by-terms matrix in every iteration, which limits how many are useful.
-_DOCUMENTS_PER_TASK = 10_000
-_MIN_TASKS, _MAX_TASKS = 4, 1_024
+# The dense topics-by-terms matrix is broadcast, and every task returns one in every iteration. This is 160 MB.
+MAX_MODEL_CELLS = 20_000_000
 
 _INFERRED_PER_TASK = 200_000
 
@@ -57,10 +54,8 @@ class TopicModel:
         """
         if self.lda is None:
             return vectors.withColumn("topicDistribution", array_to_vector(F.array_repeat(F.lit(0.0), self.k)))
-        documents = vectors.count()
-        if documents > _DOCUMENTS_PER_TASK:
-            vectors = vectors.repartition(task_count(self.spark, documents, _INFERRED_PER_TASK))
-        return self.lda.transform(vectors)
+        tasks = task_count(self.spark, vectors.count(), _INFERRED_PER_TASK)
+        return self.lda.transform(vectors.repartition(tasks))
 
     def describe(self, terms: int = TOP_TERMS) -> DataFrame:
         """Each ``topic`` with the ``termIndices`` and ``termWeights`` of its most probable terms."""
@@ -82,9 +77,9 @@ class TopicModel:
 class Corpus:
     """Stored sparse ``features``, measured once and laid out for fitting.
 
-    Documents are placed and ordered by their content, so a seed repeats a fit whatever the order or
-    split of the input, and also after a lost executor. Only if the copies of one document would overfill
-    a task are documents dealt out in turn, and then a fit repeats only under the same split.
+    Documents are placed and ordered by their content, and copies by their number, so a seed repeats a fit
+    whatever the order or split of the input, and also after a lost executor. They are fitted in ``partitions``
+    tasks, by default one per core; another number draws other mini-batches.
     """
 
     def __init__(self, vectors: DataFrame, partitions: int | None = None):
@@ -96,30 +91,34 @@ class Corpus:
             F.coalesce(F.max(vector_size("features")), F.lit(0)),
             sum_or_zero(token_count("features")),
         ).first()
-        tasks = partitions or min(max(math.ceil(self._usable / _DOCUMENTS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
-        labels = [name for name in schemas.PAGE_LABELS.names if name in vectors.columns]
-        place = F.xxhash64(F.unwrap_udt("features"), *labels).alias("place")
-        placed = vectors.where(has_terms).select("features", place)
-        has_hot_copies = self._usable >= MIN_HOT_ROWS and HotKeys.find(placed, "place", tasks=tasks).values
-        dealt = placed.repartition(tasks) if has_hot_copies else placed.repartition(tasks, "place")
-        self.training_vectors = dealt.sortWithinPartitions("place").select("features")
-
-    def fit(self, k: int, max_iter: int, seed: int = DEFAULT_SEED) -> TopicModel:
-        """Fit ``k`` topics in ``max_iter`` iterations."""
+        tasks = partitions or self._spark.sparkContext.defaultParallelism
+        numbered = numbered_copies(vectors.where(has_terms).select("features"))
+        placed = numbered.withColumn("place", F.xxhash64(F.unwrap_udt("features"), COPY))
+        self.training_vectors = placed.repartition(tasks, "place").sortWithinPartitions("place").select("features")
+
+    def fit(
+        self, k: int, max_iter: int, seed: int = DEFAULT_SEED, subsampling_rate: float = SUBSAMPLING_RATE
+    ) -> TopicModel:
+        """Fit ``k`` topics in ``max_iter`` iterations. A model too large for a task to hold is refused."""
+        if k * self.vocabulary_size > MAX_MODEL_CELLS:
+            raise ValueError(f"{k} topics of {self.vocabulary_size:,} terms are over {MAX_MODEL_CELLS:,} weights")
         if not self._usable:
             return TopicModel(self._spark, k, None)
-        batch_share = min(max(BATCH_SHARE, MIN_BATCH_DOCUMENTS / self._usable), 1.0)
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, subsamplingRate=batch_share, learningOffset=LEARNING_OFFSET)
+        lda = LDA(k=k, maxIter=max_iter, seed=seed, subsamplingRate=subsampling_rate, learningOffset=LEARNING_OFFSET)
         return TopicModel(self._spark, k, lda.fit(self.training_vectors))
 
+    def bounds(self, model: TopicModel) -> tuple[float | None, float | None]:
+        """The bounds on the corpus's log-likelihood and log-perplexity under a model that was fitted to it."""
+        if model.lda is None or not self.tokens:
+            return None, None
+        likelihood = log_likelihood(model.lda, self._stored)
+        return likelihood, -likelihood / self.tokens
+
     def diagnostics(self, settings: Iterable[tuple[int, int]], seed: int = DEFAULT_SEED) -> DataFrame:
         """For each ``(k, max_iter)``, the bounds on how well such a model explains the whole corpus."""
 
         def measure(setting: tuple[int, int]) -> tuple:
-            lda = self.fit(*setting, seed).lda
-            likelihood = log_likelihood(lda, self._stored) if lda else None
-            perplexity = -likelihood / self.tokens if lda else None
-            return *setting, self.documents, self.vocabulary_size, self.tokens, likelihood, perplexity
+            return *setting, self.documents, self.vocabulary_size, self.tokens, *self.bounds(self.fit(*setting, seed))
 
         return local_table(self._spark, map_concurrently(self._spark, measure, settings), _DIAGNOSTICS)
 

@@ -14,10 +14,10 @@ from crawlframe import schemas
 from crawlframe.config import Paths
 from crawlframe.operators import features as vectors
 from crawlframe.operators.sampling import DEFAULT_SEED
-from crawlframe.operators.topic_reports import topic_terms
-from crawlframe.operators.topics import TopicModel, fit_topics
+from crawlframe.operators.topic_reports import topic_sizes, topic_summaries, topic_terms
+from crawlframe.operators.topics import SUBSAMPLING_RATE, Corpus, TopicModel
 from crawlframe.runtime import map_concurrently
-from crawlframe.sources.datasets import read_curated, read_dataset, write_dataset
+from crawlframe.sources.datasets import read_curated, read_dataset, write_and_read, write_dataset
 from crawlframe.sources.word_lists import read_stop_words
 
 
@@ -73,9 +73,7 @@ def vectorize_crawl(
 
 def weigh_features(spark: SparkSession, features: str, out: str, keep: Sequence[str] = ()) -> None:
     """Overwrite ``out`` with a features folder of TF-IDF vectors, which keeps the raw ones as ``counts``."""
-    weighted = vectors.with_tf_idf(read_features(spark, features, keep))
-    write_dataset(weighted.withColumnRenamed("features", "counts").withColumnRenamed("weights", "features"), out)
-    write_vocabulary(read_vocabulary(spark, features), out)
+    write_weighted(vectors.with_tf_idf(read_features(spark, features, keep)), read_vocabulary(spark, features), out)
 
 
 def run_topics(
@@ -86,16 +84,15 @@ def run_topics(
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
     keep: Sequence[str] = (),
+    subsampling_rate: float = SUBSAMPLING_RATE,
+    partitions: int | None = None,
 ) -> None:
-    """Fit topics to stored vectors, and overwrite each page's mixture, each topic's top terms and the model."""
+    """Fit topics to stored vectors, and overwrite each page's mixture, each topic's top terms and the model.
+
+    Each iteration draws ``subsampling_rate`` of the documents, in ``partitions`` tasks or one per core.
+    """
     stored = read_features(spark, features, keep)
-    model = fit_topics(stored, k, max_iter, seed)
-    writes = [
-        lambda: write_dataset(model.mixtures(stored), f"{out}/doc_topics"),
-        lambda: write_model_topics(model, out),
-        lambda: model.save(f"{out}/model"),
-    ]
-    map_concurrently(spark, lambda write: write(), writes)
+    write_topics(Corpus(stored, partitions).fit(k, max_iter, seed, subsampling_rate), stored, out)
 
 
 def score_crawl(
@@ -119,6 +116,33 @@ def list_topics(spark: SparkSession, features: str, topics: str) -> DataFrame:
     return terms.select("topic", "rank", "term_index", "term", "weight")
 
 
+def report_topics(spark: SparkSession, features: str, topics: str, before: str, after: str, out: str) -> DataFrame:
+    """Overwrite ``out`` with each stored topic's terms, coherence, size and drift between two crawls.
+
+    Nothing is fitted again. Returns the report as stored.
+    """
+    summaries = topic_summaries(
+        read_model_topics(spark, topics), read_features(spark, features), read_vocabulary(spark, features)
+    )
+    return write_and_read(summaries.join(topic_sizes(read_doc_topics(spark, topics), before, after), "topic"), out)
+
+
+def write_weighted(weighted: DataFrame, vocabulary: DataFrame, features: str) -> None:
+    """Overwrite a features folder whose vectors are the column ``weights``."""
+    write_dataset(weighted.withColumnRenamed("features", "counts").withColumnRenamed("weights", "features"), features)
+    write_vocabulary(vocabulary, features)
+
+
+def write_topics(model: TopicModel, stored: DataFrame, topics: str) -> None:
+    """Overwrite a topics folder with a model, its top terms and the mixtures of stored vectors."""
+    writes = [
+        lambda: write_dataset(model.mixtures(stored), f"{topics}/doc_topics"),
+        lambda: write_model_topics(model, topics),
+        lambda: model.save(f"{topics}/model"),
+    ]
+    map_concurrently(model.spark, lambda write: write(), writes)
+
+
 def write_model_topics(model: TopicModel, topics: str) -> None:
     """Overwrite the top term indices and weights of a topics folder."""
     write_dataset(model.describe().coalesce(1), f"{topics}/model_topics")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from pathlib import Path
 
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from crawlframe import schemas
 from crawlframe.operators import topic_reports
 from crawlframe.operators.topic_likelihood import log_likelihood
-from crawlframe.operators.topic_lineage import trace_lineage
-from crawlframe.operators.topics import TopicModel, fit_topics
+from crawlframe.operators.topic_lineage import fit_topics_per_crawl, trace_lineage
+from crawlframe.operators.topics import Corpus, TopicModel, fit_topics
 from crawlframe.plans import topics as jobs
 from crawlframe.sources.datasets import write_dataset
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, data_files, dicts, frame, physical_plan
 
 K = 6
 THEMES = ("river", "orbit", "court")
@@ -175,3 +176,46 @@ def test_lineage_names_every_kind_of_event(spark):
         *[(4, None, "fade", None), (None, 4, "appear", None)],
         *[(5, 5, "regroup", 0.71), (5, 6, "split", 0.71), (6, 5, "merge", 1.0)],
     }
+
+
+def test_lineage_compares_the_whole_distributions_of_all_topics(spark, folder):
+    vectors = jobs.read_features(spark, f"{folder}/features")
+    vocabulary = jobs.read_vocabulary(spark, f"{folder}/features")
+    units = {}
+    for crawl in "AB":
+        weights = fit_topics(vectors.where(F.col("crawl") == crawl), K, 8).lda.topicsMatrix().toArray()
+        units[crawl] = weights / np.linalg.norm(weights, axis=0)
+    events = trace_lineage(fit_topics_per_crawl(vectors, "AB", K, 8), vocabulary, "AB", min_similarity=0)
+    links = sorted(events.where("crawl = 'B'").collect(), key=lambda link: (link.previous_topic, link.topic))
+    assert [link.similarity for link in links] == pytest.approx((units["A"].T @ units["B"]).ravel(), rel=1e-5)
+    assert all(link.near_empty == (link.prevalence < 0.1 / K) for link in links)
+
+
+@pytest.mark.parametrize("report", [topic_reports.topic_drift, partial(topic_reports.topic_profiles, k=K)])
+def test_a_report_infers_each_mixture_once_and_after_spreading(spark, folder, report):
+    model = TopicModel.load(spark, f"{folder}/topics/model")
+    mixtures = model.mixtures(jobs.read_features(spark, f"{folder}/features"))
+    above, below = physical_plan(report(mixtures)).split("RoundRobinPartitioning")
+    assert (above.count("UDF("), below.count("UDF(")) == (1, 0)
+
+
+def test_an_oversized_model_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="topics of 45 terms"):
+        Corpus(jobs.read_features(spark, f"{folder}/features")).fit(k=500_000, max_iter=1)
+
+
+def test_the_report_on_a_stored_run(spark, folder, docs, tmp_path):
+    stored = data_files(folder)
+    report = jobs.report_topics(spark, f"{folder}/features", f"{folder}/topics", "A", "D", str(tmp_path))
+    crawls = {"before": "A", "after": "D"}
+    mixtures = {side: [doc["mixture"] for doc in docs if doc["crawl"] == crawl] for side, crawl in crawls.items()}
+    terms = sorted(jobs.list_topics(spark, f"{folder}/features", f"{folder}/topics").collect())
+    expected = []
+    for topic in range(K):
+        row = {"topic": topic, "pages": sum(doc["mixture"].argmax() == topic for doc in docs)}
+        row |= {f"{name}s": [term[name] for term in terms if term.topic == topic] for name in ("term", "weight")}
+        for side, own in mixtures.items():
+            row |= {f"documents_{side}": len(own), f"mean_{side}": np.mean(own, axis=0)[topic]}
+        expected.append(row | {"change": row["mean_after"] - row["mean_before"]})
+    assert_same_rows(report.drop("coherence"), expected)
+    assert data_files(folder) == stored
