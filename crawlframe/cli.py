@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlframe.config import Paths, expand_path, load_selection, parse_tiers
 from crawlframe.operators.selection import Selection
-from crawlframe.plans import curation, end_to_end, graph, incremental, offsets, topics, validation
+from crawlframe.plans import curation, end_to_end, graph, incremental, languages, offsets, tiers, topics, validation
 from crawlframe.queries.catalog import QUERIES
 from crawlframe.sources.datasets import write_dataset
 from crawlframe.streaming import ingest, summaries
@@ -53,17 +53,24 @@ COMMANDS = {
     "fraction-tiers": Command(offsets.generate_fraction_tiers, {"selection": "crawl"}),
     "convert-cdx": Command(offsets.convert_cdx, {"cdx": "input"}),
     "parse-archives": Command(curation.parse_archives),
+    "stage-and-parse": Command(curation.stage_and_parse),
+    "parse-tiers": Command(tiers.parse_tiers),
     "parse-in-batches": Command(curation.parse_in_batches),
     "retry-failed": Command(curation.retry_failed_pages),
     "replace-crawl": Command(curation.replace_crawl),
     "validate": Command(validation.validate_curated, {"curated": "input"}),
     "snapshot-schema": Command(validation.snapshot_schema),
     "check-schema": Command(validation.check_schema),
+    "train-languages": Command(languages.train_languages),
+    "relabel-languages": Command(languages.relabel_languages),
     "build-features": Command(topics.build_features),
     "weigh-features": Command(topics.weigh_features),
     "run-topics": Command(topics.run_topics),
     "score-crawl": Command(topics.score_crawl),
+    "report-topics": Command(topics.report_topics),
+    "tier-topics": Command(tiers.tier_topics),
     "build-links": Command(graph.build_links),
+    "report-links": Command(graph.report_links),
     "rank-domains": Command(graph.rank_domains),
     "rank-hosts": Command(graph.rank_hosts),
     "merge-edges": Command(incremental.merge_edges),

@@ -19,10 +19,12 @@ def add_columns(
     added: StructType,
     compute: Callable[[Iterable[tuple]], Iterable[Sized]],
     drop: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append the columns ``added``, which ``compute`` yields row by row from the columns ``inputs``.
 
     A batch of small pointers can stand for gigabytes of pages, so output is cut into batches by size.
+    ``sort_by`` orders each input batch first, which unlike Spark's sort also works in a stream.
     """
     kept = [field for field in rows.schema if field.name not in (*drop, *added.names)]
     schema = StructType(kept + added.fields)
@@ -31,7 +33,7 @@ def add_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
+            batch, done = batch.sort_by([(name, "ascending") for name in sort_by]) if sort_by else batch, 0
             for chunk in _chunks(compute(zip(*(batch[name].to_pylist() for name in inputs)))):
                 old = batch.select(kept_names).slice(done, len(chunk)).columns
                 new = [pa.array(values, kind) for values, kind in zip(zip(*chunk), added_types)]

@@ -1,14 +1,17 @@
 """A language detector learnt from labelled pages, for languages that have no list of function words."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe import schemas
 from crawlframe.functions.text import UNDETERMINED
-from crawlframe.runtime import collect_bounded, limit_partials, use_all_cores
+from crawlframe.runtime import collect_bounded, limit_partials, local_table, use_all_cores
+from crawlframe.sources.datasets import read_dataset, write_dataset
 
 # The model is a dense matrix of languages by buckets that every task holds.
 MAX_LANGUAGES = 500
@@ -20,6 +23,8 @@ _PIECE = r"[฀-๿぀-鿿가-힯]|\p{L}{1,3}"
 # Smoothing adds as much weight as a tenth of a page, so a language with few pages is not drowned in it.
 _SMOOTHING = 0.1 / BUCKETS
 
+_LANGUAGES = schemas.struct(lang=schemas.STRING)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -35,10 +40,35 @@ class LanguageModel:
         language = F.lit(self.languages)[F.col("_prediction").cast("int")]
         return self.bayes.transform(_with_piece_counts(pages)).select(*pages.columns, language.alias("predicted_lang"))
 
+    def relabel(self, pages: DataFrame) -> DataFrame:
+        """Curated pages with a new ``lang``, and the old one as ``previous_lang``.
+
+        The evidence is the main text if it has a letter, and else the title. A page without a letter in either is
+        undetermined, and one without a body keeps its null.
+        """
+        evidence = F.when(_has_letter("text"), F.col("text")).otherwise(F.col("title"))
+        predicted = self.predict(pages.withColumn("_text", F.col("text")).withColumn("text", evidence))
+        lang = F.when(_has_letter("text"), F.col("predicted_lang")).otherwise(UNDETERMINED)
+        previous = F.col("lang")
+        restored = {"previous_lang": previous, "lang": F.when(previous.isNotNull(), lang), "text": F.col("_text")}
+        return predicted.withColumns(restored).select(*pages.columns, "previous_lang")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Overwrite the detector in ``folder``."""
+        if self.bayes:
+            self.bayes.write().overwrite().save(f"{folder}/bayes")
+        write_dataset(local_table(spark, zip(self.languages), _LANGUAGES), f"{folder}/languages")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The detector that was saved in ``folder``."""
+        languages = _languages(read_dataset(spark, f"{folder}/languages", _LANGUAGES))
+        return cls(languages, NaiveBayesModel.load(f"{folder}/bayes") if len(languages) > 1 else None)
+
 
 def labelled_pages(pages: DataFrame) -> DataFrame:
     """The pages with a determined ``lang`` and at least one letter of ``text``."""
-    return pages.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    return pages.where((F.col("lang") != UNDETERMINED) & _has_letter("text"))
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -46,9 +76,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     Every page weighs the same, so one long page with a wrong label can't take over a small language.
     """
-    languages = sorted(
-        row.lang for row in collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    )
+    languages = _languages(labelled)
     if len(languages) < 2:
         return LanguageModel(languages, None)
     shares = Normalizer(p=1.0, inputCol="_counts", outputCol="_shares").transform(_with_piece_counts(labelled))
@@ -57,6 +85,14 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, bayes.fit(limit_partials(examples)).setFeaturesCol("_counts"))
 
 
+def _has_letter(column: str) -> Column:
+    return F.col(column).rlike(r"\p{L}")
+
+
+def _languages(labelled: DataFrame) -> list[str]:
+    return sorted(row.lang for row in collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+
+
 def _with_piece_counts(pages: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_PIECE), 0)
     counter = HashingTF(inputCol="_pieces", outputCol="_counts", numFeatures=BUCKETS)

@@ -64,6 +64,12 @@ def registered_edges(pages: DataFrame, suffixes: Sequence[str], per: Sequence[st
     return links.groupBy(*per, "domain", "dst_domain").agg(F.count("*").alias("weight"))
 
 
+def between_sites(edges: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """From edges whose ends are sites or hosts, those between registered domains. Edges without a source go."""
+    ends = (registered_domain(F.lower(end), suffixes).alias(end) for end in ("domain", "dst_domain"))
+    return sum_edges(edges.where(F.col("domain") != "").select(*ends, "weight"))
+
+
 def _pages_with_host(pages: DataFrame, *columns: str) -> DataFrame:
     spread = use_all_cores(pages.select(*columns, "url", "outlinks"))
     return spread.withColumn("host", computed_once(url_host(F.col("url")))).where(F.col("host") != "")

@@ -4,11 +4,11 @@ One Arrow stage fetches a page and cuts it into title, blocks and hrefs. Spark e
 rest in the same task, so only pointers are ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from crawlframe import schemas
 from crawlframe.functions.boilerplate import BoilerplateRules
@@ -26,31 +26,36 @@ from crawlframe.sources.archives import Archive
 _BLOCK = schemas.struct(text=STRING, start=INT, link_chars=INT, heading=BOOLEAN)
 _OUTLINE = schemas.struct(title=STRING, blocks=ArrayType(_BLOCK), hrefs=ArrayType(STRING))
 
+# Spark can't prune columns through an Arrow stage, so callers name the parts that they need.
+ALL_PARTS = tuple(_OUTLINE.names)
 
-def outline_html(pages: DataFrame, column: str = "html") -> DataFrame:
-    """Replace a column of HTML text by its ``title``, ``blocks`` and ``hrefs``. Null is an empty page."""
+
+def outline_html(pages: DataFrame, column: str = "html", parts: Sequence[str] = ALL_PARTS) -> DataFrame:
+    """Replace a column of HTML text by the ``parts`` of its outline. Null is an empty page."""
 
     def compute(rows: Iterable[tuple]) -> Iterator[Sized]:
-        return ((len(page or ""), _outline(page or "")) for (page,) in rows)
+        return ((len(page or ""), _outline(page or "", parts)) for (page,) in rows)
 
-    return add_columns(use_all_cores(pages), [column], _OUTLINE, compute, drop=[column])
+    return add_columns(use_all_cores(pages), [column], _schema_of(parts), compute, drop=[column])
 
 
-def outline_captures(offsets: DataFrame, archive: Archive, partitions: int | None = None) -> DataFrame:
-    """Decode each pointer's response and add its ``title``, ``blocks`` and ``hrefs``, null without a body.
+def outline_captures(
+    offsets: DataFrame, archive: Archive, partitions: int | None = None, parts: Sequence[str] = ALL_PARTS
+) -> DataFrame:
+    """Decode each pointer's response and add the ``parts`` of its outline, null without a body.
 
     Every non-empty body counts as HTML, whatever its status or type.
     """
 
     def read_body(response: Response) -> tuple:
-        return _outline(decode_page(response.body, response.content_type))
+        return _outline(decode_page(response.body, response.content_type), parts)
 
-    return decode_responses(offsets, archive, partitions, _OUTLINE, read_body)
+    return decode_responses(offsets, archive, partitions, _schema_of(parts), read_body)
 
 
-def archived_pages(offsets: DataFrame, archive: Archive) -> DataFrame:
+def archived_pages(offsets: DataFrame, archive: Archive, parts: Sequence[str] = ALL_PARTS) -> DataFrame:
     """The outlines of only those captures that have a body."""
-    return outline_captures(offsets, archive).where(F.col("body_bytes") > 0)
+    return outline_captures(offsets, archive, parts=parts).where(F.col("body_bytes") > 0)
 
 
 def explode_blocks(outlines: DataFrame, rules: BoilerplateRules, *keys: str) -> DataFrame:
@@ -97,7 +102,8 @@ def curate_pages(
     A capture that fails keeps its row, with empty content and a message in ``parse_errors``. Main text
     is judged by the English stop words unless ``rules`` says otherwise.
     """
-    pages = outline_captures(offsets.select(*schemas.OFFSETS.names, *carry), archive, partitions)
+    captures = offsets.select(*schemas.OFFSETS.names, *archive.extra_columns, *carry)
+    pages = outline_captures(captures, archive, partitions)
     pages = with_main_text(pages, rules or BoilerplateRules(stop_words.get("en", ())))
     pages = with_outlinks(with_language(pages, stop_words))
     curated = {
@@ -112,6 +118,10 @@ def curate_pages(
     return pages.withColumns(curated).select(*schemas.CURATED.names, *carry)
 
 
-def _outline(page: str) -> tuple:
+def _schema_of(parts: Sequence[str]) -> StructType:
+    return StructType([_OUTLINE[part] for part in parts])
+
+
+def _outline(page: str, parts: Sequence[str]) -> tuple:
     outline = PageOutline(page)
-    return outline.title, outline.blocks, outline.hrefs
+    return tuple(getattr(outline, part) for part in parts)

@@ -68,6 +68,15 @@ def validation_report(pages: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def outcome_shares(pages: DataFrame) -> DataFrame:
+    """The ``pages`` and ``share`` of every ``value`` in the sections outcome, status and lang, from one scan."""
+    outcome = F.when(is_failed(), "failed").when(is_ok(), "ok").otherwise("empty").alias("outcome")
+    counts = page_counts(pages, [outcome, F.col("status").cast("string").alias("status"), "lang"], "pages")
+    entries = counts.unpivot("pages", ["outcome", "status", "lang"], "section", "value")
+    totals = entries.groupBy("section", "value").agg(F.sum("pages").alias("pages"))
+    return totals.withColumn("share", F.col("pages") / F.sum("pages").over(Window.partitionBy("section")))
+
+
 def preview(pages: DataFrame, rows: int = 5) -> DataFrame:
     """Example rows from all over the dataset, and the same ones every time."""
     return pages.select(*PREVIEW_COLUMNS).orderBy(F.xxhash64(*PREVIEW_COLUMNS), *PREVIEW_COLUMNS).limit(rows)

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from crawlframe import schemas
 from crawlframe.functions.warc import Response, first_response
 from crawlframe.operators.arrow_stage import Sized, add_columns
-from crawlframe.runtime import task_count
+from crawlframe.runtime import materialize, task_count
 from crawlframe.schemas import BINARY, INT, LONG, STRING
-from crawlframe.sources.archives import Archive, Fetched, Pointer
+from crawlframe.sources.archives import Archive, Fetched, Pointer, RecordedArchive
 
 POINTERS_PER_TASK = 20_000
 LONG_LIST_POINTERS = 1_000_000
@@ -52,13 +52,13 @@ def decode_responses(
     def decode(fetched: Fetched) -> Sized:
         try:
             response = first_response(fetched.record) if fetched.record else None
-            if response is None:
-                return 0, (fetched.outcome, fetched.error, *no_response)
-            status, target_uri, content_type, body = response
-            content = (hashlib.sha1(body).hexdigest(), *read_body(response)) if body else (None, *no_body)
-            return len(body), (fetched.outcome, None, status, target_uri, content_type, len(body), *content)
         except ValueError as error:
             return 0, ("undecodable", f"undecodable record: {error}", *no_response)
+        if response is None:
+            return 0, (fetched.outcome, fetched.error, *no_response)
+        status, target_uri, content_type, body = response
+        content = (hashlib.sha1(body).hexdigest(), *read_body(response)) if body else (None, *no_body)
+        return len(body), (fetched.outcome, None, status, target_uri, content_type, len(body), *content)
 
     return _read_each(offsets, archive, schemas.struct(_RESPONSE, body_columns), decode, partitions)
 
@@ -76,6 +76,16 @@ def audit_pointers(offsets: DataFrame, archive: Archive) -> DataFrame:
     return responses.select(*identity, problem.alias("problem"), "copies").where(F.col("problem").isNotNull())
 
 
+def with_replies(offsets: DataFrame, replies: DataFrame, archive: RecordedArchive = RecordedArchive()) -> DataFrame:
+    """Add the ``replies`` that ``archive`` will ask for. Of two to the same attempt, the first to arrive counts."""
+    pointer = schemas.POINTER.names
+    first = F.min(F.struct("reply_id", "attempt", "status", "content_range", "body")).alias("reply")
+    per_attempt = replies.where(F.col("attempt").between(1, archive.attempts)).groupBy(*pointer, "attempt").agg(first)
+    # Stored, both sides are plain shuffles, of which Spark can split the part with a hot pointer.
+    per_pointer = materialize(per_attempt.groupBy(pointer).agg(F.collect_list("reply").alias("replies")))
+    return offsets.join(per_pointer, pointer, "left").select(*offsets.columns, "replies")
+
+
 def _read_each(
     offsets: DataFrame, archive: Archive, added: StructType, convert: Callable[[Fetched], Sized], partitions: int | None
 ) -> DataFrame:
@@ -85,7 +95,9 @@ def _read_each(
         for fetched, (_, copies) in zip(archive.read(pointer for pointer, _ in runs), runs):
             yield from repeat(convert(fetched), copies)
 
-    read = add_columns(_in_reading_order(offsets, partitions), schemas.POINTER.names, added, compute)
+    inputs = [*schemas.POINTER.names, *archive.extra_columns]
+    sort_by = schemas.POINTER.names if offsets.isStreaming else ()
+    read = add_columns(_in_reading_order(offsets, partitions), inputs, added, compute, archive.extra_columns, sort_by)
     return read.withColumn("error", F.left("error", F.lit(MAX_ERROR_CHARS)))
 
 

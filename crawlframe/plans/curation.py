@@ -10,11 +10,13 @@ from crawlframe import schemas
 from crawlframe.config import Paths
 from crawlframe.functions.boilerplate import BoilerplateRules
 from crawlframe.functions.text import all_words
+from crawlframe.operators.index_reports import hot_archives
 from crawlframe.operators.pages import curate_pages
 from crawlframe.operators.quality import is_failed, parse_success
+from crawlframe.operators.records import with_replies
 from crawlframe.runtime import collect_bounded, map_concurrently, materialize
 from crawlframe.sources import files
-from crawlframe.sources.archives import open_archive
+from crawlframe.sources.archives import Archive, PartlyStagedArchive, RecordedArchive, StagedArchive, open_archive
 from crawlframe.sources.datasets import (
     CURATED_FOLDERS,
     partition_path,
@@ -25,6 +27,7 @@ from crawlframe.sources.datasets import (
     write_dataset,
 )
 from crawlframe.sources.journal import Journal
+from crawlframe.sources.staging import download_files, unpack_files
 from crawlframe.sources.word_lists import read_stop_words
 
 log = logging.getLogger(__name__)
@@ -33,15 +36,18 @@ log = logging.getLogger(__name__)
 MAX_FOLDERS = 1_000_000
 
 
-def curate(offsets: DataFrame, paths: Paths, multilingual: bool = False, **options) -> DataFrame:
-    """``curate_pages`` with the archive and the stop words of a paths config.
+def curate(
+    offsets: DataFrame, paths: Paths, multilingual: bool = False, archive: Archive | None = None, **options
+) -> DataFrame:
+    """``curate_pages`` with the stop words of a paths config, and with its archive unless another is given.
 
     With ``multilingual``, the stop words of all languages mark prose, and not only the English ones.
     """
     spark = offsets.sparkSession
     stop_words = read_stop_words(spark, paths.stop_words)
     rules = BoilerplateRules(all_words(stop_words)) if multilingual else None
-    return curate_pages(offsets, open_archive(spark, paths.required("archive_base")), stop_words, rules, **options)
+    archive = archive or open_archive(spark, paths.required("archive_base"))
+    return curate_pages(offsets, archive, stop_words, rules, **options)
 
 
 def parse_archives(
@@ -55,12 +61,48 @@ def parse_archives(
         log.info("Parsed %d pages, %d of them ok, at %.1f a second", found.pages, found.ok_pages, found.pages / seconds)
 
 
+def stage_and_parse(
+    spark: SparkSession,
+    remote: str,
+    staging: str,
+    offsets: str,
+    out: str,
+    staged_files: int = 10,
+    paths: Paths = Paths(),
+    recorded: bool = False,
+) -> frozenset[str]:
+    """Copy a work list's most used archive files to ``staging``, then parse it, fetching only the rest by range.
+
+    Files that are already there are not copied again, and one that can't be copied is fetched by range too. With
+    ``recorded``, ``remote`` is a folder that stands for the server: the table ``archive_files.parquet`` has its
+    whole files and ``range_replies.parquet`` its replies. Returns the names of the files read from ``staging``.
+    """
+    work_list, staged = read_offsets(spark, offsets), StagedArchive(files.qualified(spark, staging))
+    wanted = materialize(hot_archives(work_list, staged_files).select("warc_filename"))
+    if recorded:
+        source = RecordedArchive()
+        whole_files = read_dataset(spark, f"{remote}/archive_files.parquet", schemas.ARCHIVE_FILES)
+        copies = unpack_files(whole_files.join(wanted, "warc_filename", "left_semi"), staged)
+        replies = read_dataset(spark, f"{remote}/range_replies.parquet", schemas.RANGE_REPLIES)
+        work_list = with_replies(work_list, replies, source)
+    else:
+        source = open_archive(spark, remote)
+        copies = download_files(wanted, source, staged)
+
+    errors = dict(copies.collect())
+    for error in filter(None, errors.values()):
+        log.warning("Fetching by range instead: %s", error)
+    names = frozenset(name for name, error in errors.items() if not error)
+    write_curated(curate(work_list, paths, archive=PartlyStagedArchive(staged, names, source)), out)
+    return names
+
+
 def parse_in_batches(
     spark: SparkSession, paths: Paths, offsets: str, out: str, batches: int = 16, max_batches: int | None = None
 ) -> bool:
     """Parse a long work list into ``<out>/curated`` so that a stopped run goes on where it ended.
 
-    The list is split once, by archive file. Each batch overwrites a folder of its own and is then noted
+    The list is split once, evenly by capture. Each batch overwrites a folder of its own and is then noted
     as finished, so a half-written batch is replaced and a finished one is never fetched again. The
     curated dataset is written when all are done. A run ends early after ``max_batches``, to fit a time
     slot. Returns whether the dataset is complete.
@@ -70,7 +112,7 @@ def parse_in_batches(
     work_list, parsed = f"{out}/work_list", f"{out}/batches"
 
     if "finished" not in journal.latest:
-        batch = F.pmod(F.hash("warc_filename"), F.lit(batches))
+        batch = F.pmod(F.hash("warc_filename", "warc_record_offset", "url"), F.lit(batches))
         write_dataset(read_offsets(spark, offsets).withColumn("batch", batch), work_list, ["batch"])
         journal.record(finished=0, published=False)
 

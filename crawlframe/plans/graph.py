@@ -1,13 +1,15 @@
 """Jobs that build link graphs and rank their vertices."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe import schemas
 from crawlframe.config import Paths
-from crawlframe.operators import links
+from crawlframe.operators import graph_metrics, links
 from crawlframe.operators.pagerank import DAMPING, STEPS, TOLERANCE, converged_pagerank, pagerank
 from crawlframe.plans.stages import Stage, run_stages
-from crawlframe.sources.datasets import read_curated, read_dataset, write_dataset
+from crawlframe.runtime import materialize
+from crawlframe.sources.datasets import read_curated, read_dataset, write_and_read, write_dataset
 from crawlframe.sources.word_lists import read_host_suffixes
 
 
@@ -37,6 +39,23 @@ def rank_domains(
     write_dataset(pagerank(edges, steps=steps, damping=damping), out)
 
 
+def report_links(spark: SparkSession, edges: str, out: str, suffixes: str | None = None, top: int = 20) -> DataFrame:
+    """Report on a stored link graph, with its ends reduced to sites by the table ``suffixes``.
+
+    Overwrites ``<out>/sites`` with each site's degrees, PageRank and ``top_rank``, ``<out>/degree_distribution``, and
+    ``<out>/top_sites`` with the leaders by PageRank and by each degree. No page is read. Returns the sites as stored.
+    """
+    stored = read_dataset(spark, edges, schemas.EDGES)
+    graph = materialize(links.between_sites(stored, read_host_suffixes(spark, suffixes)))
+    metrics = materialize(graph_metrics.degrees(graph).join(pagerank(graph), "domain"))
+    write_dataset(graph_metrics.degree_distribution(metrics), f"{out}/degree_distribution")
+
+    leaders = graph_metrics.top_domains(dict.fromkeys(["pagerank", "in_degree", "out_degree"], metrics), top)
+    leaders = write_and_read(leaders, f"{out}/top_sites")
+    ranks = leaders.where(F.col("metric") == "pagerank").select("domain", F.col("rank").alias("top_rank"))
+    return write_and_read(metrics.join(ranks, "domain", "left"), f"{out}/sites")
+
+
 def rank_hosts(
     spark: SparkSession, curated: str, out: str, tolerance: float = TOLERANCE, max_saves: int | None = None
 ) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe import schemas
 from crawlframe.operators.links import domain_links, sum_edges
+from crawlframe.operators.ranking import crawl_names
 from crawlframe.operators.trends import good_captures, latest_captures
 from crawlframe.sources.datasets import read_curated, read_dataset, write_dataset
 from crawlframe.sources.journal import Journal
@@ -19,14 +20,15 @@ def merge_edges(spark: SparkSession, curated: str, crawls: Sequence[str], graph:
     """Add the links of those ``crawls`` that the stored graph doesn't hold yet.
 
     Each merge writes the graph as a new version, in which ``added_weight`` is the part of each weight that
-    came with it. The version and its crawls are noted together, so no crawl is ever added twice.
+    came with it. The version and its crawls are noted together, so no crawl is ever added twice. One that has no
+    pages yet is not noted, and can be merged later.
     """
     journal = Journal(spark, f"{graph}/_journal")
     merged = journal.latest.get("crawls", [])
-    new = sorted(set(crawls) - set(merged))
+    pages = read_curated(spark, curated).where(F.col("crawl").isin(sorted(set(crawls) - set(merged))))
+    new = crawl_names(pages)
     if journal.notes and not new:
         return
-    pages = read_curated(spark, curated).where(F.col("crawl").isin(new))
     edges = domain_links(pages).withColumn("added_weight", F.col("weight"))
     if journal.notes:
         edges = edges.unionByName(read_merged_edges(spark, graph).withColumn("added_weight", F.lit(0)))

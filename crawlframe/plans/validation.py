@@ -8,6 +8,7 @@ from crawlframe.operators.quality import PREVIEW_COLUMNS, column_completeness, v
 from crawlframe.runtime import local_table
 from crawlframe.sources import files
 from crawlframe.sources.datasets import read_curated
+from crawlframe.sources.footers import StoredColumns, read_stored_columns
 
 _HEADINGS = {"total": "Rows", "status": "Most frequent statuses", "lang": "Most frequent languages"}
 
@@ -30,23 +31,32 @@ def validate_curated(spark: SparkSession, curated: str, sample: int = 5) -> Data
 
 
 def snapshot_schema(spark: SparkSession, curated: str, snapshot: str) -> DataFrame:
-    """Save each curated column's type and completeness in a new JSON file, and return them."""
-    completeness = column_completeness(read_curated(spark, curated))
+    """Save each curated column's type and completeness in a new JSON file, and return them.
+
+    A column that no file has is left out. A dataset whose files disagree, or have other types, is refused.
+    """
+    stored, pages = read_stored_columns(spark, curated), read_curated(spark, curated)
+    pages = pages.select([name for name in pages.columns if name in stored.types or not stored.files])
+    _require_columns(curated, stored, dict(pages.dtypes))
+    completeness = column_completeness(pages)
     columns = completeness.collect()
     files.write_new_text(spark, snapshot, json.dumps({"columns": [row.asDict() for row in columns]}, indent=2))
     return local_table(spark, columns, completeness.schema)
 
 
 def check_schema(spark: SparkSession, curated: str, snapshot: str) -> None:
-    """Raise a ``ValueError`` that names every column of the snapshot that a dataset lacks or has retyped."""
-    found = dict(spark.read.parquet(curated).dtypes)
+    """Raise a ``ValueError`` that names every column of the snapshot that any file lacks or has retyped."""
+    columns = json.loads(files.read_text(spark, snapshot))["columns"]
+    expected = {column["column_name"]: column["data_type"] for column in columns}
+    _require_columns(curated, read_stored_columns(spark, curated), expected)
+
+
+def _require_columns(curated: str, stored: StoredColumns, expected: dict[str, str]) -> None:
     problems = []
-    for column in json.loads(files.read_text(spark, snapshot))["columns"]:
-        name, expected = column["column_name"], column["data_type"]
-        if name not in found:
-            problems.append(f"{name} is missing")
-        # A folder column whose only value is null has no type to compare.
-        elif found[name] not in (expected, "void"):
-            problems.append(f"{name} has changed from {expected} to {found[name]}")
+    for name, kind in expected.items():
+        found = stored.types.get(name, {})
+        if lacking := stored.files - sum(found.values()):
+            problems.append(f"{name} is missing" + (f" from {lacking} of {stored.files} files" if found else ""))
+        problems += [f"{name} has changed from {kind} to {other}" for other in sorted(found.keys() - {kind})]
     if problems:
-        raise ValueError(f"{curated} departs from its schema snapshot: {'; '.join(problems)}")
+        raise ValueError(f"{curated} departs from its schema: {'; '.join(problems)}")

@@ -1,16 +1,18 @@
 """The jobs that write, resume, repair and renew a curated dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crawlframe import schemas
 from crawlframe.operators.quality import is_failed, page_counts, parse_success
 from crawlframe.operators.ranking import crawl_names
 from crawlframe.operators.sampling import fraction_tiers
-from crawlframe.plans import curation, incremental
+from crawlframe.plans import curation, incremental, languages, tiers
 from crawlframe.plans.end_to_end import cdx_to_curated
-from crawlframe.queries.inputs import CDX_CRAWL, LATEST_CRAWL, Tables
+from crawlframe.queries.inputs import CDX_CRAWL, LATEST_CRAWL, NESTED_TIERS, Tables
 from crawlframe.queries.sql_terms import IS_OK, VALID_TIMESTAMP
 from crawlframe.runtime import new_folder
-from crawlframe.sources.datasets import read_curated, write_curated
+from crawlframe.sources.datasets import read_curated, read_dataset, write_curated, write_dataset
 
 TRIAL_TIERS = {"fifth": 0.2, "half": 0.5, "whole": 1.0}
 
@@ -35,7 +37,7 @@ def parse_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tier_parse_success(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The success rate in nested 20% and 50% tiers and in the whole work list, to see what a trial run foretells.
 
-    Each capture is parsed once, however many tiers hold it. Those without a file or offset are in no tier.
+    Each capture is parsed once, however many tiers hold it. Those without a file or offset are only in the whole.
     """
     tables = Tables(spark, sf_dir)
     pages = curation.curate(tables["capture_offsets"], tables.paths(with_archives=True))
@@ -43,6 +45,38 @@ def tier_parse_success(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_success(tiers, ["tier"])
 
 
+def parse_tiers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Curate each nested tier of the work list as its own dataset, and compare outcomes, statuses and languages."""
+    tables, out = Tables(spark, sf_dir), new_folder(spark, "curated-tiers")
+    return tiers.parse_tiers(spark, tables.paths(with_archives=True), tables.path("capture_offsets"), out, NESTED_TIERS)
+
+
+def stage_and_parse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the ten most used archive files, fetch the rest of the work list by range, and read the pages back."""
+    tables, staging, out = Tables(spark, sf_dir), new_folder(spark, "staging"), new_folder(spark, "curated")
+    names = curation.stage_and_parse(
+        spark, sf_dir, staging, tables.path("capture_offsets"), out, paths=tables.paths(), recorded=True
+    )
+    return read_curated(spark, out).select(
+        *("url", "crawl", "warc_filename", "offset", "length"),
+        F.col("warc_filename").isin(sorted(names)).eqNullSafe(True).alias("staged"),
+        *("status", "lang", "title", "digest"),
+        is_failed().alias("failed"),
+        F.length("text").alias("text_chars"),
+        F.size("outlinks").alias("links"),
+    )
+
+
+def relabel_languages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save a language detector learnt from the curated pages, and relabel the newly parsed work list with it."""
+    tables, out = Tables(spark, sf_dir), new_folder(spark, "relabel")
+    languages.train_languages(spark, tables.path("curated_pages"), f"{out}/detector")
+    curation.parse_archives(spark, tables.paths(with_archives=True), tables.path("capture_offsets"), f"{out}/parsed")
+    languages.relabel_languages(spark, f"{out}/detector", f"{out}/parsed", f"{out}/relabelled")
+    shown = ["url", "crawl", "warc_filename", "offset", "length", "title", "text", "digest", "previous_lang", "lang"]
+    return read_dataset(spark, f"{out}/relabelled", schemas.RELABELLED).select(shown)
+
+
 def cdx_to_curated_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the CDX download to checked curated pages, and sum them up by TLD, status and language."""
     tables, out = Tables(spark, sf_dir), new_folder(spark, "cdx-to-curated")
@@ -97,11 +131,13 @@ SELECT * REPLACE (nullif(crawl, '') AS crawl, nullif(tld, '') AS tld, nullif(lan
 
 
 def stage_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stage's stored output, read with the declared schema as the next job reads it."""
-    return read_curated(spark, Tables(spark, sf_dir).path("curated_pages"))
+    """A stage's output that lies in one folder per crawl, read with the declared schema as the next job reads it."""
+    folder = new_folder(spark, "by-crawl")
+    write_dataset(Tables(spark, sf_dir)["curated_pages"], folder, ["crawl"])
+    return read_curated(spark, folder)
 
 
-STAGE_SCAN_SQL = "SELECT * FROM curated_pages"
+STAGE_SCAN_SQL = "SELECT * REPLACE (nullif(crawl, '') AS crawl) FROM curated_pages"
 
 
 def _store_curated(spark: SparkSession, tables: Tables) -> str:

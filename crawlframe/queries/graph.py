@@ -10,7 +10,7 @@ from crawlframe.operators.pagerank import pagerank
 from crawlframe.operators.ranking import crawl_names
 from crawlframe.operators.traversal import connected_components, link_distances
 from crawlframe.plans.end_to_end import index_to_edges
-from crawlframe.plans.graph import build_links, rank_domains, rank_hosts
+from crawlframe.plans.graph import build_links, rank_domains, rank_hosts, report_links
 from crawlframe.plans.incremental import merge_edges, read_merged_edges
 from crawlframe.queries.inputs import LATEST_CRAWL, Tables
 from crawlframe.queries.selection import LATEST_EDU_GOV_HTTPS
@@ -24,8 +24,11 @@ _LINKS = f"""(
     FROM (SELECT url, domain, crawl, unnest(outlinks) AS link FROM curated_pages)
 )"""
 
-SITE_GRAPH_SQL = f"""
-WITH RECURSIVE links AS MATERIALIZED {_LINKS}, sites AS MATERIALIZED (
+
+def _site_graph_sql(links: str) -> str:
+    """SQL that defines ``site_links``, ``edges`` and ``vertices`` from ``links`` between hosts."""
+    return f"""
+WITH RECURSIVE links AS MATERIALIZED {links}, sites AS MATERIALIZED (
     SELECT host, CASE WHEN {is_ip_address("name")} THEN name
     ELSE array_to_string(labels[greatest(len(labels) - coalesce((
         SELECT max(len(string_split(suffix, '.'))) FROM host_suffixes WHERE ends_with('.' || name, '.' || suffix)
@@ -41,7 +44,10 @@ WITH RECURSIVE links AS MATERIALIZED {_LINKS}, sites AS MATERIALIZED (
 vertices AS (SELECT DISTINCT unnest([domain, dst_domain]) AS domain FROM edges)"""
 
 
-def pagerank_sql(graph: str) -> str:
+SITE_GRAPH_SQL = _site_graph_sql(_LINKS)
+
+
+def pagerank_sql(graph: str, site_graph: str = SITE_GRAPH_SQL) -> str:
     """SQL for the scores after 15 steps, where the expression ``graph`` says which graph a link is in."""
     steps = "".join(
         f""", step{step + 1} AS MATERIALIZED (
@@ -55,7 +61,7 @@ def pagerank_sql(graph: str) -> str:
         )"""
         for step in range(15)
     )
-    return f"""{SITE_GRAPH_SQL},
+    return f"""{site_graph},
     graphs AS (SELECT {graph} AS graph, domain, dst_domain FROM site_links), shares AS MATERIALIZED (
         SELECT graph, domain, dst_domain, count(*) / sum(count(*)) OVER (PARTITION BY graph, domain) AS share
         FROM graphs WHERE domain <> dst_domain GROUP BY graph, domain, dst_domain
@@ -170,12 +176,14 @@ def domain_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph_metrics.degrees(registered_edges(spark, sf_dir))
 
 
-DOMAIN_DEGREES_SQL = f"""{SITE_GRAPH_SQL}
+_DEGREES = """
 SELECT domain, coalesce(i.degree, 0) AS in_degree, coalesce(o.degree, 0) AS out_degree,
     coalesce(i.weight, 0)::BIGINT AS in_weight, coalesce(o.weight, 0)::BIGINT AS out_weight
 FROM (SELECT dst_domain AS domain, count(*) AS degree, sum(weight) AS weight FROM edges GROUP BY dst_domain) i
     FULL JOIN (SELECT domain, count(*) AS degree, sum(weight) AS weight FROM edges GROUP BY domain) o USING (domain)"""
 
+DOMAIN_DEGREES_SQL = SITE_GRAPH_SQL + _DEGREES
+
 
 def degree_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many sites have each in degree and each out degree."""
@@ -258,6 +266,23 @@ FROM (
 ) QUALIFY rank <= 20"""
 
 
+def link_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the link job, and report from its stored edges on each site's degrees and PageRank."""
+    tables, edges = Tables(spark, sf_dir), new_folder(spark, "edges")
+    build_links(spark, tables.path("curated_pages"), edges)
+    return report_links(spark, edges, new_folder(spark, "link-report"), tables.path("host_suffixes"))
+
+
+_STORED_SITE_GRAPH = _site_graph_sql(f"(SELECT crawl, lower(domain) AS host, dst_host FROM {_LINKS})")
+
+LINK_REPORT_JOB_SQL = f"""
+SELECT * REPLACE (CASE WHEN top_rank <= 20 THEN top_rank::INT END AS top_rank) FROM (
+    SELECT *, row_number() OVER (ORDER BY round(pagerank, 12) DESC, domain) AS top_rank
+    FROM ({_STORED_SITE_GRAPH} {_DEGREES})
+        JOIN (SELECT domain, pagerank FROM ({pagerank_sql("0", _STORED_SITE_GRAPH)})) USING (domain)
+)"""
+
+
 def host_pagerank_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every host's PageRank to within 0.05%, from a run that stops after its first save and is started again."""
     curated, out = Tables(spark, sf_dir).path("curated_pages"), new_folder(spark, "host-ranks")

@@ -12,21 +12,25 @@ from crawlframe.config import Paths
 from crawlframe.functions.text import WordLists
 from crawlframe.plans.topics import read_documents
 from crawlframe.runtime import new_folder, use_all_cores
-from crawlframe.sources.archives import StagedArchive, stage_archives
+from crawlframe.sources.archives import StagedArchive
 from crawlframe.sources.cdx import write_cdx_lines
 from crawlframe.sources.datasets import read_dataset
 from crawlframe.sources.files import remove_on_exit
+from crawlframe.sources.staging import stage_archives
 from crawlframe.sources.word_lists import read_host_suffixes, read_stop_words
 
 PREVIOUS_CRAWL = "WEB-2024-33"
 LATEST_CRAWL = "WEB-2025-14"
 CDX_CRAWL = PREVIOUS_CRAWL
 
+NESTED_TIERS = {"small": 0.2, "medium": 0.5, "whole": 1.0}
+
 TABLE_SCHEMAS = {
     "crawl_index": schemas.INDEX,
     "cdx_lines": schemas.CDX_LINES,
     "capture_offsets": schemas.OFFSETS,
     "archive_files": schemas.ARCHIVE_FILES,
+    "range_replies": schemas.RANGE_REPLIES,
     "curated_pages": schemas.CURATED,
     "stop_words": schemas.STOP_WORDS,
     "host_suffixes": schemas.HOST_SUFFIXES,

@@ -9,6 +9,7 @@ from crawlframe.functions.text import all_words
 from crawlframe.operators import pages, records
 from crawlframe.queries.inputs import Tables
 from crawlframe.runtime import use_all_cores
+from crawlframe.sources.archives import RecordedArchive
 
 CAPTURE = ("url", *schemas.POINTER.names)
 
@@ -31,6 +32,37 @@ SELECT url, warc_filename, warc_record_offset, warc_record_length,
 FROM capture_offsets LEFT JOIN archive_files USING (warc_filename)"""
 
 
+def fetch_remote_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bytes that the remote archive's recorded replies give for each pointer, after checks and retries."""
+    tables = Tables(spark, sf_dir)
+    asked = records.with_replies(_captures(tables), tables["range_replies"])
+    return records.fetch_records(asked, RecordedArchive()).select(*CAPTURE, "outcome", "record")
+
+
+FETCH_REMOTE_RECORDS_SQL = """
+WITH judged AS (
+    SELECT *, warc_record_offset::HUGEINT + warc_record_length AS stop,
+        CASE WHEN status IS NULL OR status IN (408, 425, 429) OR status BETWEEN 500 AND 599 THEN NULL
+            WHEN status IN (404, 410) THEN 'missing_file' WHEN status = 416 THEN 'bad_range'
+            WHEN status <> 206 OR content_range IS NULL THEN 'bad_reply'
+            WHEN split_part(content_range, '/', 1) <> concat('bytes ', warc_record_offset, '-', stop - 1)
+                THEN if(try_cast(split_part(content_range, '/', 2) AS HUGEINT) < stop, 'bad_range', 'bad_reply')
+            WHEN octet_length(body) = warc_record_length THEN 'ok' END AS verdict
+    FROM range_replies WHERE attempt BETWEEN 1 AND 4
+    QUALIFY reply_id = min(reply_id) OVER (PARTITION BY warc_filename, warc_record_offset, warc_record_length, attempt)
+), decisive AS (
+    SELECT * FROM judged WHERE verdict IS NOT NULL
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY warc_filename, warc_record_offset, warc_record_length)
+)
+SELECT url, warc_filename, warc_record_offset, warc_record_length,
+    CASE WHEN warc_record_offset IS NULL OR warc_record_length IS NULL THEN 'missing_pointer'
+        WHEN warc_filename IS NULL OR regexp_matches(warc_filename, '(^|/)[.]{0,2}(/|$)|[^/]{256}') THEN 'missing_file'
+        WHEN warc_record_offset < 0 OR warc_record_length < 1 THEN 'bad_range'
+        ELSE coalesce(verdict, 'unreachable') END AS outcome,
+    CASE WHEN outcome = 'ok' THEN body END AS record
+FROM capture_offsets LEFT JOIN decisive USING (warc_filename, warc_record_offset, warc_record_length)"""
+
+
 def decode_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The status, target, content type, body size and digest of the response behind each pointer."""
     failed = F.col("error").isNotNull().alias("failed")
@@ -58,13 +90,13 @@ def pointer_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The title of each archived page, decoded in the page's own character set."""
     tables = Tables(spark, sf_dir)
-    return pages.archived_pages(_captures(tables), tables.archive).select(*CAPTURE, "title")
+    return pages.archived_pages(_captures(tables), tables.archive, ["title"]).select(*CAPTURE, "title")
 
 
 def page_outlinks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every link of each archived page as an absolute URL, with its position in the page."""
     tables = Tables(spark, sf_dir)
-    linked = pages.with_outlinks(pages.archived_pages(_captures(tables), tables.archive))
+    linked = pages.with_outlinks(pages.archived_pages(_captures(tables), tables.archive, ["hrefs"]))
     # An outer explode keeps Spark from resolving all links once more, only to skip the pages without any.
     links = linked.select(*CAPTURE, F.posexplode_outer("outlinks").alias("position", "outlink"))
     return links.where(F.col("position").isNotNull())
@@ -73,7 +105,7 @@ def page_outlinks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def parse_multilingual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text and language of each archived page, with the stop words of all languages marking prose."""
     tables = Tables(spark, sf_dir)
-    outlines = pages.archived_pages(_captures(tables), tables.archive)
+    outlines = pages.archived_pages(_captures(tables), tables.archive, ["blocks"])
     texts = pages.with_main_text(outlines, BoilerplateRules(all_words(tables.stop_words)))
     return pages.with_language(texts, tables.stop_words).select(*CAPTURE, "lang", "text")
 
@@ -86,19 +118,20 @@ def curate_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_title(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The title of each raw page that is held in a table."""
-    return _raw_outlines(Tables(spark, sf_dir)).select("page_id", "title")
+    return _raw_outlines(Tables(spark, sf_dir), "title").select("page_id", "title")
 
 
 def page_text_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text blocks of each raw page with their classes, to inspect and tune main text extraction."""
     tables = Tables(spark, sf_dir)
-    return pages.explode_blocks(_raw_outlines(tables), _english_rules(tables), "page_id")
+    return pages.explode_blocks(_raw_outlines(tables, "blocks"), _english_rules(tables), "page_id")
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each raw page, without its boilerplate."""
     tables = Tables(spark, sf_dir)
-    return pages.with_main_text(_raw_outlines(tables), _english_rules(tables)).select("page_id", "text", "kept_blocks")
+    texts = pages.with_main_text(_raw_outlines(tables, "blocks"), _english_rules(tables))
+    return texts.select("page_id", "text", "kept_blocks")
 
 
 def page_language(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,8 +160,8 @@ def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.decode_responses(_captures(tables), tables.archive)
 
 
-def _raw_outlines(tables: Tables) -> DataFrame:
-    return pages.outline_html(tables["pages"].select("page_id", "html"))
+def _raw_outlines(tables: Tables, part: str) -> DataFrame:
+    return pages.outline_html(tables["pages"].select("page_id", "html"), parts=[part])
 
 
 def _english_rules(tables: Tables) -> BoilerplateRules:

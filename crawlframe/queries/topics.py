@@ -9,10 +9,10 @@ from crawlframe import schemas
 from crawlframe.operators import features, topic_reports, topics
 from crawlframe.operators.ranking import crawl_names
 from crawlframe.operators.topic_lineage import fit_topics_per_crawl, trace_lineage
-from crawlframe.plans import end_to_end
+from crawlframe.plans import end_to_end, tiers
 from crawlframe.plans import topics as jobs
 from crawlframe.queries.features import stored_features
-from crawlframe.queries.inputs import LATEST_CRAWL, Tables
+from crawlframe.queries.inputs import LATEST_CRAWL, NESTED_TIERS, PREVIOUS_CRAWL, Tables
 from crawlframe.runtime import materialize, new_folder
 from crawlframe.sources.datasets import write_dataset
 
@@ -27,6 +27,19 @@ def run_topics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topics.readable_mixtures(jobs.read_doc_topics(spark, out), *schemas.PAGE_LABELS.names)
 
 
+def topic_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the features and topics jobs, and report from their folders on each topic's terms, size and drift."""
+    stored, out = stored_features(spark, sf_dir), new_folder(spark, "topics")
+    jobs.run_topics(spark, stored, out, k=50, max_iter=ITERATIONS)
+    return jobs.report_topics(spark, stored, out, PREVIOUS_CRAWL, LATEST_CRAWL, new_folder(spark, "topic-report"))
+
+
+def tier_topics_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The topics of each nested tier's TF-IDF vectors with their coherence, to see what a larger sample adds."""
+    tables, out = Tables(spark, sf_dir), new_folder(spark, "tier-topics")
+    return tiers.tier_topics(spark, tables.path("curated_pages"), out, NESTED_TIERS, tables.paths(), TOPICS, ITERATIONS)
+
+
 def fit_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fitted topic's ``prevalence``: its mean weight in the pages."""
     profile = topic_reports.topic_profiles(_mixtures(spark, sf_dir), TOPICS, by=[])

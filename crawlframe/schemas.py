@@ -56,6 +56,7 @@ CURATED = struct(
     length=LONG,
     parse_errors=STRING,
 )
+RELABELLED = struct(CURATED, previous_lang=STRING)
 
 VOCABULARY = struct(term_index=INT, term=STRING, occurrences=LONG, documents=LONG)
 FEATURES = struct(PAGE_LABELS, features=VectorUDT())
@@ -69,6 +70,7 @@ HOST_EDGES = struct(host=STRING, dst_host=STRING, weight=LONG)
 STOP_WORDS = struct(lang=STRING, word=STRING)
 HOST_SUFFIXES = struct(suffix=STRING)
 ARCHIVE_FILES = struct(warc_filename=STRING, content=BINARY)
+RANGE_REPLIES = struct(POINTER, reply_id=LONG, attempt=INT, status=INT, content_range=STRING, body=BINARY)
 CDX_LINES = struct(line_id=LONG, line=STRING)
 RAW_PAGES = struct(page_id=LONG, url=STRING, html=STRING)
 TEXTS = struct(doc_id=LONG, text=STRING)

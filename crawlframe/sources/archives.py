@@ -1,44 +1,45 @@
-"""Byte ranges of archive files, either staged on a shared file system or behind HTTP(S).
+"""Byte ranges of archive files, staged on a shared file system, behind HTTP(S) or in a recording of replies.
 
 An archive object only describes where the files are. It travels to the tasks, which open their own
 handles or connections.
 """
 
+import io
 import random
 import time
-import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import pyarrow as pa
 import requests
 import urllib3
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from crawlframe.runtime import use_all_cores
 from crawlframe.sources import files
 
-# A longer range is a faulty pointer, and reading it would exhaust the task's memory.
-MAX_RECORD_BYTES = 1 << 30
+TRANSFER_ERRORS = (OSError, urllib3.exceptions.HTTPError)
 
 _MAX_NAME_BYTES = 255
-_PASSING_STATUSES = frozenset({408, 425, 429, 500, 502, 503, 504})
+_PASSING_STATUSES = frozenset({408, 425, 429, *range(500, 600)})
 _OUTCOME_OF_STATUS = {404: "missing_file", 410: "missing_file", 416: "bad_range"}
 _LONGEST_WAIT_SECONDS = 60
+_DOWNLOAD_CHUNK_BYTES = 8 << 20
 
 
 class Pointer(NamedTuple):
-    """Where one record lies."""
+    """Where one record lies, and for a ``RecordedArchive`` what was replied when it was asked for."""
 
     filename: str | None
     offset: int | None
     length: int | None
+    replies: Sequence[dict] | None = None
 
 
 class Fetched(NamedTuple):
@@ -56,7 +57,7 @@ def _failure(outcome: str, detail: object) -> Fetched:
     return Fetched(outcome, error=f"{outcome.replace('_', ' ')}: {detail}")
 
 
-def _is_plain_name(name: str | None) -> bool:
+def is_plain_name(name: str | None) -> bool:
     """Names come from crawl data, so they must not be able to point outside the base."""
     parts = (name or "").encode().split(b"/")
     return all(part not in (b"", b".", b"..") and b"\0" not in part and len(part) <= _MAX_NAME_BYTES for part in parts)
@@ -64,57 +65,113 @@ def _is_plain_name(name: str | None) -> bool:
 
 def _refusal(pointer: Pointer, file_size: float | None) -> Fetched | None:
     """Why a pointer is not worth reading, given its file's size, which is None for an absent file."""
-    name, offset, length = pointer
+    name, offset, length, _ = pointer
     if offset is None or length is None:
         return _MISSING_POINTER
     if file_size is None:
         return _failure("missing_file", name)
-    if offset < 0 or not 0 < length <= MAX_RECORD_BYTES or offset + length > file_size:
+    if offset < 0 or length < 1 or offset + length > file_size:
         return _failure("bad_range", f"{length} bytes at {offset} of {name}")
     return None
 
 
-def _read_ahead(
-    pool: ThreadPoolExecutor, ahead: int, read: Callable[[Pointer], Fetched], pointers: Iterable[Pointer]
-) -> Iterator[Fetched]:
+def _read_ahead(pool: ThreadPoolExecutor, ahead: int, reads: Iterable[Callable[[], Fetched]]) -> Iterator[Fetched]:
     """Read concurrently and yield in order, holding no more than ``ahead`` records."""
     in_flight = deque()
-    for pointer in pointers:
-        in_flight.append(pool.submit(read, pointer))
+    for read in reads:
+        in_flight.append(pool.submit(read))
         if len(in_flight) >= ahead:
             yield in_flight.popleft().result()
     while in_flight:
         yield in_flight.popleft().result()
 
 
+class _Reply(NamedTuple):
+    status: int
+    content_range: str | None
+    read_body: Callable[[int], bytes]
+    retry_after: str = ""
+
+
+def _request_range(
+    request: Callable[[Pointer, int], AbstractContextManager[_Reply]],
+    pointer: Pointer,
+    attempts: int,
+    first_wait: float,
+) -> Fetched:
+    """Timeouts, cut replies and busy servers are tried ``attempts`` times in all, with a jittered wait that doubles."""
+    if refusal := _refusal(pointer, float("inf") if is_plain_name(pointer.filename) else None):
+        return refusal
+    trouble, wait = "no attempt allowed", 0.0
+    for attempt in range(attempts):
+        time.sleep(min(wait, _LONGEST_WAIT_SECONDS))
+        wait = first_wait * 2**attempt * random.uniform(0.5, 1.5)
+        try:
+            with request(pointer, attempt + 1) as reply:
+                if reply.status not in _PASSING_STATUSES:
+                    return _checked(reply, pointer)
+                trouble = f"status {reply.status}"
+                wait = max(wait, int(reply.retry_after) if reply.retry_after.isdecimal() else 0)
+        except TRANSFER_ERRORS as error:
+            trouble = repr(error)
+    return _failure("unreachable", f"{trouble} after {attempts} attempts at {pointer.filename}")
+
+
+def _checked(reply: _Reply, pointer: Pointer) -> Fetched:
+    """Only a 206 with exactly the range asked for counts. Its body is read last, as it might be a whole archive."""
+    if reply.status != 206:
+        outcome = _OUTCOME_OF_STATUS.get(reply.status, "bad_reply")
+        return _failure(outcome, f"status {reply.status} for {pointer.filename}")
+    served, _, file_size = (reply.content_range or "none").removeprefix("bytes ").partition("/")
+    if served != _span(pointer):
+        outcome = "bad_range" if file_size.isdecimal() and _refusal(pointer, int(file_size)) else "bad_reply"
+        return _failure(outcome, f"got bytes {served} for {_span(pointer)} of {pointer.filename}")
+    record = reply.read_body(pointer.length + 1)
+    if len(record) != pointer.length:
+        raise ConnectionError(f"got {len(record)} of {pointer.length} bytes")
+    return Fetched("ok", record)
+
+
+def _span(pointer: Pointer) -> str:
+    return f"{pointer.offset}-{pointer.offset + pointer.length - 1}"
+
+
+class Archive:
+    """Something that pointers can be read from. ``extra_columns`` are those it needs beside the pointer's three."""
+
+    extra_columns: ClassVar[tuple[str, ...]] = ()
+
+    def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
+        """One result per pointer, in order."""
+        raise NotImplementedError
+
+
 @dataclass(frozen=True)
-class StagedArchive:
+class StagedArchive(Archive):
     """Archive files under a folder on a mounted disk, HDFS or an object store, given as a full URI.
 
-    Where a read is a round trip over the network, each task keeps ``connections`` of them in flight.
+    Where a read is a round trip over the network, each task keeps ``connections`` of them in flight, across files.
+    A run of pointers into one file opens it once, and the handle is dropped with the run's last read.
     """
 
     base: str
     connections: int = 8
 
     def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
-        """One result per pointer, in order. A run of pointers into one file opens it once."""
         file_system, root = self.connect()
+
+        def open_file(name: str | None) -> pa.NativeFile | None:
+            is_file = is_plain_name(name) and file_system.get_file_info(f"{root}/{name}").is_file
+            return file_system.open_input_file(f"{root}/{name}") if is_file else None
+
+        def reads() -> Iterator[Callable[[], Fetched]]:
+            for name, run in groupby(pointers, key=lambda pointer: pointer.filename):
+                opening = pool.submit(open_file, name)
+                yield from (partial(self._read_range, opening, pointer) for pointer in run)
+
         with ThreadPoolExecutor(self.connections) as pool:
             is_mounted = isinstance(file_system, fs.LocalFileSystem)
-            read_all = map if is_mounted else partial(_read_ahead, pool, 2 * self.connections)
-            for name, run in groupby(pointers, key=lambda pointer: pointer.filename):
-                try:
-                    is_file = _is_plain_name(name) and file_system.get_file_info(f"{root}/{name}").is_file
-                    file = file_system.open_input_file(f"{root}/{name}") if is_file else None
-                except OSError as error:
-                    yield from [_failure("unreachable", error) for _ in run]
-                    continue
-                if file is None:
-                    yield from (_refusal(pointer, None) for pointer in run)
-                    continue
-                with file:
-                    yield from read_all(partial(self._read_range, file, file.size()), run)
+            yield from (read() for read in reads()) if is_mounted else _read_ahead(pool, 2 * self.connections, reads())
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """The Arrow file system that holds the base, and the base's path on it."""
@@ -123,11 +180,18 @@ class StagedArchive:
             return fs.LocalFileSystem(), "/" + location.lstrip("/")
         return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{location}")
 
+    def download(self, name: str) -> Iterator[bytes]:
+        """A whole file in chunks."""
+        file_system, root = self.connect()
+        with file_system.open_input_file(f"{root}/{name}") as file:
+            yield from iter(partial(file.read, _DOWNLOAD_CHUNK_BYTES), b"")
+
     @staticmethod
-    def _read_range(file: pa.NativeFile, file_size: int, pointer: Pointer) -> Fetched:
-        if refusal := _refusal(pointer, file_size):
-            return refusal
+    def _read_range(opening: Future, pointer: Pointer) -> Fetched:
         try:
+            file = opening.result()
+            if refusal := _refusal(pointer, None if file is None else file.size()):
+                return refusal
             record = file.read_at(pointer.length, pointer.offset)
         except OSError as error:
             return _failure("unreachable", error)
@@ -135,12 +199,11 @@ class StagedArchive:
 
 
 @dataclass(frozen=True)
-class RemoteArchive:
+class RemoteArchive(Archive):
     """Archive files behind a web server that answers range requests.
 
-    Each task keeps ``connections`` requests in flight. A reply counts only if it is a 206 with exactly
-    the range asked for. Timeouts, cut replies and busy servers are tried ``attempts`` times in all, with
-    a jittered wait that doubles. ``transport`` makes the adapter, for proxies or signed requests.
+    Each task keeps ``connections`` requests in flight, checks every reply and retries passing failures.
+    ``transport`` makes the adapter, for proxies or signed requests.
     """
 
     base: str
@@ -151,9 +214,22 @@ class RemoteArchive:
     transport: Callable[[], requests.adapters.BaseAdapter] | None = None
 
     def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
-        """One result per pointer, in order, fetched a bounded number of pointers ahead."""
+        @contextmanager
+        def request(pointer: Pointer, _attempt: int) -> Iterator[_Reply]:
+            with self._get(session, pointer.filename, Range=f"bytes={_span(pointer)}") as reply:
+                header = reply.headers.get
+                yield _Reply(reply.status_code, header("Content-Range"), reply.raw.read, header("Retry-After", ""))
+
+        fetch = partial(_request_range, request, attempts=self.attempts, first_wait=self.first_wait_seconds)
         with self._session() as session, ThreadPoolExecutor(self.connections) as pool:
-            yield from _read_ahead(pool, 2 * self.connections, partial(self._fetch, session), pointers)
+            yield from _read_ahead(pool, 2 * self.connections, (partial(fetch, pointer) for pointer in pointers))
+
+    def download(self, name: str) -> Iterator[bytes]:
+        """A whole file in chunks. A transfer that ends before its announced length raises."""
+        with self._session() as session, self._get(session, name) as reply:
+            if reply.status_code != 200:
+                raise ConnectionError(f"status {reply.status_code} from {reply.url}")
+            yield from iter(partial(reply.raw.read, _DOWNLOAD_CHUNK_BYTES), b"")
 
     def _session(self) -> requests.Session:
         session = requests.Session()
@@ -164,73 +240,52 @@ class RemoteArchive:
         session.proxies, session.verify, session.trust_env = environment["proxies"], environment["verify"], False
         return session
 
-    def _fetch(self, session: requests.Session, pointer: Pointer) -> Fetched:
-        if refusal := _refusal(pointer, float("inf") if _is_plain_name(pointer.filename) else None):
-            return refusal
-        url = f"{self.base.rstrip('/')}/{requests.utils.quote(pointer.filename)}"
-        span = f"{pointer.offset}-{pointer.offset + pointer.length - 1}"
-        headers = {"Range": f"bytes={span}", "Accept-Encoding": "identity"}
-        trouble, wait = "no attempt allowed", 0.0
-        for attempt in range(self.attempts):
-            time.sleep(min(wait, _LONGEST_WAIT_SECONDS))
-            wait = self.first_wait_seconds * 2**attempt * random.uniform(0.5, 1.5)
-            try:
-                with session.get(url, headers=headers, timeout=self.timeout_seconds, stream=True) as reply:
-                    if reply.status_code not in _PASSING_STATUSES:
-                        return self._accept(reply, span, pointer.length)
-                    trouble, asked_wait = f"status {reply.status_code}", reply.headers.get("Retry-After", "")
-                    wait = max(wait, int(asked_wait) if asked_wait.isdecimal() else 0)
-            except (OSError, urllib3.exceptions.HTTPError) as error:
-                trouble = repr(error)
-        return _failure("unreachable", f"{trouble} after {self.attempts} attempts at {url}")
+    def _get(self, session: requests.Session, name: str, **headers: str) -> requests.Response:
+        url = f"{self.base.rstrip('/')}/{requests.utils.quote(name)}"
+        headers["Accept-Encoding"] = "identity"
+        return session.get(url, headers=headers, timeout=self.timeout_seconds, stream=True)
 
-    @staticmethod
-    def _accept(reply: requests.Response, span: str, length: int) -> Fetched:
-        # The body is read last: a server that ignores the range would send the whole archive.
-        if reply.status_code != 206:
-            outcome = _OUTCOME_OF_STATUS.get(reply.status_code, "bad_reply")
-            return _failure(outcome, f"status {reply.status_code} from {reply.url}")
-        served, _, file_size = reply.headers.get("Content-Range", span).removeprefix("bytes ").partition("/")
-        if served != span:
-            past_end = file_size.isdecimal() and int(file_size) <= int(span.partition("-")[2])
-            return _failure("bad_range" if past_end else "bad_reply", f"got bytes {served} for {span} of {reply.url}")
-        record = reply.raw.read(length + 1)
-        if len(record) != length:
-            raise ConnectionError(f"got {len(record)} of {length} bytes")
-        return Fetched("ok", record)
 
+@dataclass(frozen=True)
+class RecordedArchive(Archive):
+    """A remote archive's recorded replies, checked and retried as live ones are, to repeat a run offline.
+
+    Each pointer brings its own ``replies``, which ``records.with_replies`` adds. An attempt without one times out.
+    """
+
+    attempts: int = RemoteArchive.attempts
+    extra_columns = ("replies",)
+
+    def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
+        @contextmanager
+        def replay(pointer: Pointer, attempt: int) -> Iterator[_Reply]:
+            reply = next((reply for reply in pointer.replies or () if reply["attempt"] == attempt), None)
+            if reply is None or reply["status"] is None:
+                raise TimeoutError("no answer")
+            yield _Reply(reply["status"], reply["content_range"], io.BytesIO(reply["body"] or b"").read)
 
-Archive = StagedArchive | RemoteArchive
+        return (_request_range(replay, pointer, self.attempts, first_wait=0) for pointer in pointers)
 
 
-def open_archive(spark: SparkSession, base: str) -> Archive:
+@dataclass(frozen=True)
+class PartlyStagedArchive(Archive):
+    """The files ``names`` are read from ``staged``, and only the others from ``remote``."""
+
+    staged: StagedArchive
+    names: frozenset[str]
+    remote: Archive
+
+    @property
+    def extra_columns(self) -> tuple[str, ...]:
+        return self.remote.extra_columns
+
+    def read(self, pointers: Iterable[Pointer]) -> Iterator[Fetched]:
+        for is_staged, run in groupby(pointers, key=lambda pointer: pointer.filename in self.names):
+            yield from (self.staged if is_staged else self.remote).read(run)
+
+
+def open_archive(spark: SparkSession, base: str) -> StagedArchive | RemoteArchive:
     """The archive at a web address or in a folder."""
     if base.lower().startswith(("https://", "http://")):
         return RemoteArchive(base)
     return StagedArchive(files.qualified(spark, base))
-
-
-def stage_archives(archive_files: DataFrame, folder: str) -> StagedArchive:
-    """Unpack a table of ``warc_filename`` and ``content`` into files that can be read by byte range.
-
-    Tasks write the files, each under a draft name first, so a repeated task leaves no partial file.
-    """
-    archive = StagedArchive(files.qualified(archive_files.sparkSession, folder))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = archive.connect()
-        for batch in batches:
-            for name, content in zip(batch["warc_filename"].to_pylist(), batch["content"]):
-                if not _is_plain_name(name):
-                    raise ValueError(f"archive name {name!r} is not a plain relative path")
-                parent = f"{root}/{name}".rpartition("/")[0]
-                draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{name}")
-            yield batch.select(["warc_filename"])
-
-    table = use_all_cores(archive_files.select("warc_filename", "content"))
-    table.mapInArrow(unpack, "warc_filename string").write.format("noop").mode("append").save()
-    return archive

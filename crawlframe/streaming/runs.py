@@ -71,14 +71,16 @@ def backfill(
 ) -> None:
     """Feed every row of a stored table through a streaming job, as files that arrive in two deliveries.
 
-    The job stops after the first delivery and takes up the second from its saved progress.
+    The job stops after the first delivery and takes up the second, a third of the files, from its saved progress.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "backfill")
     write(use_all_cores(table), f"{folder}/outbox")
+    if len(files.list_names(spark, f"{folder}/outbox")) < _BACKFILL_BATCHES:
+        write(table.repartition(_BACKFILL_BATCHES), f"{folder}/outbox")
     names = files.list_names(spark, f"{folder}/outbox")
-    inbox = Inbox(f"{folder}/inbox", math.ceil(len(names) / _BACKFILL_BATCHES))
-    first = (_BACKFILL_BATCHES - 1) * inbox.files_per_batch
+    first = len(names) - min(math.ceil(len(names) / _BACKFILL_BATCHES), len(names) - 1)
+    inbox = Inbox(f"{folder}/inbox", math.ceil(first / (_BACKFILL_BATCHES - 1)))
     for delivery in (names[:first], names[first:]):
         for name in delivery:
             files.move(spark, f"{folder}/outbox/{name}", f"{inbox.folder}/{name}")

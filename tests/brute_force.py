@@ -203,7 +203,7 @@ def stop_words_of(folder: str) -> dict[str, set[str]]:
 
 
 def parse(folder: str, captures: list[dict], multilingual: bool = False) -> list[dict]:
-    """Every capture with all that the steps of curation find out about it."""
+    """Every capture with all that the steps of curation find out about it. It may bring its fetched ``record``."""
     archives = {row["warc_filename"]: row["content"] for row in table(folder, "archive_files")}
     stop_words = stop_words_of(folder)
     prose_words = set().union(*stop_words.values()) if multilingual else stop_words["en"]
@@ -211,6 +211,7 @@ def parse(folder: str, captures: list[dict], multilingual: bool = False) -> list
     for capture in captures:
         offset, length = capture["warc_record_offset"], capture["warc_record_length"]
         outcome, data = fetch(archives, capture["warc_filename"], offset, length)
+        outcome, data = capture.get("outcome", outcome), capture.get("record", data)
         try:
             response = decode(data)
         except (ValueError, OSError, EOFError, zlib.error, http.client.HTTPException):
@@ -236,6 +237,17 @@ def parsed_work_list(folder: str) -> list[dict]:
     return parse(folder, table(folder, "capture_offsets"))
 
 
+def tiered(rows: list[dict], fractions: dict[str, float]) -> list[dict]:
+    """Each curated row once for every ``tier`` that holds it."""
+
+    def draw(row: dict) -> float:
+        if row["warc_filename"] is None or row["offset"] is None:
+            return 0.999
+        return int(hashlib.md5(f"42:{row['warc_filename']}:{row['offset']}".encode()).hexdigest()[:8], 16) / 2**32
+
+    return [row | {"tier": tier} for row in rows for tier, fraction in fractions.items() if draw(row) < fraction]
+
+
 def page_counts(pages: list[dict], *keys: str) -> list[dict]:
     """The measures of curated pages for each group."""
     groups: dict[tuple, list[dict]] = {}

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crawlframe.queries.inputs import LATEST_CRAWL, PREVIOUS_CRAWL, TABLE_SCHEMAS
+from crawlframe.schemas import POINTER
 
 CRAWLS = ["WEB-2023-47", PREVIOUS_CRAWL, LATEST_CRAWL]
 
@@ -73,6 +74,15 @@ PAGES = [
     "no markup at all",
 ]
 
+# Pages on which tokenizers go wrong, each with the title, the block texts and the hrefs that a browser finds.
+TRICKY_PAGES = {
+    f"<title>&#{'9' * 5_000};</title><p>&#{'0' * 5_000}65;": ("\ufffd", ["\ufffd", "A"], []),
+    f"<a href='/&#{'1' * 5_000};'>": ("", [], ["/\ufffd"]),
+    "<head><title>Using the <div> tag</title></head><p>x</p>": ("Using the <div> tag", ["x"], []),
+    "<p>a<textarea></p>hidden</textarea>b</p>": ("", ["ab"], []),
+    "<p>a<!-->b<a href=/1>c</a><!--->d<!-- e --></p>": ("", ["abcd"], ["/1"]),
+}
+
 
 def warc_record(kind: str, uri: str | None, block: bytes) -> bytes:
     """One plain WARC record."""
@@ -91,6 +101,23 @@ def chunked(body: bytes) -> bytes:
     return b"".join(b"%X;note\r\n%s\r\n" % (len(part), part) for part in (body[:5], body[5:])) + b"0\r\n\r\n"
 
 
+def write_tricky_tables(folder: Path) -> str:
+    """Write ``TRICKY_PAGES`` raw and archived, then a body in two gzip members and one in Brotli. URLs number them."""
+    members = gzip.compress(b"<title>first") + gzip.compress(b" second</title>")
+    bodies = [(page.encode(), "identity") for page in TRICKY_PAGES] + [(members, "gzip"), (b"\x0b\x01\x80", "br")]
+    records = [response_record(None, body, f"Content-Encoding: {coding}") for body, coding in bodies]
+    pointers = [
+        dict(zip(POINTER.names, (str(n), 0, len(record))), url=f"https://{n}.test/")
+        for n, record in enumerate(records)
+    ]
+    tables = {
+        "pages": [{"page_id": n, "html": page} for n, page in enumerate(TRICKY_PAGES)],
+        "archive_files": [{"warc_filename": str(n), "content": record} for n, record in enumerate(records)],
+        "capture_offsets": pointers,
+    }
+    return _write(folder, tables)
+
+
 def write_empty_tables(folder: Path) -> str:
     """Write every table without any row."""
     return _write(folder, {})
@@ -105,6 +132,7 @@ def write_odd_tables(folder: Path) -> str:
     tables = {
         "archive_files": archives,
         "capture_offsets": offsets,
+        "range_replies": _replies(archives, offsets),
         "crawl_index": index,
         "cdx_lines": [{"line_id": 3 * n, "line": line} for n, line in enumerate(_cdx_lines(chance, index))],
         "curated_pages": _curated(chance, offsets),
@@ -177,6 +205,23 @@ def _archives_and_offsets(chance: random.Random) -> tuple[list[dict], list[dict]
     return archives, offsets + offsets[:3] * 2
 
 
+def _replies(archives: list[dict], offsets: list[dict]) -> list[dict]:
+    """Good, busy, silent and faulty replies in any order, with attempts that are missing or recorded twice."""
+    chance, contents = random.Random(11), {archive["warc_filename"]: archive["content"] for archive in archives}
+    replies = []
+    for capture in offsets:
+        name, offset, length = (capture[column] for column in POINTER.names)
+        if name not in contents or offset is None or length is None:
+            continue
+        served, body = f"bytes {offset}-{offset + length - 1}/{len(contents[name])}", contents[name][offset:][:length]
+        faults = [{"status": status} for status in (None, 503, 429, 200, 404, 416)]
+        faults += [{"body": body[:-1]}, {"body": None}, {"content_range": None}, {"content_range": "bytes 0-1/2"}]
+        for attempt in chance.choices(range(1, 7), k=4):
+            reply = {"attempt": attempt, "status": 206, "content_range": served, "body": body}
+            replies.append(capture | reply | chance.choice(faults + [{}] * 12) | {"reply_id": len(replies)})
+    return replies
+
+
 def _labels(chance: random.Random) -> dict:
     return {
         "url": chance.choice(URLS),

@@ -1,6 +1,8 @@
 """Range reads from staged files, and from a made-up web server that opens no port."""
 
 import io
+import threading
+from types import SimpleNamespace
 
 import pytest
 import requests
@@ -10,7 +12,8 @@ from crawlframe import schemas
 from crawlframe.operators import arrow_stage
 from crawlframe.operators.records import fetch_records
 from crawlframe.sources import archives
-from crawlframe.sources.archives import Pointer, RemoteArchive, StagedArchive, open_archive, stage_archives
+from crawlframe.sources.archives import Pointer, RemoteArchive, StagedArchive, open_archive
+from crawlframe.sources.staging import download_files, stage_archives
 from tests.support import frame
 
 POINTER = Pointer("dir/a b.warc", 10, 4)
@@ -52,7 +55,7 @@ def test_a_range_is_asked_for_inclusively():
 
 
 @pytest.mark.parametrize(
-    "failure", [(503, b"", {}), (429, b"", {}), requests.Timeout(), (206, b"da", {}), (206, b"data+", {})]
+    "failure", [(503, b"", {}), (429, b"", {}), requests.Timeout(), (206, b"da", GOOD[2]), (206, b"data+", GOOD[2])]
 )
 def test_passing_failures_are_tried_again_but_not_for_ever(failure):
     assert fetch(failure, failure, GOOD)[0].record == b"data"
@@ -65,6 +68,7 @@ def test_passing_failures_are_tried_again_but_not_for_ever(failure):
     [
         ((200, b"data", {}), "bad_reply"),
         ((403, b"", {}), "bad_reply"),
+        ((206, b"data", {}), "bad_reply"),
         ((206, b"data", {"Content-Range": "bytes 0-3/99"}), "bad_reply"),
         ((206, b"da", {"Content-Range": "bytes 10-11/12"}), "bad_range"),
         ((416, b"", {}), "bad_range"),
@@ -93,7 +97,8 @@ def test_hopeless_pointers_send_no_request(pointer):
 
 def test_concurrent_replies_reach_their_own_rows(spark):
     def echo(request):
-        return 206, request.headers["Range"][6:10].encode(), {}
+        span = request.headers["Range"].removeprefix("bytes=")
+        return 206, span[:4].encode(), {"Content-Range": f"bytes {span}/*"}
 
     archive = RemoteArchive("https://archive.invalid", transport=lambda: ScriptedTransport(echo))
     offsets = range(1_000, 1_200)
@@ -109,6 +114,43 @@ def test_concurrent_reads_of_a_staged_file_keep_their_order(tmp_path, monkeypatc
     assert [fetched.record for fetched in results] == [bytes([offset]) for offset in range(200)] + [None]
 
 
+def test_lookups_of_different_files_overlap(tmp_path, monkeypatch):
+    def look_up_with_three_others(path: str) -> fs.FileInfo:
+        four_at_once.wait(timeout=20)
+        return local.get_file_info(path)
+
+    for name in range(8):
+        (tmp_path / str(name)).write_bytes(bytes([name]))
+    local, four_at_once = fs.LocalFileSystem(), threading.Barrier(4)
+    slow = SimpleNamespace(get_file_info=look_up_with_three_others, open_input_file=local.open_input_file)
+    monkeypatch.setattr(StagedArchive, "connect", lambda _: (slow, str(tmp_path)))
+    results = StagedArchive("s3a://made-up").read(Pointer(str(name), 0, 1) for name in range(8))
+    assert b"".join(fetched.record for fetched in results) == bytes(range(8))
+
+
+def test_no_range_is_too_long_to_ask_for():
+    fetched, sent = fetch((404, b"", {}), pointer=Pointer("a", 0, 3 << 29))
+    assert (fetched.outcome, len(sent)) == ("missing_file", 1)
+
+
+def test_downloads_skip_staged_files_and_leave_nothing_of_failed_ones(spark, tmp_path):
+    for path, content in {"source/a": b"new", "source/b": b"new", "staged/b": b"old"}.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    source, staged = (open_archive(spark, str(tmp_path / name)) for name in ("source", "staged"))
+    errors = download_files(frame(spark, zip("abc"), "warc_filename string"), source, staged).collect()
+    assert [name for name, error in errors if error] == ["c"]
+    assert {path.name: path.read_bytes() for path in (tmp_path / "staged").iterdir()} == {"a": b"new", "b": b"old"}
+
+
+def test_a_whole_file_is_downloaded_only_with_status_200():
+    replies = iter([(200, b"whole", {}), (404, b"not found", {})])
+    archive = RemoteArchive("https://archive.invalid", transport=lambda: ScriptedTransport(lambda _: next(replies)))
+    assert b"".join(archive.download("a")) == b"whole"
+    with pytest.raises(ConnectionError, match="404"):
+        next(archive.download("a"))
+
+
 def test_the_base_decides_the_kind_of_archive(spark, tmp_path):
     assert open_archive(spark, "https://archive.invalid/") == RemoteArchive("https://archive.invalid/")
     assert open_archive(spark, str(tmp_path)) == StagedArchive(f"file:{tmp_path}")

@@ -93,3 +93,20 @@ def test_a_list_beyond_its_bound_is_refused_and_not_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="at most 2 things"):
         collect_bounded(spark.range(3), 2, "things")
+
+
+def test_a_schema_check_sees_drift_in_a_later_crawl_alone(spark, odd_dir, tmp_path):
+    pages, dataset, snapshot = Tables(spark, odd_dir)["curated_pages"], f"{tmp_path}/a b%20", f"{tmp_path}/schema.json"
+    write_curated(pages.withColumn("lang", F.lit("e:n")), dataset)
+    snapshot_schema(spark, dataset, snapshot)
+    drifted = pages.drop("digest").withColumns({"status": F.lit("200"), "crawl": F.lit("WEB-2099-01")})
+    write_dataset(drifted, dataset, ["crawl", "tld", "lang"], keep_other_folders=True)
+    with pytest.raises(ValueError, match=r"status has changed from int to string; digest is missing from \d+ of"):
+        check_schema(spark, dataset, snapshot)
+
+
+def test_a_snapshot_claims_no_column_that_the_dataset_lacks(spark, odd_dir, tmp_path):
+    write_dataset(Tables(spark, odd_dir)["curated_pages"].drop("digest"), f"{tmp_path}/pages")
+    snapshot = snapshot_schema(spark, f"{tmp_path}/pages", f"{tmp_path}/schema.json")
+    names = {row.column_name for row in snapshot.collect()}
+    assert len(names) == 14 and "digest" not in names

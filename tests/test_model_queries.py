@@ -1,6 +1,7 @@
 """The queries that hash or fit something keep the laws that hold whatever the fit finds."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,9 +9,9 @@ import numpy as np
 import pytest
 
 from crawlframe.operators.language_model import train_language_model
-from crawlframe.queries import features, topics
-from crawlframe.queries.inputs import LATEST_CRAWL
-from tests.brute_force import parsed_work_list
+from crawlframe.queries import curation, features, topics
+from crawlframe.queries.inputs import LATEST_CRAWL, NESTED_TIERS
+from tests.brute_force import parsed_work_list, tiered
 from tests.support import assert_same_rows, dicts, frame, run_sql, table
 
 
@@ -188,3 +189,45 @@ def test_the_language_detector_learns_unspaced_scripts_despite_a_wrong_label(spa
     model = train_language_model(frame(spark, examples, "lang string, text string"))
     texts = frame(spark, [("やまはこれ",), ("THE RIVER AND HILL",), (None,)], "text string")
     assert [row.predicted_lang for row in model.predict(texts).collect()] == ["ja", "en", "en"]
+
+
+def test_described_topics_are_the_listed_terms(spark, sample_dir, vocabulary):
+    word = {entry["term_index"]: term for term, entry in vocabulary.items()}
+    rows = [
+        {"topic": topic, "rank": rank, "term": word[index], "weight": weight}
+        for topic, indices, weights in topics.describe_topics(spark, sample_dir).collect()
+        for rank, (index, weight) in enumerate(zip(indices, weights), 1)
+    ]
+    check_term_lists(rows)
+
+
+def test_each_tier_has_topics_of_its_own_documents(spark, sample_dir):
+    stop_words = {row["word"].lower() for row in table(sample_dir, "stop_words") if row["lang"] == "en"}
+    pages = [page for page in table(sample_dir, "curated_pages") if page["lang"] == "en" and page["text"] is not None]
+    words = {tier: [] for tier in NESTED_TIERS}
+    for page in tiered(pages, NESTED_TIERS):
+        words[page["tier"]].append(set(re.findall("[a-z0-9_]{2,}", page["text"].lower())) - stop_words)
+
+    rows = topics.tier_topics_job(spark, sample_dir).collect()
+    assert sorted((row.tier, row.topic) for row in rows) == [(tier, n) for tier in sorted(words) for n in range(20)]
+    for row in rows:
+        own = words[row.tier]
+        uses = Counter(term for terms in own for term in terms)
+        pairs = [(sum(a in terms and b in terms for terms in own) + 1) / uses[a] for a, b in combinations(row.terms, 2)]
+        assert (row.documents, row.vocabulary_size) == (len(own), sum(count >= 5 for count in uses.values()))
+        assert row.coherence == pytest.approx(np.log(pairs).sum()) and len(set(row.terms)) == 10
+        assert row.weights == sorted(row.weights, reverse=True) and row.weights[-1] > 0 and sum(row.weights) <= 1
+
+
+def test_a_saved_detector_labels_a_language_without_a_stop_list(spark, large_dir):
+    pages = curation.relabel_languages_job(spark, large_dir).collect()
+    assert len(pages) == len(table(large_dir, "capture_offsets"))
+    assert "ru" not in {row["lang"] for row in table(large_dir, "stop_words")}
+    russian, english = [], []
+    for page in pages:
+        letters = list(filter(str.isalpha, page.text)) or list(filter(str.isalpha, page.title))
+        assert (page.lang is None) == (page.previous_lang is None)
+        assert (page.lang == "und") == (page.previous_lang is not None and not letters)
+        russian += [page.lang == "ru"] * (2 * sum("а" <= letter.lower() <= "я" for letter in letters) > len(letters))
+        english += [page.lang == "en"] * (page.previous_lang == "en" and len(page.text) >= 200)
+    assert min(len(russian), len(english)) >= 20 and np.mean(russian) >= 0.9 and np.mean(english) >= 0.9

@@ -1,15 +1,16 @@
 """Fetching, decoding and parsing give what a literal single-process version gives."""
 
 from collections import Counter
-from hashlib import md5
+from hashlib import sha1
 from urllib.parse import urlsplit
 
 import pytest
 
-from crawlframe.queries import cdx, curation, graph, pages, selection, streams
-from crawlframe.queries.inputs import LATEST_CRAWL
+from crawlframe.queries import cdx, curation, graph, index_reports, pages, selection, streams
+from crawlframe.queries.inputs import LATEST_CRAWL, NESTED_TIERS
 from tests import brute_force
 from tests.brute_force import parsed_work_list
+from tests.odd_tables import TRICKY_PAGES, write_tricky_tables
 from tests.support import assert_same_rows, run_sql, table
 
 
@@ -92,17 +93,53 @@ def test_resumed_parse(spark, data_dir):
 
 
 def test_success_per_tier(spark, data_dir):
-    tiered = [
-        page | {"tier": tier}
-        for page in parsed_work_list(data_dir)
-        if page["warc_filename"] is not None and page["offset"] is not None
-        for tier, share in curation.TRIAL_TIERS.items()
-        if int(md5(f"42:{page['warc_filename']}:{page['offset']}".encode()).hexdigest()[:8], 16) < share * 2**32
-    ]
+    tiered = brute_force.tiered(parsed_work_list(data_dir), curation.TRIAL_TIERS)
+    assert sum(page["tier"] == "whole" for page in tiered) == len(table(data_dir, "capture_offsets"))
     counts = curation.tier_parse_success(spark, data_dir).drop("success_rate", "meets_target")
     assert_same_rows(counts, brute_force.page_counts(tiered, "tier"))
 
 
+def test_the_report_on_parsed_tiers(spark, data_dir):
+    counts, sizes = Counter(), Counter()
+    for page in brute_force.tiered(parsed_work_list(data_dir), NESTED_TIERS):
+        outcome = "failed" if page["failed"] else "ok" if page["digest"] else "empty"
+        values = {"outcome": outcome, "status": page["status"] and str(page["status"]), "lang": page["lang"]}
+        counts.update((page["tier"], *entry) for entry in values.items())
+        sizes[page["tier"]] += 1
+    expected = [
+        {"tier": tier, "section": section, "value": value, "pages": count, "share": count / sizes[tier]}
+        for (tier, section, value), count in counts.items()
+    ]
+    assert_same_rows(curation.parse_tiers_job(spark, data_dir), expected)
+
+
+def test_hot_files_are_staged_and_the_rest_fetched_by_range(spark, data_dir):
+    hot = run_sql(data_dir, f"FROM ({index_reports.HOT_ARCHIVES_SQL}) SEMI JOIN archive_files USING (warc_filename)")
+    names = {row["warc_filename"] for row in hot}
+    captures = [
+        row | {"tld": None, "staged": is_staged}
+        for is_staged, statement in {True: pages.FETCH_RECORDS_SQL, False: pages.FETCH_REMOTE_RECORDS_SQL}.items()
+        for row in run_sql(data_dir, statement)
+        if (row["warc_filename"] in names) == is_staged
+    ]
+    assert_same_rows(curation.stage_and_parse_job(spark, data_dir).drop("crawl"), brute_force.parse(data_dir, captures))
+
+
+def test_tricky_pages_and_codings_give_the_hand_written_rows(spark, tmp_path):
+    folder = write_tricky_tables(tmp_path)
+    titles, blocks, hrefs = zip(*TRICKY_PAGES.values())
+    assert sorted(pages.page_title(spark, folder).collect()) == list(enumerate(titles))
+    found = sorted(pages.page_text_blocks(spark, folder).select("page_id", "position", "text").collect())
+    assert found == [(n, *block) for n, own in enumerate(blocks) for block in enumerate(own)]
+
+    *plain, two_members, brotli = sorted(pages.curate_pages(spark, folder).collect(), key=lambda page: page.url)
+    assert [(page.title, page.outlinks, page.parse_errors) for page in plain] == [
+        (titles[n], [f"https://{n}.test{href}" for href in own], None) for n, own in enumerate(hrefs)
+    ]
+    assert (two_members.title, two_members.digest) == ("first second", sha1(b"<title>first second</title>").hexdigest())
+    assert (brotli.digest, brotli.parse_errors) == (None, "undecodable record: the coding br can't be undone")
+
+
 def test_cdx_to_curated_report(spark, data_dir):
     staged = run_sql(data_dir, f"FROM ({cdx.CDX_TO_OFFSETS_SQL}) SEMI JOIN archive_files USING (warc_filename)")
     expected = brute_force.page_counts(brute_force.parse(data_dir, staged), "tld", "status", "lang")

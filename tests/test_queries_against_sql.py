@@ -1,6 +1,7 @@
-"""Every query that SQL can state returns what DuckDB computes, and every query copes with empty tables."""
+"""Every query that SQL can state returns what DuckDB computes, and every query keeps its columns on empty tables."""
 
 import sys
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,8 @@ STATEMENTS = {
     name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()
 }
 
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
+
 # Reports that have their rows whatever the input, and that no SQL states.
 FIXED_ROWS = {"topic_diagnostics": 6, "fit_topics": 20}
 
@@ -25,6 +28,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     if STATEMENTS[name]:
         assert_same_rows(result, run_sql(empty_dir, STATEMENTS[name]))
     else:

@@ -150,3 +150,11 @@ def test_an_end_to_end_run_does_not_parse_twice(spark, paths, tmp_path):
     end_to_end.index_to_edges(spark, paths, LATEST_EDU_GOV_HTTPS, str(tmp_path))
     assert finished.items() < data_files(tmp_path).items()
     assert spark.read.parquet(str(tmp_path / "edges")).count() > 0
+
+
+def test_a_crawl_that_is_offered_before_its_pages_exist_is_merged_later(spark, odd_dir, tmp_path):
+    tables, early, graph = Tables(spark, odd_dir), str(tmp_path / "early"), str(tmp_path / "graph")
+    write_dataset(tables["curated_pages"].where(f"crawl != '{LATEST_CRAWL}'"), early)
+    incremental.merge_edges(spark, early, CRAWLS, graph)
+    incremental.merge_edges(spark, tables.path("curated_pages"), CRAWLS, graph)
+    assert_same_rows(incremental.read_merged_edges(spark, graph), run_sql(odd_dir, MERGE_DOMAIN_EDGES_SQL))

@@ -8,11 +8,13 @@ import pytest
 from crawlframe import schemas
 from crawlframe.config import Paths
 from crawlframe.plans.curation import replace_crawl, retry_failed_pages
-from crawlframe.sources.datasets import read_dataset
+from crawlframe.queries.inputs import Tables
+from crawlframe.sources.datasets import read_curated, read_dataset
 from crawlframe.streaming import summaries
 from crawlframe.streaming.ingest import stream_cdx_offsets, stream_parse_archives
-from crawlframe.streaming.runs import Inbox
-from tests.support import frame, killed_before_note
+from crawlframe.streaming.runs import Inbox, backfill
+from tests.brute_force import parsed_work_list
+from tests.support import assert_same_rows, frame, killed_before_note
 
 
 def forget_commit(out: Path, batch: int) -> None:
@@ -95,3 +97,24 @@ def test_the_output_of_a_stream_is_not_changed_in_place(spark, tmp_path):
         retry_failed_pages(spark, paths, out)
     with pytest.raises(ValueError, match="written by a stream"):
         replace_crawl(spark, paths, inbox.folder, "C", out)
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 4, 8])
+def test_both_runs_of_a_backfill_read_rows(spark, tmp_path, partitions):
+    def copy(inbox: Inbox):
+        runs.append(inbox.start(inbox.read_parquet(spark, rows.schema).writeStream.format("noop"), str(tmp_path)))
+        return runs[-1]
+
+    rows, runs = spark.range(0, 240, 1, partitions), []
+    backfill(rows, copy)
+    first, second = (sum(batch["numInputRows"] for batch in run.recentProgress) for run in runs)
+    assert first > 0 < second and first + second == 240
+
+
+def test_a_parse_stream_that_dies_between_batches_loses_and_doubles_no_page(spark, odd_dir, tmp_path):
+    tables, inbox, out = Tables(spark, odd_dir), Inbox(str(tmp_path / "inbox")), tmp_path / "curated"
+    for batch, part in enumerate(["tld <=> 'edu'", "NOT tld <=> 'edu'"]):
+        tables["capture_offsets"].where(part).write.mode("append").parquet(inbox.folder)
+        stream_parse_archives(spark, tables.paths(with_archives=True), inbox, str(out)).awaitTermination()
+        forget_commit(out, batch)
+    assert_same_rows(read_curated(spark, str(out)).drop("parse_errors"), parsed_work_list(odd_dir))
