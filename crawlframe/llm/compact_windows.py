@@ -31,7 +31,7 @@ def compact_windows(
 
 
 def deep_overlaps(starts: np.ndarray, ends: np.ndarray, depth: int, bridge: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the stretches that ``depth`` or more intervals cover, joined over gaps up to ``bridge``."""
+    """The starts and ends of the stretches under ``depth`` or more intervals, joined over gaps up to ``bridge``."""
     starts, ends = np.sort(starts), np.sort(ends)
     edges = np.sort(np.concatenate((starts, ends)))
     edges = edges[opens_run(edges)]

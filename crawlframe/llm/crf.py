@@ -75,7 +75,8 @@ class SpanTagger:
 
             places, touched = pd.factorize(columns[batch].ravel())
             errors, double_errors = singles - tagged, doubles - (tagged & np.roll(tagged, 1) & ~is_first)
-            gradient = np.append(np.bincount(places, errors.repeat(columns.shape[1])), [errors.sum(), double_errors.sum()])
+            by_feature = np.bincount(places, errors.repeat(columns.shape[1]))
+            gradient = np.append(by_feature, [errors.sum(), double_errors.sum()])
             touched = np.append(touched, [bias, coupling])
             gradient += _WEIGHT_DECAY * weights[touched]
             squares[touched] += gradient**2

@@ -44,7 +44,8 @@ def _banded_distance(rows: Column, columns: Column, limit: int) -> Column:
     surplus = F.size(rows) - F.size(columns)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("bigint").alias("rises"), falls.cast("bigint").alias("falls"), distance.alias("distance"))
+        vectors = rises.cast("bigint").alias("rises"), falls.cast("bigint").alias("falls")
+        return F.struct(*vectors, distance.alias("distance"))
 
     def neither(one: Column, other: Column) -> Column:
         return one.bitwiseOR(other).bitwiseXOR(band)

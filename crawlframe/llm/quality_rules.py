@@ -29,7 +29,9 @@ class QualityLimits:
     """A document is depleted if less of its words remain."""
 
 
-def apply_quality_rules(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Measure every document, remove its boilerplate lines and say whether it is ``kept``.
 
     Words are runs of anything but ASCII white space. Beside ``doc_id`` the result has:

@@ -25,25 +25,26 @@ class Rule:
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_SECRET_NAME = "(?i)(?:password|passwd|secret|token|api_?key)"
+_ACCOUNT_NAME = "(?i)(?:user(?:_?name)?|login|(?:client|account|key|app)_?s?id)"
+_SCHEME = r"(?:https?|s?ftp|ssh|s3|amqps?|rediss?|mysql|postgres(?:ql)?|mongodb(?:\+srv)?)"
 
 RULES = (
-    Rule("assign", "secret", f"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
-         confirmation=f"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{6}}"),
+    Rule("assign", "secret", f"{_SECRET_NAME}{_ASSIGNED}{_VALUE}+", f"^{_SECRET_NAME}{_ASSIGNED}{_VALUE}{{6}}"),
     Rule("access", "identifier", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "secret", "[0-9a-f]{24,}"),
-    Rule("account", "identifier",
-         rf"(?i)(?:user(?:_?name)?|login|(?:client|account|key|app)_?s?id){_ASSIGNED}[\w.@-]{{3,}}", is_weak=True),
+    Rule("account", "identifier", rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{3,}}", is_weak=True),
     Rule("session", "identifier", "ASIA[A-Z0-9]{16,}", is_weak=True),
     Rule("phrase", "secret", rf"""(?i)(?:pwd|pass(?:phrase|code)?){_ASSIGNED}[^\s"';,]{{4,}}""", is_weak=True),
-    Rule("opaque", "secret", "[A-Za-z0-9+/_-]{32,}={0,2}",
-         confirmation="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", is_weak=True),
-    Rule("url", "endpoint",
-         r"(?:https?|s?ftp|ssh|s3|amqps?|rediss?|mysql|postgres(?:ql)?|mongodb(?:\+srv)?)://[\w.:@%-]*\w", is_weak=True),
+    Rule("opaque", "secret", "[A-Za-z0-9+/_-]{32,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", is_weak=True),
+    Rule("url", "endpoint", rf"{_SCHEME}://[\w.:@%-]*\w", is_weak=True),
     Rule("server", "endpoint", rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w-]+\.[\w.:-]*\w", is_weak=True),
 )
 
 BASE_KINDS = [rule.kind for rule in RULES if not rule.is_weak]
 
+SPANS = "array<struct<kind:string,start:int,end:int>>"
+
 _SCOPE_BREAK = Rule("blank line", "break", r"\n[\x20\t\r]*\n")
 
 
@@ -66,10 +67,7 @@ def scan_secrets(documents: DataFrame, reach: int = 256, rules: tuple[Rule, ...]
     reported = parts.where(~F.col("is_weak")).unionByName(_linked(parts, reach))
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
     kinds = F.lit([rule.kind for rule in rules])
-    spans = F.transform(
-        in_order,
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    spans = F.transform(in_order, lambda span: F.struct(kinds[span.rule], span.start, span.end)).cast(SPANS)
     found = reported.groupBy(KEY).agg(spans.alias("spans"))
     return scanned.join(found, KEY, "left").select("doc_id", or_empty("spans").alias("spans"))
 

@@ -89,7 +89,7 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
 
 
 def _windows(documents: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window's ``signature`` and ``centre``. Its shortest passages start ``lead`` words before, ``count`` in a row."""
+    """Each window's ``signature`` and ``centre``. ``count`` shortest passages start from ``lead`` words before it."""
     width = rules.min_shingles
 
     def grow(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -46,7 +46,8 @@ def test_ranks_in_any_order_merge_as_in_the_library(spark):
     draw = random.Random(2)
     longer = sorted({"".join(draw.choices("ab", k=draw.randint(2, 6))).encode() for _ in range(90)})
     draw.shuffle(longer)
-    shuffled = Vocabulary.from_ranks({token: rank for rank, token in enumerate([bytes([b]) for b in range(256)] + longer)})
+    tokens = [bytes([byte]) for byte in range(256)] + longer
+    shuffled = Vocabulary.from_ranks({token: rank for rank, token in enumerate(tokens)})
     rows = [(n, "".join(draw.choices(["a", "b", "ab", "aaa"], k=draw.randint(1, 40)))) for n in range(600)]
     expected = library_encoder(shuffled)
     found = encode(documents(spark, rows), shuffled).select("doc_id", "token_ids").collect()
@@ -71,5 +72,5 @@ def test_the_digests_of_the_sample(spark, sample_dir, vocabulary):
 
     expected = library_encoder(vocabulary)
     found = byte_bpe_digests(spark, sample_dir)
-    assert found.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert found.dtypes[1:] == [("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
     assert_same(found.collect(), map(digests, table(sample_dir, "documents")))

@@ -24,12 +24,13 @@ def test_turns_and_loss_text_read_back_exactly(spark, sample_dir):
         for n in range(150)
     ]
     rows += [(2000, 0, None, None), (2000, 1, "assistant", None), (2000, None, "user", "last"), (None, 0, "user", "")]
-    rows += [(2001, 0, "user", "b"), (2001, 0, "user", "a"), (2001, 0, "user", "a"), (2002, 5, "assistant", prose(1, 50_000))]
+    rows += [(2001, 0, "user", text) for text in "baa"] + [(2002, 5, "assistant", prose(1, 50_000))]
 
     def expected(conv_id: int | None) -> tuple:
-        own = sorted((turn is None, turn, role or "", text or "") for owner, turn, role, text in rows if owner == conv_id)
+        own = sorted((turn is None, turn, role or "", text or "") for of, turn, role, text in rows if of == conv_id)
         trained = "".join(text for *_, role, text in own if role == "assistant")
-        whole, masked = (hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for *_, r, t in own), trained))
+        listed = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        whole, masked = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained))
         return conv_id, len(own), whole, len(trained), masked
 
     found = chat_digests(documents(spark, rows, TURNS)).collect()
@@ -42,13 +43,14 @@ def test_turns_and_loss_text_read_back_exactly(spark, sample_dir):
 
 def test_the_best_branches_equal_a_walk_of_every_path(spark):
     draw, template = random.Random(2), ChatTemplate()
-    trees = {
-        conv_id: {n: (draw.choice([n - 1, draw.randrange(n)]) if n else None, draw.choice([0, 1, 2, None])) for n in range(size)}
-        for conv_id, size in enumerate([1, 2, 5, 30, 30, 60])
-    }
+
+    def reply(n: int) -> tuple:
+        return draw.choice([n - 1, draw.randrange(n)]) if n else None, draw.choice([0, 1, 2, None])
+
+    trees = {conv_id: {n: reply(n) for n in range(size)} for conv_id, size in enumerate([1, 2, 5, 30, 30, 60])}
     trees[6] = {0: (77, 1), 1: (0, 1), 2: (None, 1)}
     rows = [(c, n, parent, "user", str(n), score) for c, tree in trees.items() for n, (parent, score) in tree.items()]
-    circle = [(6, 10, 11, "user", "", 9), (6, 11, 10, "user", "", 9), (6, 12, 11, "user", "", 9), (7, 0, 0, "user", "", 9)]
+    circle = [(*ids, "user", "", 9) for ids in [(6, 10, 11), (6, 11, 10), (6, 12, 11), (7, 0, 0)]]
     rows += [*circle, rows[4], (3, 1, None, "user", "outscored", -1)]
 
     expected = []
@@ -58,10 +60,12 @@ def test_the_best_branches_equal_a_walk_of_every_path(spark):
             while tree[path[0]][0] in tree:
                 path.insert(0, tree[path[0]][0])
         ranked = sorted((-sum(tree[n][1] or 0 for n in path) / len(path), -len(path), path[-1], path) for path in paths)
-        expected += [(conv_id, rank, abs(loss), list(map(str, path))) for rank, (loss, *_, path) in enumerate(ranked[:3], 1)]
+        for rank, (loss, *_, path) in enumerate(ranked[:3], 1):
+            expected.append((conv_id, rank, abs(loss), list(map(str, path))))
 
     chats = format_conversations(frame(spark, rows, MESSAGES).withColumn("turn", F.lit("clash")), branches=3)
-    assert_same(chats.select("conv_id", "branch", "score", template.read_turns(chats.formatted).text).collect(), expected)
+    texts = template.read_turns(chats.formatted).text
+    assert_same(chats.select("conv_id", "branch", "score", texts).collect(), expected)
 
 
 def test_a_template_that_cannot_be_escaped_is_refused():

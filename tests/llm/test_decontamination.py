@@ -26,7 +26,8 @@ def test_the_bit_parallel_subsequence_equals_the_full_table(one, other):
 def test_the_randomised_svd_finds_the_leading_directions(spark):
     draw = np.random.default_rng(1)
     matrix = (draw.normal(size=(90, 4)) * [40, 20, 10, 5]) @ draw.normal(size=(4, 300)) + draw.normal(size=(90, 300))
-    rows = frame(spark, [(list(range(300)), row.tolist()) for row in matrix], "columns array<int>, values array<double>")
+    entries = [(list(range(300)), row.tolist()) for row in matrix]
+    rows = frame(spark, entries, "columns array<int>, values array<double>")
     found = right_singular_vectors(rows.repartition(3), 300, 4)
     assert np.abs(np.linalg.svd(matrix).Vh[:4] @ found) == pytest.approx(np.eye(4), abs=1e-3)
 
@@ -37,7 +38,7 @@ def test_copies_and_paraphrases_are_leaks(spark, index_chars):
         return " ".join("instead" if at % 10 in changed else word for at, word in enumerate(text.split()))
 
     question, statement = prose(1, 40), prose(2, 30)
-    items = [(1, question, "forty two"), (1, question, "forty two"), (None, statement, None), (3, None, None), (4, "one", "")]
+    items = [(1, question, "forty two")] * 2 + [(None, statement, None), (3, None, None), (4, "one", "")]
     cases = [
         (f"{prose(10, 333)} {question} {prose(11, 50)}", [(1, 1.0, False)]),
         (f"{statement.upper().replace(' ', ',\n')} {question}", [(None, 1.0, True), (1, 1.0, False)]),
@@ -66,8 +67,10 @@ def test_recall_against_brute_force(spark, sample_dir):
     # Paraphrases made up for the test: about a fifth of an item's words are dropped, replaced or get a neighbour.
     for n, (_, text) in enumerate(rows[:200]):
         host, at = words(text), draw.randrange(50)
-        variants = ([[word]] * 12 + [[], [draw.choice(host)], [word, draw.choice(host)]] for word in items[n % len(items)])
-        rows.append((5000 + n, " ".join(host[:at] + [word for forms in variants for word in draw.choice(forms)] + host[at:])))
+        item = items[n % len(items)]
+        variants = ([[word]] * 12 + [[], [draw.choice(host)], [word, draw.choice(host)]] for word in item)
+        paraphrase = [word for forms in variants for word in draw.choice(forms)]
+        rows.append((5000 + n, " ".join(host[:at] + paraphrase + host[at:])))
 
     expected = set()
     for doc_id, text in rows:

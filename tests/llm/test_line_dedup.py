@@ -77,7 +77,8 @@ def test_removed_lines_and_links_equal_brute_force(spark, max_edits):
 
     found = dedup_lines(documents(spark, rows), max_edits)
     assert len(links) > 500
-    assert_same(found.select("doc_id", "text", "n_lines", "n_removed", "n_similar", "n_links").collect(), map(expected, rows))
+    found = found.select("doc_id", "text", "n_lines", "n_removed", "n_similar", "n_links")
+    assert_same(found.collect(), map(expected, rows))
 
 
 def test_odd_documents_keep_their_lines_and_columns(spark):

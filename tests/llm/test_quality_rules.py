@@ -34,11 +34,12 @@ def test_measures_equal_a_plain_count(spark, sample_dir):
 
 def test_lines_go_where_their_host_repeats_them(spark):
     def footer(number: int) -> str:
-        return f"Page {number} of our site{'!' * (number % 3)}".swapcase() if number % 2 else f"page {number}, of our site"
+        return f"PAGE {number} Of Our Site{'!' * (number % 3)}" if number % 2 else f"page {number}, of our site"
 
     ten_times = prose(50, 6)
     rows = [(n, f"{prose(n, 60)}\n\n{footer(n)}" + f"\n{ten_times}" * (n < 10), "big") for n in range(40)]
-    rows += [rows[0], (40, "\n".join([prose(40, 20), *(f"Page{n} of{'.' * n} our{',' * n} site" for n in range(9))]), "big")]
+    footers = [f"Page{n} of{'.' * n} our{',' * n} site" for n in range(9)]
+    rows += [rows[0], (40, "\n".join([prose(40, 20), *footers]), "big")]
     rows += [(41, f"{prose(41, 60)}\n{footer(41)}\n{footer(41)}\n{footer(41)}", "other")]
     rows += [(n, f"{prose(n, 60)}\nmenu", None) for n in range(42, 45)]
 

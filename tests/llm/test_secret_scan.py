@@ -12,7 +12,9 @@ from tests.support import table
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUpKey0/" * 4
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def strong_spans(text: str) -> list[tuple]:
@@ -57,9 +59,10 @@ def test_weak_parts_need_a_complement_nearby(spark):
 
 def test_jumbled_parts_equal_a_plain_search(spark):
     draw = random.Random(3)
-    parts = [ACCESS, ACCESS[:-1], OPAQUE, "0a" * 12, "f" * 23, "token=", "TOKEN : '", 'Api_Key"=', "ſecret=", "passwd:"]
-    parts += ["abcde", "abcdef", "user: nobody", "pwd=made-up", "ssh://host.invalid", "\n", "\n\n", "é😀", "=", "!" * 15]
-    texts = ["".join(draw.choice(parts) + draw.choice(["", " "]) for _ in range(draw.randrange(40))) for _ in range(400)]
+    parts = [ACCESS, ACCESS[:-1], OPAQUE, "0a" * 12, "f" * 23, "abcde", "abcdef", "\n", "\n\n", "é😀", "=", "!" * 15]
+    parts += ["token=", "TOKEN : '", 'Api_Key"=', "ſecret=", "passwd:", "user: nobody", "pwd=made-up", "ssh://a.invalid"]
+    parts += [f"{part} " for part in parts]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)]
     rows = list(enumerate(texts)) + [(7, texts[7]), (7, texts[8]), (None, texts[9])] + ODD_DOCUMENTS
     rows.append((500, "0" * 300_000 + " token=" + "x" * 300_000))
     found = scan_secrets(documents(spark, rows), reach=20).collect()

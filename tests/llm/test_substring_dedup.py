@@ -45,7 +45,8 @@ def test_planted_passages_go_and_all_else_stays(spark):
         expected += [(n, source, [], is_repeat)]
         expected += [(500 + n, f"{before}\n{reused * (not is_repeat)}\n{after}", [n] * is_repeat, is_repeat)]
     rows += [(700 + n, rows[0][1]) for n in range(150)] + [(900, "la " * 5_000), (901, "la " * 5_000)] + ODD_DOCUMENTS
-    expected += [(700 + n, "! ", [0], True) for n in range(150)] + [(900, "la " * 5_000, [], True), (901, " ", [900], True)]
+    expected += [(700 + n, "! ", [0], True) for n in range(150)]
+    expected += [(900, "la " * 5_000, [], True), (901, " ", [900], True)]
     expected += [(doc_id, text or "", [], False) for doc_id, text in ODD_DOCUMENTS]
 
     found = dedup_passages(documents(spark, rows)).collect()
@@ -59,7 +60,8 @@ def test_recall_and_precision_on_the_sample(spark, sample_dir):
     for doc_id, text in sorted(sample_documents(sample_dir, 10**6)):
         matches = list(re.finditer(r"[^\W_]+", text))
         words = [match[0].lower() for match in matches]
-        is_removed = np.array([any(start <= word.start() < end for start, end in found[doc_id]) for word in matches], bool)
+        spans = found[doc_id]
+        is_removed = np.array([any(start <= word.start() < end for start, end in spans) for word in matches], bool)
         is_old = {50: np.zeros(len(words), bool), 5: np.zeros(len(words), bool)}
         for size, marks in is_old.items():
             for start in range(len(words) - size + 1):

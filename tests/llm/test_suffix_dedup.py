@@ -14,6 +14,8 @@ from crawlframe.llm.queries import repeated_byte_digests
 from crawlframe.llm.suffix_dedup import dedup_byte_strings
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same, distinct_in_order, documents, prose, runs, sample_documents
 
+REPEATS = st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"]), st.integers(1, 200))
+
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     def windows(content: bytes) -> list[int]:
@@ -36,7 +38,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"]), st.integers(1, 200)), min_size=1, max_size=6))
+@given(st.lists(REPEATS, min_size=1, max_size=6))
 def test_buckets_are_the_suffix_array(repeats):
     text = b"".join(unit * times for unit, times in repeats) * 2
     buckets = SuffixSorter(text).buckets(np.arange(len(text)), bucket_size=50)
@@ -62,6 +64,8 @@ def test_removed_bytes_equal_brute_force(spark, length, max_bucket_pieces):
 
 def test_the_digests_of_the_sample(spark, sample_dir):
     found = repeated_byte_digests(spark, sample_dir)
-    assert found.dtypes == [(n, "bigint") for n in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [("kept_sha256", "string")]
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert [kind for _, kind in found.dtypes] == ["bigint"] * 4 + ["string"]
     expected = brute_force(sample_documents(sample_dir, 10**6), 400)
-    assert_same(found.collect(), ((*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in expected))
+    digests = ((*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in expected)
+    assert_same(found.collect(), digests)

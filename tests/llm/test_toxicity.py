@@ -63,12 +63,13 @@ def test_document_labels_lead_to_the_offending_offsets(spark):
     assert scores[9001] == scores[9002] == 0 and scores[700] > 10 * scores[9004]
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    scores = toxicity_scores(spark, folder)
-    assert scores.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+def test_held_out_accuracy_on_the_sample(spark, large_dir):
+    scores = toxicity_scores(spark, large_dir)
+    assert scores.dtypes[1:4] == [("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
     found = {row.doc_id: row for row in scores.collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
-    held_out = [row for row in table(folder, "labels") if found[row["doc_id"]].held_out]
-    caught, accused = (np.mean([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == label]) for label in (1, 0))
+    held_out = [row for row in table(large_dir, "labels") if found[row["doc_id"]].held_out]
+    caught, accused = (
+        np.mean([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == label]) for label in (1, 0)
+    )
     assert caught >= 0.9 and accused <= 0.01
