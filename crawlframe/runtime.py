@@ -1,10 +1,13 @@
 """What operators need from the session: shared storage, checkpoints and bounded reads to the caller."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -25,6 +28,7 @@ _LARGE_ROW_GROUP_BYTES = 512 << 20
 _CONCURRENT_JOBS = 4
 
 _OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_INTERMEDIATES: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,6 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     files.remove_on_exit(spark, path)
     table = spark.read.schema(rows.schema).parquet(path)
     _OWN_TABLES[table] = path
+    _INTERMEDIATES.get([]).append(table)
     return table
 
 
@@ -86,10 +91,31 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return successor
 
 
+def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function ``materialize`` its result, and then ``release`` every table that it made on the way."""
+
+    @wraps(compute)
+    def compute_and_store(*args, **kwargs) -> DataFrame:
+        scope = _INTERMEDIATES.set(intermediates := [])
+        try:
+            rows = compute(*args, **kwargs)
+        finally:
+            _INTERMEDIATES.reset(scope)
+        result = materialize(rows)
+        release(*intermediates)
+        return result
+
+    return compute_and_store
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise shuffle files stay until the next garbage collection. A session's own choice is respected."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+    """Otherwise shuffle files stay until the next garbage collection.
+
+    The setting holds for the whole session, so it is left alone if the session has it, and by concurrent jobs.
+    """
+    is_concurrent = threading.current_thread() is not threading.main_thread()
+    if is_concurrent or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
         yield
         return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
