@@ -99,7 +99,7 @@ def _messages(odds: np.ndarray, boost: float, is_first: np.ndarray) -> np.ndarra
     """The odds of each word being tagged, given the words up to it.
 
     The recurrence is applied at all positions at once, and again wherever its input has changed. That ends at the
-    values of a word-by-word pass, after as many rounds as a word's influence reaches.
+    values of a word-by-word pass, after as many sweeps as a word's influence reaches.
     """
     messages, has_input = odds.copy(), np.append(~is_first, False)
     stale = np.flatnonzero(has_input)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crawlframe.functions.expressions import sum_or_zero
@@ -13,7 +13,7 @@ from crawlframe.llm.batches import Columns, append_columns, as_strings
 from crawlframe.llm.documents import whole_text
 from crawlframe.llm.latent_index import STRIDE, LatentIndex, SearchSettings
 from crawlframe.llm.words import Words
-from crawlframe.runtime import materialize
+from crawlframe.runtime import supersede
 
 LEAKS = "array<struct<item_id:bigint,overlap:double,has_answer:boolean>>"
 
@@ -48,25 +48,28 @@ def find_leaks(
     Case, punctuation and spacing don't matter, and an overlap that just meets a limit counts.
 
     Documents are not shuffled, and keep their other columns. Null and empty texts on either side match nothing, and
-    repeated items count once. Items are searched for in rounds of about ``index_chars`` characters, which bounds
+    repeated items count once. Items are searched for in shards of about ``index_chars`` characters, which bounds
     what is collected and broadcast.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct()
-    rounds = math.ceil(items.agg(sum_or_zero(F.length("text") + F.length("answer") + 1)).first()[0] / index_chars)
+    shards = math.ceil(items.agg(sum_or_zero(F.length("text") + F.length("answer") + 1)).first()[0] / index_chars)
 
-    searched = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    for turn in range(rounds):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == turn).collect()
+    searched = so_far = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
+    for shard in range(shards):
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         lengths = Words([item.text for item in share]).counts
         share = sorted((item for item, words in zip(share, lengths) if words >= rules.min_item_words), key=repr)
         if share:
             index = LatentIndex.fit([item.text for item in share], documents, settings)
-            searched = _search(materialize(searched) if turn else searched, index, share, rules, settings)
+            so_far = supersede(so_far, searched) if shard else searched
+            searched = _search(so_far, index, share, rules, settings)
     return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
-def _search(documents: DataFrame, index: LatentIndex, items: list, rules: LeakRules, settings: SearchSettings):
+def _search(
+    documents: DataFrame, index: LatentIndex, items: list[Row], rules: LeakRules, settings: SearchSettings
+) -> DataFrame:
     questions, answers = _word_lists([item.text for item in items]), _word_lists([item.answer for item in items])
     wanted = [
         (item.item_id, question, answer or question[-rules.closing_words :])

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import Columns, as_strings, map_slices, opens_run
+from crawlframe.llm.batches import Columns, as_strings, map_slices, opens_run, ranges
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.documents import (
     KEY,
@@ -26,7 +26,7 @@ from crawlframe.llm.documents import (
 )
 from crawlframe.llm.words import Words, mix
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import materialize
+from crawlframe.runtime import materialize, stored
 
 _RANGE = [*KEY, "first", "stop"]
 _SOURCE_RANGE = [f"source_{name}" for name in _RANGE]
@@ -57,7 +57,7 @@ def dedup_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -
     repeat, ``n_reused``, the passages that later documents take from this one, and ``has_repeats`` if it is on
     either side. A null text becomes empty, repeated rows are one document, and other columns are passed on.
     """
-    passages = materialize(repeated_passages(documents, rules))
+    passages = repeated_passages(documents, rules)
     source_ids = F.sort_array(F.collect_set(F.nullif("source_doc", F.lit(NO_ID))))
     taken = passages.groupBy(KEY).agg(merged_spans().alias("spans"), source_ids.alias("source_ids"))
     given = passages.groupBy(_SOURCE_KEY).count().toDF(*KEY, "n_reused")
@@ -74,12 +74,13 @@ def dedup_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -
     )
 
 
+@stored
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each passage, as ``KEY``, ``start`` and ``end``, with an earlier source and their verified ``similarity``.
 
     Words are runs of letters and digits in any case. All windows with one min-hash are represented by the earliest,
-    so that a passage in a million documents makes a million comparisons and not their square. A passage is therefore
-    missed if it is a mosaic: if most of its shingles come from several other texts, all earlier than its source.
+    so that a passage in a million documents makes a million comparisons and not their square. A passage can therefore
+    be missed if its source is itself a mosaic, with next to no shingle that some earlier text doesn't have.
     """
     candidates = materialize(_candidates(_collisions(materialize(_windows(documents, rules))), rules))
     wanted = candidates.select(_RANGE).union(candidates.select(_SOURCE_RANGE)).distinct()
@@ -144,7 +145,9 @@ def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
             is_new = opens_run(owner) | opens_run(source) | opens_run(version) | (np.diff(shift, prepend=0) > margin)
             openers, closers = np.flatnonzero(is_new), np.flatnonzero(np.roll(is_new, -1))
             starts = ((np.cumsum(is_new) - 1) << 32) + first
-            starts, ends = deep_overlaps(starts, starts + count, rules.min_collisions, rules.min_words + 2 * margin)
+            votes = _votes((owner << 32) + first, count, rules)
+            starts, ends = starts.repeat(votes), (starts + count).repeat(votes)
+            starts, ends = deep_overlaps(starts, ends, rules.min_collisions, rules.min_words + 2 * margin)
 
             places, firsts = np.divmod(starts, 1 << 32)
             firsts, stops = firsts - margin, firsts + (ends - starts - 1) + rules.min_words + margin
@@ -159,6 +162,22 @@ def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
     return map_slices(collisions, "collisions", join, schema)
 
 
+def _votes(starts: np.ndarray, counts: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For how many collisions each window counts. A document's windows are in the order of their sources.
+
+    A window only names the earliest holder of its min-hash, so a partial quotation takes votes from a later text
+    that has the whole passage. Where nearly all hashes have a source, the latest of them may hold them all.
+    """
+    points = np.unique(starts)
+    firsts = np.searchsorted(points, starts)
+    lengths = np.searchsorted(points, starts + counts) - firsts
+    covered, latest = ranges(firsts, lengths), np.zeros(len(points), np.int64)
+    np.maximum.at(latest, covered, np.repeat(np.arange(len(starts)), lengths))
+    votes = np.ones(len(starts), np.int64)
+    votes[latest[np.bincount(covered) >= max(rules.hashes - 1, rules.min_collisions)]] = rules.min_collisions
+    return votes
+
+
 def _excerpts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``text`` of word ranges, and its ``offset`` in the document."""
 

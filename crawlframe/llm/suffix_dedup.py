@@ -33,7 +33,7 @@ from crawlframe.llm.documents import (
 )
 from crawlframe.llm.words import RangeHashes
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import materialize, shuffle_partitions
+from crawlframe.runtime import materialize, shuffle_partitions, stored
 
 _POSITION_BITS = np.uint64(2**24 - 1)
 _NARROWING = 8
@@ -49,17 +49,8 @@ def dedup_byte_strings(documents: DataFrame, min_bytes: int = 400, max_bucket_pi
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    # The anchor is chosen among so many offsets, a power of two that leaves it a third of the window or more.
-    width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
-    pieces = _pieces(_shared_anchors(documents, min_bytes, width), documents, min_bytes, width)
-    pieces = _bucketed(pieces, min_bytes, width, max_bucket_pieces)
-
-    placed = pieces.join(materialize(_repeats(pieces, min_bytes)), "piece").withColumn("origin", F.explode("origins"))
-    placed = placed.select(*KEY, *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    found = materialize(placed.groupBy(KEY).agg(merged_spans().alias("spans")))
-
     content, spans = whole_text().cast("binary"), or_empty("spans")
-    return with_findings(documents, found).withColumns(
+    return with_findings(documents, _repeated_spans(documents, min_bytes, max_bucket_pieces)).withColumns(
         {
             "spans": spans,
             "n_bytes": F.length(content).cast("bigint"),
@@ -69,6 +60,18 @@ def dedup_byte_strings(documents: DataFrame, min_bytes: int = 400, max_bucket_pi
     )
 
 
+@stored
+def _repeated_spans(documents: DataFrame, min_bytes: int, max_bucket_pieces: int) -> DataFrame:
+    # The anchor is chosen among so many offsets, a power of two that leaves it a third of the window or more.
+    width = 1 << ((2 * min_bytes // 3).bit_length() - 1)
+    pieces = _pieces(_shared_anchors(documents, min_bytes, width), documents, min_bytes, width)
+    pieces = _bucketed(pieces, min_bytes, width, max_bucket_pieces)
+
+    placed = pieces.join(materialize(_repeats(pieces, min_bytes)), "piece").withColumn("origin", F.explode("origins"))
+    placed = placed.select(*KEY, *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    return placed.groupBy(KEY).agg(merged_spans().alias("spans"))
+
+
 def _anchored_runs(text: bytes, min_bytes: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The runs of windows with one anchor: its hash, the first window's start, their number, and its offset there."""
     anchor_bytes = min_bytes - width + 1
@@ -84,6 +87,7 @@ def _anchored_runs(text: bytes, min_bytes: int, width: int) -> Iterator[tuple[np
         yield hashes[anchors].view(np.int64), origin + firsts, counts, anchors - firsts
 
 
+@stored
 def _shared_anchors(documents: DataFrame, min_bytes: int, width: int) -> DataFrame:
     """Per document, the hashes of its ``anchors`` that occur more than once in the corpus."""
 
@@ -103,7 +107,7 @@ def _shared_anchors(documents: DataFrame, min_bytes: int, width: int) -> DataFra
     anchors = materialize(map_slices(keyed_texts(documents), "text", list_anchors, schema))
     shared = materialize(anchors.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     wanted = HotKeys.among(shared).join(anchors, shared.select("anchor"), ["anchor"], "doc", "left_semi")
-    return materialize(wanted.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors")))
+    return wanted.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
 
 
 def _pieces(wanted: DataFrame, documents: DataFrame, min_bytes: int, width: int) -> DataFrame:

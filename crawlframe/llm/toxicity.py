@@ -13,7 +13,7 @@ from crawlframe.llm.batches import Columns, append_columns, as_strings, grouped,
 from crawlframe.llm.crf import SpanTagger, lexical_features, neighbours
 from crawlframe.llm.documents import SPANS, or_empty, whole_text
 from crawlframe.llm.words import Words
-from crawlframe.runtime import materialize
+from crawlframe.runtime import materialize, stored
 
 THRESHOLD = 0.5
 
@@ -57,6 +57,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 20_000) -> SpanTagger:
     return SpanTagger.fit([row.text for row in drawn], [row.spans for row in drawn])
 
 
+@stored
 def label_tokens(
     documents: DataFrame,
     labels: DataFrame,
@@ -100,7 +101,7 @@ def label_tokens(
             ]
 
     examples = map_slices(sample, "text", cut, f"text string, spans {SPANS}, toxic boolean")
-    return materialize(examples.where((F.size("spans") > 0) | ~F.col("toxic")).drop("toxic"))
+    return examples.where((F.size("spans") > 0) | ~F.col("toxic")).drop("toxic")
 
 
 def _cues(sample: DataFrame, min_precision: float, min_evidence: float) -> np.ndarray:

@@ -54,6 +54,18 @@ def test_planted_passages_go_and_all_else_stays(spark):
     assert_same(((row.doc_id, row.text, row.source_ids, row.has_repeats) for row in found), expected)
 
 
+def test_an_earlier_partial_quotation_does_not_hide_a_repeat(spark):
+    rows = []
+    for n in range(100):
+        passage = prose(n, 60).split()
+        for use, words in enumerate([passage[:40], passage, passage]):
+            rows.append((3 * n + use, " ".join([prose(1000 + 3 * n + use, 40), *words, prose(2000 + 3 * n + use, 40)])))
+    shortened = dedup_passages(documents(spark, rows)).where("n_removed > 0")
+    sources = dict(shortened.select("doc_id", "source_ids").collect())
+    assert len(sources) >= 93
+    assert all(doc_id % 3 == 2 and own == [doc_id - 1] for doc_id, own in sources.items())
+
+
 def test_recall_and_precision_on_the_sample(spark, sample_dir):
     found = {row.doc_id: row.spans for row in deduplicated_passages(spark, sample_dir).collect()}
     first_uses, counts = {}, np.zeros(4, int)
