@@ -16,6 +16,10 @@ _PLACE = [*KEY, "position"]
 _SIZE_STEP = 4
 _MAX_BUCKET_LINES = 8
 
+# A substitution takes two bigrams away and adds two.
+_BIGRAMS_PER_EDIT = 4
+_SKETCH_BITS = 63
+
 
 def dedup_lines(documents: DataFrame, max_edits: int = 2, min_segment_chars: int = 8) -> DataFrame:
     """Remove from each ``text`` the lines that lie within ``max_edits`` of an earlier line of the corpus.
@@ -115,7 +119,7 @@ def _links(lines: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.select("line", "length", buckets)
     indexed = entries.where(F.col("number") <= max_edits)
     crowded = materialize(indexed.groupBy("bucket").count().where(F.col("count") > _MAX_BUCKET_LINES).select("bucket"))
-    pairs = materialize(_probe(entries.join(crowded, "bucket", "left_anti"), max_edits))
+    pairs = materialize(_probe(entries.join(crowded, "bucket", "left_anti").withColumn("sketch", F.lit(0)), max_edits))
     crowd = materialize(entries.join(crowded, "bucket", "left_semi"))
 
     wanted = pairs.select(F.explode(F.array("line", "other")).alias("line")).union(crowd.select("line"))
@@ -130,35 +134,39 @@ def _links(lines: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
 
 def _probe(entries: DataFrame, max_edits: int) -> DataFrame:
     """Each ``line`` with the ``other`` lines, no longer than itself, that have a segment in one of its buckets."""
-    index = entries.where(F.col("number") <= max_edits).select(
-        "bucket", F.col("line").alias("other"), F.col("length").alias("other_length")
-    )
+    index = entries.where(F.col("number") <= max_edits).select("bucket", "line", "length", "sketch")
     surplus = F.col("length") - F.col("other_length")
-    is_candidate = surplus.between(1, max_edits) | ((surplus == 0) & (F.col("line") > F.col("other")))
-    return entries.join(index, "bucket").where(is_candidate).select("line", "other")
+    is_shorter = surplus.between(1, max_edits) | ((surplus == 0) & (F.col("line") > F.col("other")))
+    is_alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= _BIGRAMS_PER_EDIT * max_edits
+    found = entries.join(index.toDF("bucket", "other", "other_length", "other_sketch"), "bucket")
+    return found.where(is_shorter & is_alike).select("line", "other")
 
 
 def _subdivided(crowd: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Split crowded buckets, as the variants of one template fill them, without parting any two linked lines.
 
     Characters are dealt into classes. An edit touches at most two, so of ``2 * max_edits + 2`` classes there are
-    two in which linked lines have the very same sequence of characters. Each choice of two is a bucket.
+    two in which linked lines have the very same sequence of characters. Each choice of two is a bucket. Lines that
+    still meet are told apart by their ``sketch``, in which every bigram flips a bit.
     """
     classes = 2 * max_edits + 2
 
-    def sequences(codes: Column) -> Column:
-        return F.transform(
-            F.lit(list(range(classes))), lambda chosen: F.xxhash64(F.filter(codes, lambda code: code % classes == chosen))
-        )
-
     def choices(hashes: Column) -> Column:
         chosen = combinations(range(classes), 2)
         return F.array(*(F.xxhash64(F.lit(number), hashes[a], hashes[b]) for number, (a, b) in enumerate(chosen)))
 
-    marks = bind(bind(F.transform(F.split("text", ""), lambda character: F.ascii(character)), sequences), choices)
-    marked = materialize(texts.join(crowd, "line", "left_semi").select("line", marks.alias("marks")))
+    def summary(codes: Column) -> Column:
+        numbers = F.lit(list(range(classes)))
+        sequences = F.transform(numbers, lambda number: F.xxhash64(F.filter(codes, lambda c: c % classes == number)))
+        bits = F.lit([1 << bit for bit in range(_SKETCH_BITS)])
+        flips = F.transform(codes, lambda code, at: bits[F.pmod(F.hash(code, F.get(codes, at + 1)), _SKETCH_BITS)])
+        sketch = F.aggregate(flips, F.lit(0).cast("bigint"), lambda total, flip: total.bitwiseXOR(flip))
+        return F.array(F.struct(bind(sequences, choices).alias("marks"), sketch.alias("sketch")))
+
+    codes = F.transform(F.split("text", ""), lambda character: F.ascii(character))
+    marked = materialize(texts.join(crowd, "line", "left_semi").select("line", F.inline(bind(codes, summary))))
     spread = crowd.join(marked, "line").withColumn("mark", F.explode("marks"))
-    return spread.withColumn("bucket", F.xxhash64("bucket", "mark")).select(crowd.columns)
+    return spread.withColumn("bucket", F.xxhash64("bucket", "mark")).select(*crowd.columns, "sketch")
 
 
 def _fetch(lines: DataFrame, documents: DataFrame) -> DataFrame:
