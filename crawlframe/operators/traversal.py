@@ -33,7 +33,6 @@ def connected_components(edges: DataFrame, vertex: str = "domain") -> DataFrame:
     while not remaining.isEmpty():
         leaders = materialize(_choose_leaders(remaining, len(merges) // _PASSES_PER_DRAW))
         hubs = HotKeys.among(leaders.select("member", "degree"))
-        leaders = leaders.drop("degree")
         merges.append((leaders, hubs))
         contracted = _relabel(_relabel(remaining, "src", "dst", leaders, hubs), "dst", "src", leaders, hubs)
         undirected = contracted.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -112,7 +111,7 @@ def _doubled_size(paths: DataFrame, stride: int) -> int:
 
 
 def _stored_pairs(edges: DataFrame, vertex: str) -> DataFrame:
-    return materialize(edges.select(vertex, f"dst_{vertex}").toDF("src", "dst")).dropna()
+    return materialize(edges.select(vertex, f"dst_{vertex}").toDF("src", "dst").dropna())
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
