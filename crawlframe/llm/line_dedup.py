@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.expressions import bind, computed_once, sum_or_zero
 from crawlframe.llm.documents import KEY, WORD, keyed_texts, or_empty, whole_text, with_findings, with_texts
 from crawlframe.llm.edit_distance import within_edits
-from crawlframe.runtime import materialize
+from crawlframe.runtime import materialize, stored
 
 _PLACE = [*KEY, "position"]
 
@@ -35,12 +35,19 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_segment_chars: int
     """
     if min_segment_chars < _SIZE_STEP:
         raise ValueError(f"segments need at least {_SIZE_STEP} characters")
+    judged = with_findings(documents, _verdicts(documents, max_edits, min_segment_chars))
+    return _rewritten(judged.fillna(0, ["n_similar", "n_links"]))
+
+
+@stored
+def _verdicts(documents: DataFrame, max_edits: int, min_segment_chars: int) -> DataFrame:
+    """Per document that is the first to have some line, the positions of the lines that stay, and the counts."""
     lines = materialize(_distinct_lines(documents, max_edits, min_segment_chars))
     links = _links(lines, documents, max_edits)
 
     ends = links.select(F.posexplode(F.array("earlier", "later")).alias("is_later", "line"))
     linked = materialize(ends.groupBy("line").agg(F.max("is_later").alias("is_similar"), F.count("*").alias("links")))
-    verdicts = (
+    return (
         lines.join(linked, "line", "left")
         .groupBy(KEY)
         .agg(
@@ -49,7 +56,6 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_segment_chars: int
             sum_or_zero("links").alias("n_links"),
         )
     )
-    return _rewritten(with_findings(documents, materialize(verdicts)).fillna(0, ["n_similar", "n_links"]))
 
 
 def _rewritten(documents: DataFrame) -> DataFrame:
@@ -128,7 +134,8 @@ def _links(lines: DataFrame, documents: DataFrame, max_edits: int) -> DataFrame:
 
     both = pairs.join(texts, "line").join(texts.toDF("other", "other_place", "other_text"), "other")
     checked = both.withColumn("is_link", computed_once(within_edits(F.col("text"), F.col("other_text"), max_edits)))
-    ordered = F.when(F.col("place") < F.col("other_place"), F.array("line", "other")).otherwise(F.array("other", "line"))
+    is_earlier = F.col("place") < F.col("other_place")
+    ordered = F.when(is_earlier, F.array("line", "other")).otherwise(F.array("other", "line"))
     return checked.where("is_link").select(ordered[0].alias("earlier"), ordered[1].alias("later"))
 
 
