@@ -1,7 +1,7 @@
 """Byte-level BPE with the ids that tiktoken gives, as relational queries that each task runs in its own DuckDB."""
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -23,34 +23,41 @@ _SLICE_BYTES = 1 << 20
 _MAX_CACHED_WORDS = 500_000
 
 # A row is a token with its byte offsets. Each step contracts a word's leftmost pair of minimum rank, until it has
-# none. If the new token can form no pair of lower rank, the next steps would contract the pair's further
-# occurrences from left to right, so these are taken at once. A long run of one character then needs few steps.
+# none. A long word takes a shortcut: if it holds no rival of the new token, the next steps would contract the pair's
+# further occurrences from left to right, so these are taken at once. A run of one character then needs few steps.
 _CONTRACT_PAIRS = """
 WITH RECURSIVE tokens(word, start, stop, token, is_final) AS (
     SELECT word, start, start + 1, token, false FROM single_bytes
     UNION ALL (
-        WITH current AS MATERIALIZED (SELECT * FROM tokens WHERE NOT is_final),
+        WITH current AS MATERIALIZED (SELECT word, start, stop, token FROM tokens WHERE NOT is_final),
         pairs AS MATERIALIZED (
-            SELECT one.word, one.start, one.stop AS middle, other.stop, merges.rank, merges.is_stable
+            SELECT one.word, one.start, one.stop AS middle, other.stop, rank, (rank::BIGINT << 32) + one.start AS turn
             FROM current one
             JOIN current other ON other.start = one.stop AND other.word = one.word
             JOIN merges ON merges.head = one.token AND merges.tail = other.token
         ),
-        lowest AS MATERIALIZED (SELECT word, min(rank) AS rank, arg_min(start, (rank::BIGINT << 32) + start) AS leftmost
-                                FROM pairs GROUP BY word),
-        eligible AS (
-            SELECT pairs.*, start < lag(stop, 1, 0) OVER (ORDER BY start) AS is_overlapping
-            FROM pairs JOIN lowest USING (word, rank)
-            WHERE is_stable OR start = leftmost
+        leftmost AS MATERIALIZED (
+            SELECT word, arg_min(start, turn) AS start, arg_min(middle, turn) AS middle, arg_min(stop, turn) AS stop,
+                min(rank) AS rank, count(*) > 32 AS is_long
+            FROM pairs GROUP BY word
+        ),
+        long AS MATERIALIZED (SELECT word, rank, start AS first FROM leftmost WHERE is_long),
+        contested AS (SELECT word FROM current JOIN long USING (word) JOIN rivals USING (rank, token)),
+        occurrences AS (
+            SELECT *, start < lag(stop, 1, 0) OVER (ORDER BY start) AS is_overlapping
+            FROM pairs JOIN (FROM long ANTI JOIN contested USING (word)) USING (word, rank)
         ),
         contracted AS MATERIALIZED (
-            SELECT * FROM eligible
-            QUALIFY (start - max(if(is_overlapping, 0, start)) OVER (ORDER BY start ROWS UNBOUNDED PRECEDING))
-                    % (stop - start) = 0
+            SELECT word, start, middle, stop, rank FROM leftmost
+            UNION ALL
+            SELECT word, start, middle, stop, rank FROM occurrences
+            QUALIFY start > first AND 0 = (
+                start - max(if(is_overlapping, 0, start)) OVER (ORDER BY start ROWS UNBOUNDED PRECEDING)
+            ) % (stop - start)
         )
         SELECT word, start, stop, rank, false FROM contracted
         UNION ALL
-        SELECT word, start, stop, token, word NOT IN (SELECT word FROM lowest)
+        SELECT word, start, stop, token, word NOT IN (SELECT word FROM leftmost)
         FROM current ANTI JOIN (SELECT unnest([start, middle]) AS start FROM contracted) USING (start)
     )
 )
@@ -66,10 +73,14 @@ GROUP BY owner
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``tokens`` with their ranks as ids, and the ``merges``: every way to make one token of two."""
+    """The ``tokens`` with their ranks as ids, and the ``merges``: every way to make one token of two.
+
+    ``rivals`` has, for a ``rank``, each ``token`` beside which a new token of that rank forms a pair of a lower one.
+    """
 
     tokens: pa.Table
     merges: pa.Table
+    rivals: pa.Table
     pattern: str
 
     @classmethod
@@ -89,13 +100,11 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        head, tail, rank = np.array(splits, np.int32).reshape(-1, 3).T
-        is_stable = ~np.isin(rank, np.concatenate((head[head > rank], tail[tail > rank])))
-        return cls(
-            pa.table({"token": pa.array(ranks.values(), pa.int32()), "content": pa.array(ranks, pa.binary())}),
-            pa.table({"head": head, "tail": tail, "rank": rank, "is_stable": is_stable}),
-            pattern,
-        )
+        rivals = {(new, other) for *pair, rank in splits for new, other in (pair, pair[::-1]) if rank < new}
+        # A token that is its own rival is not in the word yet, but its head is.
+        rivals |= {(rank, head) for head, _, rank in splits if (rank, rank) in rivals}
+        tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "content": pa.array(ranks, pa.binary())})
+        return cls(tokens, _id_table(splits, "head", "tail", "rank"), _id_table(rivals, "rank", "token"), pattern)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -129,16 +138,20 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return _with_codec(documents, vocabulary, "text", both, "n_tokens bigint, packed_ids binary, decoded binary")
 
 
+def _id_table(rows: Iterable[tuple], *names: str) -> pa.Table:
+    return pa.table(list(np.array(list(rows), np.int32).reshape(-1, len(names)).T), names)
+
+
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
     bounds = bounds_of(list(map(len, packed))) // _ID.itemsize
     return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(packed), _ID).astype(np.int32))
 
 
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, source: str, compute: Callable, added: str) -> DataFrame:
-    tables = rows.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.merges, vocabulary.pattern))
+    tables = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def start_task() -> Callable[[pa.Array], Columns]:
-        codec = _Codec(*tables.value)
+        codec = _Codec(**tables.value)
         return lambda values: compute(codec, values)
 
     return append_columns(rows, source, start_task, added, _SLICE_BYTES)
@@ -147,9 +160,10 @@ def _with_codec(rows: DataFrame, vocabulary: Vocabulary, source: str, compute: C
 class _Codec:
     """One task's in-memory database, with a bounded cache from the words that it has met to their packed ids."""
 
-    def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str):
+    def __init__(self, tokens: pa.Table, merges: pa.Table, rivals: pa.Table, pattern: str):
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
+        self._database.from_arrow(rivals).create("rivals")
         self._database.from_arrow(tokens).select("token, hex(content) AS digits").create("spellings")
         self._pattern = regex.compile(pattern)
         self._ranks = dict(zip(tokens["content"].to_pylist(), tokens["token"].to_pylist()))

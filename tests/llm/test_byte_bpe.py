@@ -27,7 +27,7 @@ def test_odd_texts_get_the_library_ids_and_decode_exactly(spark, vocabulary):
     draw = random.Random(1)
     texts = [
         "it's  we'LL 'tis <|endoftext|> 1234567 \x1c\x1d \x85 　x ᠎​  \n\n  end  ",
-        "a" * 20_001,
+        " ".join(letter * 20_001 for letter in "aelox0.é"),
         "=" * 5_000 + " " * 999 + "ab" * 3_001,
         "".join(draw.choices("aeinrst", k=1_500)),
         "".join(chr(draw.choice([draw.randrange(0x800), draw.randrange(0x4E00, 0x9F00)])) for _ in range(3_000)),
@@ -48,7 +48,8 @@ def test_ranks_in_any_order_merge_as_in_the_library(spark):
     draw.shuffle(longer)
     tokens = [bytes([byte]) for byte in range(256)] + longer
     shuffled = Vocabulary.from_ranks({token: rank for rank, token in enumerate(tokens)})
-    rows = [(n, "".join(draw.choices(["a", "b", "ab", "aaa"], k=draw.randint(1, 40)))) for n in range(600)]
+    rows = [(n, "".join(draw.choices(["a", "b", "ab", "aaa"], k=draw.randint(1, 70)))) for n in range(600)]
+    rows += [(-n, (text[: n % 7 + 1] * 99)[: 70 + n]) for n, text in rows[:100]]
     expected = library_encoder(shuffled)
     found = encode(documents(spark, rows), shuffled).select("doc_id", "token_ids").collect()
     assert_same(found, ((doc_id, expected(text)) for doc_id, text in rows))
