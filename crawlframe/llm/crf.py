@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 
-from crawlframe.llm.batches import opens_run, ranges
+from crawlframe.llm.batches import bounds_of, opens_run, ranges
 from crawlframe.llm.words import Words, mix
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -16,9 +16,12 @@ _MAX_LOG_ODDS = 30.0
 
 _TRAINING_STEPS = 600
 _TEXTS_PER_STEP = 256
+_TEXTS_PER_SLICE = 2_000
 _LEARNING_RATE = 0.5
 _WEIGHT_DECAY = 0.002
 
+Spans = Sequence[tuple[int, int]]
+
 
 def lexical_features(words: Words) -> list[np.ndarray]:
     """Hashes of each word and of its stems, through which inflected forms share their evidence."""
@@ -53,23 +56,21 @@ class SpanTagger:
         return forward_backward(scores, self.coupling, opens_run(words.owners))[0]
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]], seed: int = 42) -> Self:
+    def fit(cls, texts: Sequence[str], spans: Sequence[Spans], seed: int = 42) -> Self:
         """Maximise the likelihood of the words in ``spans`` being the tagged ones, by AdaGrad on mini-batches."""
-        words = Words(texts)
-        tags = _tags(words, spans)
-        if not tags.any():
+        if not any(spans):
             return cls(pd.Index(np.empty(0, np.uint64)), np.empty(0), -_MAX_LOG_ODDS, 0.0)
-        columns, features = pd.factorize(np.column_stack(_features(words)).ravel())
-        columns = columns.reshape(len(tags), -1)
+        features, columns, tags, counts = _encoded(texts, spans)
+        bounds = bounds_of(counts)
 
         bias, coupling = len(features), len(features) + 1
         weights, squares = np.zeros(len(features) + 2), np.ones(len(features) + 2)
-        weights[bias] = np.log(tags.sum() / (1 + (~tags).sum()))
+        weights[bias] = np.log((1 + tags.sum()) / (1 + (~tags).sum()))
         random = np.random.default_rng(seed)
         for _ in range(_TRAINING_STEPS):
             chosen = random.choice(len(texts), min(_TEXTS_PER_STEP, len(texts)), replace=False)
-            batch = ranges(words.bounds[chosen], words.counts[chosen])
-            is_first, tagged = opens_run(words.owners[batch]), tags[batch]
+            batch = ranges(bounds[chosen], counts[chosen])
+            is_first, tagged = opens_run(chosen.repeat(counts[chosen])), tags[batch]
             scores = weights[bias] + weights[columns[batch]].sum(axis=1)
             singles, doubles = forward_backward(scores, weights[coupling], is_first)
 
@@ -112,7 +113,20 @@ def _messages(odds: np.ndarray, boost: float, is_first: np.ndarray) -> np.ndarra
     return messages
 
 
-def _tags(words: Words, spans: Sequence[Sequence[tuple[int, int]]]) -> np.ndarray:
+def _encoded(texts: Sequence[str], spans: Sequence[Spans]) -> tuple[np.ndarray, ...]:
+    """The distinct features; each word's places among them, and its tag; and each text's number of words."""
+    features, columns, tags, counts = pd.Index(np.empty(0, np.uint64)), [], [], []
+    for first in range(0, len(texts), _TEXTS_PER_SLICE):
+        words = Words(texts[first : first + _TEXTS_PER_SLICE])
+        hashes = np.column_stack(_features(words))
+        features = features.append(pd.Index(hashes.ravel())).unique()
+        columns.append(features.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape))
+        tags.append(_tags(words, spans[first : first + _TEXTS_PER_SLICE]))
+        counts.append(words.counts)
+    return features.to_numpy(), *map(np.concatenate, (columns, tags, counts))
+
+
+def _tags(words: Words, spans: Sequence[Spans]) -> np.ndarray:
     tags = np.zeros(len(words.hashes), bool)
     for first, stop, own_spans in zip(words.bounds, words.bounds[1:], spans):
         for start, end in own_spans:
