@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.llm.batches import Columns, append_columns, as_strings
 from crawlframe.llm.documents import whole_text
-from crawlframe.llm.latent_index import STRIDE, LatentIndex, SearchSettings
+from crawlframe.llm.latent_index import STRIDE, LatentIndex, SearchSettings, fit_index
 from crawlframe.llm.words import Words
 from crawlframe.runtime import supersede
 
@@ -61,7 +61,7 @@ def find_leaks(
         lengths = Words([item.text for item in share]).counts
         share = sorted((item for item, words in zip(share, lengths) if words >= rules.min_item_words), key=repr)
         if share:
-            index = LatentIndex.fit([item.text for item in share], documents, settings)
+            index = fit_index([item.text for item in share], documents, settings)
             so_far = supersede(so_far, searched) if shard else searched
             searched = _search(so_far, index, share, rules, settings)
     return searched.withColumn("contaminated", F.size("leaks") > 0)

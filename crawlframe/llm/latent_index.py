@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from crawlframe.llm.batches import Columns, as_strings, bounds_of, map_slices, ranges
 from crawlframe.llm.randomized_svd import right_singular_vectors
 from crawlframe.llm.words import Words
-from crawlframe.runtime import materialize
+from crawlframe.runtime import materialize, release
 
 STRIDE = 8
 """A passage has twice as many words, and one starts every so many."""
@@ -68,28 +67,6 @@ class LatentIndex:
     owners: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def fit(cls, wanted: list[str], corpus: DataFrame, settings: SearchSettings) -> Self:
-        """Terms are the wanted texts' words, since no other can match. Their IDF is counted in the whole corpus."""
-        words = Words(wanted)
-        vocabulary = pd.Index(np.unique(words.hashes))
-        passages = Passages(words, vocabulary)
-        frequencies, documents, corpus_words = _count_terms(corpus, vocabulary)
-        idf = np.append(np.log((documents + 1) / (frequencies + 1)) + 1, 0)
-
-        corpus_passages = max(corpus_words / STRIDE, documents, 1)
-        sample_size = min(settings.sample_passages, corpus_passages)
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
-        weight = F.lit(_CORPUS_WEIGHT * len(passages.owners) / max(sample_size, 1))
-        sample = corpus.where(draw < sample_size / corpus_passages).select("text", weight.alias("weight"))
-        spark = corpus.sparkSession
-        texts = sample.union(spark.createDataFrame(pa.table({"text": wanted})).withColumn("weight", F.lit(1.0)))
-        rows = materialize(_tf_idf_rows(texts.repartition(spark.sparkContext.defaultParallelism), vocabulary, idf))
-
-        basis = right_singular_vectors(rows, len(vocabulary), settings.rank)
-        term_vectors = (np.vstack((basis, np.zeros(basis.shape[1]))) * idf[:, None]).astype(np.float32)
-        return cls(vocabulary, term_vectors, passages.embed(term_vectors), passages.owners, passages.offsets)
-
     def search(self, words: Words, settings: SearchSettings) -> set[tuple[int, int, int]]:
         """The candidates as a text, a wanted text, and the word of the first at which the second would start."""
         passages = Passages(words, self.vocabulary)
@@ -110,6 +87,29 @@ class LatentIndex:
         return found
 
 
+def fit_index(wanted: list[str], corpus: DataFrame, settings: SearchSettings) -> LatentIndex:
+    """Terms are the wanted texts' words, since no other can match. Their IDF is counted in the whole corpus."""
+    words = Words(wanted)
+    vocabulary = pd.Index(np.unique(words.hashes))
+    passages = Passages(words, vocabulary)
+    frequencies, documents, corpus_words = _count_terms(corpus, vocabulary)
+    idf = np.append(np.log((documents + 1) / (frequencies + 1)) + 1, 0)
+
+    corpus_passages = max(corpus_words / STRIDE, documents, 1)
+    sample_size = min(settings.sample_passages, corpus_passages)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
+    weight = F.lit(_CORPUS_WEIGHT * len(passages.owners) / max(sample_size, 1))
+    sample = corpus.where(draw < sample_size / corpus_passages).select("text", weight.alias("weight"))
+    spark = corpus.sparkSession
+    texts = sample.union(spark.createDataFrame(pa.table({"text": wanted})).withColumn("weight", F.lit(1.0)))
+    rows = materialize(_tf_idf_rows(texts.repartition(spark.sparkContext.defaultParallelism), vocabulary, idf))
+
+    basis = right_singular_vectors(rows, len(vocabulary), settings.rank)
+    release(rows)
+    term_vectors = (np.vstack((basis, np.zeros(basis.shape[1]))) * idf[:, None]).astype(np.float32)
+    return LatentIndex(vocabulary, term_vectors, passages.embed(term_vectors), passages.owners, passages.offsets)
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + np.float32(1e-12)
 
