@@ -112,6 +112,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each match of the split pattern is encoded separately, and equal ranks go to the leftmost pair. No text is
     read as a special token. Rows are encoded where they are read, each on its own, and keep their other columns.
+    Long texts are read whole, and no rows give none.
     """
 
     def ids(codec: _Codec, texts: pa.Array) -> Columns:

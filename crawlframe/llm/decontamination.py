@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,9 +31,24 @@ class LeakRules:
     answer_reach: int = 32
     closing_words: int = 3
     """So many last words of an item stand for an answer that isn't given."""
+    min_quoted_words: int = 13
+    """So many words of an item in a row are a leak, however small a part of it they are."""
     min_item_words: int = 5
     """Shorter items are ordinary phrases, and are not searched for."""
 
+    def check(self, words: np.ndarray, start: int, question: list[int], answer: list[int]) -> tuple[float, bool] | None:
+        """If an item has leaked at about ``start`` of a text's words, the overlap and whether the answer is there."""
+        slack = STRIDE + len(question) // 4
+        first, stop = max(start - slack, 0), start + len(question) + slack
+        stretch = words[first:stop].tolist()
+        common = common_subsequence_length(question, stretch)
+        overlap, quoted = common / len(question), self.min_quoted_words
+        is_certain = overlap >= self.min_overlap or (common >= quoted and _share_run(question, stretch, quoted))
+        if not is_certain and overlap < self.min_overlap_with_answer:
+            return None
+        has_answer = _share_run(answer, words[first : stop + self.answer_reach].tolist(), len(answer))
+        return (overlap, has_answer) if is_certain or has_answer else None
+
 
 def find_leaks(
     documents: DataFrame,
@@ -49,7 +65,7 @@ def find_leaks(
 
     Documents are not shuffled, and keep their other columns. Null and empty texts on either side match nothing, and
     repeated items count once. Items are searched for in shards of about ``index_chars`` characters, which bounds
-    what is collected and broadcast.
+    what is collected and broadcast. Long texts are searched whole, no rows give none, and no items give no leaks.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct()
@@ -84,14 +100,8 @@ def _search(
         for text, item, start in LatentIndex(**index_fields).search(words, settings):
             item_id, question, answer = wanted_items[item]
             text_words = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            slack = STRIDE + len(question) // 4
-            first, stop = max(start - slack, 0), start + len(question) + slack
-            overlap = common_subsequence_length(question, text_words[first:stop].tolist()) / len(question)
-            if overlap < min(rules.min_overlap, rules.min_overlap_with_answer):
-                continue
-            has_answer = _contains(text_words[first : stop + rules.answer_reach].tolist(), answer)
-            if has_answer or overlap >= rules.min_overlap:
-                best[text][item_id] = max(best[text].get(item_id, ()), (overlap, has_answer))
+            if evidence := rules.check(text_words, start, question, answer):
+                best[text][item_id] = max(best[text].get(item_id, ()), evidence)
         return [[[(item_id, *evidence) for item_id, evidence in leaks.items()] for leaks in best]]
 
     found = append_columns(documents, "text", lambda: search, f"{_NEW_LEAKS} {LEAKS}")
@@ -110,8 +120,9 @@ def common_subsequence_length(one: list, other: list) -> int:
     return len(one) - row.bit_count()
 
 
-def _contains(words: list, phrase: list) -> bool:
-    return any(words[start : start + len(phrase)] == phrase for start, word in enumerate(words) if word == phrase[0])
+def _share_run(one: list, other: list, length: int) -> bool:
+    runs = {tuple(one[start : start + length]) for start in range(len(one) - length + 1)}
+    return any(tuple(other[start : start + length]) in runs for start in range(len(other) - length + 1))
 
 
 def _word_lists(texts: list[str]) -> list[list[int]]:

@@ -31,7 +31,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_segment_chars: int
     Adds ``n_lines``, those that aren't blank; ``n_removed``; ``n_similar``, those removed without an equal earlier
     line; and ``n_links``, the pairs that the lines first seen here form with different lines anywhere. A document
     that loses every line keeps its row. A null text becomes empty, repeated rows are one document, and other
-    columns are passed on.
+    columns are passed on. Long texts are read whole, and no rows give none.
     """
     if min_segment_chars < _SIZE_STEP:
         raise ValueError(f"segments need at least {_SIZE_STEP} characters")

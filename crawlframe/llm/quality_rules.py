@@ -44,6 +44,7 @@ def apply_quality_rules(
 
     Lines are compared without case, punctuation, spacing or the values of numbers, and blank lines stay.
     Documents without a host share one. Repeated rows count as one document, and other columns are left out.
+    Long texts are read whole, and no rows give none.
     """
     texts = documents.select(
         "doc_id", *key_columns(), whole_text().alias("text"), F.xxhash64(F.col(host).cast("string")).alias("host")

@@ -25,7 +25,7 @@ from crawlframe.runtime import use_all_cores
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, toxic int",
+    "labels": "doc_id bigint, toxic bigint",
     "benchmark": "item_id bigint, text string, answer string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }

@@ -56,6 +56,7 @@ def scan_secrets(documents: DataFrame, reach: int = 256, rules: tuple[Rule, ...]
 
     Offsets count code points from 0 and ends are exclusive. Spans are sorted by start, and on a tie in the order
     of ``rules``. A null or empty text has none, repeated rows get the same, and other columns are left out.
+    Long texts are read whole, and no rows give none.
     """
     if reach < 1:
         raise ValueError("reach must be positive")

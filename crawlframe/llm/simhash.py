@@ -33,6 +33,7 @@ def simhash_groups(
 
     Fingerprints link if they differ in at most ``radius`` bits, and links chain. Repeated rows get the same
     result, a component of null ids alone has a null ``component_id``, and other columns are left out.
+    Long texts are read whole, and no rows give none.
     """
     return _grouped(documents, shingle_words, radius, tile_size).select("doc_id", "fingerprint", "component_id")
 

@@ -56,6 +56,7 @@ def dedup_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -
     Adds the removed ``spans`` in code points of the input, their length ``n_removed``, the ``source_ids`` that they
     repeat, ``n_reused``, the passages that later documents take from this one, and ``has_repeats`` if it is on
     either side. A null text becomes empty, repeated rows are one document, and other columns are passed on.
+    Long texts are read whole, and no rows give none.
     """
     passages = repeated_passages(documents, rules)
     source_ids = F.sort_array(F.collect_set(F.nullif("source_doc", F.lit(NO_ID))))

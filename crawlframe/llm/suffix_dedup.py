@@ -46,6 +46,7 @@ def dedup_byte_strings(documents: DataFrame, min_bytes: int = 400, max_bucket_pi
     maximal removed ``spans`` in bytes, their length ``n_removed``, and the ``kept`` bytes, whose cuts may fall
     inside a character. A null text is empty, repeated rows are one document, and other columns are passed on.
     ``max_bucket_pieces`` bounds what a task sorts at once, and doesn't change the result.
+    Long texts are read whole, and no rows give none.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")

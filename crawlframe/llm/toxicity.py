@@ -28,6 +28,7 @@ def score_toxicity(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     A span is a run of words whose probability is at least ``THRESHOLD``, in code points with an exclusive end.
     ``predicted`` is 1 if there is one, so also at a score of exactly the threshold. A text without words scores 0.
     Only the text is read. Rows are scored where they are read, each on its own, and keep their other columns.
+    Long texts are read whole, and no rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(tagger))
 

@@ -1,5 +1,13 @@
-"""Have the shared comparison helper explain its failures."""
+"""Settings for all tests of the training-data operators."""
 
 import pytest
 
+from crawlframe.operators import skew
+
 pytest.register_assert_rewrite("tests.llm.corpora")
+
+
+@pytest.fixture(autouse=True)
+def split_small_hot_keys(monkeypatch):
+    """Let a large group of copies in a small corpus take the path that it would take in a large one."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)

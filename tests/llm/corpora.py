@@ -31,7 +31,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9002, ""),
     (9003, " \t\n\n\r\x0b "),
     (9004, "one"),
-    (9005, "日本語のテキスト 😀😀   İstanbul ß \x00 ﻿ é\r\nsecond line "),
+    (9005, "日本語のテキスト 😀😀 \u00a0 İstanbul ß \x00 \ufeff e\u0301\r\nsecond line\u2028"),
     (9006, prose(9006, 120)),
     (9006, prose(9006, 120)),
     (9007, prose(9007, 90)),
@@ -42,8 +42,8 @@ ODD_DOCUMENTS: list[Document] = [
 ]
 
 
-def sample_documents(sample_dir: str, count: int) -> list[Document]:
-    """The first documents of the sample tables."""
+def sample_documents(sample_dir: str, count: int | None = None) -> list[Document]:
+    """The documents of the sample tables, or the first so many."""
     return [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")[:count]]
 
 

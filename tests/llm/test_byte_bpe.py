@@ -26,7 +26,7 @@ def library_encoder(vocabulary: Vocabulary):
 def test_odd_texts_get_the_library_ids_and_decode_exactly(spark, vocabulary):
     draw = random.Random(1)
     texts = [
-        "it's  we'LL 'tis <|endoftext|> 1234567 \x1c\x1d \x85 　x ᠎​  \n\n  end  ",
+        "it's  we'LL 'tis <|endoftext|> 1234567 \x1c\x1d \x85 \u3000x \u180e\u200b  \n\n  end  ",
         " ".join(letter * 20_001 for letter in "aelox0.é"),
         "=" * 5_000 + " " * 999 + "ab" * 3_001,
         "".join(draw.choices("aeinrst", k=1_500)),

@@ -17,7 +17,7 @@ MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, te
 
 def test_turns_and_loss_text_read_back_exactly(spark, sample_dir):
     draw, template = random.Random(1), ChatTemplate()
-    bits = [*template.controls, "\\", "<", "/s>", "<\\/s>", "$1", "\n", "😀", "﻿", "ok"]
+    bits = [*template.controls, "\\", "<", "/s>", "<\\/s>", "$1", "\n", "😀", "\ufeff", "ok"]
     rows = [tuple(row.values()) for row in table(sample_dir, "conversations")]
     rows += [
         (1000 + n % 7, n, draw.choice(["user", "assistant", "<|text|>"]), "".join(draw.choices(bits, k=n % 9)))

@@ -45,6 +45,8 @@ def test_copies_and_paraphrases_are_leaks(spark, index_chars):
         (f"{prose(12, 21)} {reworded(question, {1, 4, 7})}", [(1, 0.7, False)]),
         (f"{reworded(question, {1, 2, 3, 4})} The answer: Forty-two.", [(1, 0.6, True)]),
         (reworded(question, {1, 2, 3, 4}), []),
+        (" ".join([prose(13, 27), *question.split()[11:24], prose(14, 9)]), [(1, 13 / 40, False)]),
+        (" ".join([prose(15, 27), *question.split()[11:23], prose(16, 9)]), []),
         (" ".join(reversed(question.split())) + " forty two", []),
     ]
     rows = [(n, text) for n, (text, _) in enumerate(cases)] + ODD_DOCUMENTS
@@ -63,7 +65,7 @@ def test_recall_against_brute_force(spark, sample_dir):
 
     draw = random.Random(4)
     items = {row["item_id"]: words(row["text"]) for row in table(sample_dir, "benchmark")}
-    rows = sample_documents(sample_dir, 10**6)
+    rows = sample_documents(sample_dir)
     # Paraphrases made up for the test: about a fifth of an item's words are dropped, replaced or get a neighbour.
     for n, (_, text) in enumerate(rows[:200]):
         host, at = words(text), draw.randrange(50)

@@ -5,8 +5,9 @@ import random
 import pytest
 import xxhash
 
+from crawlframe.llm.queries import simhash_components
 from crawlframe.llm.simhash import drop_near_duplicates, simhash_groups
-from tests.llm.corpora import ODD_DOCUMENTS, WORD, assert_same, documents, prose
+from tests.llm.corpora import ODD_DOCUMENTS, WORD, assert_same, documents, prose, sample_documents
 
 
 def fingerprint(text: str | None) -> int:
@@ -57,3 +58,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_same(
         kept.select("doc_id", "doc").collect(), ((n, "doc") for n in (-5, 1, 9001, 9004, 9005, 9006, 9007, 9007, None))
     )
+
+
+def test_the_components_of_the_sample(spark, sample_dir):
+    found = simhash_components(spark, sample_dir)
+    assert found.dtypes == [("doc_id", "bigint"), ("fingerprint", "string"), ("component_id", "bigint")]
+    expected = groups(sample_documents(sample_dir), 2)
+    assert_same(found.collect(), ((doc_id, f"{mark:016x}", name) for doc_id, mark, name in expected))

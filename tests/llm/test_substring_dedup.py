@@ -69,7 +69,7 @@ def test_an_earlier_partial_quotation_does_not_hide_a_repeat(spark):
 def test_recall_and_precision_on_the_sample(spark, sample_dir):
     found = {row.doc_id: row.spans for row in deduplicated_passages(spark, sample_dir).collect()}
     first_uses, counts = {}, np.zeros(4, int)
-    for doc_id, text in sorted(sample_documents(sample_dir, 10**6)):
+    for doc_id, text in sorted(sample_documents(sample_dir)):
         matches = list(re.finditer(r"[^\W_]+", text))
         words = [match[0].lower() for match in matches]
         spans = found[doc_id]

@@ -66,6 +66,6 @@ def test_the_digests_of_the_sample(spark, sample_dir):
     found = repeated_byte_digests(spark, sample_dir)
     assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     assert [kind for _, kind in found.dtypes] == ["bigint"] * 4 + ["string"]
-    expected = brute_force(sample_documents(sample_dir, 10**6), 400)
+    expected = brute_force(sample_documents(sample_dir), 400)
     digests = ((*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in expected)
     assert_same(found.collect(), digests)
