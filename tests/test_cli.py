@@ -39,6 +39,10 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
     assert run("build-features --curated $OUT/curated --out $OUT/features --min_df 1") == 0
     assert run("run-topics --features $OUT/features --out $OUT/topics --k 3 --max_iter 2") == 0
     assert run("build-links --curated $OUT/curated --out $OUT/edges") == 0
+    assert run("report-links --edges $OUT/edges --out $OUT/links --top 2") == 0
+    assert run("report-topics --features $OUT/features --topics $OUT/topics --before A --after B --out $OUT/named") == 0
+    staging = f"--remote {tables.archive.base} --staging $OUT/staged --staged_files 500"
+    assert run(f"stage-and-parse {staging} --offsets $DATA/capture_offsets.parquet --out $OUT/again") == 0
     assert run("convert-cdx --crawl C --input $CDX --out $OUT/all --quarantine $OUT/rejects") == 0
     assert run("stream-cdx --crawl C --inbox $CDX --out $OUT/streamed") == 0
     no_time = "parse-in-batches --paths $OUT/paths.yaml --offsets $OUT/C_edu_gov_few --out $OUT/long --max_batches 0"
@@ -47,6 +51,8 @@ def test_from_the_index_and_a_download_to_topics_and_links(spark, odd_dir, tmp_p
 
     assert [count(name) for name in ("offsets", "curated", "C_edu_gov_few", "topics/model_topics")] == [300, 300, 7, 3]
     assert count("features") == count("topics/doc_topics") > 0 and count("edges") > 0
+    assert [count(name) for name in ("links/top_sites", "named", "again")] == [6, 3, tables["capture_offsets"].count()]
+    assert (tmp_path / "staged/packed/0.warc.gz").is_file() and count("links/degree_distribution") > 0
     assert count("streamed") < count("all") == tables["cdx_lines"].count() - count("rejects")
     assert re.search(r"(?s)Rows\s+300\n.*\bshare\|", capsys.readouterr().out)
 

@@ -152,7 +152,9 @@ def test_themes_are_traced_from_crawl_to_crawl(spark, sample_dir, docs):
     crawls, events = sorted({doc["crawl"] for doc in docs}), topics.topic_lineage(spark, sample_dir).collect()
     links = [event for event in events if event.similarity is not None]
     assert {(link.previous_crawl, link.crawl) for link in links} == set(zip(crawls, crawls[1:]))
-    assert np.mean([bool(set(link.terms) & set(link.previous_terms)) for link in links]) > 0.9
+    in_use = [link for link in links if not link.near_empty and not link.previous_near_empty]
+    assert np.mean([bool(set(link.terms) & set(link.previous_terms)) for link in in_use]) > 0.9
+    assert len({(event.crawl, event.topic) for event in events if event.topic is not None}) == 20 * len(crawls)
     assert all((event.event in ("appear", "fade")) == (event.similarity is None) for event in events)
 
 
