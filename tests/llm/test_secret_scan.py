@@ -60,7 +60,7 @@ def test_weak_parts_need_a_complement_nearby(spark):
 def test_jumbled_parts_equal_a_plain_search(spark):
     draw = random.Random(3)
     parts = [ACCESS, ACCESS[:-1], OPAQUE, "0a" * 12, "f" * 23, "abcde", "abcdef", "\n", "\n\n", "é😀", "=", "!" * 15]
-    parts += ["token=", "TOKEN : '", 'Api_Key"=', "ſecret=", "passwd:", "user: nobody", "pwd=made-up", "ssh://a.invalid"]
+    parts += ["token=", "TOKEN : '", 'Api_Key"=', "ſecret=", "passwd:", "user: nobody", "pwd=made-up", "ssh://a.test"]
     parts += [f"{part} " for part in parts]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)]
     rows = list(enumerate(texts)) + [(7, texts[7]), (7, texts[8]), (None, texts[9])] + ODD_DOCUMENTS
