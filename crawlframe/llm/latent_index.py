@@ -17,6 +17,10 @@ from crawlframe.runtime import materialize, release
 STRIDE = 8
 """A passage has twice as many words, and one starts every so many."""
 
+# The leading directions of an SVD keep frequent terms whole and rare ones only in part. A steep IDF makes up for
+# that; with a flat one, passages of the same language are close for their function words alone.
+_MIN_IDF, _IDF_POWER = 0.1, 1.5
+
 _CORPUS_WEIGHT = 0.25
 _SCORES_PER_STEP = 1 << 21
 
@@ -93,7 +97,7 @@ def fit_index(wanted: list[str], corpus: DataFrame, settings: SearchSettings) ->
     vocabulary = pd.Index(np.unique(words.hashes))
     passages = Passages(words, vocabulary)
     frequencies, documents, corpus_words = _count_terms(corpus, vocabulary)
-    idf = np.append(np.log((documents + 1) / (frequencies + 1)) + 1, 0)
+    idf = np.append((np.log((documents + 1) / (frequencies + 1)) + _MIN_IDF) ** _IDF_POWER, 0)
 
     corpus_passages = max(corpus_words / STRIDE, documents, 1)
     sample_size = min(settings.sample_passages, corpus_passages)
