@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from crawlframe.llm.batches import Columns, append_columns, as_strings, bounds_of
+from crawlframe.llm.batches import Columns, append_columns, as_strings, bounds_of, opens_run
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,11 +76,13 @@ class Vocabulary:
     """The ``tokens`` with their ranks as ids, and the ``merges``: every way to make one token of two.
 
     ``rivals`` has, for a ``rank``, each ``token`` beside which a new token of that rank forms a pair of a lower one.
+    ``joinable`` says of every two bytes whether some token has the second right after the first.
     """
 
     tokens: pa.Table
     merges: pa.Table
     rivals: pa.Table
+    joinable: np.ndarray
     pattern: str
 
     @classmethod
@@ -104,7 +106,11 @@ class Vocabulary:
         # A token that is its own rival is not in the word yet, but its head is.
         rivals |= {(rank, head) for head, _, rank in splits if (rank, rank) in rivals}
         tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "content": pa.array(ranks, pa.binary())})
-        return cls(tokens, _id_table(splits, "head", "tail", "rank"), _id_table(rivals, "rank", "token"), pattern)
+        merges = _id_table(splits, "head", "tail", "rank")
+        joinable = np.zeros((256, 256), bool)
+        for pair in {pair for token in ranks for pair in pairwise(token)}:
+            joinable[pair] = True
+        return cls(tokens, merges, _id_table(rivals, "rank", "token"), joinable, pattern)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -161,11 +167,12 @@ def _with_codec(rows: DataFrame, vocabulary: Vocabulary, source: str, compute: C
 class _Codec:
     """One task's in-memory database, with a bounded cache from the words that it has met to their packed ids."""
 
-    def __init__(self, tokens: pa.Table, merges: pa.Table, rivals: pa.Table, pattern: str):
+    def __init__(self, tokens: pa.Table, merges: pa.Table, rivals: pa.Table, joinable: np.ndarray, pattern: str):
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         self._database.from_arrow(rivals).create("rivals")
         self._database.from_arrow(tokens).select("token, hex(content) AS digits").create("spellings")
+        self._joinable = joinable
         self._pattern = regex.compile(pattern)
         self._ranks = dict(zip(tokens["content"].to_pylist(), tokens["token"].to_pylist()))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -196,15 +203,19 @@ class _Codec:
         return pc.if_else(pc.equal(pc.list_value_length(ids), 0), b"", contents.cast(pa.binary()))
 
     def _merge(self, words: list[bytes]) -> list[bytes]:
+        """No merge crosses two bytes that aren't joinable, so the pieces between those are contracted side by side."""
         content = np.frombuffer(b"".join(words), np.uint8)
+        owners = np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words)))
+        opens_piece = opens_run(owners) | ~self._joinable[np.roll(content, 1), content]
         single_bytes = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words))),
+            "word": np.cumsum(opens_piece, dtype=np.int32) - 1,
             "start": np.arange(len(content), dtype=np.int32),
             "token": self._byte_ids[content],
         }
         merged = self._query(_CONTRACT_PAIRS, single_bytes=pa.table(single_bytes))
         packed = merged["token"].to_numpy().astype(_ID).tobytes()
-        bounds = bounds_of(np.bincount(merged["word"].to_numpy(), minlength=len(words))) * _ID.itemsize
+        token_owners = owners[opens_piece][merged["word"].to_numpy()]
+        bounds = bounds_of(np.bincount(token_owners, minlength=len(words))) * _ID.itemsize
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
     def _query(self, statement: str, **inputs: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 import struct
 
 import pytest
@@ -41,6 +42,15 @@ def test_odd_texts_get_the_library_ids_and_decode_exactly(spark, vocabulary):
     )
 
 
+def test_very_long_unbroken_words_get_the_library_ids(spark, vocabulary):
+    draw = random.Random(3)
+    alphabets = [string.ascii_lowercase, string.ascii_letters, [chr(code) for code in range(0x4E00, 0x9F00)]]
+    rows = [(n, "".join(draw.choices(alphabet, k=30_000))) for n, alphabet in enumerate(alphabets)]
+    expected = library_encoder(vocabulary)
+    found = encode(documents(spark, rows), vocabulary).select("doc_id", "token_ids").collect()
+    assert_same(found, ((doc_id, expected(text)) for doc_id, text in rows))
+
+
 def test_ranks_in_any_order_merge_as_in_the_library(spark):
     """Shuffled ranks make many tokens that form a pair of lower rank than their own."""
     draw = random.Random(2)
