@@ -26,7 +26,7 @@ from crawlframe.llm.documents import (
 )
 from crawlframe.llm.words import Words, mix
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import materialize, stored
+from crawlframe.runtime import materialize, release, stored
 
 _RANGE = [*KEY, "first", "stop"]
 _SOURCE_RANGE = [f"source_{name}" for name in _RANGE]
@@ -80,14 +80,26 @@ def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()
     """Each passage, as ``KEY``, ``start`` and ``end``, with an earlier source and their verified ``similarity``.
 
     Words are runs of letters and digits in any case. All windows with one min-hash are represented by the earliest,
-    so that a passage in a million documents makes a million comparisons and not their square. A passage can therefore
-    be missed if its source is itself a mosaic, with next to no shingle that some earlier text doesn't have.
+    so that a passage in a million documents makes a million comparisons and not their square. Where those earliest
+    holders turn out to have only parts of a passage, all its other possible holders are searched for a copy. So no
+    word-for-word repeat is missed, barring a hash collision; a reworded one can be, most likely near the threshold.
     """
-    candidates = materialize(_candidates(_collisions(materialize(_windows(documents, rules))), rules))
+    collisions = _collisions(documents, rules)
+    candidates = materialize(_candidates(collisions, rules))
     wanted = candidates.select(_RANGE).union(candidates.select(_SOURCE_RANGE)).distinct()
     excerpts = materialize(_excerpts(wanted, documents))
     sources = excerpts.drop("offset").toDF(*_SOURCE_RANGE, "source_text")
-    return _verified(candidates.join(excerpts, _RANGE).join(sources, _SOURCE_RANGE), rules)
+    verified = materialize(_verified(candidates.join(excerpts, _RANGE).join(sources, _SOURCE_RANGE), rules))
+    release(candidates, excerpts)
+
+    copies = _exact_copies(_excerpts(_unsettled(collisions, verified, rules), documents), rules)
+    is_known = [
+        *(F.col(f"copy.{name}") == F.col(f"known.{name}") for name in KEY),
+        F.col("copy.start") >= F.col("known.start"),
+        F.col("copy.end") <= F.col("known.end"),
+    ]
+    hidden = copies.alias("copy").join(verified.alias("known"), is_known, "left_anti")
+    return verified.drop("first", "stop").unionByName(hidden)
 
 
 def _windows(documents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -112,12 +124,15 @@ def _windows(documents: DataFrame, rules: PassageRules) -> DataFrame:
     return map_slices(keyed_texts(documents), "text", grow, schema)
 
 
-def _collisions(windows: DataFrame) -> DataFrame:
-    """Per document, its windows whose signature an earlier one has, each with that source and its ``shift``."""
+@stored
+def _collisions(documents: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, its windows whose signature recurs, each with the earliest holder and the ``shift`` to it."""
+    windows = materialize(_windows(documents, rules))
     shared = materialize(windows.groupBy("signature").agg(F.count("*").alias("windows")).where("windows > 1"))
     hot = HotKeys.among(shared)
     windows = materialize(hot.join(windows, shared.select("signature"), ["signature"], "doc", "left_semi"))
     earliest = windows.groupBy("signature").agg(F.min(F.struct(*KEY, "centre")).alias("source"))
+    is_later = (F.col("doc") != F.col("source.doc")) | (F.col("version") != F.col("source.version"))
     collision = F.struct(
         F.col("source.doc").alias("source_doc"),
         F.col("source.version").alias("source_version"),
@@ -125,10 +140,10 @@ def _collisions(windows: DataFrame) -> DataFrame:
         (F.col("centre") - F.col("lead")).alias("first"),
         "count",
         "signature",
+        is_later.alias("is_later"),
     )
-    is_later = (F.col("doc") != F.col("source.doc")) | (F.col("version") != F.col("source.version"))
-    later = hot.join(windows, earliest, ["signature"], "doc").where(is_later)
-    return later.groupBy(KEY).agg(F.collect_set(collision).alias("collisions"))
+    sourced = hot.join(windows, earliest, ["signature"], "doc")
+    return sourced.groupBy(KEY).agg(F.collect_set(collision).alias("collisions"))
 
 
 def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
@@ -160,7 +175,8 @@ def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
             ]
 
     schema = f"{_PAIR_SCHEMA}, first int, stop int, source_first int, source_stop int"
-    return map_slices(collisions, "collisions", join, schema)
+    later = collisions.withColumn("collisions", F.filter("collisions", lambda collision: collision.is_later))
+    return map_slices(later.where(F.size("collisions") > 0), "collisions", join, schema)
 
 
 def _votes(starts: np.ndarray, counts: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -216,9 +232,79 @@ def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
                 rows, firsts, lasts, similarities = map(np.array, zip(*found))
                 offsets = part["offset"].to_numpy()[rows]
                 keys = part.select(KEY + _SOURCE_KEY).take(rows).columns
-                yield [*keys, offsets + words.starts[firsts], offsets + words.ends[lasts], similarities]
+                starts, ends = offsets + words.starts[firsts], offsets + words.ends[lasts]
+                origins = part["first"].to_numpy()[rows] - words.bounds[rows]
+                yield [*keys, starts, ends, similarities, origins + firsts, origins + lasts + 1]
+
+    schema = f"{_PAIR_SCHEMA}, start int, end int, similarity double, first int, stop int"
+    return map_slices(pairs, "text", verify, schema)
+
+
+@stored
+def _unsettled(collisions: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
+    """The word ranges that may hold either side of an exact repeat that ``verified`` lacks.
+
+    Equal passages have equal min-hashes, so both sides lie in runs with the same sketch, and the later run is open.
+    """
+    word_spans = verified.select(*_RANGE).toDF(*KEY, "start", "end")
+    removed = word_spans.groupBy(KEY).agg(merged_spans().alias("removed"))
+    runs = materialize(_sketches(collisions.join(removed, KEY, "left"), rules))
+    wanted = materialize(runs.where("is_open").select("sketch").distinct())
+    found = HotKeys.find(runs, "sketch").join(runs, wanted, ["sketch"], "doc", "left_semi")
+    merged = found.select(*_RANGE).toDF(*KEY, "start", "end").groupBy(KEY).agg(merged_spans().alias("spans"))
+    return merged.select(*KEY, F.inline("spans")).toDF(*_RANGE)
+
+
+def _sketches(collisions: DataFrame, rules: PassageRules) -> DataFrame:
+    """Runs of passages that collide in every hash, with the sum of their min-hashes as the ``sketch``.
+
+    A run ``is_open`` if each of those has an earlier holder, and yet its words are not all ``removed``.
+    """
 
-    return map_slices(pairs, "text", verify, f"{_PAIR_SCHEMA}, start int, end int, similarity double")
+    def sweep(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            flat = part["collisions"].flatten()
+            first, count, signature = (flat.field(name).to_numpy() for name in ("first", "count", "signature"))
+            starts = (pc.list_parent_indices(part["collisions"]).to_numpy() << 32) + first
+            edges, places = np.unique(np.concatenate((starts, starts + count)), return_inverse=True)
+            is_later = flat.field("is_later").cast(pa.int64()).to_numpy()
+            changes = np.zeros((3, len(edges)), np.int64)
+            for change, values in zip(changes, (np.ones_like(is_later), is_later, signature)):
+                np.add.at(change, places, np.concatenate((values, -values)))
+            depths, later_depths, sketches = changes.cumsum(axis=1)
+
+            full = np.flatnonzero(depths >= rules.hashes)
+            starts, stops = edges[full], edges[full + 1] - 1 + rules.min_words
+            origins = pc.list_parent_indices(part["removed"]).to_numpy() << 32
+            lows, highs = (np.append(-1, origins + edge.to_numpy()) for edge in part["removed"].flatten().flatten())
+            is_removed = highs[np.searchsorted(lows, starts, "right") - 1] >= stops
+            is_open = (later_depths[full] >= rules.hashes) & ~is_removed
+            owners, firsts = np.divmod(starts, 1 << 32)
+            yield [sketches[full], *part.select(KEY).take(owners).columns, firsts, firsts + stops - starts, is_open]
+
+    schema = f"sketch bigint, {KEY_SCHEMA}, first int, stop int, is_open boolean"
+    return map_slices(collisions, "collisions", sweep, schema)
+
+
+def _exact_copies(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages of some excerpts that an excerpt of an earlier document has word for word."""
+
+    def digest(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            words = Words(as_strings(part["text"]))
+            firsts = ranges(words.bounds[:-1], np.maximum(words.counts - rules.min_words + 1, 0))
+            owners, contents = words.owners[firsts], words.shingles(rules.min_words)[firsts]
+            offsets = part["offset"].to_numpy()[owners]
+            starts, ends = offsets + words.starts[firsts], offsets + words.ends[firsts + rules.min_words - 1]
+            yield [contents.view(np.int64), *part.select(KEY).take(owners).columns, starts, ends]
+
+    passages = materialize(map_slices(excerpts, "text", digest, f"content bigint, {KEY_SCHEMA}, start int, end int"))
+    holders = passages.groupBy("content").agg(F.count("*").alias("uses"), F.min(F.struct(*KEY)).alias("source"))
+    shared = materialize(holders.where("uses > 1"))
+    copies = HotKeys.among(shared.drop("source")).join(passages, shared, ["content"], spread_by="doc")
+    merged = copies.where(F.struct(*KEY) != F.col("source")).groupBy(*KEY, "source").agg(merged_spans().alias("spans"))
+    found = merged.select(*KEY, "source.*", F.inline("spans"), F.lit(1.0))
+    return found.toDF(*KEY, *_SOURCE_KEY, "start", "end", "similarity")
 
 
 def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, float]]:

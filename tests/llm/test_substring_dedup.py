@@ -62,10 +62,24 @@ def test_an_earlier_partial_quotation_does_not_hide_a_repeat(spark):
             rows.append((3 * n + use, " ".join([prose(1000 + 3 * n + use, 40), *words, prose(2000 + 3 * n + use, 40)])))
     shortened = dedup_passages(documents(spark, rows)).where("n_removed > 0")
     sources = dict(shortened.select("doc_id", "source_ids").collect())
-    assert len(sources) >= 93
+    assert len(sources) == 100
     assert all(doc_id % 3 == 2 and own == [doc_id - 1] for doc_id, own in sources.items())
 
 
+def test_a_repeat_is_found_although_earlier_texts_have_all_its_shingles(spark):
+    rows, expected = [], []
+    for n in range(30):
+        passage = prose(n, 60).split()
+        for use, words in enumerate([passage[:35], passage[25:], *[passage] * (2 if n else 60)]):
+            doc_id = 100 * n + use
+            before, after = prose(10_000 + doc_id, 40), prose(20_000 + doc_id, 40)
+            rows.append((doc_id, " ".join([before, *words, after])))
+            expected.append((doc_id, f"{before}  {after}", True) if use > 2 else (*rows[-1], False))
+    found = dedup_passages(documents(spark, rows)).collect()
+    assert_same(((row.doc_id, row.text, bool(row.source_ids)) for row in found), expected)
+    assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
+
+
 def test_recall_and_precision_on_the_sample(spark, sample_dir):
     found = {row.doc_id: row.spans for row in deduplicated_passages(spark, sample_dir).collect()}
     first_uses, counts = {}, np.zeros(4, int)
@@ -81,4 +95,4 @@ def test_recall_and_precision_on_the_sample(spark, sample_dir):
                     marks[start : start + size] = True
         counts += [(is_old[50] & is_removed).sum(), is_old[50].sum(), (is_old[5] & is_removed).sum(), is_removed.sum()]
     assert counts[1] > 10_000
-    assert counts[0] / counts[1] >= 0.99 and counts[2] / counts[3] >= 0.98
+    assert counts[0] == counts[1] and counts[2] / counts[3] >= 0.98
