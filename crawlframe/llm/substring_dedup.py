@@ -143,7 +143,8 @@ def _collisions(documents: DataFrame, rules: PassageRules) -> DataFrame:
         is_later.alias("is_later"),
     )
     sourced = hot.join(windows, earliest, ["signature"], "doc")
-    return sourced.groupBy(KEY).agg(F.collect_set(collision).alias("collisions"))
+    # A document's windows lie in different tasks here, so there is nothing to combine before the shuffle.
+    return sourced.repartition(*KEY).groupBy(KEY).agg(F.collect_set(collision).alias("collisions"))
 
 
 def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
@@ -216,6 +217,7 @@ def _excerpts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The similar stretches of pairs of excerpts. A source that equals its excerpt is not read a second time."""
     tail = rules.shingle_words - 1
 
     def verify(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -223,10 +225,11 @@ def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
             words = Words(as_strings(part["text"]) + as_strings(part["source_text"]))
             hashes = words.shingles(rules.shingle_words)
             shingles = [hashes[first : max(stop - tail, first)] for first, stop in zip(words.bounds, words.bounds[1:])]
+            sources = np.arange(len(part)) + len(part) * part["source_text"].is_valid().to_numpy(zero_copy_only=False)
             found = [
                 (row, words.bounds[row] + first, words.bounds[row] + last + tail, similarity)
                 for row in range(len(part))
-                for first, last, similarity in _similar_stretches(shingles[row], shingles[len(part) + row], rules)
+                for first, last, similarity in _similar_stretches(shingles[row], shingles[sources[row]], rules)
             ]
             if found:
                 rows, firsts, lasts, similarities = map(np.array, zip(*found))
@@ -237,7 +240,7 @@ def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
                 yield [*keys, starts, ends, similarities, origins + firsts, origins + lasts + 1]
 
     schema = f"{_PAIR_SCHEMA}, start int, end int, similarity double, first int, stop int"
-    return map_slices(pairs, "text", verify, schema)
+    return map_slices(pairs.withColumn("source_text", F.nullif("source_text", "text")), "text", verify, schema)
 
 
 @stored
@@ -313,7 +316,13 @@ def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules
     A stretch begins and ends with shared shingles. It is split at its widest gap if it isn't similar enough, or if
     that gap is itself as long as a passage.
     """
-    pending = [np.flatnonzero(np.isin(ours, theirs))]
+    if len(ours) < rules.min_shingles or not len(theirs):
+        return
+    if np.array_equal(ours, theirs):
+        yield 0, len(ours) - 1, 1.0
+        return
+    ordered = np.sort(theirs)
+    pending = [np.flatnonzero(ordered.take(ordered.searchsorted(ours), mode="clip") == ours)]
     while pending:
         shared = pending.pop()
         if not shared.size or shared[-1] - shared[0] + 1 < rules.min_shingles:
