@@ -156,7 +156,7 @@ def _candidates(collisions: DataFrame, rules: PassageRules) -> DataFrame:
             flat = part["collisions"].flatten()
             fields = [flat.field(name).to_numpy() for name in (*_SOURCE_KEY, "shift", "first", "count")]
             fields = np.stack([pc.list_parent_indices(part["collisions"]).to_numpy(), *fields])
-            owner, source, version, shift, first, count = fields[:, np.lexsort(fields[3::-1])]
+            owner, source, version, shift, first, count = fields[:, np.lexsort(fields[::-1])]
 
             # Insertions and deletions move the shift a little. A jump means another place in the source.
             is_new = opens_run(owner) | opens_run(source) | opens_run(version) | (np.diff(shift, prepend=0) > margin)
