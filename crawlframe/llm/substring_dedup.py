@@ -24,6 +24,7 @@ from crawlframe.llm.documents import (
     with_texts,
     without_spans,
 )
+from crawlframe.llm.similar_ranges import Stretch, similar_stretches
 from crawlframe.llm.words import Words, mix
 from crawlframe.operators.skew import HotKeys
 from crawlframe.runtime import materialize, release, stored
@@ -310,39 +311,6 @@ def _exact_copies(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return found.toDF(*KEY, *_SOURCE_KEY, "start", "end", "similarity")
 
 
-def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> Iterator[tuple[int, int, float]]:
-    """The first and last shingle and the similarity of each stretch of ``ours`` that repeats one of ``theirs``.
-
-    A stretch begins and ends with shared shingles. It is split at its widest gap if it isn't similar enough, or if
-    that gap is itself as long as a passage.
-    """
-    if len(ours) < rules.min_shingles or not len(theirs):
-        return
-    if np.array_equal(ours, theirs):
-        yield 0, len(ours) - 1, 1.0
-        return
-    ordered = np.sort(theirs)
-    pending = [np.flatnonzero(ordered.take(ordered.searchsorted(ours), mode="clip") == ours)]
-    while pending:
-        shared = pending.pop()
-        if not shared.size or shared[-1] - shared[0] + 1 < rules.min_shingles:
-            continue
-        steps = np.diff(shared)
-        if steps.max(initial=1) <= rules.min_words:
-            similarity = _similarity(ours[shared[0] : shared[-1] + 1], theirs)
-            if similarity >= rules.similarity:
-                yield shared[0], shared[-1], similarity
-                continue
-        widest = np.flatnonzero(steps == steps.max())
-        pending += np.split(shared, [widest[len(widest) // 2] + 1])
-
-
-def _similarity(stretch: np.ndarray, theirs: np.ndarray) -> float:
-    """Jaccard similarity with the stretch of ``theirs`` that has the same two ends and the closest length."""
-    firsts, lasts = np.flatnonzero(theirs == stretch[0]), np.flatnonzero(theirs == stretch[-1])
-    expected = firsts + len(stretch) - 1
-    nearest = lasts[np.searchsorted((lasts[:-1] + lasts[1:]) / 2, expected)]
-    best = np.argmin(np.abs(nearest - expected))
-    one, other = set(stretch.tolist()), set(theirs[firsts[best] : nearest[best] + 1].tolist())
-    common = len(one & other)
-    return common / (len(one) + len(other) - common)
+def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> list[Stretch]:
+    """The union of the passages of ``ours`` that repeat one of ``theirs``. New text as long as a passage stays."""
+    return similar_stretches(ours, theirs, rules.min_shingles, rules.min_words, rules.similarity)

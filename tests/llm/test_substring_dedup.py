@@ -1,17 +1,43 @@
 """Compact windows hold every passage once, and the removed passages are those that brute force finds."""
 
+import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.queries import deduplicated_passages
-from crawlframe.llm.substring_dedup import dedup_passages
+from crawlframe.llm.substring_dedup import PassageRules, _similar_stretches, dedup_passages
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same, documents, prose, runs, sample_documents
 
 
+def shingled(words: list, size: int = 5) -> list[int]:
+    return [hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)]
+
+
+def edited(draw: random.Random, words: list, edits: int, spare: list) -> list:
+    for _ in range(edits):
+        at = draw.randrange(len(words))
+        words = words[:at] + draw.choices(spare, k=draw.randrange(3)) + words[at + draw.randrange(2) :]
+    return words
+
+
+def repeated_words(ours: list[int], theirs: list[int], rules: PassageRules = PassageRules()) -> set[int]:
+    """By brute force, the words of all ranges that are similar to a range with the same first and last shingle."""
+    matches = [(at, other) for at, one in enumerate(ours) for other, two in enumerate(theirs) if one == two]
+    words = set()
+    for first, start in matches:
+        for last, end in matches:
+            if last - first + 1 >= rules.min_shingles:
+                one, other = set(ours[first : last + 1]), set(theirs[start : end + 1])
+                if len(one & other) / len(one | other) >= rules.similarity:
+                    words.update(range(first, last + rules.shingle_words))
+    return words
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=40), st.integers(1, 8))
 def test_each_passage_is_in_the_one_window_of_its_minimum(values, width):
@@ -31,6 +57,24 @@ def test_deep_overlaps_equal_a_count_per_position(intervals, depth):
     assert list(zip(*deep_overlaps(starts, starts + lengths, depth, bridge=0))) == runs(is_deep)
 
 
+@pytest.mark.parametrize(
+    "rules, length, vocabulary",
+    [(PassageRules(), 130, 10**6), (PassageRules(16, 2), 36, 6), (PassageRules(16, 1), 30, 25)],
+)
+def test_verification_equals_brute_force_with_several_edits(rules, length, vocabulary):
+    draw = random.Random(length)
+    for case in range(150):
+        source = [draw.randrange(vocabulary) for _ in range(length)]
+        copy = edited(draw, source, draw.randrange(2, 8), list(range(-30, -2)))
+        if case % 3 == 0:
+            a, b, c = sorted(draw.sample(range(len(copy)), 3))
+            copy = copy[:a] + copy[b:c] + copy[a:b] + copy[c:]
+        ours, theirs = shingled(copy, rules.shingle_words), shingled(source, rules.shingle_words)
+        stretches = _similar_stretches(np.array(ours), np.array(theirs), rules)
+        found = {at for first, last, _ in stretches for at in range(first, last + rules.shingle_words)}
+        assert found == repeated_words(ours, theirs, rules)
+
+
 def test_planted_passages_go_and_all_else_stays(spark):
     def reworded(passage: str, every: int) -> str:
         return " ".join("other" if at % every == every // 2 else word for at, word in enumerate(passage.split()))
