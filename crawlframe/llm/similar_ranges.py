@@ -8,6 +8,7 @@ from crawlframe.llm.batches import ranges
 
 # Bounds are sums of fractions. Rounding must not rule out a range that just meets the threshold.
 _ROUNDING = 1e-6
+_BLOCK_CELLS = 1 << 20
 
 Stretch = tuple[int, int, float]
 
@@ -36,6 +37,30 @@ def similar_stretches(ours: np.ndarray, theirs: np.ndarray, width: int, max_step
     return stretches
 
 
+def rarer_ends(shingles: np.ndarray, uses: np.ndarray, nearest: np.ndarray, least: float) -> np.ndarray:
+    """Mark the end with fewer ``uses`` of every range that could reach the similarity ``least`` with some source.
+
+    Shingles that no source has count 0 uses. A range from shingle ``i`` ends at ``nearest[i]`` or later.
+    """
+    is_marked = np.zeros(len(shingles), bool)
+    held = np.flatnonzero(uses)
+    if not held.size or nearest[held].min() > held[-1]:
+        return is_marked
+    balances = _balances(shingles, uses > 0, 1 - least, least)
+    opens, closes = balances[:-1] - _ROUNDING, np.where(uses > 0, balances[1:], -np.inf)
+    starts = held[nearest[held] <= held[-1]]
+    starts = starts[np.maximum.accumulate(closes[::-1])[::-1][nearest[starts]] >= opens[starts]]
+    block = _BLOCK_CELLS // len(held) + 1
+    for done in range(0, len(starts), block):
+        firsts = starts[done : done + block]
+        lasts = held[held >= nearest[firsts].min()]
+        is_range = (lasts >= nearest[firsts, None]) & (closes[lasts] >= opens[firsts, None])
+        is_first_rarer = uses[firsts, None] <= uses[lasts]
+        is_marked[firsts] |= (is_range & is_first_rarer).any(axis=1)
+        is_marked[lasts] |= (is_range & ~is_first_rarer).any(axis=0)
+    return is_marked
+
+
 def _covering_ranges(ours: np.ndarray, theirs: np.ndarray, width: int, least: float) -> Iterator[Stretch]:
     """From each shingle on, the longest similar range, if that ends later than those before it.
 
@@ -55,33 +80,55 @@ def _covering_ranges(ours: np.ndarray, theirs: np.ndarray, width: int, least: fl
     matches = kinds.searchsorted(ours[shared])
     opens, closes = own[shared] + lowest[matches] - _ROUNDING, own[shared + 1] + highest[matches]
     reaches = np.searchsorted(-np.maximum.accumulate(closes[::-1])[::-1], -opens, "right")
+    # Repeats of a shared shingle raise the balance, but only the distinct ones make up for unshared shingles.
+    losses, bearable = np.cumsum(np.diff(own) < 0)[shared], np.count_nonzero(np.bincount(matches)) * (1 - least)
+    reaches = np.minimum(reaches, np.searchsorted(losses * least, losses * least + bearable + _ROUNDING, "right"))
+
+    # One more equal shingle on both sides lowers no similarity, so ranges need only begin where agreement does.
+    forerunners = np.append(-1, numbers[:-1])
+    usual = np.empty(len(kinds), np.int64)
+    usual[numbers] = forerunners
+    usual[numbers[usual[numbers] != forerunners]] = -1
+    tried = np.append(True, (np.diff(shared) > 1) | (usual[matches[1:]] != matches[:-1]))
 
     covered = -1
-    for first, furthest, balance in zip(shared.tolist(), np.append(-1, shared)[reaches].tolist(), opens):
+    for first, furthest, balance in zip(shared[tried], np.append(-1, shared)[reaches[tried]], opens[tried]):
         nearest = max(first + width - 1, covered + 1)
         if furthest < nearest:
             continue
+        starts = np.flatnonzero(theirs == ours[first])
+        if first and not (starts := starts[(starts == 0) | (theirs[starts - 1] != ours[first - 1])]).size:
+            continue
         last, similarity = furthest - first, _similarity(ours[first : furthest + 1], theirs)
         if similarity < least:
-            lasts = shared[(shared >= nearest) & (closes >= balance)]
-            last, similarity = _longest_prefix(ours[first : furthest + 1], theirs, lasts - first, least)
+            lasts = shared[(shared >= nearest) & (shared <= furthest) & (closes >= balance)]
+            last, similarity = _longest_prefix(ours[first : furthest + 1], theirs, starts, lasts - first, least)
         if last >= 0:
             covered = first + last
             yield first, covered, similarity
 
 
-def _longest_prefix(ours: np.ndarray, theirs: np.ndarray, lasts: np.ndarray, least: float) -> tuple[int, float]:
-    """The latest of ``lasts`` up to which ``ours`` is similar to some range of ``theirs``, or -1, and how similar."""
+def _longest_prefix(
+    ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, lasts: np.ndarray, least: float
+) -> tuple[int, float]:
+    """The latest of ``lasts`` up to which ``ours`` is like ``theirs`` from one of ``starts``, or -1, and how alike."""
     best = -1, 0.0
     kinds, debuts, numbers = np.unique(ours, return_index=True, return_inverse=True)
     sizes = _counts(debuts, len(ours))
     lasts = lasts[_counts(debuts[_is_in(kinds, theirs)], len(ours))[lasts] / sizes[lasts] >= least][::-1]
     # Prefixes with one set of shingles and one last shingle fare alike, so the longest stands for them all.
     lasts = lasts[np.unique(sizes[lasts] * len(kinds) + numbers[lasts], return_index=True)[1]]
-    for start in np.flatnonzero(theirs == ours[0]):
+    if not lasts.size:
+        return best
+    seen = _counts(np.unique(theirs, return_index=True)[1], len(theirs))
+    stops = seen.searchsorted(seen[starts] + int(sizes[lasts.max()] / least) + 1, "right")
+    for before, start, stop in zip([None, *starts.tolist()], starts.tolist(), stops):
+        # A start that only repeats what began at the start before it leads to no other set of shingles.
+        if before is not None and theirs[before:start].tobytes() == theirs[start : 2 * start - before].tobytes():
+            continue
         if not (lasts := lasts[lasts > best[0]]).size:
             break
-        rest = theirs[start:]
+        rest = theirs[start:stop]
         order = np.argsort(rest, kind="stable")
         lows, highs = rest[order].searchsorted(kinds), rest[order].searchsorted(kinds, "right")
         own, other = debuts[highs > lows], order[lows[highs > lows]]

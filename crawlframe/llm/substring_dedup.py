@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.batches import Columns, as_strings, map_slices, opens_run, ranges
+from crawlframe.llm.batches import Columns, as_strings, bounds_of, map_slices, opens_run, ranges
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.documents import (
     KEY,
@@ -24,16 +24,21 @@ from crawlframe.llm.documents import (
     with_texts,
     without_spans,
 )
-from crawlframe.llm.similar_ranges import Stretch, similar_stretches
+from crawlframe.llm.similar_ranges import Stretch, rarer_ends, similar_stretches
 from crawlframe.llm.words import Words, mix
 from crawlframe.operators.skew import HotKeys
-from crawlframe.runtime import materialize, release, stored
+from crawlframe.runtime import materialize, release, shuffle_partitions, stored, supersede
 
 _RANGE = [*KEY, "first", "stop"]
 _SOURCE_RANGE = [f"source_{name}" for name in _RANGE]
 _SOURCE_KEY = _SOURCE_RANGE[:2]
+_RANGE_SCHEMA = f"{KEY_SCHEMA}, first int, stop int"
 _PAIR_SCHEMA = f"{KEY_SCHEMA}, source_doc bigint, source_version int"
 
+# Each batch of a shingle's holders is so many times the one before. If few meetings are left, one batch takes all.
+_BATCH_GROWTH = 16
+_FEW_MEETINGS = 100_000
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -80,27 +85,24 @@ def dedup_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each passage, as ``KEY``, ``start`` and ``end``, with an earlier source and their verified ``similarity``.
 
-    Words are runs of letters and digits in any case. All windows with one min-hash are represented by the earliest,
-    so that a passage in a million documents makes a million comparisons and not their square. Where those earliest
-    holders turn out to have only parts of a passage, all its other possible holders are searched for a copy. So no
-    word-for-word repeat is missed, barring a hash collision; a reworded one can be, most likely near the threshold.
+    Words are runs of letters and digits in any case. All windows with one min-hash are first represented by the
+    earliest, so that a passage in a million documents makes a million comparisons and not their square. What that
+    leaves unexplained is searched for in all other holders of its min-hashes, word for word and then by similarity.
+    So no word-for-word repeat is missed, barring a hash collision; a reworded one can be if too few hashes agree.
     """
     collisions = _collisions(documents, rules)
     candidates = materialize(_candidates(collisions, rules))
     wanted = candidates.select(_RANGE).union(candidates.select(_SOURCE_RANGE)).distinct()
     excerpts = materialize(_excerpts(wanted, documents))
-    sources = excerpts.drop("offset").toDF(*_SOURCE_RANGE, "source_text")
-    verified = materialize(_verified(candidates.join(excerpts, _RANGE).join(sources, _SOURCE_RANGE), rules))
+    verified = materialize(_verified(_with_both_texts(candidates, excerpts), rules))
     release(candidates, excerpts)
 
-    copies = _exact_copies(_excerpts(_unsettled(collisions, verified, rules), documents), rules)
-    is_known = [
-        *(F.col(f"copy.{name}") == F.col(f"known.{name}") for name in KEY),
-        F.col("copy.start") >= F.col("known.start"),
-        F.col("copy.end") <= F.col("known.end"),
-    ]
-    hidden = copies.alias("copy").join(verified.alias("known"), is_known, "left_anti")
-    return verified.drop("first", "stop").unionByName(hidden)
+    unsettled = _unsettled(collisions, verified, rules)
+    release(collisions)
+    excerpts = _with_recurring_shingles(_excerpts(unsettled, documents), rules)
+    passages = verified.drop("first", "stop")
+    passages = passages.unionByName(_beyond(_exact_copies(excerpts.drop("recurring"), rules), passages))
+    return _with_near_copies(materialize(passages), excerpts, rules)
 
 
 def _windows(documents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -217,6 +219,11 @@ def _excerpts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     return map_slices(with_texts(per_document, documents), "text", cut, schema)
 
 
+def _with_both_texts(pairs: DataFrame, excerpts: DataFrame) -> DataFrame:
+    sources = excerpts.drop("offset").toDF(*_SOURCE_RANGE, "source_text")
+    return pairs.join(excerpts, _RANGE).join(sources, _SOURCE_RANGE)
+
+
 def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
     """The similar stretches of pairs of excerpts. A source that equals its excerpt is not read a second time."""
     tail = rules.shingle_words - 1
@@ -246,48 +253,158 @@ def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
 
 @stored
 def _unsettled(collisions: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
-    """The word ranges that may hold either side of an exact repeat that ``verified`` lacks.
+    """The word ranges that may hold either side of a repeat that ``verified`` lacks.
 
-    Equal passages have equal min-hashes, so both sides lie in runs with the same sketch, and the later run is open.
+    The later side is an open passage, so both sides have ``min_collisions`` signatures of one.
     """
+    margin = rules.min_words // 2
+
+    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            first, count = (field.to_numpy() for field in part["windows"].flatten().flatten())
+            starts = (pc.list_parent_indices(part["windows"]).to_numpy() << 32) + first
+            starts, ends = deep_overlaps(starts, starts + count, rules.min_collisions, rules.min_words + 2 * margin)
+            owners, firsts = np.divmod(starts, 1 << 32)
+            stops = firsts + (ends - starts - 1) + rules.min_words + margin
+            yield [*part.select(KEY).take(owners).columns, np.maximum(firsts - margin, 0), stops]
+
     word_spans = verified.select(*_RANGE).toDF(*KEY, "start", "end")
-    removed = word_spans.groupBy(KEY).agg(merged_spans().alias("removed"))
-    runs = materialize(_sketches(collisions.join(removed, KEY, "left"), rules))
-    wanted = materialize(runs.where("is_open").select("sketch").distinct())
-    found = HotKeys.find(runs, "sketch").join(runs, wanted, ["sketch"], "doc", "left_semi")
-    merged = found.select(*_RANGE).toDF(*KEY, "start", "end").groupBy(KEY).agg(merged_spans().alias("spans"))
-    return merged.select(*KEY, F.inline("spans")).toDF(*_RANGE)
+    wanted = materialize(_open_signatures(_with_removed(collisions, word_spans), rules).distinct())
+    windows = collisions.select(*KEY, F.inline("collisions"))
+    found = HotKeys.find(windows, "signature").join(windows, wanted, ["signature"], "doc", "left_semi")
+    gathered = found.groupBy(KEY).agg(F.collect_list(F.struct("first", "count")).alias("windows"))
+    gathered = gathered.where(F.size("windows") >= rules.min_collisions)
+    return map_slices(gathered, "windows", join, _RANGE_SCHEMA)
 
 
-def _sketches(collisions: DataFrame, rules: PassageRules) -> DataFrame:
-    """Runs of passages that collide in every hash, with the sum of their min-hashes as the ``sketch``.
+def _with_removed(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the spans that ``passages`` have ``removed`` from each row's document; null if there are none."""
+    return rows.join(passages.groupBy(KEY).agg(merged_spans().alias("removed")), KEY, "left")
 
-    A run ``is_open`` if each of those has an earlier holder, and yet its words are not all ``removed``.
-    """
+
+def _removed_until(removed: pa.ListArray, places: np.ndarray) -> np.ndarray:
+    """The end of the last span that starts at or before each place. Both have their row in the upper 32 bits."""
+    origins = pc.list_parent_indices(removed).to_numpy() << 32
+    lows, highs = (np.append(-1, origins + edge.to_numpy()) for edge in removed.flatten().flatten())
+    return highs[np.searchsorted(lows, places, "right") - 1]
+
+
+def _open_signatures(collisions: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each ``signature`` of the open passages: enough of theirs have an earlier holder, yet they aren't ``removed``."""
 
     def sweep(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:
             flat = part["collisions"].flatten()
-            first, count, signature = (flat.field(name).to_numpy() for name in ("first", "count", "signature"))
-            starts = (pc.list_parent_indices(part["collisions"]).to_numpy() << 32) + first
+            later = np.flatnonzero(flat.field("is_later").to_numpy(zero_copy_only=False))
+            first, count, signature = (flat.field(name).to_numpy()[later] for name in ("first", "count", "signature"))
+            starts = (pc.list_parent_indices(part["collisions"]).to_numpy()[later] << 32) + first
             edges, places = np.unique(np.concatenate((starts, starts + count)), return_inverse=True)
-            is_later = flat.field("is_later").cast(pa.int64()).to_numpy()
-            changes = np.zeros((3, len(edges)), np.int64)
-            for change, values in zip(changes, (np.ones_like(is_later), is_later, signature)):
-                np.add.at(change, places, np.concatenate((values, -values)))
-            depths, later_depths, sketches = changes.cumsum(axis=1)
-
-            full = np.flatnonzero(depths >= rules.hashes)
-            starts, stops = edges[full], edges[full + 1] - 1 + rules.min_words
-            origins = pc.list_parent_indices(part["removed"]).to_numpy() << 32
-            lows, highs = (np.append(-1, origins + edge.to_numpy()) for edge in part["removed"].flatten().flatten())
-            is_removed = highs[np.searchsorted(lows, starts, "right") - 1] >= stops
-            is_open = (later_depths[full] >= rules.hashes) & ~is_removed
-            owners, firsts = np.divmod(starts, 1 << 32)
-            yield [sketches[full], *part.select(KEY).take(owners).columns, firsts, firsts + stops - starts, is_open]
+            lows, highs = np.split(places, 2)
+            depths = np.cumsum(np.bincount(lows, minlength=len(edges)) - np.bincount(highs, minlength=len(edges)))
+            is_removed = _removed_until(part["removed"], edges[:-1]) >= edges[1:] - 1 + rules.min_words
+            open_runs = bounds_of((depths[:-1] >= rules.min_collisions) & ~is_removed)
+            yield [signature[open_runs[highs] > open_runs[lows]]]
+
+    return map_slices(collisions, "collisions", sweep, "signature bigint")
 
-    schema = f"sketch bigint, {KEY_SCHEMA}, first int, stop int, is_open boolean"
-    return map_slices(collisions, "collisions", sweep, schema)
+
+@stored
+def _with_recurring_shingles(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The excerpts with a shingle that occurs more than once among them all.
+
+    ``recurring`` has each such ``shingle``, the word it is ``at``, its ``uses`` and whether this one ``is_later``.
+    """
+
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            words = Words(as_strings(part["text"]))
+            firsts = ranges(words.bounds[:-1], np.maximum(words.counts - rules.shingle_words + 1, 0))
+            owners, hashes = words.owners[firsts], words.shingles(rules.shingle_words)[firsts]
+            yield [hashes.view(np.int64), *part.select(_RANGE).take(owners).columns, firsts - words.bounds[owners]]
+
+    excerpts = materialize(excerpts)
+    shingles = map_slices(excerpts, "text", cut, f"shingle bigint, {_RANGE_SCHEMA}, at int")
+    counts = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"))
+    hot = HotKeys.among(counts)
+    shingles = materialize(hot.join(shingles, counts, ["shingle"], "doc"))
+    earliest = shingles.groupBy("shingle").agg(F.min(F.struct(*KEY)).alias("source"))
+    use = F.struct("at", "shingle", "uses", (F.struct(*KEY) != F.col("source")).alias("is_later"))
+    sourced = hot.join(shingles, earliest, ["shingle"], "doc").repartition(*_RANGE)
+    return excerpts.join(sourced.groupBy(_RANGE).agg(F.collect_list(use).alias("recurring")), _RANGE)
+
+
+def _beyond(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The passages ``found`` that lie within no ``known`` one."""
+    is_known = [
+        *(F.col(f"found.{name}") == F.col(f"known.{name}") for name in KEY),
+        F.col("found.start") >= F.col("known.start"),
+        F.col("found.end") <= F.col("known.end"),
+    ]
+    return found.alias("found").join(known.alias("known"), is_known, "left_anti")
+
+
+def _with_near_copies(passages: DataFrame, excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add to ``passages`` what else the excerpts repeat of any excerpt of an earlier document.
+
+    Equal excerpts are represented by the earliest. An excerpt meets the holders of its probes in growing batches,
+    until it has met them all or has nothing left to lose. So a large group of near copies is settled by a few.
+    """
+    earliest = excerpts.groupBy(F.xxhash64("text")).agg(F.min(F.struct(*_RANGE)).alias("range")).select("range.*")
+    index = excerpts.join(earliest, _RANGE, "left_semi").select(*_RANGE, F.inline("recurring"))
+    index = index.select(*_RANGE, "shingle", F.pmod(F.xxhash64(*_RANGE), 1 << 32) / (1 << 32) * F.col("uses"))
+    index = index.toDF(*_SOURCE_RANGE, "shingle", "turn")
+    is_earlier = F.struct(*_SOURCE_KEY).cast(f"struct<{KEY_SCHEMA}>") < F.struct(*KEY)
+    source = F.min(F.struct(*_SOURCE_KEY, "similarity")).alias("source")
+
+    pending, met, batch = excerpts, 0, _BATCH_GROWTH
+    while True:
+        probes = materialize(_probes(_with_removed(pending, passages), rules).where(F.col("uses") > met))
+        most_uses, meetings = probes.agg(F.max("uses"), F.sum("uses")).first()
+        if not meetings:
+            return passages
+        batch = most_uses if meetings <= _FEW_MEETINGS else batch
+        holders = index.where((F.col("turn") >= met) & (F.col("turn") < batch))
+        pairs = HotKeys.find(probes, "shingle").join(probes, holders, ["shingle"], "doc")
+        pairs = materialize(pairs.where(is_earlier).select(*_RANGE, *_SOURCE_RANGE).distinct())
+        # Repetitive texts are small in a shuffle yet slow to verify, so their tasks must not be merged by size.
+        tasks = shuffle_partitions(pairs.sparkSession)
+        pairs = _with_both_texts(pairs, excerpts.drop("recurring")).repartition(tasks, *_RANGE, *_SOURCE_RANGE)
+        found = _verified(pairs, rules).groupBy(*KEY, "start", "end").agg(source)
+        found = _beyond(found.select(*KEY, "start", "end", "source.*"), passages)
+        passages = supersede(passages, passages.unionByName(found))
+        if batch >= most_uses:
+            return passages
+        pending = excerpts.join(probes.where(F.col("uses") > batch), _RANGE, "left_semi")
+        met, batch = batch, batch * _BATCH_GROWTH
+
+
+def _probes(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per excerpt, shingles of which a source must hold one if it is to add to what is ``removed``."""
+    tail = rules.shingle_words - 1
+
+    def choose(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            words = Words(as_strings(part["text"]))
+            shingles = words.shingles(rules.shingle_words)
+            flat, owners = part["recurring"].flatten(), pc.list_parent_indices(part["recurring"]).to_numpy()
+            uses = np.zeros(len(shingles), np.int64)
+            later_uses = pc.if_else(flat.field("is_later"), flat.field("uses"), 0)
+            uses[words.bounds[owners] + flat.field("at").to_numpy()] = later_uses.to_numpy()
+
+            # From each word on, the first shingle that reaches beyond the removed span, if the word is in one.
+            origins = (words.owners << 32) + part["offset"].to_numpy()[words.owners]
+            limits = _removed_until(part["removed"], origins + words.starts)
+            nearest = np.searchsorted(origins + words.ends, limits, "right") - tail
+            nearest = np.maximum(nearest, np.arange(len(shingles)) + rules.min_shingles - 1)
+
+            is_probe = np.zeros(len(shingles), bool)
+            for first, stop in zip(words.bounds, words.bounds[1:]):
+                own = slice(first, stop)
+                is_probe[own] = rarer_ends(shingles[own], uses[own], nearest[own] - first, rules.similarity)
+            keys = part.select(_RANGE).take(words.owners[is_probe]).columns
+            yield [*keys, shingles[is_probe].view(np.int64), uses[is_probe]]
+
+    return map_slices(excerpts, "text", choose, f"{_RANGE_SCHEMA}, shingle bigint, uses bigint")
 
 
 def _exact_copies(excerpts: DataFrame, rules: PassageRules) -> DataFrame:

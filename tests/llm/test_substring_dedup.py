@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crawlframe.llm import substring_dedup
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.queries import deduplicated_passages
 from crawlframe.llm.substring_dedup import PassageRules, _similar_stretches, dedup_passages
@@ -124,6 +125,45 @@ def test_a_repeat_is_found_although_earlier_texts_have_all_its_shingles(spark):
     assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
 
 
+@pytest.mark.parametrize("in_batches", [False, True])
+def test_near_copies_are_found_although_earlier_texts_have_all_their_min_hashes(spark, monkeypatch, in_batches):
+    if in_batches:
+        monkeypatch.setattr(substring_dedup, "_FEW_MEETINGS", 0)
+    rows, expected = [], []
+    for n in range(20):
+        passage = prose(n, 60).split()
+        # Some sources are one holder among many, and one has many copies that all differ.
+        originals = [passage[:35], passage[25:]] * (40 if n < 5 else 1) + [passage]
+        copies = [[*passage[:29], f"other{use}", *passage[30:]] for use in range(60 if n == 5 else 1)]
+        for use, words in enumerate(originals + copies):
+            doc_id = 100 * n + use
+            before, after = prose(10_000 + doc_id, 40), prose(20_000 + doc_id, 40)
+            rows.append((doc_id, " ".join([before, *words, after])))
+            expected.append((doc_id, f"{before}  {after}") if use >= len(originals) else rows[-1])
+    found = dedup_passages(documents(spark, rows)).collect()
+    assert_same(((row.doc_id, row.text) for row in found), expected)
+    assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
+
+
+def test_near_copy_recall_against_brute_force(spark):
+    draw, rows, expected = random.Random(5), [], set()
+    for n in range(80):
+        passage = prose(n, 120).split()
+        copy = edited(draw, passage, draw.randrange(2, 6), prose(1000 + n, 20).split())
+        quotations = [passage[at : at + 30] for at in range(0, 100, 25)] * (n % 2)
+        rows += [(10 * n + use, " ".join(words)) for use, words in enumerate([*quotations, passage, copy])]
+        expected |= {(rows[-1][0], at) for at in repeated_words(shingled(copy), shingled(passage))}
+    spans = dict(dedup_passages(documents(spark, rows)).select("doc_id", "spans").collect())
+    found = {
+        (doc_id, at)
+        for doc_id, text in rows
+        for at, word in enumerate(re.finditer(r"\S+", text))
+        if any(start <= word.start() < end for start, end in spans[doc_id])
+    }
+    assert len(expected) > 5_000
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_recall_and_precision_on_the_sample(spark, sample_dir):
     found = {row.doc_id: row.spans for row in deduplicated_passages(spark, sample_dir).collect()}
     first_uses, counts = {}, np.zeros(4, int)
