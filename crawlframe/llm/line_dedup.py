@@ -12,7 +12,7 @@ from crawlframe.runtime import materialize, stored
 
 _PLACE = [*KEY, "position"]
 
-# Segment sizes are rounded down to a multiple of this, so that most lines probe the index of a single size.
+# Larger segment sizes are rounded down to a multiple of this, so that most lines probe the index of a single size.
 _SIZE_STEP = 4
 _MAX_BUCKET_LINES = 8
 
@@ -21,28 +21,26 @@ _BIGRAMS_PER_EDIT = 4
 _SKETCH_BITS = 63
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 2, min_segment_chars: int = 8) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
     """Remove from each ``text`` the lines that lie within ``max_edits`` of an earlier line of the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one, whether or not that line stays.
-    Lines too short for ``max_edits + 1`` segments of ``min_segment_chars`` match only if equal, and blank lines
-    stay. Lines are told apart by a 64-bit hash.
+    That holds for lines of any length, so all of up to ``max_edits`` characters are alike. Blank lines stay.
+    Lines are told apart by a 64-bit hash.
 
     Adds ``n_lines``, those that aren't blank; ``n_removed``; ``n_similar``, those removed without an equal earlier
     line; and ``n_links``, the pairs that the lines first seen here form with different lines anywhere. A document
     that loses every line keeps its row. A null text becomes empty, repeated rows are one document, and other
     columns are passed on. Long texts are read whole, and no rows give none.
     """
-    if min_segment_chars < _SIZE_STEP:
-        raise ValueError(f"segments need at least {_SIZE_STEP} characters")
-    judged = with_findings(documents, _verdicts(documents, max_edits, min_segment_chars))
+    judged = with_findings(documents, _verdicts(documents, max_edits))
     return _rewritten(judged.fillna(0, ["n_similar", "n_links"]))
 
 
 @stored
-def _verdicts(documents: DataFrame, max_edits: int, min_segment_chars: int) -> DataFrame:
+def _verdicts(documents: DataFrame, max_edits: int) -> DataFrame:
     """Per document that is the first to have some line, the positions of the lines that stay, and the counts."""
-    lines = materialize(_distinct_lines(documents, max_edits, min_segment_chars))
+    lines = materialize(_distinct_lines(documents, max_edits))
     links = _links(lines, documents, max_edits)
 
     ends = links.select(F.posexplode(F.array("earlier", "later")).alias("is_later", "line"))
@@ -74,16 +72,18 @@ def _rewritten(documents: DataFrame) -> DataFrame:
     return rewritten.withColumns(results).drop("_originals", "_rewritten")
 
 
-def _distinct_lines(documents: DataFrame, max_edits: int, min_segment_chars: int) -> DataFrame:
+def _distinct_lines(documents: DataFrame, max_edits: int) -> DataFrame:
     """Each distinct ``line`` as a hash, with its first place, its ``length``, its ``segments`` and further ``probes``.
 
     ``max_edits`` edits leave one of ``max_edits + 1`` segments of the shorter line untouched, and there is such a
     segment with as many edits before it as its number says. That bounds how far it can have moved in the longer.
+    A line with fewer characters than segments has empty ones, which every line of about its length probes.
     """
     length = F.col("length")
 
     def segment_size(line_length: Column) -> Column:
-        return (F.floor(line_length / ((max_edits + 1) * _SIZE_STEP)) * _SIZE_STEP).cast("int")
+        size = F.floor(F.greatest(line_length, F.lit(0)) / (max_edits + 1)).cast("int")
+        return F.when(size < _SIZE_STEP, size).otherwise(size - size % _SIZE_STEP)
 
     def bucket(size: Column, number: int, shift: int = 0) -> Column:
         start = length - size if number == max_edits else number * size + shift
@@ -100,13 +100,7 @@ def _distinct_lines(documents: DataFrame, max_edits: int, min_segment_chars: int
     probes = F.when(own_size == shorter_size, F.array(*shifted(own_size))).otherwise(
         F.array(*shifted(own_size), *segments(shorter_size), *shifted(shorter_size))
     )
-    is_long = length >= (max_edits + 1) * min_segment_chars
-    described = F.struct(
-        *_PLACE,
-        length,
-        F.when(is_long, F.array(*segments(own_size))).alias("segments"),
-        F.when(is_long, probes).alias("probes"),
-    )
+    described = F.struct(*_PLACE, length, F.array(*segments(own_size)).alias("segments"), probes.alias("probes"))
     return (
         keyed_texts(documents)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("position", "text"))

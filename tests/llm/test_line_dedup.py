@@ -47,6 +47,7 @@ def test_removed_lines_and_links_equal_brute_force(spark, max_edits):
     bases = [prose(n, 20)[: 20 + n] for n in range(45)]
     # The last base has so many variants that its buckets must be split.
     lines = [edited(draw, base, draw.randrange(5)) for base in bases * 6 + bases[-1:] * 120] + ["", " ", "hi", "ho"] * 9
+    lines += [edited(draw, prose(100 + n, 9)[:n], edits) for n in range(1, 24) for edits in range(5)]
     draw.shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
     rows += [rows[3], (None, rows[5][1])]
@@ -56,8 +57,7 @@ def test_removed_lines_and_links_equal_brute_force(spark, max_edits):
     for document in in_order:
         for position, line in enumerate(document[1].split("\n")):
             firsts.setdefault(line, (document, position))
-    long_lines = [line for line in firsts if len(line) >= 8 * (max_edits + 1)]
-    links = [pair for pair in combinations(long_lines, 2) if is_within(*pair, max_edits)]
+    links = [pair for pair in combinations(filter(WORD.search, firsts), 2) if is_within(*pair, max_edits)]
     similar = {later for _, later in links}
 
     def expected(document: tuple) -> tuple:
@@ -81,6 +81,12 @@ def test_removed_lines_and_links_equal_brute_force(spark, max_edits):
     assert_same(found.collect(), map(expected, rows))
 
 
+def test_variants_of_short_lines_go(spark):
+    rows = [(1, "Read more\nSubscribe to our letter\nOK"), (2, "Read more!\nSubscribe to our letters.\nOk\nImprint")]
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_similar", "n_links")
+    assert_same(found.collect(), [(*rows[0], 0, 3), (2, "Imprint", 3, 3)])
+
+
 def test_odd_documents_keep_their_lines_and_columns(spark):
     long_line = prose(1, 10_000)
     rows = [*ODD_DOCUMENTS, (1, long_line), (2, f"X{long_line[1:-1]}Y")]
