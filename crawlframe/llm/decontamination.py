@@ -1,7 +1,9 @@
 """Finding the documents that hold a benchmark item, word for word or reworded."""
 
 import math
+import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,16 +12,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crawlframe.functions.expressions import sum_or_zero
-from crawlframe.llm.batches import Columns, append_columns, as_strings
+from crawlframe.llm.batches import Columns, append_columns, as_strings, ranges
 from crawlframe.llm.documents import whole_text
 from crawlframe.llm.latent_index import STRIDE, LatentIndex, SearchSettings, fit_index
-from crawlframe.llm.words import Words
+from crawlframe.llm.words import RangeHashes, Words
 from crawlframe.runtime import supersede
 
 LEAKS = "array<struct<item_id:bigint,overlap:double,has_answer:boolean>>"
 
 _NEW_LEAKS = "_new_leaks"
 
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f]")
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -34,7 +39,10 @@ class LeakRules:
     min_quoted_words: int = 13
     """So many words of an item in a row are a leak, however small a part of it they are."""
     min_item_words: int = 5
-    """Shorter items are ordinary phrases, and are not searched for."""
+    """Shorter items must be quoted exactly. For that, each character of a script without spaces is a word.
+
+    One that is shorter even so is an ordinary phrase, and is a leak only if its answer is given and follows it.
+    """
 
     def check(self, words: np.ndarray, start: int, question: list[int], answer: list[int]) -> tuple[float, bool] | None:
         """If an item has leaked at about ``start`` of a text's words, the overlap and whether the answer is there."""
@@ -61,7 +69,8 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. Every passage of every
     document is compared with the items' passages in a latent space, and each candidate is checked by ``rules``.
-    Case, punctuation and spacing don't matter, and an overlap that just meets a limit counts.
+    Case, punctuation and spacing don't matter, and an overlap that just meets a limit counts. Items of fewer than
+    ``rules.min_item_words`` words are looked up exactly instead.
 
     Documents are not shuffled, and keep their other columns. Null and empty texts on either side match nothing, and
     repeated items count once. Items are searched for in shards of about ``index_chars`` characters, which bounds
@@ -75,39 +84,82 @@ def find_leaks(
     for shard in range(shards):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         lengths = Words([item.text for item in share]).counts
+        short = [item for item, words in zip(share, lengths) if 0 < words < rules.min_item_words]
         share = sorted((item for item, words in zip(share, lengths) if words >= rules.min_item_words), key=repr)
-        if share:
-            index = fit_index([item.text for item in share], documents, settings)
+        if share or short:
+            index = fit_index([item.text for item in share], documents, settings) if share else None
             so_far = supersede(so_far, searched) if shard else searched
-            searched = _search(so_far, index, share, rules, settings)
+            searched = _search(so_far, index, share, short, rules, settings)
     return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def _search(
-    documents: DataFrame, index: LatentIndex, items: list[Row], rules: LeakRules, settings: SearchSettings
+    documents: DataFrame,
+    index: LatentIndex | None,
+    items: list[Row],
+    short_items: list[Row],
+    rules: LeakRules,
+    settings: SearchSettings,
 ) -> DataFrame:
     questions, answers = _word_lists([item.text for item in items]), _word_lists([item.answer for item in items])
     wanted = [
         (item.item_id, question, answer or question[-rules.closing_words :])
         for item, question, answer in zip(items, questions, answers)
     ]
-    shared = documents.sparkSession.sparkContext.broadcast((vars(index), wanted))
+    shared = documents.sparkSession.sparkContext.broadcast((index and vars(index), wanted, _by_question(short_items)))
 
     def search(texts: pa.Array) -> Columns:
-        index_fields, wanted_items = shared.value
-        words = Words(as_strings(texts))
+        index_fields, wanted_items, by_question = shared.value
+        strings = as_strings(texts)
+        words = Words(strings)
         best = [{} for _ in texts]
-        for text, item, start in LatentIndex(**index_fields).search(words, settings):
+        for text, item, start in LatentIndex(**index_fields).search(words, settings) if index_fields else ():
             item_id, question, answer = wanted_items[item]
             text_words = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             if evidence := rules.check(text_words, start, question, answer):
                 best[text][item_id] = max(best[text].get(item_id, ()), evidence)
+        for text, item_id, has_answer in _quotations(strings, by_question, rules):
+            best[text][item_id] = max(best[text].get(item_id, ()), (1.0, has_answer))
         return [[[(item_id, *evidence) for item_id, evidence in leaks.items()] for leaks in best]]
 
     found = append_columns(documents, "text", lambda: search, f"{_NEW_LEAKS} {LEAKS}")
     return found.withColumn("leaks", F.sort_array(F.concat("leaks", _NEW_LEAKS))).drop(_NEW_LEAKS)
 
 
+def _by_question(items: list[Row]) -> dict[int, dict[int, list[tuple]]]:
+    """The id and the answer's words of each item, by the number of words in its text and then by their hash."""
+    words = Words([_spaced(item.text) for item in items])
+    answers = _word_lists([_spaced(item.answer) for item in items])
+    digests = RangeHashes(words.hashes).between(words.bounds[:-1], words.bounds[1:])
+    by_question = {}
+    for item, length, digest, answer in zip(items, words.counts.tolist(), digests.tolist(), answers):
+        by_question.setdefault(length, {}).setdefault(digest, []).append((item.item_id, answer))
+    return by_question
+
+
+def _quotations(texts: list[str], by_question: dict, rules: LeakRules) -> Iterator[tuple[int, int | None, bool]]:
+    """The number of the text and the id of the item for each exact leak, and whether the answer is there."""
+    if not by_question:
+        return
+    words = Words([_spaced(text) for text in texts])
+    hashes = RangeHashes(words.hashes)
+    for length, items in by_question.items():
+        firsts = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
+        digests = hashes.between(firsts, firsts + length)
+        is_quoted = np.isin(digests, np.fromiter(items, np.uint64))
+        for first, digest in zip(firsts[is_quoted], digests[is_quoted].tolist()):
+            text = words.owners[first]
+            rest = words.hashes[first + length : words.bounds[text + 1]]
+            for item_id, answer in items[digest]:
+                has_answer = _share_run(answer, rest[: rules.answer_reach + len(answer)].tolist(), len(answer))
+                if length >= rules.min_item_words or (answer and has_answer):
+                    yield text, item_id, has_answer
+
+
+def _spaced(text: str) -> str:
+    return _UNSPACED.sub(r" \g<0> ", text)
+
+
 def common_subsequence_length(one: list, other: list) -> int:
     """The length of the longest common subsequence, with a row of its table in one integer (Hyyrö, 2004)."""
     places = defaultdict(int)

@@ -59,6 +59,36 @@ def test_copies_and_paraphrases_are_leaks(spark, index_chars):
     )
 
 
+@pytest.mark.parametrize("long_items", [[], [(9, prose(1, 40), None)]])
+def test_short_items_are_matched_exactly(spark, long_items):
+    # Questions and answers made up for the test.
+    items = [
+        (1, "Capital of Veldoria?", "Port Anselm"),
+        (2, "小明有三个苹果，吃了一个，还剩几个？", "两个"),
+        (3, "この町で一番高い建物は何ですか", None),
+        (4, "Good morning", None),
+        (5, "?", "one"),
+    ]
+    cases = [
+        (f"{prose(10, 70)} CAPITAL of\nVeldoria: it is Port-Anselm.", [(1, 1.0, True)]),
+        ("The capital of Veldoria", []),
+        ("Port Anselm", []),
+        (f"Capital of Veldoria? {prose(11, 33)} Port Anselm", []),
+        ("请问小明有三个苹果, 吃了一个, 还剩几个? 答案是两个。", [(2, 1.0, True)]),
+        ("小明有三个苹果，吃了一个，还剩几个？", [(2, 1.0, False)]),
+        ("小明有三个苹果，还剩两个。", []),
+        ("問題この町で一番高い建物は何ですか。", [(3, 1.0, True)]),
+        ("Good morning", []),
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)] + ODD_DOCUMENTS
+    benchmark = frame(spark, items + long_items, "item_id bigint, text string, answer string")
+    found = find_leaks(documents(spark, rows), benchmark).collect()
+    assert_same(
+        ((row.doc_id, list(map(tuple, row.leaks))) for row in found),
+        [(n, leaks) for n, (_, leaks) in enumerate(cases)] + [(doc_id, []) for doc_id, _ in ODD_DOCUMENTS],
+    )
+
+
 def test_recall_against_brute_force(spark, sample_dir):
     def words(text: str) -> list[str]:
         return re.findall(r"[^\W_]+", text.lower())
