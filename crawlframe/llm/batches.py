@@ -17,14 +17,14 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 def map_slices(
     rows: DataFrame,
-    sized_by: str,
+    sized_by: str | list[str],
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
     size: int = SLICE_SIZE,
 ) -> DataFrame:
     """The rows whose columns ``compute`` yields from the slices of one task.
 
-    A slice holds about ``size`` bytes or elements of the column ``sized_by``. A row is never cut.
+    A slice holds about ``size`` bytes or elements of the column or columns ``sized_by``. A row is never cut.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -97,9 +97,11 @@ def grouped(owners: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), structs)
 
 
-def _slices(batch: pa.RecordBatch, sized_by: str, size: int) -> Iterator[pa.RecordBatch]:
-    column = batch[sized_by]
-    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
-    firsts = np.flatnonzero(opens_run(bounds_of(lengths.fill_null(0).to_numpy())[:-1] // size))
+def _slices(batch: pa.RecordBatch, sized_by: str | list[str], size: int) -> Iterator[pa.RecordBatch]:
+    sizes = np.zeros(len(batch), np.int64)
+    for column in batch.select([sized_by] if isinstance(sized_by, str) else sized_by).columns:
+        lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+        sizes += lengths.fill_null(0).to_numpy()
+    firsts = np.flatnonzero(opens_run(bounds_of(sizes)[:-1] // size))
     for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
         yield batch.slice(first, stop - first)

@@ -248,7 +248,8 @@ def _verified(pairs: DataFrame, rules: PassageRules) -> DataFrame:
                 yield [*keys, starts, ends, similarities, origins + firsts, origins + lasts + 1]
 
     schema = f"{_PAIR_SCHEMA}, start int, end int, similarity double, first int, stop int"
-    return map_slices(pairs.withColumn("source_text", F.nullif("source_text", "text")), "text", verify, schema)
+    pairs = pairs.withColumn("source_text", F.nullif("source_text", "text"))
+    return map_slices(pairs, ["text", "source_text"], verify, schema)
 
 
 @stored
