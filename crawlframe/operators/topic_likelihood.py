@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 
 from crawlframe.functions.expressions import sum_or_zero
 from crawlframe.operators.features import vector_indices, vector_values
+from crawlframe.operators.topic_inference import MAX_UPDATES, SETTLED_CHANGE, TINY, expected_log
 
 _TERMS_PER_BLOCK = 16_384
-_MAX_UPDATES = 1_000_000
-_SETTLED_CHANGE = 1e-3
-_TINY = 1e-100
 
-# The series for the gamma functions are accurate to about 1e-9 from this argument on.
+# The series for the gamma function is accurate to about 1e-9 from this argument on.
 _SERIES_START = 6
 
 
@@ -27,7 +25,7 @@ def log_likelihood(lda: LocalLDAModel, vectors: DataFrame) -> float:
     """The bound for the column ``features`` under a model with MLlib's default topic prior of 1/k."""
     topics = lda.topicsMatrix().toArray().T
     prior = lda.estimatedDocConcentration().toArray()
-    term_weights = vectors.sparkSession.sparkContext.broadcast(np.exp(_expected_log(topics)).T.copy())
+    term_weights = vectors.sparkSession.sparkContext.broadcast(np.exp(expected_log(topics)).T.copy())
 
     def partial_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,24 +56,24 @@ def _documents_bound(weights: np.ndarray, counts: np.ndarray, prior: np.ndarray)
     """Fit each document's mixture, given its terms' ``weights`` per topic, and sum the documents' bounds."""
     posterior = np.ones((len(counts), len(prior)))
     active, active_weights, active_counts = np.arange(len(counts)), weights, counts
-    for _ in range(_MAX_UPDATES):
-        mixture = np.exp(_expected_log(posterior[active]))
+    for _ in range(MAX_UPDATES):
+        mixture = np.exp(expected_log(posterior[active]))
         pull = active_counts / _term_likelihoods(active_weights, mixture)
         updated = prior + mixture * (pull[:, None, :] @ active_weights)[:, 0]
-        moving = np.abs(updated - posterior[active]).mean(axis=1) > _SETTLED_CHANGE
+        moving = np.abs(updated - posterior[active]).mean(axis=1) > SETTLED_CHANGE
         posterior[active] = updated
         if not moving.any():
             break
         if moving.mean() < 0.5:
             active, active_weights, active_counts = active[moving], active_weights[moving], active_counts[moving]
     else:
-        raise ArithmeticError(f"a document's mixture has not settled after {_MAX_UPDATES:,} updates")
-    words = counts * np.log(_term_likelihoods(weights, np.exp(_expected_log(posterior))))
+        raise ArithmeticError(f"a document's mixture has not settled after {MAX_UPDATES:,} updates")
+    words = counts * np.log(_term_likelihoods(weights, np.exp(expected_log(posterior))))
     return float(words.sum()) - _divergence(posterior, prior)
 
 
 def _term_likelihoods(weights: np.ndarray, mixture: np.ndarray) -> np.ndarray:
-    return (weights @ mixture[:, :, None])[:, :, 0] + _TINY
+    return (weights @ mixture[:, :, None])[:, :, 0] + TINY
 
 
 def _divergence(posteriors: np.ndarray, prior: np.ndarray) -> float:
@@ -84,21 +82,10 @@ def _divergence(posteriors: np.ndarray, prior: np.ndarray) -> float:
     def log_normaliser(concentration: np.ndarray) -> np.ndarray:
         return _log_gamma(concentration).sum(axis=-1) - _log_gamma(concentration.sum(axis=-1))
 
-    tilt = ((posteriors - prior) * _expected_log(posteriors)).sum(axis=1)
+    tilt = ((posteriors - prior) * expected_log(posteriors)).sum(axis=1)
     return float((tilt + log_normaliser(prior) - log_normaliser(posteriors)).sum())
 
 
-def _expected_log(concentrations: np.ndarray) -> np.ndarray:
-    return _digamma(concentrations) - _digamma(concentrations.sum(axis=1, keepdims=True))
-
-
-def _digamma(x: np.ndarray) -> np.ndarray:
-    z = x + _SERIES_START
-    r = 1 / (z * z)
-    series = np.log(z) - 0.5 / z - r * (1 / 12 - r * (1 / 120 - r / 252))
-    return series - sum(1 / (x + step) for step in range(_SERIES_START))
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     z = x + _SERIES_START
     r = 1 / (z * z)

@@ -1,6 +1,6 @@
 """Topic models: online latent Dirichlet allocation (Hoffman et al., 2010) over term vectors."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,6 +13,7 @@ from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
 from crawlframe.operators.sampling import COPY, DEFAULT_SEED, numbered_copies
+from crawlframe.operators.topic_fit import cached_documents, fit_online
 from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently, task_count
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
@@ -33,6 +34,9 @@ MAX_MODEL_CELLS = 20_000_000
 
 _INFERRED_PER_TASK = 200_000
 
+# With fewer documents, starting Python tasks in every iteration costs more than they save. The model is the same.
+_MIN_BLOCKWISE_DOCUMENTS = 2_000
+
 _HEADER = schemas.struct(k=INT, fitted=BOOLEAN)
 _DIAGNOSTICS = schemas.struct(
     k=INT, max_iter=INT, documents=LONG, vocabulary_size=INT, tokens=LONG, log_likelihood=DOUBLE, log_perplexity=DOUBLE
@@ -100,12 +104,8 @@ class Corpus:
         self, k: int, max_iter: int, seed: int = DEFAULT_SEED, subsampling_rate: float = SUBSAMPLING_RATE
     ) -> TopicModel:
         """Fit ``k`` topics in ``max_iter`` iterations. A model too large for a task to hold is refused."""
-        if k * self.vocabulary_size > MAX_MODEL_CELLS:
-            raise ValueError(f"{k} topics of {self.vocabulary_size:,} terms are over {MAX_MODEL_CELLS:,} weights")
-        if not self._usable:
-            return TopicModel(self._spark, k, None)
-        lda = LDA(k=k, maxIter=max_iter, seed=seed, subsamplingRate=subsampling_rate, learningOffset=LEARNING_OFFSET)
-        return TopicModel(self._spark, k, lda.fit(self.training_vectors))
+        with cached_documents(self.training_vectors) as documents:
+            return self._models(documents, k, [max_iter], seed, subsampling_rate)[max_iter]
 
     def bounds(self, model: TopicModel) -> tuple[float | None, float | None]:
         """The bounds on the corpus's log-likelihood and log-perplexity under a model that was fitted to it."""
@@ -115,12 +115,37 @@ class Corpus:
         return likelihood, -likelihood / self.tokens
 
     def diagnostics(self, settings: Iterable[tuple[int, int]], seed: int = DEFAULT_SEED) -> DataFrame:
-        """For each ``(k, max_iter)``, the bounds on how well such a model explains the whole corpus."""
-
-        def measure(setting: tuple[int, int]) -> tuple:
-            return *setting, self.documents, self.vocabulary_size, self.tokens, *self.bounds(self.fit(*setting, seed))
+        """For each ``(k, max_iter)``, the bounds on how well such a model explains the whole corpus.
 
-        return local_table(self._spark, map_concurrently(self._spark, measure, settings), _DIAGNOSTICS)
+        A shorter fit is the beginning of a longer one with as many topics, so they share those iterations.
+        """
+        settings = list(settings)
+
+        def measure(k: int) -> dict[int, tuple]:
+            iterations = {max_iter for topics, max_iter in settings if topics == k}
+            models = self._models(documents, k, iterations, seed, SUBSAMPLING_RATE)
+            return {max_iter: self.bounds(model) for max_iter, model in models.items()}
+
+        topic_counts = sorted({k for k, _ in settings}, reverse=True)
+        with cached_documents(self.training_vectors) as documents:
+            bounds = dict(zip(topic_counts, map_concurrently(self._spark, measure, topic_counts)))
+        sizes = self.documents, self.vocabulary_size, self.tokens
+        rows = [(k, max_iter, *sizes, *bounds[k][max_iter]) for k, max_iter in settings]
+        return local_table(self._spark, rows, _DIAGNOSTICS)
+
+    def _models(
+        self, documents: DataFrame, k: int, iterations: Collection[int], seed: int, subsampling_rate: float
+    ) -> dict[int, TopicModel]:
+        if k * self.vocabulary_size > MAX_MODEL_CELLS:
+            raise ValueError(f"{k} topics of {self.vocabulary_size:,} terms are over {MAX_MODEL_CELLS:,} weights")
+        if not self._usable:
+            return dict.fromkeys(iterations, TopicModel(self._spark, k, None))
+        settings = LDA(k=k, seed=seed, subsamplingRate=subsampling_rate, learningOffset=LEARNING_OFFSET)
+        if self._usable < _MIN_BLOCKWISE_DOCUMENTS:
+            fitted = {max_iter: settings.setMaxIter(max_iter).fit(self.training_vectors) for max_iter in iterations}
+        else:
+            fitted = fit_online(settings, documents, self._usable, self.vocabulary_size, iterations)
+        return {max_iter: TopicModel(self._spark, k, lda) for max_iter, lda in fitted.items()}
 
 
 def fit_topics(vectors: DataFrame, k: int = 50, max_iter: int = 20, seed: int = DEFAULT_SEED) -> TopicModel:
