@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from crawlframe.llm import substring_dedup
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.queries import deduplicated_passages
+from crawlframe.llm.similar_ranges import telling_shingles
 from crawlframe.llm.substring_dedup import PassageRules, _similar_stretches, dedup_passages
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same, documents, prose, runs, sample_documents
 
@@ -145,6 +146,37 @@ def test_near_copies_are_found_although_earlier_texts_have_all_their_min_hashes(
     assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
 
 
+def test_texts_that_share_only_runs_of_a_word_are_not_all_compared(spark, monkeypatch):
+    compared, verified = [], substring_dedup._verified
+
+    def counted(pairs, rules):
+        compared.append(pairs.count())
+        return verified(pairs, rules)
+
+    monkeypatch.setattr(substring_dedup, "_verified", counted)
+    # Spam made up for the test: in each of eight groups, two short runs around a word that no other text has.
+    rows = [(n, f"buy{n % 8} " * 40 + f"item{n}" + f" now{n % 8}" * 40) for n in range(400)]
+    found = dedup_passages(documents(spark, [*rows, (400, rows[9][1])]), PassageRules(min_collisions=1))
+    assert found.where("n_removed > 0").select("doc_id", "text", "source_ids").collect() == [(400, "", [9])]
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_every_source_of_a_similar_range_holds_a_telling_shingle():
+    draw, width, sources_seen = random.Random(3), 12, 0
+    for _ in range(300):
+        ours = [shingle for _ in range(16) for shingle in [draw.randrange(25)] * draw.choice([1, 1, 1, 6])]
+        uses_of = [draw.choice([0, *[2, 5, 40, 900] * 2]) for _ in range(25)]
+        shingles, uses = np.array(ours), np.array(uses_of)[ours]
+        telling = set(shingles[telling_shingles(shingles, uses, np.arange(len(ours)) + width - 1, 0.8)])
+        for first in range(len(ours)):
+            for last in range(first + width - 1, len(ours)):
+                own = set(ours[first : last + 1])
+                held = {shingle for shingle in own if uses_of[shingle]}
+                sources_seen += len(held) >= 0.8 * len(own)
+                assert not ({ours[first], ours[last]} <= held - telling and len(held - telling) / len(own) >= 0.8)
+    assert sources_seen > 1_000
+
+
 def test_near_copy_recall_against_brute_force(spark):
     draw, rows, expected = random.Random(5), [], set()
     for n in range(80):
