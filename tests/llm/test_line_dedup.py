@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.llm import line_dedup
 from crawlframe.llm.edit_distance import within_edits
 from crawlframe.llm.line_dedup import dedup_lines
 from tests.llm.corpora import ODD_DOCUMENTS, WORD, assert_same, distinct_in_order, documents, prose
@@ -92,3 +93,20 @@ def test_odd_documents_keep_their_lines_and_columns(spark):
     rows = [*ODD_DOCUMENTS, (1, long_line), (2, f"X{long_line[1:-1]}Y")]
     found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed", F.concat("line", "doc"))
     assert_same(found.collect(), ((n, "" if n == 2 else text or "", int(n == 2), "linedoc") for n, text in rows))
+
+
+def test_variants_of_a_template_do_not_multiply_when_their_bucket_is_split(spark, monkeypatch):
+    draw, sizes, subdivided = random.Random(8), [], line_dedup._subdivided
+
+    def counted(crowd, *rest):
+        split = subdivided(crowd, *rest)
+        sizes.extend((crowd.count(), split.count()))
+        return split
+
+    monkeypatch.setattr(line_dedup, "_subdivided", counted)
+    names = ["".join(draw.choices("abcdefghijklmnopqrstuvwx", k=80)) for _ in range(300)]
+    rows = [(n, f"{prose(1, 20)} {name} {prose(2, 20)}") for n, name in enumerate([*names, f"{names[7]}yz"])]
+    found = dedup_lines(documents(spark, rows)).where("n_links > 0").select("doc_id", "n_similar", "n_links")
+    assert_same(found.collect(), [(7, 0, 1), (300, 1, 1)])
+    entries, split_entries = sizes
+    assert entries >= 600 and split_entries < entries
