@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.common import callJavaFunc
 from pyspark.mllib.linalg import DenseMatrix, DenseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.features import vector_indices, vector_values
@@ -71,13 +72,36 @@ def fit_online(
     return models | {max(iterations): _model(spark, settings, max(iterations), topics, prior)}
 
 
+def inferred_mixture(spark: SparkSession, lda: LocalLDAModel) -> Column:
+    """The topic distribution of ``features`` that ``lda.transform`` gives, inferred in blocks as during the fit."""
+    topics, prior = lda.topicsMatrix().toArray().T, lda.estimatedDocConcentration().toArray()
+    ((start,),) = _random_starts(spark, [lda._java_obj.oldLocalModel().seed()], 1, len(prior))
+    shared = spark.sparkContext.broadcast(_term_weights(topics))
+
+    @F.arrow_udf("array<double>")
+    def mixtures(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        values, owners = counts.flatten().to_numpy(), counts.value_parent_indices().to_numpy()
+        is_used = values != 0
+        lengths, shares = np.bincount(owners[is_used], minlength=len(counts)), np.zeros((len(counts), len(prior)))
+        used = terms.flatten().to_numpy().astype(np.intp)[is_used], values[is_used], lengths[lengths > 0]
+        posteriors, _ = infer(shared.value, *used, prior, start)
+        shares[lengths > 0] = posteriors / posteriors.sum(axis=1, keepdims=True)
+        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(prior), np.int32), shares.ravel())
+
+    return array_to_vector(mixtures(vector_indices("features"), vector_values("features")))
+
+
+def _term_weights(topics: np.ndarray) -> np.ndarray:
+    return np.stack([np.exp(expected_log(row)) for row in topics], axis=1)
+
+
 def _expectations(
     batch: DataFrame, topics: np.ndarray, prior: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float, float]:
     """A batch's sums: term counts per topic, expected log mixtures, documents, and those with any weight."""
     k, size = topics.shape
     cells = topics.size + k + 2
-    shared = batch.sparkSession.sparkContext.broadcast(np.stack([np.exp(expected_log(row)) for row in topics], axis=1))
+    shared = batch.sparkSession.sparkContext.broadcast(_term_weights(topics))
 
     def partial_sums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, sums = starts[TaskContext.get().partitionId()], np.zeros(cells)
@@ -136,13 +160,22 @@ def _random_starts(spark: SparkSession, seeds: Collection[int], rows: int, colum
     """For each seed a matrix of numbers near 1, from the generator that MLlib starts with."""
     distributions, twister = spark._jvm.breeze.stats.distributions, spark._jvm.org.apache.commons.math3.random
     gamma, basis, twister = distributions.Gamma, distributions.RandBasis, twister.MersenneTwister
-    sources = (gamma(_START_SHAPE, 1 / _START_SHAPE, basis(twister(seed))) for seed in seeds)
+    sources = (gamma(_START_SHAPE, 1 / _START_SHAPE, basis(twister(_long_seed(spark, seed)))) for seed in seeds)
     return [
         np.stack([np.fromstring(source.sample(columns).mkString(" "), sep=" ") for _ in range(rows)])
         for source in sources
     ]
 
 
+def _long_seed(spark: SparkSession, seed: int) -> object:
+    """A small number would reach the generator as an ``int``, which seeds it otherwise. Its two halves don't."""
+    if not -(2**31) <= seed < 2**31:
+        return seed
+    halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+    halves[0], halves[1] = seed >> 32, seed
+    return halves
+
+
 def _model(spark: SparkSession, settings: LDA, iterations: int, topics: np.ndarray, prior: np.ndarray) -> LocalLDAModel:
     """Fitted weights as MLlib's model, for which PySpark has no constructor."""
     (k, size), package = topics.shape, spark._jvm.org.apache.spark

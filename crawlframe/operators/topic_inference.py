@@ -1,4 +1,4 @@
-"""What a task computes while topics are fitted: its documents' topic mixtures, a block at a time."""
+"""What a task computes while topics are fitted or applied: its documents' topic mixtures, a block at a time."""
 
 import numpy as np
 
@@ -7,7 +7,17 @@ SETTLED_CHANGE = 1e-3
 MAX_UPDATES = 1_000_000
 
 # A block's term weights are read twice in every update, so they should stay in the processor's cache.
-_CELLS_PER_BLOCK = 100_000
+_CELLS_PER_BLOCK = 200_000
+_MAX_PADDING = 2
+
+# A topic has faded once a document adds only this share to its prior. Holding it still errs by about the square.
+_FADED_SHARE = 1e-6
+_REVIVED_SHARE = 1e-5
+
+# Moving to a narrower block costs a few updates, so it pays only for documents that have needed many.
+_SLOW_UPDATES = 10
+_NARROWING = 2.5
+_LEAST_WIDTH = 3
 
 # Far below what adds to any sum, yet far above the subnormal numbers, which are slow to multiply.
 _LEAST_EXPONENT = -460.0
@@ -25,21 +35,19 @@ def infer(
 
     ``terms`` and ``counts`` hold one document after another, none empty. A block has documents of about one length.
     Once half of them have settled, the others go on in the next block, so that slow ones never run alone.
+    Most topics of a slow document fade long before it settles, so it goes on in ever narrower blocks without them.
+    Should one of them be on its way back in the end, the document is inferred again with all topics.
     """
-    posteriors, pulls = np.tile(start, (len(lengths), 1)), np.empty(len(terms))
-    firsts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
-    while len(waiting):
-        columns = np.arange(lengths[waiting[0]])
-        block = waiting[: max(_CELLS_PER_BLOCK // (len(columns) * len(prior)), 1)]
-        is_term = columns < lengths[block, None]
-        entries = firsts[block, None] + columns * is_term
-        weights = term_weights.take(terms[entries], axis=0)
-        posteriors[block], pull, moving = _settle_half(weights, counts[entries] * is_term, prior, posteriors[block])
-        pulls[entries[is_term]] = pull[is_term]
-        unsettled = block[moving]
-        waiting = waiting[len(block) - len(unsettled) :]
-        waiting[: len(unsettled)] = unsettled
-    return posteriors, pulls
+    documents, widths = _Documents(term_weights, terms, counts, lengths, prior, start), [len(prior)]
+    while widths[-1] // _NARROWING >= _LEAST_WIDTH:
+        widths.append(int(widths[-1] // _NARROWING))
+    narrowed = waiting = documents.settle(np.arange(len(lengths)), *[*widths, 0][:2])
+    for width, narrower in zip(widths[1:], [*widths[2:], 0]):
+        waiting = documents.settle(waiting, width, narrower)
+    revived = documents.restore_faded(narrowed)
+    documents.posteriors[revived] = start
+    documents.settle(revived, len(prior), 0)
+    return documents.posteriors, documents.pulls
 
 
 def expected_log(concentrations: np.ndarray) -> np.ndarray:
@@ -54,19 +62,98 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return centre
 
 
+class _Documents:
+    """An inference under way: ``posteriors``, and the terms' ``pulls`` and likelihoods under the faded topics."""
+
+    def __init__(
+        self,
+        term_weights: np.ndarray,
+        terms: np.ndarray,
+        counts: np.ndarray,
+        lengths: np.ndarray,
+        prior: np.ndarray,
+        start: np.ndarray,
+    ):
+        self._weights, self._terms, self._counts, self._prior = term_weights, terms, counts, prior
+        self._lengths, self._firsts = lengths, np.cumsum(lengths) - lengths
+        self.posteriors, self.pulls = np.tile(start, (len(lengths), 1)), np.empty(len(terms))
+        self._floors, self._is_faded = np.full(len(terms), TINY), np.zeros(self.posteriors.shape, bool)
+
+    def settle(self, documents: np.ndarray, width: int, narrower: int) -> np.ndarray:
+        """Update the ``width`` leading topics of documents. Returns those that are to go on with ``narrower``."""
+        waiting, passed_on = self._longest_first(documents), [documents[:0]]
+        settled = SETTLED_CHANGE * len(self._prior)
+        while len(waiting):
+            block, entries, is_term = self._block(waiting, width)
+            if width == len(self._prior):
+                cells, prior, floors = block, np.tile(self._prior, (len(block), 1)), TINY
+                weights = self._weights.take(self._terms[entries], axis=0)
+            else:
+                topics = np.nonzero(~self._is_faded[block])[1].reshape(-1, width)
+                cells, prior, floors = (block[:, None], topics), self._prior[topics], self._floors[entries]
+                weights = self._weights.take(self._terms[entries][:, None] * len(self._prior) + topics[:, :, None]).mT
+            posterior, counts = self.posteriors[cells], self._counts[entries] * is_term
+            mixture, pull, moving, narrow = _settle_half(weights, counts, floors, prior, posterior, settled, narrower)
+            self.posteriors[cells], self.pulls[entries[is_term]] = posterior, pull[is_term]
+            if narrow.any():
+                fading = np.zeros(posterior.shape, bool)
+                np.put_along_axis(fading, np.argsort(posterior / prior)[:, :-narrower], narrow[:, None], axis=1)
+                self._is_faded[cells] = fading
+                self._floors[entries[is_term]] += (weights @ (mixture * fading)[:, :, None])[:, :, 0][is_term]
+                passed_on.append(block[narrow])
+            unsettled = block[moving & ~narrow]
+            waiting = waiting[len(block) - len(unsettled) :]
+            waiting[: len(unsettled)] = unsettled
+        return np.concatenate(passed_on)
+
+    def restore_faded(self, documents: np.ndarray) -> np.ndarray:
+        """Update the faded topics of settled documents. Returns the documents in which one has come back."""
+        waiting, revived = self._longest_first(documents), [documents[:0]]
+        while len(waiting):
+            block, entries, is_term = self._block(waiting, len(self._prior))
+            pulled = (self.pulls[entries] * is_term)[:, None] @ self._weights.take(self._terms[entries], axis=0)
+            shares = exp_digamma(self.posteriors[block]) * pulled[:, 0] * self._is_faded[block]
+            self.posteriors[block] = np.where(self._is_faded[block], self._prior + shares, self.posteriors[block])
+            revived.append(block[(shares > _REVIVED_SHARE * self._prior).any(axis=1)])
+            waiting = waiting[len(block) :]
+        return np.concatenate(revived)
+
+    def _longest_first(self, documents: np.ndarray) -> np.ndarray:
+        return documents[np.argsort(-self._lengths[documents], kind="stable")]
+
+    def _block(self, waiting: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first documents that fill a block, the places of their terms, and which of those are no padding."""
+        columns = np.arange(self._lengths[waiting[0]])
+        block = waiting[: max(_CELLS_PER_BLOCK // (len(columns) * width), 1)]
+        block = block[: np.count_nonzero(_MAX_PADDING * self._lengths[block] >= len(columns))]
+        is_term = columns < self._lengths[block, None]
+        return block, self._firsts[block, None] + columns * is_term, is_term
+
+
 def _settle_half(
-    weights: np.ndarray, counts: np.ndarray, prior: np.ndarray, posterior: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    moving, mean = np.ones(len(counts), bool), np.full(len(prior), 1 / len(prior))
-    for _ in range(MAX_UPDATES):
+    weights: np.ndarray,
+    counts: np.ndarray,
+    floors: np.ndarray | float,
+    prior: np.ndarray,
+    posterior: np.ndarray,
+    settled: float,
+    narrower: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Update ``posterior``. Returns its mixture and pull, the rows that move, and those that fit ``narrower``."""
+    moving, narrow, ones = np.ones(len(counts), bool), np.zeros(len(counts), bool), np.ones(prior.shape[1])
+    for done in range(1, MAX_UPDATES + 1):
         mixture = exp_digamma(posterior)
-        pull = counts / ((weights @ mixture[:, :, None])[:, :, 0] + TINY)
-        if 2 * np.count_nonzero(moving) <= len(moving):
-            return posterior, pull, moving
+        pull = (weights @ mixture[:, :, None])[:, :, 0]
+        pull += floors
+        np.divide(counts, pull, out=pull)
+        if 2 * np.count_nonzero(moving > narrow) <= len(moving):
+            return mixture, pull, moving, narrow & moving
         updated = prior + mixture * (pull[:, None, :] @ weights)[:, 0]
-        change = np.abs(updated - posterior) @ mean
+        change = np.abs(updated - posterior) @ ones
         np.copyto(posterior, updated, where=moving[:, None])
-        moving &= change > SETTLED_CHANGE
+        moving &= change > settled
+        if narrower and done >= _SLOW_UPDATES:
+            narrow = (posterior > prior * (1 + _FADED_SHARE)) @ ones <= narrower
     raise ArithmeticError(f"a document's mixture has not settled after {MAX_UPDATES:,} updates")
 
 

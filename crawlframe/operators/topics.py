@@ -13,7 +13,7 @@ from crawlframe import schemas
 from crawlframe.functions.expressions import position_of_max, sum_or_zero
 from crawlframe.operators.features import token_count, vector_size, vector_values
 from crawlframe.operators.sampling import COPY, DEFAULT_SEED, numbered_copies
-from crawlframe.operators.topic_fit import cached_documents, fit_online
+from crawlframe.operators.topic_fit import cached_documents, fit_online, inferred_mixture
 from crawlframe.operators.topic_likelihood import log_likelihood
 from crawlframe.runtime import local_table, map_concurrently, task_count
 from crawlframe.schemas import BOOLEAN, DOUBLE, INT, LONG
@@ -58,8 +58,11 @@ class TopicModel:
         """
         if self.lda is None:
             return vectors.withColumn("topicDistribution", array_to_vector(F.array_repeat(F.lit(0.0), self.k)))
-        tasks = task_count(self.spark, vectors.count(), _INFERRED_PER_TASK)
-        return self.lda.transform(vectors.repartition(tasks))
+        count = vectors.count()
+        dealt = vectors.repartition(task_count(self.spark, count, _INFERRED_PER_TASK))
+        if count < _MIN_BLOCKWISE_DOCUMENTS:
+            return self.lda.transform(dealt)
+        return dealt.withColumn("topicDistribution", inferred_mixture(self.spark, self.lda))
 
     def describe(self, terms: int = TOP_TERMS) -> DataFrame:
         """Each ``topic`` with the ``termIndices`` and ``termWeights`` of its most probable terms."""

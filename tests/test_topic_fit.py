@@ -5,10 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.linalg import SparseVector
 
-from crawlframe.operators import topic_fit, topics
+from crawlframe.operators import topic_fit, topic_inference, topics
 from crawlframe.operators.topics import Corpus, TopicModel
 
 TERMS = 90
@@ -62,3 +62,44 @@ def test_diagnostics_share_the_iterations_of_fits_with_as_many_topics(spark, mon
     monkeypatch.setattr(topic_fit, "_expectations", lambda *batch: passes.append(1) or expectations(*batch))
     assert np.array(corpus.diagnostics(settings).collect()) == pytest.approx(np.array(expected), rel=1e-6)
     assert len(passes) == 3
+
+
+def settled_alone(weights: np.ndarray, counts: np.ndarray, prior: np.ndarray, posterior: np.ndarray) -> tuple:
+    """One document's posterior with all topics in every update, and how many updates that took."""
+    for updates in range(1, 10_000):
+        mixture, before = topic_inference.exp_digamma(posterior), posterior
+        posterior = prior + mixture * (counts / (weights @ mixture) @ weights)
+        if np.abs(posterior - before).mean() <= topic_inference.SETTLED_CHANGE:
+            return posterior, updates
+
+
+def test_faded_topics_cost_no_updates_and_change_no_posterior(monkeypatch):
+    draw, k, lengths = np.random.default_rng(1), 50, np.arange(100) % 30 + 40
+    weights, prior, start = draw.gamma(100, 0.01, (TERMS, k)), np.full(k, 1 / k), draw.gamma(100, 0.01, k)
+    documents = [(draw.permutation(TERMS)[:length], draw.integers(1, 4, length) * 1.0) for length in lengths]
+    expected, updates = zip(*(settled_alone(weights[terms], counts, prior, start) for terms, counts in documents))
+    cells, exp_digamma = [], topic_inference.exp_digamma
+    monkeypatch.setattr(topic_inference, "exp_digamma", lambda x: cells.append(x.size) or exp_digamma(x))
+    found, _ = topic_inference.infer(weights, *map(np.concatenate, zip(*documents)), lengths, prior, start)
+    assert found == pytest.approx(np.array(expected), rel=1e-8)
+    assert sum(cells) < k * sum(updates) / 2
+
+
+def test_a_topic_that_was_left_out_too_early_comes_back(monkeypatch):
+    monkeypatch.setattr(topic_inference, "_FADED_SHARE", 1e9)
+    draw, prior, counts = np.random.default_rng(2), np.full(20, 0.05), np.full(TERMS, 3.0)
+    weights, start = draw.gamma(0.3, 1, (TERMS, 20)), np.ones(20)
+    expected, updates = settled_alone(weights, counts, prior, start)
+    (found,), _ = topic_inference.infer(weights, np.arange(TERMS), counts, np.array([TERMS]), prior, start)
+    assert updates > 10 and found == pytest.approx(expected, rel=1e-8)
+
+
+def test_many_documents_get_the_mixtures_of_mllib_in_blocks(spark, monkeypatch, tmp_path):
+    vectors = stored(spark, [*themed(2_100), SparseVector(TERMS, {3: 0.0}), SparseVector(TERMS, {3: 0.0, 5: 0.7})])
+    fitted = Corpus(stored(spark, themed(100)), 2).fit(20, 2)
+    fitted.save(str(tmp_path))
+    expected = np.array([row[-1] for row in fitted.lda.transform(vectors).orderBy("number").collect()])
+    monkeypatch.setattr(LocalLDAModel, "transform", None)
+    for model in fitted, TopicModel.load(spark, str(tmp_path)):
+        found = np.array([row.topicDistribution for row in sorted(model.mixtures(vectors).collect())])
+        np.testing.assert_allclose(found, expected, rtol=1e-6)
