@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from crawlframe.llm import substring_dedup
+from crawlframe.llm import similar_ranges, substring_dedup
 from crawlframe.llm.compact_windows import compact_windows, deep_overlaps
 from crawlframe.llm.queries import deduplicated_passages
-from crawlframe.llm.similar_ranges import telling_shingles
+from crawlframe.llm.similar_ranges import Outline, possible_stretches, telling_shingles
 from crawlframe.llm.substring_dedup import PassageRules, _similar_stretches, dedup_passages
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same, documents, prose, runs, sample_documents
 
@@ -40,6 +41,20 @@ def repeated_words(ours: list[int], theirs: list[int], rules: PassageRules = Pas
     return words
 
 
+@pytest.fixture
+def visited(monkeypatch) -> list:
+    """For each batch of holders, the ``rows`` that are sent to be verified and the ``pairs`` that they stand for."""
+    sizes, verified = [], substring_dedup._verified_visits
+
+    def counted(visits, *rest):
+        pairs = F.coalesce(F.sum(F.bit_count("members")), F.lit(0))
+        sizes.append(visits.agg(F.count("*").alias("rows"), pairs.alias("pairs")).first())
+        return verified(visits, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_verified_visits", counted)
+    return sizes
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=40), st.integers(1, 8))
 def test_each_passage_is_in_the_one_window_of_its_minimum(values, width):
@@ -146,7 +161,7 @@ def test_near_copies_are_found_although_earlier_texts_have_all_their_min_hashes(
     assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
 
 
-def test_texts_that_share_only_runs_of_a_word_are_not_all_compared(spark, monkeypatch):
+def test_texts_that_share_only_runs_of_a_word_are_not_all_compared(spark, monkeypatch, visited):
     compared, verified = [], substring_dedup._verified
 
     def counted(pairs, rules):
@@ -158,7 +173,41 @@ def test_texts_that_share_only_runs_of_a_word_are_not_all_compared(spark, monkey
     rows = [(n, f"buy{n % 8} " * 40 + f"item{n}" + f" now{n % 8}" * 40) for n in range(400)]
     found = dedup_passages(documents(spark, [*rows, (400, rows[9][1])]), PassageRules(min_collisions=1))
     assert found.where("n_removed > 0").select("doc_id", "text", "source_ids").collect() == [(400, "", [9])]
-    assert sum(compared) < 3 * len(rows)
+    assert sum(compared) + sum(batch.pairs for batch in visited) < 3 * len(rows)
+
+
+def test_a_large_group_of_near_copies_is_searched_without_a_row_per_pair(spark, monkeypatch, visited):
+    monkeypatch.setattr(substring_dedup, "_FEW_MEETINGS", 0)
+    draw, passage = random.Random(7), prose(7, 64).split()
+    copies = [edited(draw, passage, 2, prose(1000 + n, 20).split()) for n in range(140)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(copies)]
+    found = dedup_passages(documents(spark, rows), PassageRules(min_collisions=1)).select("doc_id", "spans")
+    shingles = list(map(shingled, copies))
+    for n, spans in found.collect():
+        starts = enumerate(word.start() for word in re.finditer(r"\S+", rows[n][1]))
+        removed = {at for at, place in starts if any(start <= place < end for start, end in spans)}
+        assert removed == set().union(*(repeated_words(shingles[n], source) for source in shingles[:n]))
+    assert 0 < sum(batch.rows for batch in visited) <= 6 * len(rows) < sum(batch.pairs for batch in visited)
+
+
+@pytest.mark.parametrize("rules, length, vocabulary", [(PassageRules(), 130, 10**6), (PassageRules(16, 2), 12, 6)])
+def test_the_possible_stretches_hold_all_similar_ones(monkeypatch, rules, length, vocabulary):
+    monkeypatch.setattr(similar_ranges, "_BLOCK_CELLS", 500)
+    draw, stretches = random.Random(length), 0
+    for _ in range(60):
+        base = [word for _ in range(length) for word in [draw.randrange(vocabulary)] * draw.choice([1] * 5 + [9])]
+        copies = (edited(draw, base, draw.randrange(6), list(range(-30, -2))) for _ in range(7))
+        ours, *sources = (np.array(shingled(words, rules.shingle_words)) for words in copies)
+        possible = possible_stretches(Outline(ours), list(map(Outline, sources)), rules.min_shingles, rules.similarity)
+        found = [
+            (n, low + first, low + last)
+            for n, low, high in possible.T
+            for first, last, _ in _similar_stretches(ours[low : high + 1], sources[n], rules)
+        ]
+        expected = enumerate(_similar_stretches(ours, theirs, rules) for theirs in sources)
+        assert found == [(n, first, last) for n, own in expected for first, last, _ in own]
+        stretches += len(found)
+    assert stretches > 100
 
 
 def test_every_source_of_a_similar_range_holds_a_telling_shingle():
